@@ -46,3 +46,8 @@ def ascii_upper(text: Column | str) -> Column:
 def fold(text: Column | str) -> Column:
     """What is left of a label without its case, spacing and ASCII punctuation."""
     return ascii_upper(F.regexp_replace(text, r"[\p{ASCII}&&[^A-Za-z0-9]]+", ""))
+
+
+def with_leading_zeros(code: Column | str, width: int) -> Column:
+    """Restore the zeros that a code lost on its way through a spreadsheet; never shorten it."""
+    return F.lpad(code, F.greatest(F.length(code), F.lit(width)), "0")

@@ -11,6 +11,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole).cast("double")
 
 
+def change_rate(now: str, before: str) -> Column:
+    """The relative change from one count to another, and null where the earlier one is 0."""
+    return ratio(F.col(now) - F.col(before), before)
+
+
 def share(measure: str, *within: str) -> Column:
     """A row's part of the measure's total over the rows with the same `within` values.
 

@@ -1,7 +1,7 @@
 """Read numbers and times out of raw text; whatever is unreadable becomes null.
 
 The functions take a column name and return Spark SQL text, so that the same expression serves a
-DataFrame, a stream and a view in the catalog. The patterns accept real dates only. A filter on
+DataFrame, a stream and a view in the catalog. The time pattern accepts real dates only. A filter on
 readability therefore costs one match and no parse, and no cast can fail in ANSI mode.
 """
 
@@ -47,24 +47,35 @@ def is_number(column: str) -> str:
 
 def is_time(column: str) -> str:
     """A real date and clock time in the ISO or the US form, with any spaces around it."""
-    return _matches(column, f"{_ISO_TIME}|{_US_TIME}")
+    return _matches(column, f"{_US_TIME}|{_ISO_TIME}")
 
 
 def as_decimal(column: str) -> str:
     """The number as decimal(18,9), which holds every readable number exactly."""
-    return f"CASE WHEN {is_number(column)} THEN CAST({column} AS DECIMAL(18,9)) END"
+    return f"if({is_number(column)}, CAST({column} AS DECIMAL(18,9)), NULL)"
 
 
 def as_whole_number(column: str) -> str:
     """The number as an int; halves go away from zero, where a plain cast would cut them off."""
-    return f"CASE WHEN {is_number(column)} THEN CAST(CAST({column} AS DECIMAL(10,0)) AS INT) END"
+    return f"if({is_number(column)}, CAST(CAST({column} AS DECIMAL(10,0)) AS INT), NULL)"
 
 
 def as_time(column: str) -> str:
     """The wall-clock time as timestamp_ntz, whatever the session's time zone."""
-    return (
-        f"CASE WHEN {_matches(column, _ISO_TIME)}"
-        f" THEN CAST(replace({column}, 't', 'T') AS TIMESTAMP_NTZ)"
-        f" WHEN {_matches(column, _US_TIME)}"
-        f" THEN to_timestamp_ntz(trim({column}), 'MM/dd/yyyy hh:mm:ss a') END"
-    )
+    return f"if({is_time(column)}, {as_checked_time(column)}, NULL)"
+
+
+def as_checked_time(column: str) -> str:
+    """`as_time` for rows that a filter on `is_time` has let through, without matching again.
+
+    The US form is rearranged for the cast, which is quicker than parsing by a format.
+    """
+
+    def part(start: int, length: int) -> str:
+        return f"substr(trim({column}), {start}, {length})"
+
+    day = f"{part(7, 4)}, '-', {part(1, 2)}, '-', {part(4, 2)}"
+    hour = f"try_cast({part(12, 2)} AS INT) % 12 + if({part(21, 1)} IN ('P', 'p'), 12, 0)"
+    from_us = f"concat({day}, 'T', CAST({hour} AS STRING), {part(14, 6)})"
+    from_iso = f"replace({column}, 't', 'T')"
+    return f"try_cast(if(contains({column}, '/'), {from_us}, {from_iso}) AS TIMESTAMP_NTZ)"

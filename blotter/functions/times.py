@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_PARTS = ("Night", "Morning", "Afternoon", "Evening")
+
 
 def day_of_week(column: str) -> Column:
     """0 for Sunday to 6 for Saturday."""
@@ -19,3 +21,8 @@ def seconds_between(start: str, end: str) -> Column:
 def period_number(column: str, seconds: int) -> Column:
     """Number the consecutive periods of a given length that timestamp_ntz values fall into."""
     return F.floor(seconds_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'", column) / seconds)
+
+
+def day_part(column: str) -> Column:
+    """Which of the equally long `DAY_PARTS` a time falls into."""
+    return F.get(F.lit(list(DAY_PARTS)), F.floor(F.hour(column) * len(DAY_PARTS) / 24).cast("int"))

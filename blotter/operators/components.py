@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
@@ -46,6 +46,17 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
+def with_component_totals(
+    rows: DataFrame, edges: DataFrame, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates over each row's whole component to rows that name their `node`."""
+    labels = connected_components(edges)
+    joined = lookup_join(rows, labels, ["node"], spread_by=rows.columns)
+    labelled = materialize(joined.withColumn("component", F.coalesce("component", "node")))
+    sums = labelled.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup_join(labelled, sums, ["component"], spread_by=rows.columns).drop("component")
+
+
 def _roots_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     both_ways = (
         edges.toDF("one", "other")

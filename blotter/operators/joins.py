@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import PIECES, HotKeys
+from blotter.storage.scratch import materialize
 
 _SALT = "_salt"
 
@@ -15,31 +17,41 @@ _SALT = "_salt"
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark puts the frame's size within `spark.sql.autoBroadcastJoinThreshold`.
 
-    The figure is the file size for a stored table and a high guess for a computed one.
+    The figure comes from the size of the files that the frame reads; filters don't lower it.
     """
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Store a frame that is computed from large input, so that joins go by its true size."""
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
     spread_by: Sequence[str] = (),
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """A left or inner join on equally named and typed keys, safe against hot keys in `rows`.
 
-    A side that is small enough is left for Spark to broadcast. Otherwise both are shuffled, and
-    each hot key is salted: its rows are dealt out to several tasks, each with a copy of the key's
-    lookup rows. The salt comes from the input partition and the `spread_by` columns, so it splits
-    even identical rows, and a task that runs again deals its rows out the same way.
+    A lookup that is small enough is left for Spark to broadcast. Otherwise both sides are shuffled,
+    and each hot key is salted: its rows are dealt out to several tasks, each with a copy of the
+    key's lookup rows. The salt comes from the input partition and the `spread_by` columns, so it
+    splits even identical rows, and a task that runs again deals its rows out the same way.
+
+    Finding the hot keys takes a pass over `rows`. Where those are costly to compute, give as
+    `skewed_like` an earlier frame with the same keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
-    if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)):
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    hot = HotKeys(rows, keys)
+    hot = HotKeys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
@@ -49,3 +61,8 @@ def lookup_join(
     salted = hot.mark(rows).withColumn(_SALT, salt).drop(PIECES)
     copies = hot.mark(lookup).withColumn(_SALT, every_salt).drop(PIECES)
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, with columns matched by name and missing ones null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

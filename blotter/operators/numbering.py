@@ -13,6 +13,12 @@ from blotter.storage.scratch import checkpoint
 # monotonically_increasing_id() keeps the partition above and the position below this bit.
 _POSITION_BITS = 33
 _RANK_ERROR = 0.0001
+_ORIGIN = "_origin"
+
+
+def sort_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort all rows. Ties are broken by input partition, so a mass of copies spans many ranges."""
+    return df.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
 
 
 def with_row_number(
@@ -24,7 +30,8 @@ def with_row_number(
     good. One count per range then gives the number that each range starts at. The result keeps the
     order, within and across its partitions.
     """
-    ranges = checkpoint(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    positioned = sort_into_ranges(df, order).withColumn(name, F.monotonically_increasing_id())
+    ranges = checkpoint(positioned)
     range_no = f"CAST(shiftright({name}, {_POSITION_BITS}) AS INT)"
     sizes = dict(ranges.groupBy(F.expr(range_no)).count().collect())
     firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
@@ -40,14 +47,11 @@ def greatest_rows(df: DataFrame, limit: int) -> DataFrame:
     greatest; Parquet skips most of those unread. The margin covers the quantile's error, and so the
     result is exact.
     """
-    leading = df.columns[0]
-    filled = df.where(F.col(leading).isNotNull()).count()
-    lowest_share = 1 - (limit + 1) / max(filled, 1) - 2 * _RANK_ERROR
-    if lowest_share > 0:
-        [cutoff] = df.approxQuantile(leading, [lowest_share], _RANK_ERROR)
-        # The quantile is a double, which holds the largest integers only to a part in 2**52.
-        df = df.where(F.col(leading) >= max(int(cutoff) - abs(int(cutoff)) // 2**52, -(2**63)))
-    copies = df.groupBy(*df.columns).agg(F.least(F.count("*"), F.lit(limit)).alias("_copies"))
-    candidates = copies.withColumn("_copy", F.expr("explode(sequence(1L, _copies))"))
-    numbered = with_row_number(candidates, [F.desc_nulls_last(name) for name in df.columns], "_no")
-    return numbered.where(F.col("_no") <= limit).select(*df.columns)
+    leading = F.col(df.columns[0])
+    filled = df.where(leading.isNotNull()).count()
+    share_below = 1 - (limit + 1) / max(filled, 1) - 2 * _RANK_ERROR
+    if share_below > 0:
+        [cutoff] = df.agg(F.percentile_approx(leading, share_below, int(1 / _RANK_ERROR))).first()
+        df = df.where(leading >= cutoff)
+    numbered = with_row_number(df, [F.desc_nulls_last(name) for name in df.columns], "_no")
+    return numbered.where(F.col("_no") <= limit).drop("_no")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import PIECES, HotKeys
@@ -13,14 +14,26 @@ from blotter.storage.scratch import materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
-_CARRIED = "_carried"
 
-# Each aggregate, and how two of its partial results, either of which may be null, become one.
-_AGGREGATES = {
-    "sum": (F.sum, lambda first, second: F.coalesce(first + second, first, second)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
+
+class Running(NamedTuple):
+    """An aggregate of a value, and how two partial results, either maybe null, become one."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> Running:
+    return Running(value, F.sum, lambda first, second: F.coalesce(first + second, first, second))
+
+
+def running_min(value: Column | str) -> Running:
+    return Running(value, F.min, F.least)
+
+
+def running_max(value: Column | str) -> Running:
+    return Running(value, F.max, F.greatest)
 
 
 @dataclass(frozen=True)
@@ -48,13 +61,13 @@ class OrderedGroups:
         ranges = marked.where(F.isnotnull(PIECES)).drop(PIECES).repartitionByRange(*keys, *order)
         return cls(keys, order, whole, ranges.withColumn(_SLICE, F.spark_partition_id()))
 
-    def before(self, name: str, aggregate: str, value: Column) -> OrderedGroups:
-        """Add the sum, min or max of `value` over a group's earlier rows; null for the first."""
-        return self._running(name, aggregate, value, F.asc)
+    def before(self, **columns: Running) -> OrderedGroups:
+        """Add aggregates over a group's earlier rows; they are null for its first row."""
+        return self._add(columns, F.asc)
 
-    def after(self, name: str, aggregate: str, value: Column) -> OrderedGroups:
-        """Add the sum, min or max of `value` over a group's later rows; null for the last."""
-        return self._running(name, aggregate, value, F.desc)
+    def after(self, **columns: Running) -> OrderedGroups:
+        """Add aggregates over a group's later rows; they are null for its last row."""
+        return self._add(columns, F.desc)
 
     def where(self, condition: Column | str) -> OrderedGroups:
         sliced = None if self.sliced is None else self.sliced.where(condition)
@@ -65,26 +78,28 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(_SLICE))
 
-    def _running(self, name: str, aggregate: str, value: Column, direction) -> OrderedGroups:
-        function, combine = _AGGREGATES[aggregate]
-
-        def earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+    def _add(self, columns: dict[str, Running], direction: Callable) -> OrderedGroups:
+        def so_far(group: Sequence[str], order: Sequence[str], of: dict[str, Running]) -> dict:
+            ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
+            earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: one.aggregate(one.value).over(earlier) for name, one in of.items()}
 
-        whole = self.whole.withColumn(name, function(value).over(earlier(self.keys, self.order)))
+        whole = self.whole.withColumns(so_far(self.keys, self.order, columns))
         if self.sliced is None:
             return replace(self, whole=whole)
 
         # Range boundaries are drawn anew by every query, so both readers need the stored slices.
         sliced = materialize(self.sliced).withColumn(_GROUP, F.struct(*self.keys))
-        totals = sliced.groupBy(_GROUP, _SLICE).agg(function(value).alias(_CARRIED))
-        carried = totals.withColumn(_CARRIED, function(_CARRIED).over(earlier([_GROUP], [_SLICE])))
-        in_slice = function(value).over(earlier([_GROUP, _SLICE], self.order))
-        sliced = (
-            sliced.withColumn(name, in_slice)
-            .join(carried, [_GROUP, _SLICE], "left")
-            .withColumn(name, combine(F.col(_CARRIED), F.col(name)))
-            .drop(_GROUP, _CARRIED)
+        carry = {f"_carried_{name}": one for name, one in columns.items()}
+        totals = sliced.groupBy(_GROUP, _SLICE).agg(
+            *(one.aggregate(one.value).alias(name) for name, one in carry.items())
         )
-        return replace(self, whole=whole, sliced=sliced)
+        of_totals = {name: one._replace(value=name) for name, one in carry.items()}
+        carried = totals.withColumns(so_far([_GROUP], [_SLICE], of_totals))
+        combined = {
+            name: one.combine(F.col(f"_carried_{name}"), F.col(name))
+            for name, one in columns.items()
+        }
+        in_slices = sliced.withColumns(so_far([_GROUP, _SLICE], self.order, columns))
+        joined = in_slices.join(carried, [_GROUP, _SLICE], "left").withColumns(combined)
+        return replace(self, whole=whole, sliced=joined.drop(_GROUP, *carry))

@@ -12,29 +12,34 @@ from blotter.session import local_frame
 
 HOT_ROWS_SETTING = "spark.blotter.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 50_000
+MAX_PIECES = 50_000
 
 PIECES = "_pieces"
 
+# At the threshold, a key is seen this often in the estimate and is cut into this many pieces.
+_SIGHTINGS_AT_THRESHOLD = 100
+_PIECES_AT_THRESHOLD = 10
+
 
 class HotKeys:
     """The keys of a frame with more rows than the setting `spark.blotter.hotKeyRows` allows.
 
-    They are counted by their 8-byte hash, with a partial count before the shuffle. Only the
-    `MAX_HOT_KEYS` largest are kept, which bounds what is collected and broadcast; any other key
-    holds under a ten-thousandth of the rows. The list decides how rows are spread over tasks and
-    never what a result is.
+    Key sizes are estimated from a sample, as Spark estimates the bounds of a range partitioning:
+    the list decides how rows are spread over tasks and never what a result is. Only the 8-byte
+    hashes of the `MAX_HOT_KEYS` largest keys are kept, which bounds what is collected and
+    broadcast; any other key holds too small a share of the rows to matter.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
-        spark = df.sparkSession
-        piece_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        max_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        threshold = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        sightings = min(threshold, _SIGHTINGS_AT_THRESHOLD)
         self._hash = F.xxhash64(*keys)
-        counts = df.groupBy(self._hash).count().where(f"count > {piece_rows}")
+        counts = df.sample(sightings / threshold, seed=0).groupBy(self._hash).count()
+        largest = counts.where(f"count > {sightings}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         self._pieces = [
-            (key_hash, min(math.ceil(rows / piece_rows), max_pieces))
-            for key_hash, rows in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+            (key_hash, min(math.ceil(_PIECES_AT_THRESHOLD * seen / sightings), MAX_PIECES))
+            for key_hash, seen in largest.collect()
         ]
 
     def __bool__(self) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording a call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -38,13 +45,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], T], threads: int = 8) -> list[T]:
     """Run independent steps at once, so that their Spark jobs share the cluster.
 
-    Every step runs to its end; the first failure in list order is then raised.
+    Steps start in the given order and all run to their end; the first failure is then raised.
     """
-    if len(steps) <= 1:
-        return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -6,7 +6,7 @@ account for every line, so the files are read as text and each line is judged by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -55,6 +55,12 @@ def loaded_rows(judged: DataFrame, *keep: str) -> DataFrame:
     return loaded.selectExpr(*keep, fields).selectExpr(*keep, *columns)
 
 
+def loaded_id() -> Column:
+    """The id on a judged line that loads, without splitting the rest of the line."""
+    first_field = """replace(substring_index(line_text, ',', 1), '"')"""
+    return F.expr(f"if(outcome = '{LOADED}', CAST(nullif({first_field}, '') AS BIGINT), NULL)")
+
+
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that neither load nor are a header, with their text and where they came from."""
     return judged.where(F.col("outcome") == QUARANTINED).select("file_name", "line_no", "line_text")

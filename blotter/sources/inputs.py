@@ -13,6 +13,9 @@ DELIVERIES = "incident_updates"
 CSV_LINES = "csv_lines"
 RULES = "category_rules"
 
+# The tables with the raw incident columns, oldest first.
+INCIDENT_SOURCES = (PRIOR_EXTRACT, CURRENT_EXTRACT, DELIVERIES)
+
 SCHEMAS: dict[str, StructType] = {
     CURRENT_EXTRACT: RAW_SCHEMA,
     PRIOR_EXTRACT: RAW_SCHEMA,

@@ -14,6 +14,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
+
 @cache
 def statement(name: str) -> str:
     """The named statement, with every statement that it builds on written out."""

@@ -15,10 +15,7 @@ class Folder:
         location = self._path_class(path)
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
-
-    @property
-    def uri(self) -> str:
-        return self._location.toString()
+        self.uri: str = self._location.toString()
 
     def names(self) -> list[str]:
         """Sorted names of what the folder holds, without hidden files."""
@@ -27,15 +24,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last name, in sorted order, that matches a glob pattern."""
+        matches = self._files.globStatus(self._path_class(self._location, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def data_bytes(self) -> int:
-        """Size of the files in and below the folder, without markers and checksums."""
-        total = 0
-        files = self._files.listFiles(self._location, True)
-        while files.hasNext():
-            file = files.next()
-            if not file.getPath().getName().startswith(("_", ".")):
-                total += file.getLen()
-        return total
+        """Size of the files in and below the folder, without their checksums."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._location, name))
@@ -55,3 +51,11 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name} was made by another writer")
+
+    def create_temporary_folder(self, prefix: str) -> str:
+        """Make a subfolder with a new random name, which goes when the application ends."""
+        made = self._path_class(self._location, f"{prefix}-{uuid.uuid4().hex}")
+        if not self._files.mkdirs(made):
+            raise OSError(f"Can't make a folder in {self.uri}")
+        self._files.deleteOnExit(made)
+        return made.toString()

@@ -1,84 +1,71 @@
-"""Tables with one row per key that take updates and deletions in increments."""
+"""Tables with one row per key that take inserts, updates and deletions in increments."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.operators.grouping import first_per_group
-from blotter.storage.table import Batch, Table
+from blotter.operators.versions import live_rows, newest, with_keys
+from blotter.storage.table import Batch, Manifest, Table
 
-DELETED = "_deleted"
-_CHANGE_NO = "_change_no"
+MAX_CHANGE_FOLDERS = 32
 
 
-class KeyedTable:
-    """One row per key.
+class KeyedTable(Table):
+    """Holds, for each key, the merged row that is greatest in the columns `newest_by`.
 
     Corrections are scattered over all files of a large table, so rewriting the files they touch
-    would rewrite the table for every increment. A merge stores just the changed rows instead, and
-    readers lay them over the base. After `max_changes` merges the changes are folded into the base.
-    Keys may hold nulls, which equal each other.
+    would rewrite the table for every increment. A merge therefore stores only the increment, and
+    readers apply it to the base. Once `MAX_CHANGE_FOLDERS` increments have gathered, they are
+    folded into the base. A row whose optional column `is_deleted` is true removes its key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *key: str, max_changes: int = 32) -> None:
-        self.table = Table(spark, path)
-        self.key = key
-        self.max_changes = max_changes
-
-    def exists(self) -> bool:
-        return self.table.exists()
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], newest_by: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path)
+        self.key = list(key)
+        self.newest_by = list(newest_by)
 
-    def has(self, batch: Batch) -> bool:
-        return self.table.current().covers(batch)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store rows with distinct keys as the whole content."""
-        self.table.replace(rows.withColumns({DELETED: F.lit(False), _CHANGE_NO: F.lit(0)}))
+    def create(self, rows: DataFrame) -> None:
+        """Store the table's first content, which must have distinct keys."""
+        self._publish(replace(self._ready_for(Manifest(), rows), folders=self._write(rows)))
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Insert or overwrite rows with distinct keys, all of them or none.
+        """Merge rows with distinct keys, all of them or none. A batch that is in is skipped."""
+        before = self.manifest()
+        if not before.covers(batch):
+            self._add(self._ready_for(before, changes), self._write(changes), batch)
+
+    def merge_batches(self, changes: DataFrame, source: str, batch_column: str) -> None:
+        """`merge` a backlog of batches, lowest number first, from one pass over their rows.
 
-        A row whose optional `DELETED` column is true removes its key.
+        Each batch is still published on its own, so a stop leaves a whole number of them merged.
         """
-        commit = self.table.current()
-        if commit.covers(batch):
-            return
-        if len(commit.parts) > self.max_changes:
-            self.compact()
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not commit.parts:
-            changes = changes.where(~F.col(DELETED))
-        self.table.append(changes.withColumn(_CHANGE_NO, F.lit(commit.version + 1)), batch=batch)
-
-    def compact(self) -> None:
-        """Fold the stored changes into the base, which makes reading a plain scan again."""
-        self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        commit = self.table.written()
-        base = self.table.scan(commit, commit.parts[:1]).drop(DELETED, _CHANGE_NO)
-        if len(commit.parts) == 1:
-            return base
-        changes = self.table.scan(commit, commit.parts[1:])
-        return self._join_keys(base, changes, "left_anti").unionByName(self._newest(changes))
+        manifest = self._ready_for(self.manifest(), changes.drop(batch_column))
+        folders = self._write(changes, batch_column)
+        for number, folder in sorted((int(name.rpartition("=")[2]), name) for name in folders):
+            batch = Batch(source, number)
+            if not manifest.covers(batch):
+                manifest = self._add(manifest, [folder], batch)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some keys. Few keys are broadcast, so the table isn't shuffled."""
-        return self._newest(self._join_keys(self.table.read(), keys, "left_semi"))
-
-    def last_changes(self) -> DataFrame:
-        """The rows that the latest merge inserted or overwrote."""
-        commit = self.table.written()
-        changes = self.table.scan(commit, commit.parts[-1:])
-        return changes.where(~F.col(DELETED)).drop(DELETED, _CHANGE_NO)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = first_per_group(rows, self.key, [F.desc(_CHANGE_NO)])
-        return newest.where(~F.col(DELETED)).drop(DELETED, _CHANGE_NO)
-
-    def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.selectExpr(*(f"{name} AS _wanted_{name}" for name in self.key)).distinct()
-        equal = " AND ".join(f"{name} <=> _wanted_{name}" for name in self.key)
-        return rows.join(wanted, F.expr(equal), how)
+        """The present rows of some keys, without merging the rest of the table."""
+        now = self._published()
+        versions = with_keys(self.scan(now, now.folders), keys, self.key)
+        return live_rows(newest(versions, self.key, self.newest_by))
+
+    def compact(self) -> Manifest:
+        """Fold the stored increments into the base, which makes reading a plain scan again."""
+        before = self._published()
+        return self._publish(replace(before, folders=self._write(self._merged(before))))
+
+    def _ready_for(self, before: Manifest, rows: DataFrame) -> Manifest:
+        columns = self._columns_after(before, rows)
+        return replace(before, columns=columns, key=self.key, newest_by=self.newest_by)
+
+    def _add(self, before: Manifest, folders: list[str], batch: Batch) -> Manifest:
+        after = self._publish(replace(before, folders=before.folders + folders), batch)
+        return self.compact() if len(after.folders) > MAX_CHANGE_FOLDERS else after

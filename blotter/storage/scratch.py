@@ -3,43 +3,57 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.storage.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[str, str], str] = {}
+_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    if folder:
+        return folder
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if context.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    folder = context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="blotter-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/blotter-{application}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, in this application's own part of the shared folder."""
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if run not in _run_folders:
+            _run_folders[run] = Folder(spark, shared).create_temporary_folder("blotter")
+    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once, as Parquet, for several readers.
 
     Readers prune its columns, and Spark plans their joins from its true size.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a frame once and keep its partitions and the order of the rows within them."""
-    shared_folder(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
     return df.checkpoint()

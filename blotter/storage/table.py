@@ -1,29 +1,28 @@
 """Parquet tables whose content changes in one step.
 
 Spark's overwrite deletes the old files before it writes the new ones, so a reader can find a table
-empty and a failed job leaves it so. Here every write goes to a new folder and counts only once a
-small commit file lists that folder. Readers follow the newest commit. A table has one writer at a
-time, and nothing is ever deleted: `unused_folders` tells a retention job what may go.
+empty and a failed job leaves it so. Here Spark writes to a new folder, which counts only once a
+small manifest file lists it. Readers follow the newest manifest. A table has one writer at a time,
+and nothing is ever deleted: `unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
-from functools import reduce
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.versions import apply_changes, live_rows
 from blotter.session import local_frame
 from blotter.storage.folder import Folder
 
-EVERY_ROW = "true"
-
 
 class Batch(NamedTuple):
     """One of a source's numbered increments. A table takes each of them at most once."""
@@ -32,103 +31,88 @@ class Batch(NamedTuple):
     number: int
 
 
-class Part(NamedTuple):
-    """A folder of Parquet files, and the SQL condition for those of its rows that still count."""
-
-    folder: str
-    condition: str = EVERY_ROW
-
-
-@dataclass(frozen=True)
-class View:
-    """SQL expressions over the rows of another table, named `namespace.table`."""
-
-    source: str
-    columns: list[str]
-    condition: str = EVERY_ROW
-
-
 @dataclass(frozen=True)
-class Commit:
+class Manifest:
     """What a table holds from one write until the next."""
 
     version: int = 0
-    committed_at: str | None = None
-    schema: dict | None = None
-    parts: list[Part] = field(default_factory=list)
+    written_at: str | None = None
+    columns: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     partition_by: str | None = None
-    view: View | None = None
+    # The last batch taken from each source, and a free note on who wrote the content.
     batches: dict[str, int] = field(default_factory=dict)
-    tags: dict[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def parse(cls, text: str) -> Commit:
-        stored = cls(**json.loads(text))
-        parts = [Part(*part) for part in stored.parts]
-        return replace(stored, parts=parts, view=stored.view and View(**stored.view))
-
-    def covers(self, batch: Batch | None) -> bool:
+    tag: str | None = None
+    # A keyed table: the first folder is the base, and the others hold newer versions of its rows.
+    key: list[str] = field(default_factory=list)
+    newest_by: list[str] = field(default_factory=list)
+    # A view: SQL expressions and a condition over the table at the path `source`.
+    source: str | None = None
+    expressions: list[str] = field(default_factory=list)
+    condition: str | None = None
+
+    def covers(self, batch: Batch) -> bool:
         """Whether the batch, or a later one of its source, is already in the table."""
-        if batch is None or batch.source not in self.batches:
-            return False
-        return batch.number <= self.batches[batch.source]
+        return batch.source in self.batches and batch.number <= self.batches[batch.source]
 
 
 class MissingTableError(LookupError):
-    """A table was read before anything was committed to it."""
+    """A table was read before anything was published in it."""
 
 
 class Table:
-    """A table in a folder of its own."""
+    """A table or view in a folder of its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
-        self._commits = Folder(spark, f"{path}/_commits")
-
-    def current(self) -> Commit:
-        """The newest commit; its version is 0 if the table was never written."""
-        names = self._commits.names()
-        return Commit.parse(self._commits.read_text(names[-1])) if names else Commit()
-
-    def written(self) -> Commit:
-        """The newest commit of a table that must hold rows or be known to be empty."""
-        commit = self.current()
-        if commit.schema is None:
-            raise MissingTableError(f"No table is stored at {self.path}")
-        return commit
+        self._manifests = Folder(spark, f"{path}/manifests")
+        self.path = self._manifests.uri.removesuffix("/manifests")
+        self._data = f"{self.path}/data"
+
+    def manifest(self) -> Manifest:
+        """The newest manifest; its version is 0 if the table was never written."""
+        name = self._manifests.last_name("*.json")
+        return self._load(name) if name else Manifest()
+
+    def history(self) -> list[Manifest]:
+        """Every manifest, oldest first."""
+        return [self._load(name) for name in self._manifests.names()]
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self.manifest().version > 0
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
-        commit = self.written()
-        return self.scan(commit, commit.parts)
-
-    def scan(self, commit: Commit, parts: Sequence[Part]) -> DataFrame:
-        """The rows in some of a commit's parts."""
-        schema = _nullable(commit.schema)
-        if not parts:
-            return local_frame(self.spark, [], schema.toDDL())
+        now = self._published()
+        if now.source:
+            source = Table(self.spark, now.source).read()
+            return source.where(now.condition).selectExpr(*now.expressions)
+        return live_rows(self._merged(now)) if now.key else self.scan(now, now.folders)
+
+    def scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
+        """The stored rows in some of a manifest's folders."""
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in manifest.columns.items())
+        if not folders:
+            return local_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        if not commit.partition_by and all(part.condition == EVERY_ROW for part in parts):
-            return reader.parquet(*(part.folder for part in parts))
-        scans = (reader.parquet(part.folder).where(part.condition) for part in parts)
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+        if manifest.partition_by:
+            return reader.option("basePath", self._data).parquet(*folders).select(*manifest.columns)
+        return reader.parquet(*folders)
 
     def select_sql(self) -> str:
-        """The rows as of now, as a SELECT over the files."""
-        commit = self.written()
-        fields = StructType.fromJson(commit.schema).fields
-        typed = [(f"`{column.name}`", column.dataType.simpleString()) for column in fields]
-        selects = [
-            f"SELECT {', '.join(f'CAST({name} AS {kind}) AS {name}' for name, kind in typed)}"
-            f" FROM parquet.`{part.folder}` WHERE {part.condition}"
-            for part in commit.parts
-        ]
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in typed)
-        return " UNION ALL ".join(selects) or f"SELECT {nulls} LIMIT 0"
+        """The rows of a plain table as of now, as a SELECT over its files."""
+        now = self._published()
+        if not now.folders:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in now.columns.items())
+            return f"SELECT {', '.join(nulls)} LIMIT 0"
+        files = f"parquet.`{now.folders[0]}`"
+        if len(now.folders) > 1:
+            names = ",".join(folder.removeprefix(f"{self._data}/") for folder in now.folders)
+            files = f"parquet.`{self._data}/{{{names}}}`"
+        if now.partition_by:
+            files += f" WITH ('basePath' = {json.dumps(self._data)})"
+        columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in now.columns.items())
+        return f"SELECT {', '.join(columns)} FROM {files}"
 
     def replace(
         self,
@@ -136,85 +120,101 @@ class Table:
         *,
         partition_by: str | None = None,
         verify: Callable[[DataFrame], None] | None = None,
-        tags: dict[str, str] | None = None,
-        batch: Batch | None = None,
+        tag: str | None = None,
     ) -> None:
-        """Replace the whole content. `verify` sees the stored rows first and may refuse by raising."""
-        before = self.current()
-        if before.covers(batch):
-            return
-        after = replace(
-            before,
-            schema=df.schema.jsonValue(),
-            parts=self._write(df, partition_by),
+        """Replace the whole content. `verify` sees the stored rows first; it refuses by raising."""
+        before = self.manifest()
+        after = Manifest(
+            before.version,
+            columns=dict(df.dtypes),
+            folders=self._write(df, partition_by),
             partition_by=partition_by,
-            view=None,
-            tags=tags or {},
+            batches=before.batches,
+            tag=tag,
         )
         if verify:
-            verify(self.scan(after, after.parts))
-        self._commit(after, batch)
+            verify(self.scan(after, after.folders))
+        self._publish(after)
 
-    def append(self, df: DataFrame, *, batch: Batch | None = None) -> None:
+    def append(self, df: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, and create the table if need be. A batch that is already in is skipped."""
-        before = self.current()
-        if before.covers(batch):
-            return
-        schema = before.schema or df.schema.jsonValue()
-        added = self._write(df.to(_nullable(schema)), before.partition_by)
-        self._commit(replace(before, schema=schema, parts=before.parts + added), batch)
-
-    def replace_where(self, df: DataFrame, condition: str) -> None:
-        """Replace the rows that meet an SQL condition by those of `df` that meet it.
-
-        No stored file is rewritten. With a condition on the partition column, readers don't open
-        the replaced files either.
-        """
-        before = self.written()
-        kept = [
-            Part(part.folder, f"{part.condition} AND NOT (({condition}) <=> true)")
-            for part in before.parts
-        ]
-        added = self._write(df.where(condition).to(_nullable(before.schema)), before.partition_by)
-        self._commit(replace(before, parts=kept + added))
-
-    def link(self, folder: str, schema: StructType) -> None:
+        before = self.manifest()
+        if batch is None or not before.covers(batch):
+            columns = self._columns_after(before, df)
+            folders = before.folders + self._write(df, before.partition_by)
+            self._publish(replace(before, columns=columns, folders=folders), batch)
+
+    def replace_partitions(self, df: DataFrame, values: Collection[int]) -> None:
+        """Replace the partitions with the given values by the rows that `df` has for them."""
+        before = self._published()
+        column = before.partition_by
+        if column is None:
+            raise ValueError(f"The table at {self.path} isn't partitioned")
+        self._columns_after(before, df)
+        outdated = tuple(f"/{column}={value}" for value in values)
+        kept = [folder for folder in before.folders if not folder.endswith(outdated)]
+        added = self._write(df.where(F.col(column).isin(*values)), column)
+        self._publish(replace(before, folders=kept + added))
+
+    def link(self, path: str, schema: StructType) -> None:
         """Let Parquet files that lie elsewhere be the table's content, without copying them."""
-        parts = [Part(Folder(self.spark, folder).uri)]
-        self._commit(Commit(self.current().version, schema=schema.jsonValue(), parts=parts))
+        columns = {column.name: column.dataType.simpleString() for column in schema}
+        folders = [Folder(self.spark, path).uri]
+        self._publish(Manifest(self.manifest().version, columns=columns, folders=folders))
 
-    def define(self, view: View, tags: dict[str, str] | None = None) -> None:
-        """Store the definition of a view instead of rows."""
-        self._commit(Commit(self.current().version, view=view, tags=tags or {}))
+    def define_view(
+        self, source: Table, expressions: list[str], condition: str, tag: str | None = None
+    ) -> None:
+        """Store a definition instead of rows. The view follows its source from then on."""
+        view = Manifest(source=source.path, expressions=expressions, condition=condition, tag=tag)
+        self._publish(replace(view, version=self.manifest().version))
 
     def size_bytes(self) -> int:
-        """Size of the data files in the folders that the table uses now."""
-        return sum(Folder(self.spark, part.folder).data_bytes() for part in self.current().parts)
+        """Size of the data files that the table uses now."""
+        return sum(Folder(self.spark, folder).data_bytes() for folder in self.manifest().folders)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced content and of writes that never finished, or are still running."""
-        used = {part.folder for part in self.current().parts}
-        data = Folder(self.spark, f"{self.path}/data")
-        folders = (f"{data.uri}/{name}" for name in data.names())
-        return [folder for folder in folders if folder not in used]
-
-    def _write(self, df: DataFrame, partition_by: str | None) -> list[Part]:
-        folder = Folder(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
-        df.write.parquet(folder.uri, partitionBy=partition_by)
-        if partition_by and not any("=" in name for name in folder.names()):
-            return []
-        return [Part(folder.uri)]
-
-    def _commit(self, commit: Commit, batch: Batch | None = None) -> None:
-        """Publish `commit` as the successor of the version that it was derived from."""
-        commit = replace(
-            commit,
-            version=commit.version + 1,
-            committed_at=datetime.now(UTC).isoformat(),
-            batches=commit.batches | dict([batch] if batch else []),
-        )
-        self._commits.create_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+        """Folders of replaced content, and of writes that failed or are still running."""
+        used = self.manifest().folders
+        written = (f"{self._data}/{name}" for name in Folder(self.spark, self._data).names())
+        return [folder for folder in written if not any(one.startswith(folder) for one in used)]
 
+    def _load(self, name: str) -> Manifest:
+        return Manifest(**json.loads(self._manifests.read_text(name)))
 
-def _nullable(schema: dict) -> StructType:
-    return StructType.fromJson(schema).toNullable()
+    def _published(self) -> Manifest:
+        manifest = self.manifest()
+        if manifest.version == 0:
+            raise MissingTableError(f"No table is stored at {self.path}")
+        return manifest
+
+    def _merged(self, manifest: Manifest) -> DataFrame:
+        base = self.scan(manifest, manifest.folders[:1])
+        if len(manifest.folders) <= 1:
+            return base
+        changes = self.scan(manifest, manifest.folders[1:])
+        return apply_changes(base, changes, manifest.key, manifest.newest_by)
+
+    def _columns_after(self, before: Manifest, added: DataFrame) -> dict[str, str]:
+        columns = dict(added.dtypes)
+        if before.version and columns != before.columns:
+            raise ValueError(f"{self.path} has the columns {before.columns}, not {columns}")
+        return before.columns or columns
+
+    def _write(self, df: DataFrame, partition_by: str | None = None) -> list[str]:
+        folder = f"{self._data}/write_id={uuid.uuid4()}"
+        df.write.parquet(folder, partitionBy=partition_by)
+        if partition_by is None:
+            return [folder]
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names() if "=" in name]
+
+    def _publish(self, manifest: Manifest, batch: Batch | None = None) -> Manifest:
+        """Make `manifest` the successor of the version that it was derived from."""
+        published = replace(
+            manifest,
+            version=manifest.version + 1,
+            written_at=datetime.now(timezone.utc).isoformat(),
+            batches=manifest.batches | ({batch.source: batch.number} if batch else {}),
+        )
+        self._manifests.create_text(f"{published.version:010d}.json", json.dumps(asdict(published)))
+        return published

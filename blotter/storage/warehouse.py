@@ -1,95 +1,133 @@
-"""A root folder of namespaces, whose tables and views are also published in Spark's catalog."""
+"""A root folder of namespaces, whose published tables are also entered in Spark's catalog."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.storage.folder import Folder
 from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import scratch_path
-from blotter.storage.table import Table, View
+from blotter.storage.table import Table
+
+# The namespace that each layer is stored in, unless the warehouse is given another.
+DEFAULT_NAMESPACES = {
+    "raw": "raw",
+    "quarantine": "quarantine",
+    "staging": "staging",
+    "dimensions": "dw",
+    "facts": "dw",
+    "reports": "reports",
+    "monitoring": "monitoring",
+    "state": "state",
+}
+
+
+class TableName(NamedTuple):
+    layer: str
+    name: str
 
 
 class Warehouse:
-    """Tables are named `namespace.table` and lie in `<root>/<namespace>/<table>`.
+    """Tables lie in `<root>/<namespace>/<table>`, and each layer is routed to one namespace.
 
-    The folders are the source of truth, so no metastore is needed. Published tables are also
-    entered in the session's catalog for SQL tools, in namespaces that start with `catalog_prefix`.
+    The folders are the source of truth, so no metastore is needed. What is published as a whole is
+    also entered in the session's catalog for SQL tools, under `catalog_prefix` + namespace.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = "") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespaces: Mapping[str, str] | None = None,
+        catalog_prefix: str = "",
+    ) -> None:
+        custom = {layer: name.strip() for layer, name in (namespaces or {}).items()}
+        for layer, name in custom.items():
+            if layer not in DEFAULT_NAMESPACES or not re.fullmatch(r"\w+", name, re.ASCII):
+                raise ValueError(f"Can't route the layer {layer!r} to the namespace {name!r}")
         self.spark = spark
         self.root = Folder(spark, root).uri
+        self.namespaces = DEFAULT_NAMESPACES | custom
         self.catalog_prefix = catalog_prefix
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder, with catalog names that clash with no other."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+        """An empty warehouse that lasts as long as the application and clashes with no other."""
+        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, scratch_path(spark, "warehouse"), catalog_prefix=prefix)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: TableName) -> Table:
         return Table(self.spark, self._path(name))
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), *key)
+    def keyed(self, name: TableName, key: Sequence[str], newest_by: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self._path(name), key, newest_by)
 
-    def names(self, namespace: str) -> list[str]:
-        """The tables and views of a namespace that have been committed."""
-        folders = Folder(self.spark, f"{self.root}/{namespace}").names()
-        names = (f"{namespace}.{folder}" for folder in folders)
-        return [name for name in names if self.table(name).exists()]
-
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: TableName) -> DataFrame:
         """The present rows of a table or view."""
-        table = self.table(name)
-        view = table.current().view
-        if view is None:
-            return table.read()
-        return self.read(view.source).where(view.condition).selectExpr(*view.columns)
-
-    def publish(self, name: str, df: DataFrame, **options) -> DataFrame:
+        return self.table(name).read()
+
+    def tables_in(self, namespace: str) -> dict[str, Table]:
+        """The stored tables of a namespace by name, without its views."""
+        folder = Folder(self.spark, f"{self.root}/{namespace}")
+        tables = {name: Table(self.spark, f"{folder.uri}/{name}") for name in folder.names()}
+        return {name: table for name, table in tables.items() if table.manifest().columns}
+
+    def publish(
+        self,
+        name: TableName,
+        df: DataFrame,
+        *,
+        partition_by: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        tag: str | None = None,
+    ) -> DataFrame:
         """Replace a table as a whole (see `Table.replace`) and return its stored rows."""
         table = self.table(name)
-        table.replace(df, **options)
+        table.replace(df, partition_by=partition_by, verify=verify, tag=tag)
         self.register(name)
         return table.read()
 
-    def publish_view(self, name: str, view: View, tags: dict[str, str] | None = None) -> None:
-        """Replace a view. It follows its source table from then on."""
-        self.table(name).define(view, tags)
-        self.register(name)
-
-    def register(self, name: str) -> None:
-        """Point the catalog entry of a table or view at its present content."""
-        table = self.table(name)
-        view = table.current().view
-        if view is None:
-            select = table.select_sql()
-        else:
-            self.register(view.source)
-            source = self.catalog_name(view.source)
-            select = f"SELECT {', '.join(view.columns)} FROM {source} WHERE {view.condition}"
-        namespace = name.split(".")[0]
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS `{self.catalog_prefix}{namespace}` LOCATION :folder",
-            {"folder": f"{self.root}/{namespace}"},
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {select}")
-
-    def catalog_name(self, name: str) -> str:
-        namespace, table = name.split(".")
-        return f"`{self.catalog_prefix}{namespace}`.`{table}`"
+    def publish_view(
+        self,
+        name: TableName,
+        source: TableName,
+        expressions: list[str],
+        condition: str,
+        tag: str | None = None,
+    ) -> None:
+        """Replace a view of the source's rows that meet an SQL condition."""
+        self.register(source)
+        self.table(name).define_view(self.table(source), expressions, condition, tag)
+        columns = ", ".join(expressions)
+        self._enter(name, f"SELECT {columns} FROM {self.catalog_name(source)} WHERE {condition}")
+
+    def register(self, name: TableName) -> None:
+        """Point a plain table's catalog entry at its present files, in one step."""
+        self._enter(name, self.table(name).select_sql())
+
+    def catalog_name(self, name: TableName) -> str:
+        return f"`{self.catalog_prefix}{self.namespaces[name.layer]}`.`{name.name}`"
 
     def new_export_path(self, label: str) -> str:
         """A fresh folder for files that leave the warehouse."""
-        return f"{self.root}/_exports/{label}-{uuid.uuid4().hex}"
+        return f"{self.root}/exported-files/{label}-{uuid.uuid4().hex}"
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: with the tables that it feeds."""
-        return f"{self.root}/_streams/{stream}"
+        return f"{self.root}/stream-progress/{stream}"
+
+    def _enter(self, name: TableName, select: str) -> None:
+        namespace = self.namespaces[name.layer]
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS `{self.catalog_prefix}{namespace}` LOCATION :folder",
+            {"folder": f"{self.root}/{namespace}"},
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {select}")
 
-    def _path(self, name: str) -> str:
-        namespace, table = name.split(".")
-        return f"{self.root}/{namespace}/{table}"
+    def _path(self, name: TableName) -> str:
+        return f"{self.root}/{self.namespaces[name.layer]}/{name.name}"
