@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import read_staged
 from blotter.operators.joins import lookup_join, with_known_size
 
@@ -38,6 +39,7 @@ def filled_areas(staged: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fill_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose areas for the current extract, so that fewer incidents fall under 'Unknown'."""
     return filled_areas(read_staged(spark, data_dir))

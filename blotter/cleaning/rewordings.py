@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import first_match, fold, with_leading_zeros
+from blotter.jobs import job
 from blotter.models.crime_types import OFFENSE, crime_category
 from blotter.models.dates import LAST_DAY
 from blotter.models.staging import read_staged
@@ -70,6 +71,7 @@ def conformed_offenses(staged: DataFrame) -> DataFrame:
     )
 
 
+@job
 def conform_reworded_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's mapping, by which trends and categories survive changes of wording."""
     return conformed_offenses(read_staged(spark, data_dir))

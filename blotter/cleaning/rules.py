@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import ascii_upper
+from blotter.jobs import job
 from blotter.models.staging import read_staged
 from blotter.operators.grouping import first_per_group
 from blotter.operators.joins import lookup_join, with_known_size
@@ -52,6 +53,7 @@ def label_by_rules(
     )
 
 
+@job
 def classify_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged incident with the rule and label for its offense and for its place."""
     rules = read_input(spark, data_dir, RULES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import fold
+from blotter.jobs import job
 from blotter.models.staging import read_staged
 from blotter.operators.grouping import by_frequency
 
@@ -36,6 +37,7 @@ def spelling_variants(staged: DataFrame, columns: Sequence[str] = LABEL_COLUMNS)
     return compared.where("variants > 1").drop("folded", "variants")
 
 
+@job
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spelling variants among the current extract's offense, place and block labels."""
     return spelling_variants(read_staged(spark, data_dir))

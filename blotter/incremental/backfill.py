@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.staging import stage
 from blotter.sources.inputs import PRIOR_EXTRACT, read_input
 from blotter.storage.warehouse import Warehouse
@@ -28,6 +29,7 @@ def reload_years(warehouse: Warehouse, extract: DataFrame, first: int, last: int
     return table.read()
 
 
+@job
 def backfill_years(
     spark: SparkSession, data_dir: str, first: int = 2021, last: int = 2023
 ) -> DataFrame:

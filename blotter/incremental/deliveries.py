@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import IS_VALID, only_valid, read_staged, read_staged_deliveries
 from blotter.models.versions import VERSION, current_versions, delivered_versions
 from blotter.operators.grouping import first_per_group
@@ -98,6 +99,7 @@ def reporting_delays(
     )
 
 
+@job
 def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incidents each delivery inserted, updated or left alone."""
     deliveries = read_input(spark, data_dir, DELIVERIES)
@@ -105,11 +107,13 @@ def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_counts(read_staged(spark, data_dir), deliveries, delivered)
 
 
+@job
 def restated_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late reports and corrections changed the monthly totals, delivery by delivery."""
     return restatements(read_staged(spark, data_dir), read_staged_deliveries(spark, data_dir))
 
 
+@job
 def reporting_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days incidents that the current extract lacks took to arrive."""
     return reporting_delays(read_input(spark, data_dir), read_staged_deliveries(spark, data_dir))

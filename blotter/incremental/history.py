@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.staging import read_staged, read_staged_deliveries
 from blotter.models.versions import CONTENT, current_versions
 from blotter.operators.joins import union_all
@@ -72,11 +73,13 @@ def case_versions(sources: Sequence[DataFrame]) -> DataFrame:
     )
 
 
+@job
 def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed from the earlier extract to the current one, and in which columns."""
     return differences(read_staged(spark, data_dir, PRIOR_EXTRACT), read_staged(spark, data_dir))
 
 
+@job
 def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of every case over both extracts and all deliveries."""
     sources = [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.locations import LOCATION, distinct_locations, issue_keys
 from blotter.models.staging import read_staged
 from blotter.sources.inputs import PRIOR_EXTRACT
@@ -35,6 +36,7 @@ def register_locations(warehouse: Warehouse, locations: DataFrame) -> DataFrame:
     return register.read()
 
 
+@job
 def extend_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the earlier extract's locations, then the current one's; tell new and used keys."""
     warehouse = Warehouse.scratch(spark)

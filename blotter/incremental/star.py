@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.incremental.location_keys import highest_key, register_locations
 from blotter.incremental.upsert import by_incident, pending_versions
+from blotter.jobs import job
 from blotter.models.audit import FACT_CREATED_AT, stamped
 from blotter.models.cases import describe_cases
 from blotter.models.crime_types import OFFENSE, crime_type_dimension
@@ -44,6 +45,7 @@ def refresh_star(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame
     return fact.read()
 
 
+@job
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's keys and measures after the current extract and all deliveries."""
     extract, deliveries = read_input(spark, data_dir), read_input(spark, data_dir, DELIVERIES)

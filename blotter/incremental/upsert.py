@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.staging import stage
 from blotter.models.versions import VERSION, current_versions, delivered_versions
 from blotter.sources.inputs import DELIVERIES, read_input
@@ -40,6 +41,7 @@ def upsert(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame) -> D
     return table.read().drop("load_seq")
 
 
+@job
 def upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's current version after the current extract and all deliveries."""
     extract, deliveries = read_input(spark, data_dir), read_input(spark, data_dir, DELIVERIES)

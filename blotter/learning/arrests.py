@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import day_part
+from blotter.jobs import job
 from blotter.models.staging import read_valid
 from blotter.operators.joins import lookup_join, with_known_size
 from blotter.storage.scratch import materialize
@@ -87,6 +88,7 @@ class ArrestModel:
         return filled.withColumn("type_log_odds", F.expr("ln(type_rate / (1 - type_rate))"))
 
 
+@job
 def predict_arrest(spark: SparkSession, data_dir: str, last_training_year: int = 2022) -> DataFrame:
     """Learn from the current extract's earlier years, and score every incident of the later ones."""
     valid = read_valid(spark, data_dir)

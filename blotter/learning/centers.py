@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import HAS_GRID_POINT, read_valid
 from blotter.operators.grouping import by_frequency
 from blotter.storage.scratch import materialize
@@ -42,6 +43,7 @@ def place_centers(valid: DataFrame, count: int) -> DataFrame:
     )
 
 
+@job
 def incident_centers(spark: SparkSession, data_dir: str, count: int = 24) -> DataFrame:
     """Centers for the located incidents of the current extract."""
     return place_centers(read_valid(spark, data_dir), count)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import FIRST_YEAR, read_valid
 from blotter.storage.scratch import materialize
 
@@ -42,6 +43,7 @@ def district_forecast(valid: DataFrame, year: int, first_year: int = FIRST_YEAR)
     )
 
 
+@job
 def forecast_district_months(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Forecast a year of the current extract without looking at it, next to what happened."""
     return district_forecast(read_valid(spark, data_dir), year)

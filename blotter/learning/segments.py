@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.labels import with_leading_zeros
 from blotter.functions.measures import ratio
 from blotter.functions.times import DAY_PARTS, day_part
+from blotter.jobs import job
 from blotter.models import crime_types, locations
 from blotter.models.staging import read_valid
 from blotter.session import local_frame
@@ -68,6 +69,7 @@ def beat_segments(valid: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     )
 
 
+@job
 def beat_offense_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's beats in segments, so that each can be compared with its peers."""
     return beat_segments(read_valid(spark, data_dir))

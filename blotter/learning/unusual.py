@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import day_part
+from blotter.jobs import job
 from blotter.models.staging import read_valid
 from blotter.operators.joins import lookup_join
 from blotter.storage.scratch import materialize
@@ -55,6 +56,7 @@ def unusual_scores(valid: DataFrame) -> DataFrame:
     )
 
 
+@job
 def unusual_incident_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the current extract, to surface entry errors that no rule catches."""
     return unusual_scores(read_valid(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.functions.keys import surrogate_key
 from blotter.functions.labels import first_match
+from blotter.jobs import job
 from blotter.models.audit import CREATED_AT, stamped
 from blotter.models.staging import IS_VALID, read_staged
 from blotter.storage.warehouse import Warehouse
@@ -50,6 +51,7 @@ def case_dimension(staged: DataFrame) -> DataFrame:
     return describe_cases(staged.select(*_CASE, "data_quality_flag").distinct())
 
 
+@job
 def dim_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the case dimension of the current extract and read it back."""
     dimension = stamped(case_dimension(read_staged(spark, data_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.functions.keys import surrogate_key
 from blotter.functions.labels import label_by_value
+from blotter.jobs import job
 from blotter.models.audit import CREATED_AT, stamped
 from blotter.models.staging import IS_VALID, read_staged
 from blotter.operators.grouping import most_frequent
@@ -84,12 +85,14 @@ def offenses_with_unknown_member(staged: DataFrame) -> DataFrame:
     )
 
 
+@job
 def dim_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the crime type dimension of the current extract and read it back."""
     dimension = stamped(crime_type_dimension(read_staged(spark, data_dir)))
     return Warehouse.scratch(spark).publish(tables.DIM_CRIME_TYPE, dimension).drop(CREATED_AT)
 
 
+@job
 def crime_type_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crime types with an 'Unknown' row, so that no incident drops out of reports by type."""
     return offenses_with_unknown_member(read_staged(spark, data_dir))

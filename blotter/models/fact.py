@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.functions.keys import date_key, surrogate_key
+from blotter.jobs import job
 from blotter.models.audit import FACT_CREATED_AT, stamped
 from blotter.models.cases import case_classification, case_dimension
 from blotter.models.crime_types import HAS_OFFENSE, OFFENSE, crime_type_dimension
@@ -143,6 +144,7 @@ def require_unique_incidents(fact: DataFrame) -> None:
         raise DuplicateKeyError(f"incident_key {repeated[0]} occurs {repeated[1]} times")
 
 
+@job
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current extract's dimensions, then the fact with their keys; read it back."""
     staged = read_staged(spark, data_dir)
@@ -156,6 +158,7 @@ def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_fact(warehouse, fact_from_dimensions(staged, *dimensions)).select(*FACT_COLUMNS)
 
 
+@job
 def fact_one_row_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a fact whose totals no repeat inflates, once its key is checked to be unique."""
     staged = read_staged(spark, data_dir)
@@ -165,6 +168,7 @@ def fact_one_row_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*FACT_COLUMNS)
 
 
+@job
 def publish_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact for quick lookups, and sum up each year from the stored files."""
     staged = read_staged(spark, data_dir)

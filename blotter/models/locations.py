@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.functions.keys import surrogate_key
 from blotter.functions.labels import label_by_keyword
+from blotter.jobs import job
 from blotter.models.audit import CREATED_AT, stamped
 from blotter.models.staging import HAS_MAP_POINT, read_staged
 from blotter.operators.numbering import with_row_number
@@ -103,12 +104,14 @@ def place_hashes(staged: DataFrame) -> DataFrame:
     return hashed.withColumn("tuples_sharing_hash", sharing)
 
 
+@job
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the location dimension of the current extract and read it back."""
     dimension = stamped(location_dimension(read_staged(spark, data_dir)))
     return Warehouse.scratch(spark).publish(tables.DIM_LOCATION, dimension).drop(CREATED_AT)
 
 
+@job
 def hash_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable hash keys for the administrative locations of the current extract."""
     return place_hashes(read_staged(spark, data_dir))

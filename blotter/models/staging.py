@@ -20,6 +20,7 @@ from blotter.functions.parsing import (
     is_number,
     is_time,
 )
+from blotter.jobs import job
 from blotter.session import side_by_side
 from blotter.sources.inputs import CURRENT_EXTRACT, DELIVERIES, input_path, read_input
 from blotter.sources.schemas import RAW_SCHEMA
@@ -149,6 +150,7 @@ def use_extract(warehouse: Warehouse, data_dir: str, extract: str = CURRENT_EXTR
     return warehouse
 
 
+@job
 def stage_incidents(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, strict: bool = False
 ) -> DataFrame:
@@ -162,6 +164,7 @@ def stage_incidents(
     return warehouse.read(tables.STAGED)
 
 
+@job
 def quarantine_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every unreadable value, so that it is found without failing a build."""
     findings = unreadable_values(read_input(spark, data_dir))

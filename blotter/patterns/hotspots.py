@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import HAS_GRID_POINT, read_valid
 from blotter.operators.components import with_component_totals
 from blotter.storage.scratch import materialize
@@ -43,6 +44,7 @@ def dense_clusters(valid: DataFrame, cell_feet: int = 2000, times_mean: int = 2)
     )
 
 
+@job
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot spots of the current extract, cell by cell."""
     return dense_clusters(read_valid(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import read_staged, read_staged_deliveries
 from blotter.operators.components import with_component_totals
 from blotter.operators.joins import lookup_join, union_all, with_known_size
@@ -38,6 +39,7 @@ def case_groups(staged: DataFrame) -> DataFrame:
     return grouped.select(F.col("node").alias("crime_id"), *totals)
 
 
+@job
 def linked_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups over every version in the current extract and the deliveries."""
     versions = union_all([read_staged(spark, data_dir), read_staged_deliveries(spark, data_dir)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.staging import HAS_GRID_POINT, read_valid
 from blotter.operators.components import with_component_totals
 from blotter.operators.joins import lookup_join, union_all
@@ -55,11 +56,13 @@ def chains(valid: DataFrame, feet: int = 500, days: int = 14) -> DataFrame:
     return with_component_totals(nodes, links, totals).select(*EVENT, *totals)
 
 
+@job
 def near_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incident of the current extract, the like ones nearby in the two weeks before."""
     return precursor_counts(read_valid(spark, data_dir))
 
 
+@job
 def near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's incidents, linked into series of near repeats."""
     return chains(read_valid(spark, data_dir))

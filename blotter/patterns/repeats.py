@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import seconds_between
+from blotter.jobs import job
 from blotter.models.staging import read_valid
 from blotter.operators.running import OrderedGroups, running_max, running_sum
 from blotter.storage.scratch import materialize
@@ -45,6 +46,7 @@ def block_gaps(valid: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+@job
 def repeat_incident_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incident of the current extract, how soon it followed others on its block."""
     return block_gaps(read_valid(spark, data_dir))

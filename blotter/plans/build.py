@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models import staging
 from blotter.models.audit import stamped
 from blotter.models.cases import case_dimension
@@ -170,11 +171,13 @@ def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+@job
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the six models from the current extract, and report each."""
     return model_summary(built_warehouse(spark, data_dir))
 
 
+@job
 def rebuild_fact_layer_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's fact on the earlier extract's dimensions; keys they lack are null."""
     warehouse = Warehouse.scratch(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.jobs import job
 from blotter.models.star import PublishedStar
 from blotter.plans.build import Build
 from blotter.plans.loading import load_csv_lines
@@ -21,6 +22,7 @@ def load_build_and_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return categories_by_year(PublishedStar(warehouse))
 
 
+@job
 def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the landed CSV lines to incidents per year and category, read from the stored star."""
     return load_build_and_report(Warehouse.scratch(spark), read_input(spark, data_dir, CSV_LINES))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.fact import FACT_COLUMNS
 from blotter.models.staging import read_valid
 from blotter.models.star import DerivedStar, Star
@@ -62,12 +63,14 @@ def development_sample(valid: DataFrame, every: int, seed: int) -> DataFrame:
     return drawn.selectExpr(*strata, "crime_id", "stratum_units", weight)
 
 
+@job
 def capped_extract(spark: SparkSession, data_dir: str, cap: int = 100_000) -> DataFrame:
     """A repeatable extract of the newest raw rows, for trial loads."""
     path = Warehouse.scratch(spark).new_export_path("extract")
     return export_newest_rows(read_input(spark, data_dir), cap, path)
 
 
+@job
 def export_fact_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole fact in order, and return each exported row's position and keys."""
     fact = DerivedStar.read(spark, data_dir).model(tables.FACT)
@@ -75,11 +78,13 @@ def export_fact_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_no", "incident_datetime", "crime_id", "location_key", "incident_key")
 
 
+@job
 def export_wide_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the current extract's star into one stored table."""
     return publish_wide_incidents(Warehouse.scratch(spark), DerivedStar.read(spark, data_dir))
 
 
+@job
 def stratified_dev_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable five percent sample that keeps every year and crime type."""
     return development_sample(read_valid(spark, data_dir), every=20, seed=seed)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.operators.joins import union_all
 from blotter.session import side_by_side
 from blotter.sources import csv, inputs
@@ -55,12 +56,14 @@ def stack(sources: dict[str, DataFrame]) -> DataFrame:
     return union_all(tagged).select("source_name", "batch_no", "load_seq", *RAW_SCHEMA.names)
 
 
+@job
 def load_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV lines into the raw table, setting malformed ones aside."""
     lines = inputs.read_input(spark, data_dir, inputs.CSV_LINES)
     return load_csv_lines(Warehouse.scratch(spark), lines)
 
 
+@job
 def full_refresh_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier extract as the raw table, replace it by the current one, read it back."""
     warehouse = Warehouse.scratch(spark)
@@ -70,6 +73,7 @@ def full_refresh_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.RAW)
 
 
+@job
 def stack_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive everything ever delivered: both full extracts and all update batches."""
     sources = {name: inputs.read_input(spark, data_dir, name) for name in inputs.INCIDENT_SOURCES}

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.staging import use_extract
 from blotter.plans.build import BUILT, Build, BuildError, model_summary
 from blotter.quality.suite import check_warehouse
@@ -35,6 +36,7 @@ class StoppedBuild(Build):
             super()._publish(model, tag)
 
 
+@job
 def resume_failed_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the earlier extract's warehouse from the current one, with a stop in the middle.
 

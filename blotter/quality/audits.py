@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import first_match
 from blotter.functions.parsing import is_time
+from blotter.jobs import job
 from blotter.models.dates import IN_CALENDAR
 from blotter.models.staging import (
     FIRST_YEAR,
@@ -116,26 +117,31 @@ def column_profile(df: DataFrame) -> DataFrame:
     return profile.withColumns(top).drop("top")
 
 
+@job
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of the current extract on its way to the fact."""
     return row_account(read_input(spark, data_dir))
 
 
+@job
 def quality_flags_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the current extract's staged rows are, year by year."""
     return flag_shares(read_staged(spark, data_dir))
 
 
+@job
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged incidents whose fields contradict each other or that the star can't place."""
     return broken_rules(read_staged(spark, data_dir))
 
 
+@job
 def fact_fanout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the uniqueness test of the current extract's fact fails, id by id."""
     return fanout_causes(read_staged(spark, data_dir))
 
 
+@job
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the current extract before anything is built on it."""
     return column_profile(read_input(spark, data_dir))

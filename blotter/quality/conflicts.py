@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import share
+from blotter.jobs import job
 from blotter.models.crime_types import HAS_OFFENSE, OFFENSE
 from blotter.models.staging import read_staged, read_valid
 from blotter.operators.grouping import by_frequency
@@ -46,12 +47,14 @@ def events_filed_twice(valid: DataFrame) -> DataFrame:
     )
 
 
+@job
 def fbi_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offenses reported under several national codes; the dimension shows the first code."""
     offenses = read_staged(spark, data_dir).where(HAS_OFFENSE)
     return rival_values(offenses, OFFENSE, "fbi_code").withColumnRenamed("rank", "code_rank")
 
 
+@job
 def beat_district_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beats recorded under several districts, which break the hierarchy in reports."""
     placed = read_staged(spark, data_dir).dropna(subset=["beat", "district"])
@@ -59,6 +62,7 @@ def beat_district_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivals.withColumn("is_main", F.col("rank") == 1).drop("rank")
 
 
+@job
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events under several ids. One case number suggests several victims, more a double filing."""
     return events_filed_twice(read_valid(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import as_time
+from blotter.jobs import job
 from blotter.models.staging import use_extract
 from blotter.operators.joins import union_all
 from blotter.plans.build import Build
@@ -91,6 +92,7 @@ def freshness(
     return newest.withColumns({"age_days": age, "status": status})
 
 
+@job
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current extract and its star, and measure every table."""
     warehouse = Warehouse.scratch(spark)
@@ -99,6 +101,7 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sizes(warehouse)
 
 
+@job
 def dimension_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimensions from the earlier and then the current extract, and count the churn."""
     warehouse = Warehouse.scratch(spark)
@@ -107,6 +110,7 @@ def dimension_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_activity(warehouse).drop("last_published_at")
 
 
+@job
 def source_freshness(
     spark: SparkSession, data_dir: str, at: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:

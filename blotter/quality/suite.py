@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.jobs import job
 from blotter.models.crime_types import CATEGORIES
 from blotter.models.staging import QUALITY_FLAGS
 from blotter.models.star import DerivedStar, PublishedStar, Star
@@ -147,6 +148,7 @@ def foreign_key_health(star: Star) -> DataFrame:
     return health.withColumn("status", F.expr("if(orphan_rows = 0, 'pass', 'fail')"))
 
 
+@job
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the current extract, run every declared test, and report each."""
     warehouse = built_warehouse(spark, data_dir)
@@ -154,6 +156,7 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TEST_RESULTS)
 
 
+@job
 def run_selected_tests(
     spark: SparkSession,
     data_dir: str,
@@ -170,21 +173,25 @@ def run_selected_tests(
     )
 
 
+@job
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's rows that fail a not-null test, to be fixed at the source."""
     return rows_with_nulls(DerivedStar.read(spark, data_dir))
 
 
+@job
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicated keys in the models of the current extract."""
     return repeated_keys(DerivedStar.read(spark, data_dir))
 
 
+@job
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's values outside an accepted list."""
     return unlisted_values(DerivedStar.read(spark, data_dir))
 
 
+@job
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test all four foreign keys of the current extract's fact."""
     return foreign_key_health(DerivedStar.read(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.jobs import job
 from blotter.models.star import DerivedStar, Star
 from blotter.reports.totals import TOTALS, sum_totals, totals_by
 from blotter.storage.warehouse import Warehouse
@@ -55,12 +56,14 @@ def incidents_behind(star: Star, **filters: object) -> DataFrame:
     return rows.select(*DETAIL_COLUMNS)
 
 
+@job
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current extract's summary table, so that dashboards needn't scan the fact."""
     cube = summary_cube(DerivedStar.read(spark, data_dir))
     return Warehouse.scratch(spark).publish(tables.DASHBOARD_CUBE, cube)
 
 
+@job
 def drill_through_incidents(
     spark: SparkSession,
     data_dir: str,

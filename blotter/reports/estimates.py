@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import seconds_between
+from blotter.jobs import job
 from blotter.models.staging import HAS_MAP_POINT, read_valid
 
 # 2**14 registers give a standard error of 0.8 percent.
@@ -89,16 +90,19 @@ def frequent_points(valid: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
+@job
 def approx_distinct_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts in the current extract, per district and year."""
     return distinct_estimates(read_valid(spark, data_dir))
 
 
+@job
 def approx_update_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after an incident its record in the current extract was last changed."""
     return update_lag_estimates(read_valid(spark, data_dir))
 
 
+@job
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's outsized map points, such as hubs and default geocodes."""
     return frequent_points(read_valid(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import ratio
+from blotter.jobs import job
 from blotter.models.crime_types import CATEGORIES, DEFAULT_CATEGORY, crime_category
 from blotter.models.staging import HAS_MAP_POINT, read_valid
 from blotter.reports.totals import count_staged
@@ -62,16 +63,19 @@ def area_profiles(valid: DataFrame) -> DataFrame:
     )
 
 
+@job
 def ward_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract as a table of wards by year and crime category."""
     return ward_categories(read_valid(spark, data_dir))
 
 
+@job
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract on a map of cells 0.005 degrees wide."""
     return grid_density(read_valid(spark, data_dir))
 
 
+@job
 def community_area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domestic incidents of the current extract by community area."""
     return area_profiles(read_valid(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.functions.measures import ratio, share
+from blotter.jobs import job
 from blotter.models.star import DerivedStar, Star
 from blotter.operators.grouping import by_frequency, top_per_group
 from blotter.reports.totals import sum_measures, totals_by
@@ -55,16 +56,19 @@ def case_mix(star: Star) -> DataFrame:
     ).withColumn("share_of_year", share("incidents", "incident_year"))
 
 
+@job
 def category_severity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's incidents and arrest rate by crime category and severity."""
     return category_rates(DerivedStar.read(spark, data_dir))
 
 
+@job
 def top_crime_types_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest crime types in each district of the current extract."""
     return leading_types(DerivedStar.read(spark, data_dir))
 
 
+@job
 def case_classification_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's domestic and other cases, with and without arrest, per year."""
     return case_mix(DerivedStar.read(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.functions.measures import change_rate, ratio
+from blotter.jobs import job
 from blotter.models.dates import date_dimension
 from blotter.models.star import DerivedStar, Star
 from blotter.reports.totals import TOTALS, sum_totals, totals_by
@@ -74,21 +75,25 @@ def year_to_date(star: Star, report_day: date = REPORT_DAY) -> DataFrame:
     ).withColumn("change_rate", change_rate("current_incidents", "previous_incidents"))
 
 
+@job
 def calendar_day_totals(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The whole date dimension, as seen on one day, with each day's totals."""
     return daily_totals(DerivedStar.read(spark, data_dir), date_dimension(spark, as_of))
 
 
+@job
 def incidents_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract by month, quarter and year."""
     return period_totals(DerivedStar.read(spark, data_dir))
 
 
+@job
 def incidents_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract by day of the week."""
     return weekday_totals(DerivedStar.read(spark, data_dir))
 
 
+@job
 def year_to_date_summary(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:

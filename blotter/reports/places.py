@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import share
+from blotter.jobs import job
 from blotter.models.star import DerivedStar, Star
 from blotter.operators.grouping import by_frequency
 from blotter.reports.totals import TOTALS, sum_measures, sum_totals, totals_by
@@ -50,16 +51,19 @@ def busiest_blocks(star: Star, limit: int = 10) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("block_rank"), "*")
 
 
+@job
 def incidents_by_location_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract by kind of place and year."""
     return place_categories(DerivedStar.read(spark, data_dir))
 
 
+@job
 def district_beat_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract from the whole city down to districts and beats."""
     return area_hierarchy(DerivedStar.read(spark, data_dir))
 
 
+@job
 def top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten street blocks with the most incidents in the current extract."""
     return busiest_blocks(DerivedStar.read(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import change_rate, share
 from blotter.functions.times import day_of_week
+from blotter.jobs import job
 from blotter.models.dates import IN_CALENDAR, LAST_DAY
 from blotter.models.staging import FIRST_YEAR, read_valid
 from blotter.operators.series import gapless_counts
@@ -83,21 +84,25 @@ def weekly_spikes(
     )
 
 
+@job
 def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the current extract's incidents happen, by weekday and hour."""
     return week_hours(read_valid(spark, data_dir))
 
 
+@job
 def year_over_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's monthly incidents per crime type against the year before."""
     return monthly_against_last_year(read_valid(spark, data_dir))
 
 
+@job
 def rolling_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract's daily incidents per district with 7-day and 28-day averages."""
     return moving_averages(read_valid(spark, data_dir))
 
 
+@job
 def weekly_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks of the current extract in which a district had far more incidents than lately."""
     return weekly_spikes(read_valid(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.incremental.upsert import by_incident
+from blotter.jobs import job
 from blotter.models.crime_types import CATEGORIES, VIOLENT, severity_level
 from blotter.models.staging import STAGED_COLUMNS, VALID, is_staged, stage
 from blotter.models.versions import VERSION, current_versions, delivered_versions
@@ -114,12 +115,14 @@ class ArrestChanges(StreamJob):
         return self.warehouse.read(tables.ARREST_CHANGES)
 
 
+@job
 def stream_violent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return the alerts on newly violent incidents."""
     job = ViolentAlerts(Warehouse.scratch(spark), read_input(spark, data_dir))
     return job.catch_up(stream_input(spark, data_dir, DELIVERIES))
 
 
+@job
 def stream_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return every change of an arrest flag."""
     job = ArrestChanges(Warehouse.scratch(spark), read_input(spark, data_dir))

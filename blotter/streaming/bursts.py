@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.functions.times import period_number
+from blotter.jobs import job
 from blotter.models.staging import only_valid, stage
 from blotter.operators.joins import lookup_join, union_all
 from blotter.operators.versions import DELETED
@@ -55,6 +56,7 @@ class BlockBursts(StreamJob):
         return self.warehouse.read(tables.BLOCK_BURSTS).drop("micro_batch")
 
 
+@job
 def stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return the bursts on each block."""
     deliveries = stream_input(spark, data_dir, DELIVERIES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.functions.measures import ratio
 from blotter.incremental.upsert import by_incident
+from blotter.jobs import job
 from blotter.models.staging import (
     IS_VALID,
     MISSING_FLAGS,
@@ -103,12 +104,14 @@ class QualityMonitor(StreamJob):
         return self.warehouse.read(tables.DELIVERY_QUALITY)
 
 
+@job
 def stream_daily_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return the daily counts per district."""
     deliveries = stream_input(spark, data_dir, DELIVERIES)
     return DailyDistrictCounts(Warehouse.scratch(spark)).catch_up(deliveries)
 
 
+@job
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return their quality per day of loading."""
     deliveries = stream_input(spark, data_dir, DELIVERIES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import tables
 from blotter.functions.parsing import is_time
 from blotter.incremental.upsert import by_incident
+from blotter.jobs import job
 from blotter.models.staging import STAGED_COLUMNS, stage
 from blotter.models.versions import delivered_versions
 from blotter.session import side_by_side
@@ -89,17 +90,20 @@ class IncidentMerger(StreamJob):
         return self.warehouse.read(tables.CURRENT_INCIDENTS)
 
 
+@job
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines as a stream, and return what became of each file's lines."""
     return CsvLoader(Warehouse.scratch(spark)).catch_up(stream_input(spark, data_dir, CSV_LINES))
 
 
+@job
 def stream_stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the deliveries as a stream, and return the staging table."""
     deliveries = stream_input(spark, data_dir, DELIVERIES)
     return DeliveryStager(Warehouse.scratch(spark)).catch_up(deliveries)
 
 
+@job
 def stream_upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries as a stream, and return each delivered incident's latest version."""
     deliveries = stream_input(spark, data_dir, DELIVERIES)
