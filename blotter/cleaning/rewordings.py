@@ -47,11 +47,9 @@ def conformed_offenses(staged: DataFrame) -> DataFrame:
         F.expr("if(min(code) = max(code), min(code), NULL) AS worded_code")
     )
     basis = {"code": "code", "worded_code": "wording", "type_key": "type"}
+    matched_by = first_match(((F.isnotnull(key), how) for key, how in basis.items()), "nothing")
     matched = _join(labels, wordings, "type_key", "wording_key").withColumns(
-        {
-            "matched_by": first_match(((F.isnotnull(c), how) for c, how in basis.items()), "nothing"),
-            "code": F.coalesce("code", "worded_code"),
-        }
+        {"matched_by": matched_by, "code": F.coalesce("code", "worded_code")}
     )
     typed = _join(matched, code_types, "code").withColumn(
         "type_key", F.coalesce(fold("code_type"), "type_key")

@@ -9,7 +9,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter import tables
+from blotter.incremental.backfill import reload_years, store_by_year
 from blotter.incremental.star import refresh_star
+from blotter.incremental.upsert import upsert
 from blotter.jobs import all_jobs
 from blotter.models.staging import FIRST_YEAR
 from blotter.models.star import PublishedStar
@@ -20,8 +23,8 @@ from blotter.quality.suite import check_warehouse
 from blotter.reports import cube, offenses, periods, places
 from blotter.session import get_session
 from blotter.sources.csv import text_lines
-from blotter.sources.inputs import DELIVERIES, read_input, stream_input
-from blotter.storage.warehouse import Warehouse
+from blotter.sources.inputs import DELIVERIES, file_stream, read_input, stream_input
+from blotter.storage.warehouse import DEFAULT_NAMESPACES, TableName, Warehouse
 from blotter.streaming.alerts import ArrestChanges, ViolentAlerts
 from blotter.streaming.bursts import BlockBursts
 from blotter.streaming.counts import DailyDistrictCounts, QualityMonitor
@@ -111,14 +114,41 @@ def refresh(args: Namespace) -> int:
     return 0
 
 
+def merge(args: Namespace) -> int:
+    """Merge the new deliveries of a data folder into the table of current incidents."""
+    warehouse = _warehouse(args)
+    extract = read_input(warehouse.spark, args.data_dir)
+    upsert(warehouse, extract, read_input(warehouse.spark, args.data_dir, DELIVERIES))
+    return 0
+
+
+def backfill(args: Namespace) -> int:
+    """Reload some years of the stored staging table from the raw table; the first run loads all."""
+    warehouse = _warehouse(args)
+    if warehouse.table(tables.STAGED_BY_YEAR).exists():
+        reload_years(warehouse, warehouse.read(tables.RAW), args.first, args.last)
+    else:
+        store_by_year(warehouse, warehouse.read(tables.RAW))
+    return 0
+
+
+def compact(args: Namespace) -> int:
+    """Rewrite a table of many increments as one folder, and list the folders that may now go."""
+    table = _warehouse(args).table(TableName(args.layer, args.table))
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+    return 0
+
+
 def stream(args: Namespace) -> int:
     """Follow a landing folder of CSV files, or the deliveries of a data folder."""
     warehouse = _warehouse(args)
     spark = warehouse.spark
     if args.name == CsvLoader.name:
-        follower, rows = CsvLoader(warehouse), text_lines(spark.readStream, args.folder)
+        follower = CsvLoader(warehouse)
+        rows = text_lines(file_stream(spark, args.files_per_batch), args.folder)
     else:
-        rows = stream_input(spark, args.folder, DELIVERIES)
+        rows = stream_input(spark, args.folder, DELIVERIES, args.files_per_batch)
         if args.name in _DELIVERY_STREAMS:
             follower = _DELIVERY_STREAMS[args.name](warehouse)
         else:
@@ -179,11 +209,21 @@ def _parser() -> argparse.ArgumentParser:
     add(status, stored)
     add(report, stored, shown)("name", choices=STAR_REPORTS)
     add(refresh, stored)("data_dir")
+    add(merge, stored)("data_dir")
+
+    argument = add(backfill, stored)
+    argument("first", type=int)
+    argument("last", type=int)
+
+    argument = add(compact, stored)
+    argument("layer", choices=DEFAULT_NAMESPACES)
+    argument("table")
 
     argument = add(stream, stored)
     argument("name", choices=[CsvLoader.name, *_DELIVERY_STREAMS, *_STREAMS_AFTER_EXTRACT])
     argument("folder")
     argument("--every", help="such as '1 minute'; without it, stop once nothing is left")
+    argument("--files-per-batch", type=int, help="the most files that one micro-batch takes")
 
     argument = add(run, shown)
     argument("name", choices=all_jobs(), metavar="name")

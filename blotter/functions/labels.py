@@ -22,8 +22,8 @@ def first_match(rules: Iterable[tuple[Column, str]], default: str) -> Column:
 
 def label_by_value(column: str, groups: Groups, default: str) -> Column:
     """The first label whose group holds exactly the column's value."""
-    value = F.col(column)
-    return first_match(((value.isin(*members), label) for label, members in groups.items()), default)
+    rules = ((F.col(column).isin(*members), label) for label, members in groups.items())
+    return first_match(rules, default)
 
 
 def label_by_keyword(column: str, groups: Groups, default: str) -> Column:

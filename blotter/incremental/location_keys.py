@@ -1,4 +1,4 @@
-"""Location keys that outlive rebuilds: once issued, a key is never changed or given out again."""
+"""Location keys that outlive loads: once issued, a key is never changed or given out again."""
 
 from __future__ import annotations
 
@@ -7,47 +7,55 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.jobs import job
-from blotter.models.locations import LOCATION, distinct_locations, issue_keys
+from blotter.models.audit import stamped
+from blotter.models.locations import (
+    LOCATION,
+    describe_locations,
+    issue_keys,
+    issued_locations,
+    location_dimension,
+    with_location_defaults,
+)
 from blotter.models.staging import read_staged
+from blotter.operators.joins import fits_broadcast, union_all
 from blotter.sources.inputs import PRIOR_EXTRACT
 from blotter.storage.scratch import materialize
-from blotter.storage.table import Table
 from blotter.storage.warehouse import Warehouse
 
 
-def highest_key(table: Table) -> int:
-    """The highest `location_key` in a table, or 0 if it has none."""
-    if not table.exists():
-        return 0
-    return table.read().agg(F.max("location_key")).first()[0] or 0
+def extend_locations(warehouse: Warehouse, staged: DataFrame, unused: bool = False) -> DataFrame:
+    """Append the locations that the stored dimension lacks, under the keys after its highest.
 
-
-def register_locations(warehouse: Warehouse, locations: DataFrame) -> DataFrame:
-    """Issue the next keys to those `distinct_locations` that have none; return all issued keys.
-
-    The register keeps the nine defaulted values, which the dimension can't give back where it
-    hides half a map point. Only the new rows are written.
+    Returns the staged rows' locations with `location_key`, `is_new` and `in_use`, and if `unused`
+    also the dimension's other locations. Stored and staged locations meet in one aggregation, which
+    no hot location skews.
     """
-    register = warehouse.table(tables.LOCATION_KEYS)
-    last_key = highest_key(register)
-    if last_key:
-        locations = locations.join(register.read(), LOCATION, "left_anti")
-    register.append(issue_keys(locations, last_key + 1))
-    return register.read()
+    dimension = warehouse.table(tables.DIM_LOCATION)
+    issued = issued_locations(dimension.read())
+    last_key = issued.agg(F.max("location_key")).first()[0] or 0
+
+    seen = with_location_defaults(staged).select(*LOCATION)
+    if not unused and fits_broadcast(seen):
+        # A small delivery then has the dimension scanned, but not shuffled.
+        issued = issued.join(seen, LOCATION, "left_semi")
+    both = union_all([issued, seen]).groupBy(*LOCATION)
+    compared = both.agg(
+        F.max("location_key").alias("location_key"),
+        F.bool_or(F.isnull("location_key")).alias("in_use"),
+    )
+    compared = materialize(compared if unused else compared.where("in_use"))
+
+    added = issue_keys(compared.where("location_key IS NULL").drop("location_key"), last_key + 1)
+    dimension.append(stamped(describe_locations(added)))
+    keyed = compared.where("location_key IS NOT NULL").unionByName(added)
+    is_new = F.col("location_key") > last_key
+    return keyed.select("location_key", *LOCATION, is_new.alias("is_new"), "in_use")
 
 
 @job
 def extend_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the earlier extract's locations, then the current one's; tell new and used keys."""
+    """Store the earlier extract's locations, add the current one's, and tell new and used keys."""
     warehouse = Warehouse.scratch(spark)
-    register_locations(warehouse, distinct_locations(read_staged(spark, data_dir, PRIOR_EXTRACT)))
-    last_old_key = highest_key(warehouse.table(tables.LOCATION_KEYS))
-
-    current = materialize(distinct_locations(read_staged(spark, data_dir)))
-    issued = register_locations(warehouse, current)
-    return issued.join(current.withColumn("seen", F.lit(True)), LOCATION, "left").select(
-        "location_key",
-        *LOCATION,
-        (F.col("location_key") > last_old_key).alias("is_new"),
-        F.isnotnull("seen").alias("in_use"),
-    )
+    earlier = location_dimension(read_staged(spark, data_dir, PRIOR_EXTRACT))
+    warehouse.publish(tables.DIM_LOCATION, stamped(earlier))
+    return extend_locations(warehouse, read_staged(spark, data_dir), unused=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
-from blotter.incremental.location_keys import highest_key, register_locations
+from blotter.incremental.location_keys import extend_locations
 from blotter.incremental.upsert import by_incident, pending_versions
 from blotter.jobs import job
 from blotter.models.audit import FACT_CREATED_AT, stamped
@@ -20,7 +20,7 @@ from blotter.models.cases import describe_cases
 from blotter.models.crime_types import OFFENSE, crime_type_dimension
 from blotter.models.dates import date_dimension
 from blotter.models.fact import as_fact, ready_for_matching, with_hash_keys
-from blotter.models.locations import LOCATION, describe_locations, distinct_locations
+from blotter.models.locations import LOCATION, issued_locations, location_dimension
 from blotter.models.staging import IS_VALID, stage
 from blotter.models.versions import VERSION, current_versions
 from blotter.operators.joins import lookup_join
@@ -41,6 +41,8 @@ def refresh_star(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame
     fact = by_incident(warehouse, tables.FACT)
     if not fact.exists():
         _apply(warehouse, current_versions(stage(extract)), _create)
+    elif not fact.manifest().key:
+        raise ValueError(f"The star in {warehouse.root} is from a full build; it takes no batches")
     _apply(warehouse, pending_versions(deliveries, fact), _merge_batches)
     return fact.read()
 
@@ -104,11 +106,11 @@ def _add_crime_types(warehouse: Warehouse, versions: DataFrame) -> None:
 
 
 def _add_locations(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    issued = register_locations(warehouse, distinct_locations(versions))
-    dimension = warehouse.table(tables.DIM_LOCATION)
-    undescribed = issued.where(F.col("location_key") > highest_key(dimension))
-    dimension.append(stamped(describe_locations(undescribed)))
-    return issued
+    """Give every location of the versions a key, and return those locations with their keys."""
+    if warehouse.table(tables.DIM_LOCATION).exists():
+        return materialize(extend_locations(warehouse, versions).select(*LOCATION, "location_key"))
+    dimension = stamped(location_dimension(versions))
+    return issued_locations(warehouse.publish(tables.DIM_LOCATION, dimension))
 
 
 def _fact_rows(versions: DataFrame, location_keys: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def beat_segments(valid: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     centers = []
     assigned = beats.withColumn("prediction", F.lit(0))
     if any(city):
-        model = KMeans(k=segments, seed=seed).fit(beats)
+        # The block solver fails where there are fewer distinct mixes than segments.
+        model = KMeans(k=segments, seed=seed, solver="row").fit(beats)
         centers = [center.tolist() for center in model.clusterCenters()]
         assigned = model.transform(beats)
     described = local_frame(

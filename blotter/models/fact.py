@@ -7,6 +7,8 @@ point. So an incident appears once for each matching location, and repeated ids
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from blotter.models.versions import current_versions
 from blotter.operators.joins import lookup_join, with_known_size
 from blotter.operators.numbering import sort_into_ranges
 from blotter.session import side_by_side
+from blotter.storage.table import Gate
 from blotter.storage.warehouse import Warehouse
 
 MEASURES = ["incident_count", "arrest_count", "domestic_violence_count"]
@@ -46,7 +49,8 @@ FACT_COLUMNS = [
 # the versions of an id share a case key.
 OWN_LABELS = ["primary_crime_type", "case_classification"]
 
-LOCATION_MATCH = [*PLACE, "latitude", "longitude"]
+# The column with the most values leads, because Spark's sort before a join goes by it first.
+LOCATION_MATCH = ["latitude", "longitude", *PLACE]
 CLUSTER_COLUMNS = ["incident_year", "incident_date_key", "crime_type_key"]
 
 
@@ -76,7 +80,7 @@ def matchable(locations: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_hash_keys(rows: DataFrame) -> DataFrame:
-    """Compute the offense and case keys. Right only if the dimensions were built from the rows."""
+    """Compute the offense and case keys. Right only for dimensions that hold all of the rows."""
     crime_type_key = F.when(F.expr(HAS_OFFENSE), surrogate_key(*OFFENSE))
     return rows.withColumns(
         {"crime_type_key": crime_type_key, "case_key": surrogate_key("crime_id")}
@@ -96,35 +100,47 @@ def as_fact(keyed: DataFrame, *keep: str) -> DataFrame:
 
 
 def fact_from_dimensions(
-    staged: DataFrame, crime_types: DataFrame, locations: DataFrame, cases: DataFrame
+    staged: DataFrame,
+    locations: DataFrame,
+    crime_types: DataFrame | None = None,
+    cases: DataFrame | None = None,
 ) -> DataFrame:
-    """The fact with every key looked up; a key is null where its dimension lacks the member."""
+    """The fact with keys from the given dimensions; a key is null where one lacks the member.
+
+    The offense and case keys are hashes of a row's own values. Leave out such a dimension if it was
+    built from the same rows: its key is then computed, which for cases saves shuffling the fact.
+    """
     incidents = ready_for_matching(only_valid(staged))
-    lookups = (
-        (crime_types.select(*OFFENSE, "crime_type_key"), OFFENSE),
-        (matchable(locations, "location_key"), LOCATION_MATCH),
-        (cases.select("crime_id", "case_key").dropDuplicates(["crime_id"]), ["crime_id"]),
-    )
-    keyed = incidents
-    for lookup, keys in lookups:
-        keyed = lookup_join(keyed, lookup, keys, spread_by=["crime_id"], skewed_like=incidents)
+    look_up = partial(lookup_join, spread_by=["crime_id"], skewed_like=incidents)
+    keyed = with_hash_keys(look_up(incidents, matchable(locations, "location_key"), LOCATION_MATCH))
+    if crime_types is not None:
+        offense_keys = crime_types.select(*OFFENSE, "crime_type_key")
+        keyed = look_up(keyed.drop("crime_type_key"), offense_keys, OFFENSE)
+    if cases is not None:
+        case_keys = cases.select("crime_id", "case_key").dropDuplicates(["crime_id"])
+        keyed = look_up(keyed.drop("case_key"), case_keys, ["crime_id"])
     return as_fact(keyed)
 
 
-def fact_from_staging(staged: DataFrame, locations: DataFrame) -> DataFrame:
-    """The same fact with one join instead of three, for dimensions built from the same rows."""
-    return _fact_at(only_valid(staged), matchable(locations, "location_key"), staged)
-
-
 def fact_per_incident(staged: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per id whose current version is valid, at the lowest matching location key."""
     lowest = matchable(locations, "location_key").groupBy(*LOCATION_MATCH)
     keys = with_known_size(lowest.agg(F.min("location_key").alias("location_key")))
-    return _fact_at(only_valid(current_versions(staged)), keys, staged)
+    incidents = ready_for_matching(only_valid(current_versions(staged)))
+    all_rows = with_location_defaults(staged)
+    located = lookup_join(
+        incidents, keys, LOCATION_MATCH, spread_by=["crime_id"], skewed_like=all_rows
+    )
+    return as_fact(with_hash_keys(located))
 
 
 def publish_fact(
-    warehouse: Warehouse, fact: DataFrame, clustered: bool = False, tag: str | None = None
+    warehouse: Warehouse,
+    fact: DataFrame,
+    clustered: bool = False,
+    *,
+    gate: Gate | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """Replace the stored fact.
 
@@ -133,9 +149,9 @@ def publish_fact(
     """
     fact = stamped(fact, FACT_CREATED_AT)
     if not clustered:
-        return warehouse.publish(tables.FACT, fact, tag=tag)
+        return warehouse.publish(tables.FACT, fact, gate=gate, tag=tag)
     ranges = sort_into_ranges(fact, CLUSTER_COLUMNS)
-    return warehouse.publish(tables.FACT, ranges, partition_by="incident_year", tag=tag)
+    return warehouse.publish(tables.FACT, ranges, partition_by="incident_year", gate=gate, tag=tag)
 
 
 def require_unique_incidents(fact: DataFrame) -> None:
@@ -151,8 +167,8 @@ def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     dimensions = side_by_side(
         spark,
-        lambda: warehouse.publish(tables.DIM_CRIME_TYPE, stamped(crime_type_dimension(staged))),
         lambda: warehouse.publish(tables.DIM_LOCATION, stamped(location_dimension(staged))),
+        lambda: warehouse.publish(tables.DIM_CRIME_TYPE, stamped(crime_type_dimension(staged))),
         lambda: warehouse.publish(tables.DIM_CASE, stamped(case_dimension(staged))),
     )
     return publish_fact(warehouse, fact_from_dimensions(staged, *dimensions)).select(*FACT_COLUMNS)
@@ -164,7 +180,7 @@ def fact_one_row_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_staged(spark, data_dir)
     fact = stamped(fact_per_incident(staged, location_dimension(staged)), FACT_CREATED_AT)
     warehouse = Warehouse.scratch(spark)
-    stored = warehouse.publish(tables.FACT_PER_INCIDENT, fact, verify=require_unique_incidents)
+    stored = warehouse.publish(tables.FACT_PER_INCIDENT, fact, gate=require_unique_incidents)
     return stored.select(*FACT_COLUMNS)
 
 
@@ -172,7 +188,7 @@ def fact_one_row_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact for quick lookups, and sum up each year from the stored files."""
     staged = read_staged(spark, data_dir)
-    fact = fact_from_staging(staged, location_dimension(staged))
+    fact = fact_from_dimensions(staged, location_dimension(staged))
     stored = publish_fact(Warehouse.scratch(spark), fact, clustered=True)
     return stored.groupBy("incident_year").agg(
         F.count("*").alias("fact_rows"),
@@ -183,14 +199,3 @@ def publish_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("incident_date_key").alias("last_date_key"),
         F.sum("arrest_count").alias("arrests"),
     )
-
-
-def _fact_at(valid: DataFrame, location_keys: DataFrame, staged: DataFrame) -> DataFrame:
-    located = lookup_join(
-        ready_for_matching(valid),
-        location_keys,
-        LOCATION_MATCH,
-        spread_by=["crime_id"],
-        skewed_like=with_location_defaults(staged),
-    )
-    return as_fact(with_hash_keys(located))

@@ -18,6 +18,9 @@ PLACE = ["beat", "district", "ward", "community_area", "location_description"]
 COORDINATES = ["latitude", "longitude", "x_coordinate", "y_coordinate"]
 LOCATION = PLACE + COORDINATES
 
+# Where half a map point is stored. Without it, a later load couldn't tell whose key a row holds.
+LONE_COORDINATES = {"latitude": "lone_latitude", "longitude": "lone_longitude"}
+
 # What stands in for a missing area code and a missing kind of place. A missing coordinate is 0.
 UNKNOWN_CODE = "-1"
 UNKNOWN_PLACE = "Unknown"
@@ -79,7 +82,11 @@ def describe_locations(keyed: DataFrame) -> DataFrame:
     `has_coordinates` speaks of the defaulted coordinates and so is always true; dashboards that
     want real points test `latitude` for null.
     """
-    described = without_zero_coordinates(keyed).withColumns(place_attributes())
+    halves = {
+        lone: F.expr(f"if({HAS_MAP_POINT}, NULL, nullif({axis}, 0))")
+        for axis, lone in LONE_COORDINATES.items()
+    }
+    described = without_zero_coordinates(keyed.withColumns(halves)).withColumns(place_attributes())
     return described.select(
         "location_key",
         *PLACE,
@@ -89,9 +96,16 @@ def describe_locations(keyed: DataFrame) -> DataFrame:
         "district_name",
         "ward_name",
         F.lit(True).alias("has_coordinates"),
+        *LONE_COORDINATES.values(),
     )
 
 
+def issued_locations(dimension: DataFrame) -> DataFrame:
+    """Undo `describe_locations`: each key with the defaulted values that it was issued for."""
+    halves = {axis: F.coalesce(axis, lone) for axis, lone in LONE_COORDINATES.items()}
+    return with_location_defaults(dimension.withColumns(halves)).select(*LOCATION, "location_key")
+
+
 def location_dimension(staged: DataFrame) -> DataFrame:
     return describe_locations(issue_keys(distinct_locations(staged)))
 
@@ -108,7 +122,8 @@ def place_hashes(staged: DataFrame) -> DataFrame:
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the location dimension of the current extract and read it back."""
     dimension = stamped(location_dimension(read_staged(spark, data_dir)))
-    return Warehouse.scratch(spark).publish(tables.DIM_LOCATION, dimension).drop(CREATED_AT)
+    stored = Warehouse.scratch(spark).publish(tables.DIM_LOCATION, dimension)
+    return stored.drop(CREATED_AT, *LONE_COORDINATES.values())
 
 
 @job

@@ -16,7 +16,7 @@ from blotter.models.dates import date_dimension
 from blotter.models.fact import (
     LOCATION_MATCH,
     MEASURES,
-    fact_from_staging,
+    fact_from_dimensions,
     matchable,
     ready_for_matching,
 )
@@ -98,11 +98,11 @@ class DerivedStar(Star):
 
     def model(self, name: TableName) -> DataFrame:
         builders = {
-            tables.DIM_DATE: lambda staged: date_dimension(staged.sparkSession),
+            tables.DIM_DATE: lambda rows: date_dimension(rows.sparkSession),
             tables.DIM_CRIME_TYPE: crime_type_dimension,
             tables.DIM_CASE: case_dimension,
             tables.DIM_LOCATION: locations.location_dimension,
-            tables.FACT: lambda staged: fact_from_staging(staged, self.model(tables.DIM_LOCATION)),
+            tables.FACT: lambda rows: fact_from_dimensions(rows, self.model(tables.DIM_LOCATION)),
         }
         with self._locks[name]:
             if name not in self._models:

@@ -102,7 +102,7 @@ class Proximity:
         return f"floor({day} / {self.days})"
 
     def _within(self, dx: str, dy: str) -> str:
-        """Whether an offset lies in the circle: by doubles, and by decimals where those are close."""
+        """Whether an offset lies in the circle: by doubles, and near the rim by decimals."""
         rough = f"CAST({dx} AS DOUBLE) * ({dx}) + CAST({dy} AS DOUBLE) * ({dy})"
         exact = " + ".join(f"CAST({d} AS DECIMAL(19,0)) * ({d})" for d in (dx, dy))
         limit = self.radius**2
@@ -124,7 +124,10 @@ class Proximity:
         )
 
     def _compare(self, probes: DataFrame, near: DataFrame) -> DataFrame:
-        pairs = probes.drop("count").join(near.drop("count"), _CELL)
+        # Spark's sort before a join is quick only if the first key tells most rows apart.
+        lead = F.expr("shiftleft(period, 40) ^ shiftleft(cell_x, 20) ^ cell_y")
+        probes, near = (df.drop("count").withColumn("lead", lead) for df in (probes, near))
+        pairs = probes.join(near, ["lead", *_CELL])
         return self._recent(pairs).where(self._within("x - near_x", "y - near_y"))
 
     def _take_whole(self, probes: DataFrame, near: DataFrame) -> DataFrame:

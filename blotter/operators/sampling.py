@@ -7,34 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 10
+from blotter.operators.joins import lookup_join
+from blotter.storage.scratch import materialize
+
+_DRAW_BITS = 62
 
 
 def one_in(units: DataFrame, strata: Sequence[str], every: int, seed: int) -> DataFrame:
     """Draw 1 in `every` of each stratum's rows, rounded up; adds `stratum_units` and `drawn_units`.
 
-    The rows must be distinct, and are read twice. Those with the lowest seeded hash are drawn, so
-    the sample doesn't depend on how they are ordered or split. A histogram of the hash's leading
-    bits tells how many to take from each of 1,024 buckets. Only the buckets that give any rows are
-    ranked, each on its own, so no task sees more than about a thousandth of a stratum.
+    The rows must be distinct. Those with the lowest seeded hash are drawn, so the sample doesn't
+    depend on how they are ordered or split.
+
+    No stratum is sorted (after Meng, "Scalable Simple Random Sampling and Stratified Sampling",
+    2013). The hashes are counted in bands that double in width with their distance from the
+    expected cutoff. The bands below the true cutoff are taken whole. Only the band that holds it is
+    ranked, and it has about the square root of the stratum's rows.
     """
-    hashed = units.withColumn("_draw", F.xxhash64(F.lit(seed), *units.columns)).withColumns(
-        {"_stratum": F.struct(*strata), "_bucket": F.shiftright("_draw", 64 - _BUCKET_BITS)}
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *units.columns), 64 - _DRAW_BITS)
+    offset = draw - 2**_DRAW_BITS // every
+    band = F.signum(offset).cast("int") * F.floor(F.log2(F.abs(offset) + 1))
+    hashed = materialize(units).withColumns(
+        {"_stratum": F.struct(*strata), "_draw": draw, "_band": band}
     )
+    cutoffs = materialize(_cutoffs(hashed, every))
+    candidates = lookup_join(hashed, cutoffs, ["_stratum"], "inner", spread_by=["_draw"])
+
+    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw", *units.columns))
+    ranked = candidates.where("_band = _last_band").withColumn("_rank", rank)
+    columns = [*units.columns, "stratum_units", "drawn_units"]
+    whole_bands = candidates.where("_band < _last_band").select(*columns)
+    return whole_bands.union(ranked.where("_rank <= _quota").select(*columns))
+
+
+def _cutoffs(hashed: DataFrame, every: int) -> DataFrame:
+    """Per stratum: the `_last_band` that gives any rows, and the `_quota` of rows that it gives."""
     stratum = Window.partitionBy("_stratum")
-    quotas = (
-        hashed.groupBy("_stratum", "_bucket")
+    return (
+        hashed.groupBy("_stratum", "_band")
         .count()
         .withColumn("stratum_units", F.sum("count").over(stratum))
-        .withColumn("drawn_units", F.expr(f"(stratum_units + {every - 1}) DIV {every}"))
-        .withColumn("_through", F.sum("count").over(stratum.orderBy("_bucket")))
+        .withColumn("drawn_units", F.expr(f"(stratum_units + {every - 1:d}) DIV {every:d}"))
+        .withColumn("_through", F.sum("count").over(stratum.orderBy("_band")))
         .withColumn("_quota", F.expr("drawn_units - (_through - count)"))
-        .where("_quota > 0")
-    )
-    in_bucket = Window.partitionBy("_stratum", "_bucket").orderBy("_draw", *units.columns)
-    return (
-        hashed.join(quotas, ["_stratum", "_bucket"])
-        .withColumn("_rank", F.row_number().over(in_bucket))
-        .where("_rank <= _quota")
-        .select(*units.columns, "stratum_units", "drawn_units")
+        .where("_quota BETWEEN 1 AND count")
+        .selectExpr("_stratum", "stratum_units", "drawn_units", "_band AS _last_band", "_quota")
     )

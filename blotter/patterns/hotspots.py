@@ -19,7 +19,7 @@ def dense_clusters(valid: DataFrame, cell_feet: int = 2000, times_mean: int = 2)
 
     Dense cells that touch by side or corner form a cluster, which is named by its lowest cell.
     """
-    grid = (f"CAST(floor({axis}_coordinate / {cell_feet:d}) AS BIGINT) cell_{axis}" for axis in "xy")
+    grid = (f"CAST(floor({c}_coordinate / {cell_feet:d}) AS BIGINT) AS cell_{c}" for c in "xy")
     located = valid.where(HAS_GRID_POINT).selectExpr(*grid)
     cells = materialize(located.groupBy("cell_x", "cell_y").agg(F.count("*").alias("incidents")))
     threshold = cells.selectExpr(

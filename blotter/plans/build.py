@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
 from functools import partial
@@ -25,6 +27,7 @@ from blotter.operators.joins import union_all
 from blotter.session import side_by_side
 from blotter.sources.inputs import PRIOR_EXTRACT
 from blotter.storage.folder import Folder
+from blotter.storage.table import Gate
 from blotter.storage.warehouse import TableName, Warehouse
 
 BUILT = "built"
@@ -54,6 +57,8 @@ _LOG_SCHEMA = (
     " message string"
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ModelRun:
@@ -80,9 +85,10 @@ class BuildError(RuntimeError):
 class Build:
     """One build of a warehouse. Each model is replaced as a whole, or stays as it was.
 
-    A published model carries the id of its build and the version of the raw table. Running a build
-    with the same id again therefore resumes it: models that it finished from the same raw table
-    are kept.
+    A published model is tagged with the id of its build, the version of the raw table and the first
+    year. Running a build with the same id again therefore resumes it: models that it finished from
+    the same rows are kept. `gates` holds checks that see a model's written table before readers do,
+    and refuse it by raising.
     """
 
     warehouse: Warehouse
@@ -91,46 +97,29 @@ class Build:
     strict: bool = False
     as_of: date | None = None
     cluster_fact: bool = False
+    gates: Mapping[TableName, Gate] = field(default_factory=dict)
     threads: int = 8
 
     def run(self, *selection: str) -> list[ModelRun]:
         """Build the named layers and models, or all. No model starts after one has failed."""
         chosen = _select(selection)
-        tag = f"{self.build_id}/raw-{self.warehouse.table(tables.RAW).manifest().version}"
         runs: list[ModelRun] = []
         errors: list[Exception] = []
         for step in _STEPS:
-            attempts = (partial(self._attempt, one, tag, errors) for one in step if one in chosen)
+            attempts = (partial(self._attempt, one, errors) for one in step if one in chosen)
             runs += side_by_side(self.warehouse.spark, *attempts, threads=self.threads)
         if errors:
             raise BuildError(runs) from errors[0]
         return runs
 
-    def rows(self, model: TableName) -> DataFrame:
-        """The new content of a dimension or the fact, from the models that are published now."""
-        if model == tables.DIM_DATE:
-            return date_dimension(self.warehouse.spark, self.as_of)
-        staged = self.warehouse.read(tables.STAGED)
-        if model == tables.FACT:
-            return fact_from_dimensions(staged, *map(self.warehouse.read, _DIMENSIONS_OF_STAGING))
-        return stamped(_DIMENSIONS_OF_STAGING[model](staged))
-
-    def _publish(self, model: TableName, tag: str) -> None:
-        if model == tables.STAGED:
-            staging.publish_staging(self.warehouse, self.first_year, self.strict, tag)
-        elif model == tables.UNREADABLE_DATES:
-            staging.quarantine_dates(self.warehouse, self.first_year, tag)
-        elif model == tables.FACT:
-            publish_fact(self.warehouse, self.rows(model), self.cluster_fact, tag)
-        else:
-            self.warehouse.publish(model, self.rows(model), tag=tag)
-
-    def _attempt(self, model: TableName, tag: str, errors: list[Exception]) -> ModelRun:
+    def _attempt(self, model: TableName, errors: list[Exception]) -> ModelRun:
         started_at, clock = datetime.now(timezone.utc).isoformat(), time.monotonic()
+        raw_version = self.warehouse.table(tables.RAW).manifest().version
+        tag = f"{self.build_id}/raw-{raw_version}/from-{self.first_year}"
         status, message = BUILT, None
         if errors:
             status = SKIPPED
-        elif self.warehouse.table(model).manifest().tag == tag:
+        elif self._is_finished(model, tag):
             status = KEPT
         else:
             try:
@@ -139,10 +128,40 @@ class Build:
                 errors.append(error)
                 status, message = FAILED, str(error).partition("\n")[0]
         seconds = time.monotonic() - clock
+        _log.info("Build %s: %s %s in %.1f s", self.build_id, model.name, status, seconds)
         run = ModelRun(self.build_id, model.name, status, started_at, seconds, message)
         _log_folder(self.warehouse).create_text(f"{uuid.uuid4().hex}.json", json.dumps(asdict(run)))
         return run
 
+    def _is_finished(self, model: TableName, tag: str) -> bool:
+        return self.warehouse.table(model).manifest().tag == tag
+
+    def _publish(self, model: TableName, tag: str) -> None:
+        gate = self.gates.get(model)
+        if model == tables.STAGED:
+            staging.publish_staging(self.warehouse, self.first_year, self.strict, tag)
+        elif model == tables.UNREADABLE_DATES:
+            staging.quarantine_dates(self.warehouse, self.first_year, tag)
+        elif model == tables.FACT:
+            publish_fact(self.warehouse, self._fact(tag), self.cluster_fact, gate=gate, tag=tag)
+        else:
+            self.warehouse.publish(model, self._dimension(model), gate=gate, tag=tag)
+
+    def _dimension(self, model: TableName) -> DataFrame:
+        if model == tables.DIM_DATE:
+            return date_dimension(self.warehouse.spark, self.as_of)
+        return stamped(_DIMENSIONS_OF_STAGING[model](self.warehouse.read(tables.STAGED)))
+
+    def _fact(self, tag: str) -> DataFrame:
+        read = self.warehouse.read
+        has_every_case = self._is_finished(tables.DIM_CASE, tag)
+        return fact_from_dimensions(
+            read(tables.STAGED),
+            locations=read(tables.DIM_LOCATION),
+            crime_types=read(tables.DIM_CRIME_TYPE),
+            cases=None if has_every_case else read(tables.DIM_CASE),
+        )
+
 
 def build_log(warehouse: Warehouse) -> DataFrame:
     """The status and duration of every model in every run so far."""

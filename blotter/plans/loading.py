@@ -26,12 +26,12 @@ def refresh_raw(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """
     require_schema(extract.schema, RAW_SCHEMA)
 
-    def verify(stored: DataFrame) -> None:
+    def all_rows(stored: DataFrame) -> None:
         expected, found = side_by_side(warehouse.spark, extract.count, stored.count)
         if found != expected:
             raise RowCountError(f"The extract has {expected} rows, but {found} were stored")
 
-    return warehouse.publish(tables.RAW, extract.select(*RAW_SCHEMA.names), verify=verify)
+    return warehouse.publish(tables.RAW, extract.select(*RAW_SCHEMA.names), gate=all_rows)
 
 
 def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import tables
@@ -20,20 +18,19 @@ class PlannedStop(RuntimeError):
     """The stop that a drill asks for."""
 
 
-@dataclass(frozen=True)
-class StoppedBuild(Build):
-    """A build that dies while it writes one table: the files are there, but never published."""
-
-    stop_in: TableName = tables.DIM_LOCATION
+def build_until(warehouse: Warehouse, model: TableName) -> str:
+    """Build model by model, stop with one table written but not published; return the build id."""
 
-    def _publish(self, model: TableName, tag: str) -> None:
-        def stop(_: DataFrame) -> None:
-            raise PlannedStop(f"Stopped while writing {model.name}")
+    def stop(_: DataFrame) -> None:
+        raise PlannedStop(f"Stopped while writing {model.name}")
 
-        if model == self.stop_in:
-            self.warehouse.publish(model, self.rows(model), verify=stop, tag=tag)
-        else:
-            super()._publish(model, tag)
+    build = Build(warehouse, gates={model: stop}, threads=1)
+    try:
+        build.run()
+    except BuildError as error:
+        if not isinstance(error.__cause__, PlannedStop):
+            raise
+    return build.build_id
 
 
 @job
@@ -47,15 +44,10 @@ def resume_failed_build(spark: SparkSession, data_dir: str) -> DataFrame:
     Build(warehouse).run()
     before = _row_counts(warehouse)
 
-    stopped = StoppedBuild(use_extract(warehouse, data_dir), threads=1)
-    try:
-        stopped.run()
-    except BuildError as error:
-        if not isinstance(error.__cause__, PlannedStop):
-            raise
+    build_id = build_until(use_extract(warehouse, data_dir), tables.DIM_LOCATION)
     at_stop = _row_counts(warehouse)
 
-    statuses = {run.model_name: run.status for run in Build(warehouse, stopped.build_id).run()}
+    statuses = {run.model_name: run.status for run in Build(warehouse, build_id).run()}
     check_warehouse(warehouse)
     course = local_frame(
         spark,

@@ -4,6 +4,8 @@ WITH counts AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_incidents)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
+    UNION ALL
+    SELECT column_name, NULL, 0 FROM (DESCRIBE raw_incidents)
 )
 SELECT
     column_name,

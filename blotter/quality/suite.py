@@ -162,7 +162,7 @@ def run_selected_tests(
     data_dir: str,
     selectors: Sequence[str] = ("model:dim_crime_type", "test_type:unique"),
 ) -> DataFrame:
-    """Run only the picked tests, each once, and report them under every selector that picks them."""
+    """Run each picked test once, and report it under every selector that picks it."""
     star = DerivedStar.read(spark, data_dir)
     report = run_tests(spark, star, select(DECLARED_TESTS, *selectors))
     return union_all(

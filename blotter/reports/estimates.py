@@ -74,12 +74,17 @@ def frequent_points(valid: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketches = (
         points.where("point IS NOT NULL")
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(point, {tracked}) AS sketch"), F.expr("count(*) rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(point, {tracked}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS located_rows"
+    # Without a grouping key, Spark would also merge the empty partitions, and fails on those.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("rows").alias("located_rows"),
     )
-    leaders = merged.where("located_rows > 0").selectExpr(
+    leaders = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "located_rows"
     )
     return leaders.where(F.col("count") >= 0.75 * min_share * F.col("located_rows")).selectExpr(

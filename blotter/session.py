@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,6 +51,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T], threads: int = 8)
 
     Steps start in the given order and all run to their end; the first failure is then raised.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
     return [future.result() for future in futures]

@@ -79,7 +79,7 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give `text_lines` their `line_no`, from their position in a block and the blocks before it."""
+    """Give `text_lines` their `line_no`, from their place in a block and the blocks before."""
     placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
     blocks = placed.groupBy("file_name", "block_start").agg(
         F.min("position").alias("first"), F.count("*").alias("lines")

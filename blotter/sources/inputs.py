@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from blotter.sources.schemas import CSV_LINE_SCHEMA, DELIVERY_SCHEMA, RAW_SCHEMA, RULE_SCHEMA
@@ -34,12 +35,16 @@ def read_input(spark: SparkSession, data_dir: str, table: str = CURRENT_EXTRACT)
     return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose micro-batches take so many files each, or else all that have arrived."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first, by its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[table])
     # A plain path has to be a folder. A pattern may match a folder or a single file.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{table}.parquet}}")

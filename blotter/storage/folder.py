@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -54,8 +57,21 @@ class Folder:
 
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a subfolder with a new random name, which goes when the application ends."""
-        made = self._path_class(self._location, f"{prefix}-{uuid.uuid4().hex}")
-        if not self._files.mkdirs(made):
-            raise OSError(f"Can't make a folder in {self.uri}")
+        made = self._create_folder(prefix)
         self._files.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new random name, which goes when the `with` block ends."""
+        made = self._create_folder(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _create_folder(self, prefix: str) -> JavaObject:
+        made = self._path_class(self._location, f"{prefix}-{uuid.uuid4().hex}")
+        if self._files.exists(made) or not self._files.mkdirs(made):
+            raise OSError(f"Can't make a new folder in {self.uri}")
+        return made

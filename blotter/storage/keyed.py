@@ -11,6 +11,8 @@ from blotter.operators.versions import live_rows, newest, with_keys
 from blotter.storage.table import Batch, Manifest, Table
 
 MAX_CHANGE_FOLDERS = 32
+# The base is rewritten only when the increments have grown to this share of its size.
+REWRITE_SHARE = 0.1
 
 
 class KeyedTable(Table):
@@ -19,7 +21,8 @@ class KeyedTable(Table):
     Corrections are scattered over all files of a large table, so rewriting the files they touch
     would rewrite the table for every increment. A merge therefore stores only the increment, and
     readers apply it to the base. Once `MAX_CHANGE_FOLDERS` increments have gathered, they are
-    folded into the base. A row whose optional column `is_deleted` is true removes its key.
+    folded into one, or into the base. A row whose optional column `is_deleted` is true removes its
+    key.
     """
 
     def __init__(
@@ -52,20 +55,21 @@ class KeyedTable(Table):
                 manifest = self._add(manifest, [folder], batch)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The present rows of some keys, without merging the rest of the table."""
+        """The present rows of some distinct keys, without merging the rest of the table."""
         now = self._published()
         versions = with_keys(self.scan(now, now.folders), keys, self.key)
         return live_rows(newest(versions, self.key, self.newest_by))
 
-    def compact(self) -> Manifest:
-        """Fold the stored increments into the base, which makes reading a plain scan again."""
-        before = self._published()
-        return self._publish(replace(before, folders=self._write(self._merged(before))))
-
     def _ready_for(self, before: Manifest, rows: DataFrame) -> Manifest:
         columns = self._columns_after(before, rows)
         return replace(before, columns=columns, key=self.key, newest_by=self.newest_by)
 
     def _add(self, before: Manifest, folders: list[str], batch: Batch) -> Manifest:
         after = self._publish(replace(before, folders=before.folders + folders), batch)
-        return self.compact() if len(after.folders) > MAX_CHANGE_FOLDERS else after
+        base, increments = after.folders[:1], after.folders[1:]
+        if len(increments) < MAX_CHANGE_FOLDERS:
+            return after
+        if self._bytes_in(increments) >= REWRITE_SHARE * self._bytes_in(base):
+            return self.compact()
+        folded = newest(self.scan(after, increments), self.key, self.newest_by)
+        return self._publish(replace(after, folders=base + self._write(folded)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +37,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses, in this application's own part of the shared folder."""
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if run not in _run_folders:
-            _run_folders[run] = Folder(spark, shared).create_temporary_folder("blotter")
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Let what `materialize` stores within the `with` block go at its end.
+
+    Otherwise it stays until the application ends, which a stream may not do for months.
+    """
+    with Folder(spark, _run_folder(spark)).passing_folder("steps") as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,7 +59,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Readers prune its columns, and Spark plans their joins from its true size.
     """
-    path = scratch_path(df.sparkSession, "step")
+    path = f"{_passing_folder.get() or _run_folder(df.sparkSession)}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -57,3 +70,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
     return df.checkpoint()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if run not in _run_folders:
+            _run_folders[run] = Folder(spark, shared).create_temporary_folder("blotter")
+    return _run_folders[run]

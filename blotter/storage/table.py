@@ -23,6 +23,9 @@ from blotter.operators.versions import apply_changes, live_rows
 from blotter.session import local_frame
 from blotter.storage.folder import Folder
 
+# A check that sees a table's written rows before any reader does, and refuses them by raising.
+Gate = Callable[[DataFrame], None]
+
 
 class Batch(NamedTuple):
     """One of a source's numbered increments. A table takes each of them at most once."""
@@ -119,10 +122,10 @@ class Table:
         df: DataFrame,
         *,
         partition_by: str | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        gate: Gate | None = None,
         tag: str | None = None,
     ) -> None:
-        """Replace the whole content. `verify` sees the stored rows first; it refuses by raising."""
+        """Replace the whole content. If the write fails or the gate refuses, nothing changes."""
         before = self.manifest()
         after = Manifest(
             before.version,
@@ -132,8 +135,8 @@ class Table:
             batches=before.batches,
             tag=tag,
         )
-        if verify:
-            verify(self.scan(after, after.folders))
+        if gate:
+            gate(self.scan(after, after.folders))
         self._publish(after)
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> None:
@@ -156,6 +159,12 @@ class Table:
         added = self._write(df.where(F.col(column).isin(*values)), column)
         self._publish(replace(before, folders=kept + added))
 
+    def compact(self) -> Manifest:
+        """Rewrite what many appends or merges have stored as one folder of large files."""
+        before = self._published()
+        rows = self._merged(before) if before.key else self.scan(before, before.folders)
+        return self._publish(replace(before, folders=self._write(rows, before.partition_by)))
+
     def link(self, path: str, schema: StructType) -> None:
         """Let Parquet files that lie elsewhere be the table's content, without copying them."""
         columns = {column.name: column.dataType.simpleString() for column in schema}
@@ -171,7 +180,7 @@ class Table:
 
     def size_bytes(self) -> int:
         """Size of the data files that the table uses now."""
-        return sum(Folder(self.spark, folder).data_bytes() for folder in self.manifest().folders)
+        return self._bytes_in(self.manifest().folders)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced content, and of writes that failed or are still running."""
@@ -179,6 +188,9 @@ class Table:
         written = (f"{self._data}/{name}" for name in Folder(self.spark, self._data).names())
         return [folder for folder in written if not any(one.startswith(folder) for one in used)]
 
+    def _bytes_in(self, folders: list[str]) -> int:
+        return sum(Folder(self.spark, folder).data_bytes() for folder in folders)
+
     def _load(self, name: str) -> Manifest:
         return Manifest(**json.loads(self._manifests.read_text(name)))
 

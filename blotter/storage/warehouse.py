@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.storage.folder import Folder
 from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import scratch_path
-from blotter.storage.table import Table
+from blotter.storage.table import Gate, Table
 
 # The namespace that each layer is stored in, unless the warehouse is given another.
 DEFAULT_NAMESPACES = {
@@ -36,7 +36,8 @@ class Warehouse:
     """Tables lie in `<root>/<namespace>/<table>`, and each layer is routed to one namespace.
 
     The folders are the source of truth, so no metastore is needed. What is published as a whole is
-    also entered in the session's catalog for SQL tools, under `catalog_prefix` + namespace.
+    also entered in the session's catalog for SQL tools, under `catalog_prefix` + namespace, unless
+    that prefix is None.
     """
 
     def __init__(
@@ -44,7 +45,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         namespaces: Mapping[str, str] | None = None,
-        catalog_prefix: str = "",
+        catalog_prefix: str | None = "",
     ) -> None:
         custom = {layer: name.strip() for layer, name in (namespaces or {}).items()}
         for layer, name in custom.items():
@@ -57,8 +58,12 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts as long as the application and clashes with no other."""
-        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        """An empty warehouse that lasts as long as the application and clashes with no other.
+
+        It stays out of a metastore, where its entries would outlive its files.
+        """
+        has_metastore = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        prefix = None if has_metastore else f"run_{uuid.uuid4().hex[:12]}_"
         return cls(spark, scratch_path(spark, "warehouse"), catalog_prefix=prefix)
 
     def table(self, name: TableName) -> Table:
@@ -83,12 +88,12 @@ class Warehouse:
         df: DataFrame,
         *,
         partition_by: str | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        gate: Gate | None = None,
         tag: str | None = None,
     ) -> DataFrame:
         """Replace a table as a whole (see `Table.replace`) and return its stored rows."""
         table = self.table(name)
-        table.replace(df, partition_by=partition_by, verify=verify, tag=tag)
+        table.replace(df, partition_by=partition_by, gate=gate, tag=tag)
         self.register(name)
         return table.read()
 
@@ -122,6 +127,8 @@ class Warehouse:
         return f"{self.root}/stream-progress/{stream}"
 
     def _enter(self, name: TableName, select: str) -> None:
+        if self.catalog_prefix is None:
+            return
         namespace = self.namespaces[name.layer]
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS `{self.catalog_prefix}{namespace}` LOCATION :folder",

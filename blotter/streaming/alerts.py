@@ -12,6 +12,7 @@ from blotter.models.crime_types import CATEGORIES, VIOLENT, severity_level
 from blotter.models.staging import STAGED_COLUMNS, VALID, is_staged, stage
 from blotter.models.versions import VERSION, current_versions, delivered_versions
 from blotter.operators.grouping import first_per_group
+from blotter.operators.joins import with_known_size
 from blotter.operators.running import OrderedGroups, running_max
 from blotter.sources.inputs import DELIVERIES, read_input, stream_input
 from blotter.storage.scratch import materialize
@@ -91,7 +92,7 @@ class ArrestChanges(StreamJob):
         return stage(stream, keep=["load_seq"]).select("crime_id", *_ARREST)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        held = self._held.lookup(rows.select("crime_id").distinct())
+        held = self._held.lookup(with_known_size(rows.select("crime_id").distinct()))
         timeline = materialize(
             held.selectExpr("*", "false AS is_new").union(rows.selectExpr("*", "true AS is_new"))
         )
@@ -118,12 +119,12 @@ class ArrestChanges(StreamJob):
 @job
 def stream_violent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return the alerts on newly violent incidents."""
-    job = ViolentAlerts(Warehouse.scratch(spark), read_input(spark, data_dir))
-    return job.catch_up(stream_input(spark, data_dir, DELIVERIES))
+    alerts = ViolentAlerts(Warehouse.scratch(spark), read_input(spark, data_dir))
+    return alerts.catch_up(stream_input(spark, data_dir, DELIVERIES))
 
 
 @job
 def stream_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return every change of an arrest flag."""
-    job = ArrestChanges(Warehouse.scratch(spark), read_input(spark, data_dir))
-    return job.catch_up(stream_input(spark, data_dir, DELIVERIES))
+    changes = ArrestChanges(Warehouse.scratch(spark), read_input(spark, data_dir))
+    return changes.catch_up(stream_input(spark, data_dir, DELIVERIES))

@@ -9,11 +9,12 @@ from blotter import tables
 from blotter.functions.times import period_number
 from blotter.jobs import job
 from blotter.models.staging import only_valid, stage
-from blotter.operators.joins import lookup_join, union_all
+from blotter.operators.joins import lookup_join, union_all, with_known_size
 from blotter.operators.versions import DELETED
+from blotter.session import side_by_side
 from blotter.sources.inputs import DELIVERIES, stream_input
 from blotter.storage.scratch import materialize
-from blotter.storage.table import Batch
+from blotter.storage.table import Batch, Table
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming.job import StreamJob
 
@@ -21,14 +22,17 @@ MAX_GAP_SECONDS = 48 * 3600
 
 _SLOT = ["block_address", "slot"]
 _BURST = ["block_address", "burst_start"]
+_INCIDENT = ["block_address", "crime_id"]
 
 
 class BlockBursts(StreamJob):
     """Keeps the runs of at least two incidents on a block with no gap over `MAX_GAP_SECONDS`.
 
     Time is cut into slots as long as that gap, so the events of a slot always share a burst. Bursts
-    are found over one row per slot, however busy the block. A late event may extend or unite
-    bursts; only those that gain an event are counted again and written.
+    are found and counted from one tally per slot, however busy the block and however long its past.
+    A burst has as many incidents as events, but for the few incidents that were reported at several
+    times; only their events are looked at again. A late event may extend or unite bursts, and only
+    the bursts that gain an event are written.
     """
 
     name = "block_bursts"
@@ -41,16 +45,23 @@ class BlockBursts(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         bursts = self.warehouse.keyed(tables.BLOCK_BURSTS, _BURST, ["micro_batch"])
         log = self.warehouse.table(tables.BLOCK_EVENTS)
+        tallies = self.warehouse.table(tables.SLOT_TALLIES)
+        retimed = self.warehouse.table(tables.RETIMED_EVENTS)
         micro_batch = F.lit(batch.number)
-        log.append(rows.distinct().withColumn("micro_batch", micro_batch), batch)
 
-        events = log.read()
-        slots = materialize(_slots_of_changed_bursts(events, batch.number))
-        members = lookup_join(events, slots, _SLOT, "inner", spread_by=["crime_id"])
-        changes = _counted(members).where("incidents > 1").withColumn(DELETED, F.lit(False))
+        events = materialize(_with_earlier_events(rows, log))
+        new = events.where("is_new").drop("is_new")
+        side_by_side(
+            rows.sparkSession,
+            lambda: tallies.append(_tally(new).withColumn("micro_batch", micro_batch), batch),
+            lambda: retimed.append(_newly_retimed(events), batch),
+        )
+        slots = materialize(_slots_of_changed_bursts(tallies.read(), batch.number))
+        changes = _counted(slots, retimed.read()).withColumn(DELETED, F.lit(False))
         if bursts.exists():
             changes = union_all([changes, _absorbed(bursts.read(), slots)])
         bursts.merge(changes.withColumn("micro_batch", micro_batch), batch)
+        log.append(new, batch)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(tables.BLOCK_BURSTS).drop("micro_batch")
@@ -63,12 +74,46 @@ def stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return BlockBursts(Warehouse.scratch(spark)).catch_up(deliveries)
 
 
-def _slots_of_changed_bursts(events: DataFrame, micro_batch: int) -> DataFrame:
-    """All slots, with their `burst_start`, of the bursts that hold an event of the micro-batch."""
-    slots = events.groupBy(*_SLOT).agg(
+def _with_earlier_events(rows: DataFrame, log: Table) -> DataFrame:
+    """All distinct events of the micro-batch's incidents, and whether each `is_new`."""
+    sightings = rows.withColumn("is_new", F.lit(True))
+    if log.exists():
+        incidents = materialize(rows.select(*_INCIDENT).distinct())
+        earlier = log.read().join(incidents, _INCIDENT, "left_semi")
+        sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    return sightings.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def _tally(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_SLOT).agg(
         F.min("incident_datetime").alias("first"),
         F.max("incident_datetime").alias("last"),
-        F.max("micro_batch").alias("micro_batch"),
+        F.count("*").alias("events"),
+    )
+
+
+def _newly_retimed(events: DataFrame) -> DataFrame:
+    """The events that turn out, with this micro-batch, to share their incident with another."""
+    incidents = events.groupBy(*_INCIDENT).agg(
+        F.count("*").alias("times"), F.expr("count_if(NOT is_new) AS earlier_times")
+    )
+    several = with_known_size(incidents.where("times > 1"))
+    shared = lookup_join(events, several, _INCIDENT, "inner", spread_by=["incident_datetime"])
+    return shared.where("is_new OR earlier_times = 1").select(*_SLOT, "crime_id")
+
+
+def _slots_of_changed_bursts(tallies: DataFrame, micro_batch: int) -> DataFrame:
+    """All slots, with their `burst_start`, of the bursts that hold an event of the micro-batch."""
+    blocks = tallies.where(F.col("micro_batch") == micro_batch).select("block_address").distinct()
+    slots = (
+        tallies.join(blocks, "block_address", "left_semi")
+        .groupBy(*_SLOT)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("events").alias("events"),
+            F.max("micro_batch").alias("micro_batch"),
+        )
     )
     in_time = Window.partitionBy("block_address").orderBy("slot")
     gap = F.col("first") - F.lag("last").over(in_time)
@@ -78,25 +123,25 @@ def _slots_of_changed_bursts(events: DataFrame, micro_batch: int) -> DataFrame:
         .withColumn("burst_start", F.max("opening").over(in_time))
         .withColumn("changed_in", F.max("micro_batch").over(Window.partitionBy(*_BURST)))
         .where(F.col("changed_in") == micro_batch)
-        .select(*_SLOT, "burst_start")
+        .select(*_SLOT, "burst_start", "last", "events")
     )
 
 
-def _counted(members: DataFrame) -> DataFrame:
-    """One row per burst. An event that several micro-batches delivered counts once."""
-    incidents = members.groupBy(*_BURST, "crime_id").agg(
-        F.count_distinct("incident_datetime").alias("events"),
-        F.max("incident_datetime").alias("last"),
-    )
-    return incidents.groupBy(*_BURST).agg(
+def _counted(slots: DataFrame, retimed: DataFrame) -> DataFrame:
+    """One row for each of the slots' bursts that has several incidents."""
+    members = lookup_join(retimed, slots, _SLOT, "inner", spread_by=["crime_id"])
+    surplus = members.groupBy(*_BURST, "crime_id").agg(F.expr("1 - count(*) AS incidents"))
+    parts = union_all([slots.withColumn("incidents", F.col("events")), surplus])
+    bursts = parts.groupBy(*_BURST).agg(
         F.max("last").alias("burst_end"),
         F.sum("events").alias("events"),
-        F.count("*").alias("incidents"),
+        F.sum("incidents").alias("incidents"),
     )
+    return bursts.where("incidents > 1")
 
 
 def _absorbed(stored: DataFrame, slots: DataFrame) -> DataFrame:
     """Deletions for the stored bursts that are now part of one that starts earlier."""
     starts = stored.select(*_BURST, period_number("burst_start", MAX_GAP_SECONDS).alias("slot"))
-    moved = starts.join(slots.withColumnRenamed("burst_start", "new_start"), _SLOT)
+    moved = starts.join(slots.selectExpr(*_SLOT, "burst_start AS new_start"), _SLOT)
     return moved.where("new_start < burst_start").select(*_BURST, F.lit(True).alias(DELETED))

@@ -53,7 +53,8 @@ class DailyDistrictCounts(StreamJob):
             held = materialize(versions.lookup(offered))
             winners = delivered_versions(held.unionByName(offered))
             changes = union_all([_contributions(winners, 1), _contributions(held, -1)])
-            changes = union_all([changes, counts.lookup(changes)])
+            touched = changes.select(*_DISTRICT_DAY).distinct()
+            changes = union_all([changes, counts.lookup(touched)])
         else:
             changes = _contributions(offered, 1)
         totals = changes.groupBy(*_DISTRICT_DAY).agg(*sum_totals())

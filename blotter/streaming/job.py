@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.storage.scratch import passing_steps
 from blotter.storage.table import Batch
 from blotter.storage.warehouse import Warehouse
 
@@ -46,7 +47,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.stream_checkpoint(self.name))
-            .foreachBatch(lambda rows, number: self.apply(rows, Batch(self.name, number)))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
@@ -55,3 +56,7 @@ class StreamJob(ABC):
         """Take everything that has arrived since the last run, and return the `result`."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        with passing_steps(self.warehouse.spark):
+            self.apply(rows, Batch(self.name, number))

@@ -19,7 +19,6 @@ DIM_DATE = TableName("dimensions", "dim_date")
 DIM_CRIME_TYPE = TableName("dimensions", "dim_crime_type")
 DIM_LOCATION = TableName("dimensions", "dim_location")
 DIM_CASE = TableName("dimensions", "dim_case")
-LOCATION_KEYS = TableName("dimensions", "location_keys")
 CASE_HISTORY = TableName("dimensions", "case_history")
 
 FACT = TableName("facts", "fact_incidents")
@@ -41,5 +40,7 @@ COUNTED_VERSIONS = TableName("state", "counted_versions")
 KNOWN_INCIDENTS = TableName("state", "known_incidents")
 HELD_ARRESTS = TableName("state", "held_arrests")
 BLOCK_EVENTS = TableName("state", "block_events")
+SLOT_TALLIES = TableName("state", "slot_tallies")
+RETIMED_EVENTS = TableName("state", "retimed_events")
 
 STAR_MODELS = (STAGED, DIM_DATE, DIM_CRIME_TYPE, DIM_CASE, DIM_LOCATION, FACT)

@@ -26,7 +26,9 @@ _ANCHORS = [
     datetime(2030, 12, 29),
 ]
 _STEPS = [
-    timedelta(days=days, milliseconds=extra) for days in (0, 1, 2, 14, 15, 30) for extra in (0, 0, 1)
+    timedelta(days=days, milliseconds=extra)
+    for days in (0, 1, 2, 14, 15, 30)
+    for extra in (0, 0, 1)
 ]
 _ODD_TIMES = [
     "",
@@ -42,7 +44,8 @@ _ODD_TIMES = [
     "12/31/1969 11:59:59 PM",
     "9999-06-30T23:59:59.999",
 ]
-_ODD_NUMBERS = ["", "n/a", "1e3", ".5", "5.", "1234567890", "1.0000000001", "١٢", "12\n", "0", "-0.0"]
+_ODD_NUMBERS = ["", "n/a", "1e3", ".5", "5.", "1234567890", "1.0000000001"]
+_ODD_NUMBERS += ["١٢", "12\n", "0", "-0.0"]
 _OFFENSES = [
     ("0110", "THEFT", "A-B"),
     ("0110", "THEFT-A", "B"),
@@ -58,7 +61,8 @@ _OFFENSES = [
     ("0261", "CRIM SEXUAL ASSAULT", "NOTE " * 400),
     ("", "", ""),
 ]
-_PLACES = ["STREET", "residence", "APARTMENT, HALL", "PARKING DECK", "ſtreet", "PARK", "Unknown", ""]
+_PLACES = ["STREET", "residence", "APARTMENT, HALL", "PARKING DECK"]
+_PLACES += ["ſtreet", "PARK", "Unknown", ""]
 _AREAS = [
     ("0111", "001", "7", "12"),
     ("0111", "1", " 6.5 ", "12"),
@@ -67,7 +71,8 @@ _AREAS = [
     ("-1", "-1", "-0.5", "-1"),
 ]
 _POINTS = [("44.5", "-38.5"), ("44.500", " -38.50"), ("44.504999999", "-0.000000001")]
-_EASTINGS = ["1000", "1300", "1500", "1500.000000001", "1999.999999999", "-1", "999999999.999999999"]
+_EASTINGS = ["1000", "1300", "1500", "1500.000000001", "1999.999999999"]
+_EASTINGS += ["-1", "999999999.999999999"]
 _NORTHINGS = ["2000", "2400", "1999.999999999"]
 
 
@@ -163,9 +168,10 @@ def _csv_lines(random: Random, rows: list[dict]) -> list[dict]:
 
 def _rules(random: Random) -> list[dict]:
     texts = ["THEFT", "theft", "t-a", "BATTERY", "street", "ſ", "park", "_", "%", ".", "ide", None]
+    targets = ["primary_type", "location_description"] * 3 + ["block"]
     rules = [
         {
-            "target_column": random.choice(["primary_type", "location_description"] * 3 + ["block"]),
+            "target_column": random.choice(targets),
             "match_kind": random.choice(["equals", "contains", "contains", "regex", None]),
             "match_text": random.choice(texts),
             "rule_label": random.choice(["It's one", "Two", "", None]),

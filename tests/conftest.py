@@ -9,6 +9,7 @@ from blotter.operators.skew import HOT_ROWS_SETTING
 from blotter.session import get_session
 from blotter.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.compare import stated_rows
 from tests.rows import write_tables
 
 
@@ -54,6 +55,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def valid_rows(folder: str) -> list[dict]:
+    return stated_rows(folder, "valid_rows")
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

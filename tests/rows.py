@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.models.staging import stage
-from blotter.sources.inputs import CURRENT_EXTRACT, DELIVERIES, SCHEMAS, input_path
+from blotter.sources.inputs import CURRENT_EXTRACT, SCHEMAS, input_path
+from blotter.sources.schemas import RAW_SCHEMA
+
+CSV_HEADER = ",".join(RAW_SCHEMA.names)
 
 _PLAIN_INCIDENT = {
     "id": 1,
@@ -49,6 +53,11 @@ def dated(time: datetime) -> dict:
     return {"date_text": time.isoformat(timespec="milliseconds"), "year_text": str(time.year)}
 
 
+def csv_line(row: dict) -> str:
+    """A raw row as a line without any quoting."""
+    return ",".join("" if value is None else str(value) for value in row.values())
+
+
 def delivered(*batches: Sequence[dict]) -> list[dict]:
     """Raw rows as deliveries, one batch after the other."""
     rows = [
@@ -71,20 +80,20 @@ def staged_frame(spark: SparkSession, *rows: dict) -> DataFrame:
     return stage(raw_frame(spark, *rows))
 
 
-def delivery_frame(spark: SparkSession, *batches: Sequence[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(DELIVERIES, delivered(*batches)), SCHEMAS[DELIVERIES])
-
-
-def add_file(folder: Path, table: str, rows: Sequence[dict]) -> None:
-    """Add one more Parquet file to an input table of a data folder."""
-    path = Path(input_path(str(folder), table))
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"part-{len(list(path.iterdir()))}.parquet")
-
+def write_tables(
+    folder: Path, tables: Mapping[str, Sequence[dict]], files: int = 1, dealt: bool = True
+) -> str:
+    """Make a data folder; the tables that aren't given are empty.
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]], files: int = 1) -> str:
-    """Make a data folder; the tables that aren't given are empty."""
+    Rows are dealt out to a table's files in turn, or else cut into runs, oldest file first.
+    """
     for table in SCHEMAS:
+        rows = tables.get(table, [])
+        path = Path(input_path(str(folder), table))
+        path.mkdir()
         for number in range(files):
-            add_file(folder, table, tables.get(table, [])[number::files])
+            run = slice(len(rows) * number // files, len(rows) * (number + 1) // files)
+            file = path / f"part-{number}.parquet"
+            pq.write_table(arrow_table(table, rows[number::files] if dealt else rows[run]), file)
+            os.utime(file, (number + 1, number + 1))
     return str(folder)

@@ -2,43 +2,36 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from blotter import sqlspec
 from blotter.jobs import all_jobs
+from tests.ahead import run_ahead
 from tests.compare import assert_as_stated
 
 JOBS = all_jobs()
 
 
-def check(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    if name in sqlspec.names():
-        assert_as_stated(result, data_dir, name)
-    else:
-        result.collect()
-
-
 @pytest.fixture(scope="module")
 def checks(request, spark, strained, data_dir, awkward_dir, empty_dir):
-    """The selected checks, several at a time, since each mostly waits for Spark to plan."""
     inputs = {
         "usual": (spark, data_dir),
         "awkward": (strained, awkward_dir),
         "empty": (spark, empty_dir),
     }
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["kind"], case["name"]): pool.submit(check, *inputs[case["kind"]], case["name"])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+
+    def check(kind, name):
+        session, folder = inputs[kind]
+        result = JOBS[name](session, folder)
+        if name in sqlspec.names():
+            assert_as_stated(result, folder, name)
+        else:
+            result.collect()
+
+    yield from run_ahead(request, test_job, check)
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("kind", ["usual", "awkward", "empty"])
-def test_job(checks, kind, name):
-    checks[kind, name].result()
+def test_job(request, checks, kind, name):
+    checks[request.node.name].result()
