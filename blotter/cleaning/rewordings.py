@@ -46,8 +46,8 @@ def conformed_offenses(staged: DataFrame) -> DataFrame:
     wordings = coded.groupBy("type_key", "wording_key").agg(
         F.expr("if(min(code) = max(code), min(code), NULL) AS worded_code")
     )
-    basis = {"code": "code", "worded_code": "wording", "type_key": "type"}
-    matched_by = first_match(((F.isnotnull(key), how) for key, how in basis.items()), "nothing")
+    basis = {"code": "code", "wording": "worded_code", "type": "type_key"}
+    matched_by = first_match({how: f"{key} IS NOT NULL" for how, key in basis.items()}, "nothing")
     matched = _join(labels, wordings, "type_key", "wording_key").withColumns(
         {"matched_by": matched_by, "code": F.coalesce("code", "worded_code")}
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -16,7 +17,7 @@ from blotter.incremental.upsert import upsert
 from blotter.jobs import all_jobs
 from blotter.models.staging import FIRST_YEAR
 from blotter.models.star import PublishedStar
-from blotter.plans.build import Build, BuildError
+from blotter.plans.build import Build, BuildError, build_log
 from blotter.plans.loading import load_csv_files, refresh_raw
 from blotter.quality.monitoring import table_activity, table_sizes
 from blotter.quality.suite import check_warehouse
@@ -24,6 +25,8 @@ from blotter.reports import cube, offenses, periods, places
 from blotter.session import get_session
 from blotter.sources.csv import text_lines
 from blotter.sources.inputs import DELIVERIES, file_stream, read_input, stream_input
+from blotter.sources.schemas import SchemaMismatchError
+from blotter.storage.table import MissingTableError
 from blotter.storage.warehouse import DEFAULT_NAMESPACES, TableName, Warehouse
 from blotter.streaming.alerts import ArrestChanges, ViolentAlerts
 from blotter.streaming.bursts import BlockBursts
@@ -101,6 +104,11 @@ def status(args: Namespace) -> int:
     return 0
 
 
+def log(args: Namespace) -> int:
+    """Show the status and duration of the models in past builds, latest first."""
+    return _deliver(build_log(_warehouse(args)).orderBy("started_at", ascending=False), args)
+
+
 def report(args: Namespace) -> int:
     """Run a dashboard query on the published star."""
     return _deliver(STAR_REPORTS[args.name](PublishedStar(_warehouse(args))), args)
@@ -170,8 +178,13 @@ def jobs(args: Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. Exits with 1 if a build or data test fails, and with 2 if it can't start."""
     args = _parser().parse_args(argv)
-    return args.command(args)
+    try:
+        return args.command(args)
+    except (MissingTableError, SchemaMismatchError) as error:
+        print(f"blotter: {error}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -207,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--offenders", type=int, default=0, help="offending rows to show per failing test")
 
     add(status, stored)
+    add(log, stored, shown)
     add(report, stored, shown)("name", choices=STAR_REPORTS)
     add(refresh, stored)("data_dir")
     add(merge, stored)("data_dir")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,30 +12,28 @@ from pyspark.sql import functions as F
 Groups = Mapping[str, Sequence[str]]
 
 
-def first_match(rules: Iterable[tuple[Column, str]], default: str) -> Column:
-    """The label of the first rule whose condition holds; a null condition doesn't hold."""
-    labels = None
-    for condition, label in rules:
-        labels = F.when(condition, label) if labels is None else labels.when(condition, label)
-    return F.lit(default) if labels is None else labels.otherwise(default)
+def first_match(conditions: Mapping[str, str], default: str) -> Column:
+    """The first label whose SQL condition holds; a null condition doesn't hold."""
+    cases = " ".join(f"WHEN {sql} THEN {_literal(label)}" for label, sql in conditions.items())
+    return F.expr(f"CASE {cases} ELSE {_literal(default)} END")
 
 
 def label_by_value(column: str, groups: Groups, default: str) -> Column:
     """The first label whose group holds exactly the column's value."""
-    rules = ((F.col(column).isin(*members), label) for label, members in groups.items())
-    return first_match(rules, default)
+
+    def is_among(members: Sequence[str]) -> str:
+        return f"{column} IN ({', '.join(map(_literal, members))})"
+
+    return first_match({label: is_among(members) for label, members in groups.items()}, default)
 
 
 def label_by_keyword(column: str, groups: Groups, default: str) -> Column:
     """The first label one of whose words occurs anywhere in the text, in either case."""
-    text = F.col(column)
-    return first_match(
-        (
-            (text.rlike("(?i)" + "|".join(map(re.escape, words))), label)
-            for label, words in groups.items()
-        ),
-        default,
-    )
+
+    def mentions(words: Sequence[str]) -> str:
+        return f"{column} RLIKE {_literal('(?i)' + '|'.join(map(re.escape, words)))}"
+
+    return first_match({label: mentions(words) for label, words in groups.items()}, default)
 
 
 def ascii_upper(text: Column | str) -> Column:
@@ -51,3 +49,7 @@ def fold(text: Column | str) -> Column:
 def with_leading_zeros(code: Column | str, width: int) -> Column:
     """Restore the zeros that a code lost on its way through a spreadsheet; never shorten it."""
     return F.lpad(code, F.greatest(F.length(code), F.lit(width)), "0")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,12 +10,13 @@ from blotter.models.staging import stage
 from blotter.sources.inputs import PRIOR_EXTRACT, read_input
 from blotter.storage.warehouse import Warehouse
 
-_YEAR = "incident_year"
-
 
 def store_by_year(warehouse: Warehouse, extract: DataFrame) -> None:
-    """Store an extract's staged rows with one folder per year."""
-    warehouse.publish(tables.STAGED_BY_YEAR, _in_large_files(stage(extract)), partition_by=_YEAR)
+    """Store an extract's staged rows with one folder per year.
+
+    Nothing is shuffled: an extract comes roughly in the order of time, so a task meets few years.
+    """
+    warehouse.publish(tables.STAGED_BY_YEAR, stage(extract), partition_by="incident_year")
 
 
 def reload_years(warehouse: Warehouse, extract: DataFrame, first: int, last: int) -> DataFrame:
@@ -24,7 +25,7 @@ def reload_years(warehouse: Warehouse, extract: DataFrame, first: int, last: int
     A year that the extract lacks ends up empty. A stopped reload has changed nothing.
     """
     table = warehouse.table(tables.STAGED_BY_YEAR)
-    table.replace_partitions(_in_large_files(stage(extract)), range(first, last + 1))
+    table.replace_partitions(stage(extract), range(first, last + 1))
     warehouse.register(tables.STAGED_BY_YEAR)
     return table.read()
 
@@ -37,8 +38,3 @@ def backfill_years(
     warehouse = Warehouse.scratch(spark)
     store_by_year(warehouse, read_input(spark, data_dir, PRIOR_EXTRACT))
     return reload_years(warehouse, read_input(spark, data_dir), first, last)
-
-
-def _in_large_files(staged: DataFrame) -> DataFrame:
-    """Keep every task from writing a small file for every year. Spark splits the large years."""
-    return staged.hint("rebalance", _YEAR)

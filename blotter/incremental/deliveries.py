@@ -49,6 +49,7 @@ def merge_counts(staged: DataFrame, deliveries: DataFrame, delivered: DataFrame)
     batches = tallies.groupBy("batch_no").agg(
         *(F.expr(f"count_if(tally = '{name}') AS {name}") for name in names)
     )
+    # This window runs over one row per batch.
     table_rows = F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("batch_no")))
     return batches.withColumn("table_rows", table_rows).where("batch_no IS NOT NULL")
 
@@ -56,7 +57,7 @@ def merge_counts(staged: DataFrame, deliveries: DataFrame, delivered: DataFrame)
 def restatements(staged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each month's count of currently valid incidents before and after a batch that changes it."""
     month = F.expr(f"if({IS_VALID}, trunc(incident_date, 'month'), NULL)")
-    held = current_versions(staged).withColumn("month", month)
+    held = current_versions(staged, up_to="location_description").withColumn("month", month)
     wins = replay(held, delivered.withColumn("month", month), ["month"]).where("wins")
     moves = wins.selectExpr(
         "batch_no", "stack(2, offered.month, 1, held.month, -1) AS (month_start, change)"

@@ -1,4 +1,4 @@
-"""Location keys that outlive loads: once issued, a key is never changed or given out again."""
+"""Location keys from load to load: keep the issued ones, or map them to a new build's."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.functions.labels import first_match
 from blotter.jobs import job
 from blotter.models.audit import stamped
 from blotter.models.locations import (
@@ -18,6 +19,7 @@ from blotter.models.locations import (
 )
 from blotter.models.staging import read_staged
 from blotter.operators.joins import fits_broadcast, union_all
+from blotter.session import side_by_side
 from blotter.sources.inputs import PRIOR_EXTRACT
 from blotter.storage.scratch import materialize
 from blotter.storage.warehouse import Warehouse
@@ -37,7 +39,7 @@ def extend_locations(warehouse: Warehouse, staged: DataFrame, unused: bool = Fal
     seen = with_location_defaults(staged).select(*LOCATION)
     if not unused and fits_broadcast(seen):
         # A small delivery then has the dimension scanned, but not shuffled.
-        issued = issued.join(seen, LOCATION, "left_semi")
+        issued = issued.join(seen.distinct(), LOCATION, "left_semi")
     both = union_all([issued, seen]).groupBy(*LOCATION)
     compared = both.agg(
         F.max("location_key").alias("location_key"),
@@ -52,6 +54,37 @@ def extend_locations(warehouse: Warehouse, staged: DataFrame, unused: bool = Fal
     return keyed.select("location_key", *LOCATION, is_new.alias("is_new"), "in_use")
 
 
+def key_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each location's key in two full builds of the dimension, and what became of it.
+
+    A full build numbers anew. This is the mapping by which a table or saved filter that holds the
+    earlier keys is brought along.
+    """
+    builds = {"earlier_key": earlier, "later_key": later}
+    both = union_all(
+        issued_locations(dimension).withColumnRenamed("location_key", key)
+        for key, dimension in builds.items()
+    )
+    keys = both.groupBy(*LOCATION).agg(*(F.max(key).alias(key) for key in builds))
+    changes = {
+        "added": "earlier_key IS NULL",
+        "dropped": "later_key IS NULL",
+        "renumbered": "earlier_key != later_key",
+    }
+    return keys.select(*builds, first_match(changes, "kept").alias("change"))
+
+
+@job
+def location_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a full build from the current extract renumbers the earlier extract's locations."""
+    dimensions = side_by_side(
+        spark,
+        lambda: location_dimension(read_staged(spark, data_dir, PRIOR_EXTRACT)),
+        lambda: location_dimension(read_staged(spark, data_dir)),
+    )
+    return key_changes(*dimensions)
+
+
 @job
 def extend_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier extract's locations, add the current one's, and tell new and used keys."""

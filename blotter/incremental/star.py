@@ -40,10 +40,12 @@ def refresh_star(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame
     """
     fact = by_incident(warehouse, tables.FACT)
     if not fact.exists():
-        _apply(warehouse, current_versions(stage(extract)), _create)
+        _apply(warehouse, materialize(current_versions(stage(extract))), _create)
     elif not fact.manifest().key:
         raise ValueError(f"The star in {warehouse.root} is from a full build; it takes no batches")
-    _apply(warehouse, pending_versions(deliveries, fact), _merge_batches)
+    pending = materialize(pending_versions(deliveries, fact))
+    if not pending.isEmpty():
+        _apply(warehouse, pending, _merge_batches)
     return fact.read()
 
 
@@ -67,7 +69,6 @@ def _apply(
     warehouse: Warehouse, versions: DataFrame, store: Callable[[KeyedTable, DataFrame], None]
 ) -> None:
     """Extend the dimensions by what the versions need, and then store their fact rows."""
-    versions = materialize(versions)
     cases = stamped(describe_cases(versions, *_bookkeeping(versions)))
     location_keys, *_ = side_by_side(
         warehouse.spark,

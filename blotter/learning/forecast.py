@@ -21,6 +21,9 @@ SLOPE_SHARES = (0.0, 0.5, 1.0)
 BACKTEST_YEARS = 3
 # A district's seasons are blended with this many incidents that follow the whole city's.
 SEASON_PRIOR_INCIDENTS = 5_000
+# A month is a surge beyond this multiple of its usual count plus so many Poisson deviations.
+SURGE_FACTOR = 1.5
+SURGE_DEVIATIONS = 4
 
 
 def district_forecast(valid: DataFrame, year: int, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -28,7 +31,7 @@ def district_forecast(valid: DataFrame, year: int, first_year: int = FIRST_YEAR)
     if year <= first_year:
         raise ValueError(f"A forecast for {year} needs history from before it")
     months = materialize(_monthly_counts(valid, first_year, year))
-    history = months.where(F.col("year") < year)
+    history = _without_surges(months.where(F.col("year") < year))
     outlook = _seasons(history).join(_expected_totals(history, first_year, year), "district")
     recent = months.groupBy("district", "month").agg(
         F.expr(f"sum(if(year = {year:d}, incidents, 0)) AS actual_incidents"),
@@ -68,6 +71,21 @@ def _monthly_counts(valid: DataFrame, first_year: int, last_year: int) -> DataFr
     )
 
 
+def _without_surges(history: DataFrame) -> DataFrame:
+    """Learn from a surge only up to its threshold, so that it isn't expected to come again.
+
+    A month's usual count is the median of its year or of its season, whichever is higher. So a
+    lasting rise and a peak that comes every year are no surges.
+    """
+    medians = (
+        F.median("incidents").over(Window.partitionBy("district", period))
+        for period in ("year", "month")
+    )
+    usual = F.greatest(*medians)
+    threshold = F.ceil(SURGE_FACTOR * usual + SURGE_DEVIATIONS * F.sqrt(usual + 1))
+    return history.withColumn("incidents", F.least("incidents", threshold))
+
+
 def _seasons(history: DataFrame) -> DataFrame:
     """Each month's share of a year, for the districts that have any incident."""
     months = history.groupBy("district", "month").agg(F.sum("incidents").alias("own"))

@@ -27,11 +27,11 @@ _CASE = ["crime_id", "case_number", "was_arrest_made", "is_domestic_violence"]
 
 def case_classification() -> Column:
     """A row's label by its two flags; the default if either is null."""
-    rules = (
-        (F.expr(f"is_domestic_violence = {domestic} AND was_arrest_made = {arrest}"), label)
+    conditions = {
+        label: f"is_domestic_violence = {domestic} AND was_arrest_made = {arrest}"
         for (domestic, arrest), label in CLASSIFICATIONS.items()
-    )
-    return first_match(rules, DEFAULT_CLASSIFICATION)
+    }
+    return first_match(conditions, DEFAULT_CLASSIFICATION)
 
 
 def describe_cases(staged: DataFrame, *keep: str) -> DataFrame:

@@ -17,6 +17,8 @@ IN_CALENDAR = f"incident_date BETWEEN DATE'{FIRST_DAY}' AND DATE'{LAST_DAY}'"
 
 # Full names of months and days are padded with spaces to the length of the longest.
 _NAME_WIDTH = 9
+# Listed, because formatting goes through the session's time zone, and some zones skipped a day.
+_DAY_NAMES = "'Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'"
 
 
 def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -50,7 +52,7 @@ def date_dimension(
         f"concat('M', {written('MM yyyy')}) AS month_year_name",
         "weekofyear(calendar_date) AS week_of_year",
         "day_of_week_number",
-        f"rpad({written('EEEE')}, {_NAME_WIDTH}) AS day_of_week_name",
+        f"rpad(elt(dayofweek(calendar_date), {_DAY_NAMES}), {_NAME_WIDTH}) AS day_of_week_name",
         "dayname(calendar_date) AS day_of_week_short_name",
         "day(calendar_date) AS day_of_month",
         "dayofyear(calendar_date) AS day_of_year",

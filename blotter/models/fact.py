@@ -7,6 +7,7 @@ point. So an incident appears once for each matching location, and repeated ids
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,17 @@ FACT_COLUMNS = [
 # Stored as well, because the keys alone don't settle them: two offenses can hash to one key, and
 # the versions of an id share a case key.
 OWN_LABELS = ["primary_crime_type", "case_classification"]
+_ID_HASHES = ["incident_key", "case_key"]
 
 # The column with the most values leads, because Spark's sort before a join goes by it first.
 LOCATION_MATCH = ["latitude", "longitude", *PLACE]
 CLUSTER_COLUMNS = ["incident_year", "incident_date_key", "crime_type_key"]
+# Parquet writes a Bloom filter only for a column without a dictionary.
+_LOCATION_FILTER = {
+    "parquet.enable.dictionary#location_key": "false",
+    "parquet.bloom.filter.enabled#location_key": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 
 
 class DuplicateKeyError(ValueError):
@@ -80,11 +88,12 @@ def matchable(locations: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_hash_keys(rows: DataFrame) -> DataFrame:
-    """Compute the offense and case keys. Right only for dimensions that hold all of the rows."""
-    crime_type_key = F.when(F.expr(HAS_OFFENSE), surrogate_key(*OFFENSE))
-    return rows.withColumns(
-        {"crime_type_key": crime_type_key, "case_key": surrogate_key("crime_id")}
-    )
+    """Compute the offense and case keys that weren't looked up; their dimensions must hold them."""
+    keys = {
+        "crime_type_key": F.when(F.expr(HAS_OFFENSE), surrogate_key(*OFFENSE)),
+        "case_key": surrogate_key("crime_id"),
+    }
+    return rows.select("*", *(key.alias(n) for n, key in keys.items() if n not in rows.columns))
 
 
 def as_fact(keyed: DataFrame, *keep: str) -> DataFrame:
@@ -112,14 +121,13 @@ def fact_from_dimensions(
     """
     incidents = ready_for_matching(only_valid(staged))
     look_up = partial(lookup_join, spread_by=["crime_id"], skewed_like=incidents)
-    keyed = with_hash_keys(look_up(incidents, matchable(locations, "location_key"), LOCATION_MATCH))
+    keyed = look_up(incidents, matchable(locations, "location_key"), LOCATION_MATCH)
     if crime_types is not None:
-        offense_keys = crime_types.select(*OFFENSE, "crime_type_key")
-        keyed = look_up(keyed.drop("crime_type_key"), offense_keys, OFFENSE)
+        keyed = look_up(keyed, crime_types.select(*OFFENSE, "crime_type_key"), OFFENSE)
     if cases is not None:
         case_keys = cases.select("crime_id", "case_key").dropDuplicates(["crime_id"])
-        keyed = look_up(keyed.drop("case_key"), case_keys, ["crime_id"])
-    return as_fact(keyed)
+        keyed = look_up(keyed, case_keys, ["crime_id"])
+    return as_fact(with_hash_keys(keyed))
 
 
 def fact_per_incident(staged: DataFrame, locations: DataFrame) -> DataFrame:
@@ -134,6 +142,13 @@ def fact_per_incident(staged: DataFrame, locations: DataFrame) -> DataFrame:
     return as_fact(with_hash_keys(located))
 
 
+def sorted_fact(fact: DataFrame, sort: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Sort the fact without the two hashes of its id, which don't compress, and add them again."""
+    lean = fact.withColumns({key: F.isnotnull(key) for key in _ID_HASHES})
+    hashes = {key: F.when(F.col(key), surrogate_key("crime_id")) for key in _ID_HASHES}
+    return sort(lean).withColumns(hashes)
+
+
 def publish_fact(
     warehouse: Warehouse,
     fact: DataFrame,
@@ -144,14 +159,16 @@ def publish_fact(
 ) -> DataFrame:
     """Replace the stored fact.
 
-    If `clustered`, it gets a folder per year and files sorted by day and offense, at the price of
-    one more shuffle. Lookups by those then skip most folders, files and pages, as by an index.
+    If `clustered`, it gets a folder per year, files sorted by day and offense, and Bloom filters on
+    the location, at the price of one more shuffle. Lookups by those or by time then skip most
+    folders, files and pages, as by an index.
     """
     fact = stamped(fact, FACT_CREATED_AT)
     if not clustered:
         return warehouse.publish(tables.FACT, fact, gate=gate, tag=tag)
-    ranges = sort_into_ranges(fact, CLUSTER_COLUMNS)
-    return warehouse.publish(tables.FACT, ranges, partition_by="incident_year", gate=gate, tag=tag)
+    ranges = sorted_fact(fact, lambda rows: sort_into_ranges(rows, CLUSTER_COLUMNS))
+    layout = {"partition_by": "incident_year", "options": _LOCATION_FILTER}
+    return warehouse.publish(tables.FACT, ranges, gate=gate, tag=tag, **layout)
 
 
 def require_unique_incidents(fact: DataFrame) -> None:

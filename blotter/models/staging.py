@@ -86,7 +86,8 @@ class UnreadableValueError(ValueError):
 
 def is_staged(first_year: int = FIRST_YEAR) -> str:
     """The SQL condition for a raw row to be staged."""
-    return f"{_is_in_scope(first_year)} AND (date_text IS NULL OR {is_time('date_text')})"
+    in_scope = f"id IS NOT NULL AND {STAGED_COLUMNS['incident_year']} >= {first_year:d}"
+    return f"{in_scope} AND (date_text IS NULL OR {is_time('date_text')})"
 
 
 def stage(raw: DataFrame, first_year: int = FIRST_YEAR, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,6 +99,11 @@ def only_valid(staged: DataFrame) -> DataFrame:
     return staged.where(IS_VALID)
 
 
+def with_unreadable_date(raw: DataFrame) -> DataFrame:
+    """The raw rows whose date is present but can't be read; none of them is staged."""
+    return raw.where(f"NOT {is_time('date_text')}")
+
+
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """One row for each time or number, in any raw row, that is present but can't be read."""
     findings = (
@@ -121,12 +127,9 @@ def publish_staging(
     warehouse.publish_view(tables.STAGED, tables.RAW, _select_list(), is_staged(first_year), tag)
 
 
-def quarantine_dates(
-    warehouse: Warehouse, first_year: int = FIRST_YEAR, tag: str | None = None
-) -> None:
-    """Keep the raw rows that staging loses only because their date can't be read."""
-    in_scope = warehouse.read(tables.RAW).where(_is_in_scope(first_year))
-    lost = in_scope.where(f"NOT {is_time('date_text')}")
+def quarantine_dates(warehouse: Warehouse, tag: str | None = None) -> None:
+    """Set the raw table's rows with an unreadable date aside, to be repaired."""
+    lost = with_unreadable_date(warehouse.read(tables.RAW))
     warehouse.publish(tables.UNREADABLE_DATES, lost, tag=tag)
 
 
@@ -159,7 +162,7 @@ def stage_incidents(
     side_by_side(
         spark,
         lambda: publish_staging(warehouse, first_year, strict),
-        lambda: quarantine_dates(warehouse, first_year),
+        lambda: quarantine_dates(warehouse),
     )
     return warehouse.read(tables.STAGED)
 
@@ -171,9 +174,5 @@ def quarantine_unreadable_values(spark: SparkSession, data_dir: str) -> DataFram
     return Warehouse.scratch(spark).publish(tables.UNREADABLE_VALUES, findings)
 
 
-def _is_in_scope(first_year: int) -> str:
-    return f"id IS NOT NULL AND {STAGED_COLUMNS['incident_year']} >= {first_year:d}"
-
-
 def _select_list() -> list[str]:
     return [f"{value} AS {name}" for name, value in STAGED_COLUMNS.items()]

@@ -111,10 +111,7 @@ class DerivedStar(Star):
 
     def facts(self, *columns: str) -> DataFrame:
         incidents = ready_for_matching(only_valid(self.staged)).withColumns(offense_attributes())
-        dated = _add_labels(incidents, self._calendar(), ["incident_date_key"], columns)
-        rows = lookup_join(
-            dated, self._crowded(), LOCATION_MATCH, spread_by=["crime_id"], skewed_like=incidents
-        )
+        rows = lookup_join(incidents, self._crowded(), LOCATION_MATCH, spread_by=["crime_id"])
         # An incident matches at least its own location, unless it has half a map point.
         matched = F.expr("(latitude = 0) = (longitude = 0)")
         copies = F.expr("coalesce(locations, 1)")
@@ -122,11 +119,14 @@ class DerivedStar(Star):
             "location_description": F.col("location_description"),
             "location_set": F.struct(*LOCATION_MATCH),
         }
-        return rows.withColumns(
-            {name: F.when(matched, label) for name, label in labels.items()}
+        rows = rows.withColumns(
+            {name: F.when(matched, label) for name, label in labels.items() if name in columns}
             | {name: copies * F.col(name) for name in MEASURES}
             | {"location_set_size": F.when(matched, copies).otherwise(0)}
-        ).select(*columns, *MEASURES)
+        )
+        if not set(columns) <= set(rows.columns):
+            rows = _add_labels(rows, self._calendar(), ["incident_date_key"], columns, incidents)
+        return rows.select(*columns, *MEASURES)
 
     def _crowded(self) -> DataFrame:
         """The places and map points that several `locations` share."""
@@ -140,7 +140,7 @@ def _add_labels(
     dimension: DataFrame,
     keys: list[str],
     wanted: tuple[str, ...],
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame,
 ) -> DataFrame:
     labels = [name for name in wanted if name in dimension.columns and name not in rows.columns]
     if not labels:

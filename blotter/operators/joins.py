@@ -49,6 +49,10 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
+    # Equal values of different types hash differently, so their salts would never meet.
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if retyped := [key for key in keys if row_types[key] != lookup_types[key]]:
+        raise TypeError(f"The keys {retyped} have another type in the lookup")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     hot = HotKeys(rows if skewed_like is None else skewed_like, keys)

@@ -82,11 +82,10 @@ class Proximity:
             if full.isEmpty():
                 found.append(self._compare(probes, near))
                 break
-            near = materialize(lookup_join(near, full, _CELL, spread_by=["near_x"]))
-            probes = materialize(lookup_join(probes, full, _CELL, spread_by=["x"]))
-            found.append(self._compare(probes.where("count IS NULL"), near.where("count IS NULL")))
+            sparse_near, near = _split(near, full, "near_x")
+            sparse_probes, probes = _split(probes, full, "x")
+            found.append(self._compare(sparse_probes, sparse_near))
 
-            near, probes = (df.where("count IS NOT NULL").drop("count") for df in (near, probes))
             covered = self._covers_cell(bits)
             found.append(self._take_whole(probes.where(covered), near))
             zoom = min(_ZOOM_BITS, bits)
@@ -126,7 +125,7 @@ class Proximity:
     def _compare(self, probes: DataFrame, near: DataFrame) -> DataFrame:
         # Spark's sort before a join is quick only if the first key tells most rows apart.
         lead = F.expr("shiftleft(period, 40) ^ shiftleft(cell_x, 20) ^ cell_y")
-        probes, near = (df.drop("count").withColumn("lead", lead) for df in (probes, near))
+        probes, near = (df.withColumn("lead", lead) for df in (probes, near))
         pairs = probes.join(near, ["lead", *_CELL])
         return self._recent(pairs).where(self._within("x - near_x", "y - near_y"))
 
@@ -143,6 +142,13 @@ class Proximity:
         return recent.select(*SITE, "near_day", "near_x", "near_y", "near_weight")
 
 
+def _split(rows: DataFrame, full: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the `full` cells, and those inside, which are stored for the next pass."""
+    marked = lookup_join(rows, full, _CELL, spread_by=[spread_by])
+    inside = materialize(marked.where("count IS NOT NULL").drop("count"))
+    return marked.where("count IS NULL").drop("count"), inside
+
+
 def _edges(bits: int) -> list[tuple[str, str, str]]:
     """For both axes: the coordinate's name, and the lowest and highest value in the probed cell."""
     return [(c, f"cell_{c} * {2**bits}", f"((cell_{c} + 1) * {2**bits} - 1)") for c in "xy"]

@@ -141,7 +141,7 @@ class Build:
         if model == tables.STAGED:
             staging.publish_staging(self.warehouse, self.first_year, self.strict, tag)
         elif model == tables.UNREADABLE_DATES:
-            staging.quarantine_dates(self.warehouse, self.first_year, tag)
+            staging.quarantine_dates(self.warehouse, tag)
         elif model == tables.FACT:
             publish_fact(self.warehouse, self._fact(tag), self.cluster_fact, gate=gate, tag=tag)
         else:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.jobs import job
-from blotter.models.fact import FACT_COLUMNS
+from blotter.models.fact import FACT_COLUMNS, sorted_fact
 from blotter.models.staging import read_valid
 from blotter.models.star import DerivedStar, Star
 from blotter.operators.numbering import greatest_rows, with_row_number
@@ -45,7 +47,8 @@ def export_newest_rows(raw: DataFrame, cap: int, path: str) -> DataFrame:
 def export_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact, newest first, to files of a new folder whose names follow `row_no`."""
     order = [F.desc("incident_datetime"), "crime_id", F.asc_nulls_last("location_key")]
-    numbered = with_row_number(fact.select(*FACT_COLUMNS), order, "row_no")
+    number = partial(with_row_number, order=order, name="row_no")
+    numbered = sorted_fact(fact.select(*FACT_COLUMNS), number)
     numbered.write.parquet(path)
     return fact.sparkSession.read.schema(numbered.schema).parquet(path)
 

@@ -63,6 +63,13 @@ def load_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_csv_lines(Warehouse.scratch(spark), lines)
 
 
+@job
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the landed CSV lines without loading them: each line that would be refused, and why."""
+    lines = inputs.read_input(spark, data_dir, inputs.CSV_LINES)
+    return csv.rejected_lines(csv.with_outcome(lines))
+
+
 @job
 def full_refresh_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier extract as the raw table, replace it by the current one, read it back."""

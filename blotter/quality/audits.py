@@ -42,7 +42,7 @@ _LOSSES = {
 
 def row_account(raw: DataFrame) -> DataFrame:
     """One row that follows every raw row to the fact: lost, flagged, kept or multiplied."""
-    fate = first_match(((F.expr(sql), name) for name, sql in _LOSSES.items()), "valid_rows")
+    fate = first_match(_LOSSES, "valid_rows")
     in_fact = DerivedStar(stage(raw)).facts()
     counted = raw.select(fate.alias("fate"), F.lit(1).alias("rows")).unionByName(
         in_fact.selectExpr("'fact_rows' AS fate", "incident_count AS rows")
@@ -91,9 +91,8 @@ def fanout_causes(staged: DataFrame) -> DataFrame:
         F.count("*").alias("valid_rows"),
         F.max("location_set_size").alias("max_location_matches"),
     )
-    causes = [("valid_rows = 1", "location"), ("valid_rows = fact_rows", "repeated_id")]
-    cause = first_match(((F.expr(sql), name) for sql, name in causes), "both")
-    return ids.where("fact_rows > 1").withColumn("cause", cause)
+    causes = {"location": "valid_rows = 1", "repeated_id": "valid_rows = fact_rows"}
+    return ids.where("fact_rows > 1").withColumn("cause", first_match(causes, "both"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

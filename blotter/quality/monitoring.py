@@ -48,13 +48,12 @@ def table_sizes(warehouse: Warehouse, layers: Sequence[str] = ("raw", *STAR_LAYE
 def table_activity(warehouse: Warehouse, layers: Sequence[str] = STAR_LAYERS) -> DataFrame:
     """For every stored table: how often and when it was last published, and its turnover of rows.
 
-    `rows_written` counts the rows of all published writes, `rows_retired` those no longer current.
+    `rows_written` counts the rows of all writes still kept, `rows_retired` those no longer current.
     """
 
     def activity(namespace: str, name: str, table: Table) -> DataFrame:
         history = table.history()
-        folders = sorted({folder for manifest in history for folder in manifest.folders})
-        written = table.scan(history[-1], folders).selectExpr("false AS is_current")
+        written = table.all_writes().selectExpr("false AS is_current")
         rows = written.union(table.read().selectExpr("true AS is_current"))
         return rows.agg(
             F.lit(namespace).alias("schema_name"),

@@ -41,7 +41,8 @@ def grid_density(valid: DataFrame, cells_per_degree: int = 200) -> DataFrame:
 def area_profiles(valid: DataFrame) -> DataFrame:
     """Each community area's domestic incidents, their rank and arrest rate, and its mean point.
 
-    Coordinates are summed as decimals, so the mean doesn't depend on the order of the rows.
+    Coordinates are summed as decimals, so the mean doesn't depend on the order of the rows. The
+    ranking runs over one row per area.
     """
     areas = valid.groupBy("community_area").agg(
         *count_staged(),

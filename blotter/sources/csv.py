@@ -12,6 +12,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, LongType, StringType
 
+from blotter.functions.labels import first_match
 from blotter.sources.schemas import RAW_SCHEMA
 from blotter.storage.scratch import materialize
 
@@ -28,6 +29,16 @@ _FIELD_PATTERNS = {
 }
 _LINE = "^" + ",".join(_FIELD_PATTERNS[column.dataType] for column in RAW_SCHEMA) + r"\z"
 
+# Why a line doesn't load; the first reason that applies counts. Any other line has a bad boolean.
+_REASONS = {
+    "blank": "trim(line_text) = ''",
+    "line_break": r"line_text RLIKE r'[\r\n]'",
+    "broken_quoting": rf"line_text || ',' NOT RLIKE r'^(?:{_ANY_FIELD},)++\z'",
+    "wrong_field_count": f"regexp_count(line_text || ',', r'{_ANY_FIELD},') != {len(RAW_SCHEMA)}",
+    "repeated_header": r"""line_text RLIKE r'(?i)^\x{FEFF}?"?id"?,'""",
+    "bad_id": f"line_text NOT RLIKE r'^{_FIELD_PATTERNS[LongType()]},'",
+}
+
 
 def with_outcome(lines: DataFrame) -> DataFrame:
     """Add `outcome` to lines with `line_no` and `line_text`: header, loaded or quarantined."""
@@ -62,8 +73,10 @@ def loaded_id() -> Column:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The lines that neither load nor are a header, with their text and where they came from."""
-    return judged.where(F.col("outcome") == QUARANTINED).select("file_name", "line_no", "line_text")
+    """The lines that neither load nor are a header: where they came from, why, and their text."""
+    reason = first_match(_REASONS, "bad_boolean").alias("reason")
+    rejected = judged.where(F.col("outcome") == QUARANTINED)
+    return rejected.select("file_name", "line_no", reason, "line_text")
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

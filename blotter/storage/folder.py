@@ -20,9 +20,12 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.uri: str = self._location.toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """Sorted names of what the folder holds, without hidden files."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))

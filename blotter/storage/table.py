@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -102,6 +102,13 @@ class Table:
             return reader.option("basePath", self._data).parquet(*folders).select(*manifest.columns)
         return reader.parquet(*folders)
 
+    def all_writes(self) -> DataFrame:
+        """The rows of every published write, current or replaced, whose files are still there."""
+        history = self.history()
+        folders = sorted({folder for manifest in history for folder in manifest.folders})
+        present = [folder for folder in folders if Folder(self.spark, folder).exists()]
+        return self.scan(replace(history[-1], partition_by=None), present)
+
     def select_sql(self) -> str:
         """The rows of a plain table as of now, as a SELECT over its files."""
         now = self._published()
@@ -122,6 +129,7 @@ class Table:
         df: DataFrame,
         *,
         partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
         gate: Gate | None = None,
         tag: str | None = None,
     ) -> None:
@@ -130,7 +138,7 @@ class Table:
         after = Manifest(
             before.version,
             columns=dict(df.dtypes),
-            folders=self._write(df, partition_by),
+            folders=self._write(df, partition_by, options),
             partition_by=partition_by,
             batches=before.batches,
             tag=tag,
@@ -213,9 +221,14 @@ class Table:
             raise ValueError(f"{self.path} has the columns {before.columns}, not {columns}")
         return before.columns or columns
 
-    def _write(self, df: DataFrame, partition_by: str | None = None) -> list[str]:
+    def _write(
+        self,
+        df: DataFrame,
+        partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> list[str]:
         folder = f"{self._data}/write_id={uuid.uuid4()}"
-        df.write.parquet(folder, partitionBy=partition_by)
+        df.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
         return [f"{folder}/{name}" for name in Folder(self.spark, folder).names() if "=" in name]

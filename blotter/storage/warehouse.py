@@ -88,12 +88,13 @@ class Warehouse:
         df: DataFrame,
         *,
         partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
         gate: Gate | None = None,
         tag: str | None = None,
     ) -> DataFrame:
         """Replace a table as a whole (see `Table.replace`) and return its stored rows."""
         table = self.table(name)
-        table.replace(df, partition_by=partition_by, gate=gate, tag=tag)
+        table.replace(df, partition_by=partition_by, options=options, gate=gate, tag=tag)
         self.register(name)
         return table.read()
 

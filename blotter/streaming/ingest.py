@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
-from blotter.functions.parsing import is_time
 from blotter.incremental.upsert import by_incident
 from blotter.jobs import job
-from blotter.models.staging import STAGED_COLUMNS, stage
+from blotter.models.staging import STAGED_COLUMNS, stage, with_unreadable_date
 from blotter.models.versions import delivered_versions
 from blotter.session import side_by_side
 from blotter.sources import csv
@@ -63,7 +62,7 @@ class DeliveryStager(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         staged = stage(rows, keep=["load_seq", "batch_no"])
-        unreadable = rows.where(f"NOT {is_time('date_text')}")
+        unreadable = with_unreadable_date(rows)
         table = self.warehouse.table
         side_by_side(
             rows.sparkSession,

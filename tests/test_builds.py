@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import duckdb
 import pytest
 
 from blotter import tables
@@ -11,7 +14,7 @@ from blotter.plans.build import Build, BuildError, build_log
 from blotter.plans.loading import refresh_raw
 from blotter.plans.recovery import build_until
 from blotter.quality.data_tests import NotNull, Unique, select
-from blotter.quality.monitoring import table_sizes
+from blotter.quality.monitoring import table_activity, table_sizes
 from blotter.quality.suite import DATE_KEY, DECLARED_TESTS, check_warehouse
 from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -60,7 +63,10 @@ def test_unreadable_dates_are_set_aside(built):
     assert_same_rows(built.read(tables.UNREADABLE_DATES).select("id", "date_text"), [(4, "soon")])
 
 
-def test_a_clustered_fact_has_a_folder_per_year(built):
+def test_a_clustered_fact_has_a_folder_per_year_and_a_filter_on_locations(built):
+    filtered = "SELECT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset > 0"
+    file = built.read(tables.FACT).inputFiles()[0].removeprefix("file://")
+    assert duckdb.execute(filtered, [file]).fetchall() == [("location_key",)]
     folders = built.table(tables.FACT).manifest().folders
     assert [name.rpartition("/")[2] for name in folders] == [
         "incident_year=2020",
@@ -68,6 +74,14 @@ def test_a_clustered_fact_has_a_folder_per_year(built):
     ]
 
 
+def test_a_lookup_in_a_clustered_fact_reaches_the_scan(built, capsys):
+    day = built.read(tables.FACT).where("incident_year = 2020 AND incident_date_key = 20200331")
+    day.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*incident_year#\d+ = 2020", plan)
+    assert "EqualTo(incident_date_key,20200331)" in plan
+
+
 def test_data_tests_count_failures_and_show_their_rows(built):
     report = check_warehouse(built)
     assert not report.passed
@@ -95,6 +109,13 @@ def test_table_sizes_list_the_stored_tables_by_size(built):
     }
 
 
+def test_activity_counts_the_rows_of_writes_with_different_layouts(spark, warehouse):
+    warehouse.publish(tables.FACT, spark.range(3).selectExpr("id", "2020 AS year"))
+    warehouse.publish(tables.FACT, warehouse.read(tables.FACT).where("id > 0"), partition_by="year")
+    figures = ["publications", "row_count", "rows_written", "rows_retired"]
+    assert_same_rows(table_activity(warehouse).select(*figures), [(2, 2, 5, 3)])
+
+
 def test_a_restart_builds_only_what_is_unfinished(loaded):
     build_id = build_until(loaded, tables.DIM_CASE)
     logged = statuses(build_log(loaded).where("seconds >= 0").collect())

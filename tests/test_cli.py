@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from blotter import tables
 from blotter.cli import main
+from blotter.jobs import all_jobs
 from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_as_stated
 from tests.rows import CSV_HEADER, csv_line, incident
@@ -32,7 +36,9 @@ def test_load_build_test_and_report(blotter, tmp_path, capsys):
     rows = incident(1, arrest=True), incident(2, case_number=None)
     assert blotter("load", land(tmp_path / "landing", "a.csv", *rows)) == 0
     assert blotter("build", "facts") == 1
+    assert blotter("report", "category_rates") == 2
     assert blotter("build") == 0
+    assert blotter("log") == 0
     assert blotter("test", "test_type:unique") == 0
     assert blotter("test", "model:dim_case", "--offenders", "1") == 1
     assert blotter("status") == 0
@@ -64,3 +70,8 @@ def test_jobs_are_listed_and_run_by_name(spark, data_dir, capsys):
     assert "source_freshness" in capsys.readouterr().out
     assert main(["run", "source_freshness", data_dir]) == 0
     assert "incident_updates" in capsys.readouterr().out
+
+
+def test_the_guide_names_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"`(\w+)`", guide)) == list(all_jobs())

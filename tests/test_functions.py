@@ -119,10 +119,10 @@ def test_seconds_are_rounded_down_and_ignore_clock_changes(strained):
 
 
 def test_only_ascii_letters_have_a_case(spark):
-    groups = {"Road": ("STREET",), "Green": ("PARK", "A.B")}
-    places = ["park street", "PARKING DECK", "ſtreet", "AXB", None]
+    groups = {"Road": ("STREET",), "Green": ("PARK", "A.B"), "Joe's": ("JOE'S",)}
+    places = ["park street", "PARKING DECK", "ſtreet", "AXB", None, "at joe's"]
     labels = evaluate(spark, places, "string", label_by_keyword("value", groups, "Other"))
-    assert labels == ["Road", "Green", "Other", "Other", "Other"]
+    assert labels == ["Road", "Green", "Other", "Other", "Other", "Joe's"]
     assert evaluate(spark, [" a-b_1\t", "été—x", "..."], "string", fold("value")) == [
         "AB1",
         "éTé—X",

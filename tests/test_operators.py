@@ -46,6 +46,8 @@ def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(strained, skewed,
 def test_a_lookup_refuses_joins_that_salt_would_falsify(skewed):
     with pytest.raises(ValueError, match="left or an inner"):
         lookup_join(skewed, skewed, ["key"], "full")
+    with pytest.raises(TypeError, match="another type"):
+        lookup_join(skewed, skewed.selectExpr("CAST(key AS INT) AS key"), ["key"])
 
 
 def test_row_numbers_equal_a_global_window(skewed):
