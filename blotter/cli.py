@@ -119,6 +119,7 @@ def refresh(args: Namespace) -> int:
     warehouse = _warehouse(args)
     extract = read_input(warehouse.spark, args.data_dir)
     refresh_star(warehouse, extract, read_input(warehouse.spark, args.data_dir, DELIVERIES))
+    warehouse.register_all()
     return 0
 
 
@@ -127,6 +128,7 @@ def merge(args: Namespace) -> int:
     warehouse = _warehouse(args)
     extract = read_input(warehouse.spark, args.data_dir)
     upsert(warehouse, extract, read_input(warehouse.spark, args.data_dir, DELIVERIES))
+    warehouse.register(tables.CURRENT_INCIDENTS)
     return 0
 
 
@@ -142,9 +144,10 @@ def backfill(args: Namespace) -> int:
 
 def compact(args: Namespace) -> int:
     """Rewrite a table of many increments as one folder, and list the folders that may now go."""
-    table = _warehouse(args).table(TableName(args.layer, args.table))
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    warehouse, name = _warehouse(args), TableName(args.layer, args.table)
+    warehouse.table(name).compact()
+    warehouse.register(name)
+    print(*warehouse.table(name).unused_folders(), sep="\n")
     return 0
 
 
@@ -162,6 +165,7 @@ def stream(args: Namespace) -> int:
         else:
             follower = _STREAMS_AFTER_EXTRACT[args.name](warehouse, read_input(spark, args.folder))
     follower.start(rows, args.every).awaitTermination()
+    warehouse.register_all()
     return 0
 
 

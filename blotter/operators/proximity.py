@@ -1,33 +1,47 @@
-"""Exact search for what lies within a distance and a number of days, however dense the map."""
+"""Exact search for what lies within a distance and a number of days, however dense the map.
+
+A *site* is a distinct (`kind`, `day`, `x`, `y`) with a `weight`; day and coordinates are integers.
+A crowded point is thus one site a day, whatever happens there. Sites are laid on a grid of square
+*cells* and periods, and each sends a *probe* to every cell that its circle touches. A *clique* is a
+cell so small that all its sites are within reach of each other.
+
+A probe is compared one by one only with the sites of a cell that holds few. A fuller cell is
+settled as a whole if it can be, and is otherwise cut into 16 smaller ones. So only the rim of a
+circle is ever resolved, and the sites of a dense area are never paired with each other.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
+from blotter.operators.grouping import first_per_group
+from blotter.operators.joins import lookup_join, union_all
 from blotter.storage.scratch import materialize
 
 SITE = ["kind", "day", "x", "y"]
+_NEAR = ["near_day", "near_x", "near_y", "near_weight"]
 _CELL = ["kind", "period", "cell_x", "cell_y"]
+_OWN_CLIQUE = ["own_period", "own_column", "own_row"]
+_NEAR_CLIQUE = ["period", "near_column", "near_row"]
+_LINK = ["kind", *_OWN_CLIQUE, *_NEAR_CLIQUE]
+
+# Cells are 2**bits wide, and a full one is cut into parts that are this many bits narrower.
 _ZOOM_BITS = 2
 
+# Takes the probes and sites of full cells of some bits; gives findings, and the probes left open.
+_Settle = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class Proximity:
     """Relates a site to the sites of its kind within `radius` and 0 to `days` days before it.
 
-    A site is a distinct (`kind`, `day`, `x`, `y`) with a `weight`; day and coordinates are
-    integers. A crowded point is thus one site a day, whatever happens there.
-
-    Sites are laid on a grid of square cells and periods of `days` days. A site is compared one by
-    one only with the sites of cells that hold at most `cell_sites`. A fuller cell counts as a whole
-    if the circle covers it, and is otherwise cut into 16 smaller ones. So only the rim of a circle
-    is ever resolved, and the sites of a dense area are never paired with each other.
+    A cell with more than `cell_sites` is full. Sites are read several times and should be stored.
     """
 
     radius: int
@@ -38,80 +52,107 @@ class Proximity:
         if self.radius < 2 or not 1 <= self.days <= self.cell_sites:
             raise ValueError("Need a radius of at least 2 and 1 <= days <= cell_sites")
 
-    @property
-    def _clique_bits(self) -> int:
-        """Size, as a power of two, of the largest cell whose diagonal is within the radius."""
-        return math.isqrt(self.radius**2 // 2).bit_length() - 1
+    def neighbors(self, sites: DataFrame) -> DataFrame:
+        """Rows of a site and `near_day`, `near_weight`; a site also finds itself.
 
-    def clique(self, prefix: str = "") -> Column:
-        """A text key that only sites within reach of each other share."""
-        bits = self._clique_bits
-        return F.expr(
-            f"concat_ws('|', {self._period(f'{prefix}day')},"
-            f" shiftright({prefix}x, {bits}), shiftright({prefix}y, {bits}), kind)"
-        )
+        A full cell that lies wholly in the circle gives one row a day, with its summed weight.
+        """
+        compared, settled = self._search(sites, self._take_covered)
+        return union_all([compared, *settled]).select(*SITE, "near_day", "near_weight")
 
-    def neighbors(self, sites: DataFrame) -> DataFrame:
-        """Rows of a site and `near_day`, `near_x`, `near_y`, `near_weight`; a site finds itself.
+    def clique(self) -> Column:
+        """The name of a site's clique."""
+        return _clique_name(*self._own_clique().values())
 
-        A row may stand for several sites of one day and one `clique`, with their summed weight and
-        coordinates from that clique. `sites` is read several times and should be stored.
+    def links(self, sites: DataFrame) -> DataFrame:
+        """Pairs of names of cliques that have sites within reach of each other.
+
+        One such pair of sites is enough, so the search between two cliques stops at the first.
         """
+        compared, settled = self._search(sites, self._find_witnesses)
+        pairs = union_all([self._links_of(compared), *settled])
+        apart = " OR ".join(map("{} != {}".format, _OWN_CLIQUE, _NEAR_CLIQUE))
+        distinct = pairs.where(apart).distinct()
+        return distinct.select(_clique_name(*_OWN_CLIQUE), _clique_name(*_NEAR_CLIQUE))
+
+    def _search(self, sites: DataFrame, settle: _Settle) -> tuple[DataFrame, list[DataFrame]]:
+        """The close pairs from cells with few sites, and what `settle` found in the full ones."""
         bits = self._clique_bits + _ZOOM_BITS
-        near = sites.selectExpr("kind", *(f"{c} AS near_{c}" for c in ("day", "x", "y", "weight")))
-        period = self._period("day")
-        probes = self._reach(
-            sites.selectExpr(*SITE, f"explode(array({period} - 1, {period})) AS period"),
-            bits,
-            *(
-                f"sequence(shiftright({c} - {self.radius}, {bits}),"
-                f" shiftright({c} + {self.radius}, {bits}))"
-                for c in "xy"
-            ),
-        )
-        found = []
+        near = sites.select(*SITE, "weight").toDF("kind", *_NEAR)
+        probes = self._first_probes(sites, bits)
+        compared, settled = [], []
         while True:
-            near = near.withColumns(
-                {
-                    "period": F.expr(self._period("near_day")),
-                    "cell_x": F.shiftright("near_x", bits),
-                    "cell_y": F.shiftright("near_y", bits),
-                }
-            )
+            near = near.withColumns(self._cell_of_near(bits))
             full = materialize(near.groupBy(*_CELL).count().where(f"count > {self.cell_sites}"))
             if full.isEmpty():
-                found.append(self._compare(probes, near))
-                break
+                compared.append(self._compare(probes, near, beside_crowds=bool(compared)))
+                return union_all(compared), settled
             sparse_near, near = _split(near, full, "near_x")
             sparse_probes, probes = _split(probes, full, "x")
-            found.append(self._compare(sparse_probes, sparse_near))
+            compared.append(self._compare(sparse_probes, sparse_near, beside_crowds=True))
+            if bits <= self._clique_bits:
+                findings, probes = settle(probes, near, bits)
+                settled.append(findings)
 
-            covered = self._covers_cell(bits)
-            found.append(self._take_whole(probes.where(covered), near))
             zoom = min(_ZOOM_BITS, bits)
-            bits -= zoom
-            probes = self._reach(
-                probes.where(f"NOT ({covered})"),
-                bits,
-                *(f"sequence({2**zoom} * cell_{c}, {2**zoom} * (cell_{c} + 1) - 1)" for c in "xy"),
-            )
-        return reduce(DataFrame.unionByName, found)
-
-    def _period(self, day: str) -> str:
-        return f"floor({day} / {self.days})"
-
-    def _within(self, dx: str, dy: str) -> str:
-        """Whether an offset lies in the circle: by doubles, and near the rim by decimals."""
-        rough = f"CAST({dx} AS DOUBLE) * ({dx}) + CAST({dy} AS DOUBLE) * ({dy})"
-        exact = " + ".join(f"CAST({d} AS DECIMAL(19,0)) * ({d})" for d in (dx, dy))
-        limit = self.radius**2
-        return (
-            f"CASE WHEN {rough} > {limit * (1 + 1e-9):.15e} THEN false"
-            f" WHEN {rough} < {limit * (1 - 1e-9):.15e} THEN true ELSE {exact} <= {limit}BD END"
+            bits, cuts = bits - zoom, 2**zoom
+            parts = (f"sequence({cuts} * cell_{c}, {cuts} * (cell_{c} + 1) - 1)" for c in "xy")
+            probes = self._reach(probes, bits, *parts)
+
+    def _take_covered(
+        self, probes: DataFrame, near: DataFrame, bits: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Settle the cells that lie wholly in a probe's circle by their weight per day."""
+        covered = self._covers_cell(bits)
+        daily = near.groupBy(*_CELL, "near_day").agg(F.sum("near_weight").alias("near_weight"))
+        return self._with_days(probes.where(covered), daily), probes.where(~covered)
+
+    def _find_witnesses(
+        self, probes: DataFrame, near: DataFrame, bits: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Try one site per cell and day, and close all probes between the cliques this links."""
+        by_chance = [F.hash("near_x", "near_y"), "near_x", "near_y"]
+        witnesses = first_per_group(near, [*_CELL, "near_day"], by_chance)
+        close = self._with_days(probes, witnesses).where(self._is_close())
+        links = materialize(self._links_of(close).distinct())
+
+        on_rim = probes.where(~self._covers_cell(bits))
+        sought = self._with_link(on_rim, "cell", self._clique_bits - bits)
+        marked = lookup_join(sought, links.withColumn("found", F.lit(True)), _LINK, spread_by=["x"])
+        return links, marked.where("found IS NULL").select(*probes.columns)
+
+    def _compare(self, probes: DataFrame, near: DataFrame, beside_crowds: bool) -> DataFrame:
+        """Pair probes with their cell's few sites. A cell beside a crowd gets a crowd of probes."""
+        # Spark's sort before a join is quick only if the first key tells most rows apart.
+        lead = F.expr("shiftleft(period, 40) ^ shiftleft(cell_x, 20) ^ cell_y")
+        probes, near = (df.withColumn("lead", lead) for df in (probes, near))
+        if beside_crowds:
+            pairs = lookup_join(probes, near, ["lead", *_CELL], "inner", spread_by=["x"])
+        else:
+            pairs = probes.join(near, ["lead", *_CELL])
+        return pairs.where(self._is_recent() & self._is_close())
+
+    def _with_days(self, probes: DataFrame, daily: DataFrame) -> DataFrame:
+        """Give each probe the recent ones of its cell's rows, of which there is one a day."""
+        paired = lookup_join(probes, materialize(daily), _CELL, "inner", spread_by=["x"])
+        return paired.where(self._is_recent())
+
+    def _links_of(self, pairs: DataFrame) -> DataFrame:
+        return self._with_link(pairs, "near", self._clique_bits).select(*_LINK)
+
+    def _with_link(self, probes: DataFrame, target: str, bits: int) -> DataFrame:
+        """Add the `_LINK` columns; `<target>_x` and `<target>_y` are `bits` finer than cliques."""
+        column, row = (F.shiftright(f"{target}_{c}", bits) for c in "xy")
+        return probes.withColumns(self._own_clique() | {"near_column": column, "near_row": row})
+
+    def _first_probes(self, sites: DataFrame, bits: int) -> DataFrame:
+        period = self._period("day")
+        spans = (
+            f"sequence(({c} - {self.radius}) >> {bits}, ({c} + {self.radius}) >> {bits})"
+            for c in "xy"
         )
-
-    def _covers_cell(self, bits: int) -> str:
-        return self._within(*(f"greatest({c} - {lo}, {hi} - {c})" for c, lo, hi in _edges(bits)))
+        dated = sites.select(*SITE, F.explode(F.array(period - 1, period)).alias("period"))
+        return self._reach(dated, bits, *spans)
 
     def _reach(self, probes: DataFrame, bits: int, columns: str, rows: str) -> DataFrame:
         """Send each probe to those of the given grid columns and rows that its circle touches."""
@@ -122,24 +163,44 @@ class Proximity:
             .where(self._within(*gaps))
         )
 
-    def _compare(self, probes: DataFrame, near: DataFrame) -> DataFrame:
-        # Spark's sort before a join is quick only if the first key tells most rows apart.
-        lead = F.expr("shiftleft(period, 40) ^ shiftleft(cell_x, 20) ^ cell_y")
-        probes, near = (df.withColumn("lead", lead) for df in (probes, near))
-        pairs = probes.join(near, ["lead", *_CELL])
-        return self._recent(pairs).where(self._within("x - near_x", "y - near_y"))
-
-    def _take_whole(self, probes: DataFrame, near: DataFrame) -> DataFrame:
-        daily = near.groupBy(*_CELL, "near_day").agg(
-            F.min("near_x").alias("near_x"),
-            F.min("near_y").alias("near_y"),
-            F.sum("near_weight").alias("near_weight"),
+    @property
+    def _clique_bits(self) -> int:
+        """Size, as a power of two, of the largest cell whose diagonal is within the radius."""
+        return math.isqrt(self.radius**2 // 2).bit_length() - 1
+
+    def _own_clique(self) -> dict[str, Column]:
+        place = (F.shiftright(c, self._clique_bits) for c in "xy")
+        return dict(zip(_OWN_CLIQUE, (self._period("day"), *place), strict=True))
+
+    def _cell_of_near(self, bits: int) -> dict[str, Column]:
+        place = {f"cell_{c}": F.shiftright(f"near_{c}", bits) for c in "xy"}
+        return {"period": self._period("near_day")} | place
+
+    def _period(self, day: str) -> Column:
+        return F.expr(f"floor({day} / {self.days})")
+
+    def _is_recent(self) -> Column:
+        return F.expr(f"day - near_day BETWEEN 0 AND {self.days}")
+
+    def _is_close(self) -> Column:
+        return self._within("x - near_x", "y - near_y")
+
+    def _covers_cell(self, bits: int) -> Column:
+        return self._within(*(f"greatest({c} - {lo}, {hi} - {c})" for c, lo, hi in _edges(bits)))
+
+    def _within(self, dx: str, dy: str) -> Column:
+        """Whether an offset lies in the circle: by doubles, and near the rim by decimals."""
+        rough = f"CAST({dx} AS DOUBLE) * ({dx}) + CAST({dy} AS DOUBLE) * ({dy})"
+        exact = " + ".join(f"CAST({d} AS DECIMAL(19,0)) * ({d})" for d in (dx, dy))
+        limit = self.radius**2
+        return F.expr(
+            f"CASE WHEN {rough} > {limit * (1 + 1e-9):.15e} THEN false"
+            f" WHEN {rough} < {limit * (1 - 1e-9):.15e} THEN true ELSE {exact} <= {limit}BD END"
         )
-        return self._recent(lookup_join(probes, daily, _CELL, "inner", spread_by=["x"]))
 
-    def _recent(self, pairs: DataFrame) -> DataFrame:
-        recent = pairs.where(f"day - near_day BETWEEN 0 AND {self.days}")
-        return recent.select(*SITE, "near_day", "near_x", "near_y", "near_weight")
+
+def _clique_name(*numbers: Column | str) -> Column:
+    return F.concat_ws("|", *numbers, "kind")
 
 
 def _split(rows: DataFrame, full: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:

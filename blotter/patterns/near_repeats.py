@@ -45,7 +45,6 @@ def chains(valid: DataFrame, feet: int = 500, days: int = 14) -> DataFrame:
     """
     events, sites = _events_and_sites(valid)
     proximity = Proximity(feet * _UNITS_PER_FOOT, days)
-    links = proximity.neighbors(sites).select(proximity.clique(), proximity.clique("near_"))
     totals = {
         "chain_first_id": F.min("crime_id"),
         "chain_events": F.count("*"),
@@ -53,7 +52,7 @@ def chains(valid: DataFrame, feet: int = 500, days: int = 14) -> DataFrame:
         "chain_end": F.max("incident_date"),
     }
     nodes = events.select(*EVENT, proximity.clique().alias("node"))
-    return with_component_totals(nodes, links, totals).select(*EVENT, *totals)
+    return with_component_totals(nodes, proximity.links(sites), totals).select(*EVENT, *totals)
 
 
 @job

@@ -19,7 +19,8 @@ def block_gaps(valid: DataFrame, days: int = 30) -> DataFrame:
     sum of those steps gives every event's count in linear time, where a sliding window would count
     a busy block's month anew for each of its events.
     """
-    events = valid.select("block_address", "incident_datetime", "crime_id").dropna().distinct()
+    on_blocks = valid.where("block_address IS NOT NULL")
+    events = on_blocks.select("block_address", "incident_datetime", "crime_id").distinct()
     expiry = f"incident_datetime + INTERVAL {24 * days:d} HOURS"
     timeline = materialize(events).selectExpr(
         "block_address",

@@ -36,7 +36,9 @@ def events_filed_twice(valid: DataFrame) -> DataFrame:
 
     Few events are. A plain aggregation finds them, so only their rows pay for distinct counts.
     """
-    reports = valid.dropna(subset=EVENT).select(*EVENT, "crime_id", "case_number")
+    reports = valid.select(*EVENT, "crime_id", "case_number").where(
+        "block_address IS NOT NULL AND iucr_code IS NOT NULL"
+    )
     events = reports.groupBy(*EVENT).agg(F.expr("min(crime_id) < max(crime_id) AS has_several"))
     several = with_known_size(events.where("has_several").select(*EVENT))
     filings = lookup_join(reports, several, EVENT, "inner", spread_by=["crime_id"])

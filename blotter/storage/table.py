@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.versions import apply_changes, live_rows
+from blotter.operators.versions import DELETED, apply_changes, live_rows
 from blotter.session import local_frame
 from blotter.storage.folder import Folder
 
@@ -54,6 +54,10 @@ class Manifest:
     expressions: list[str] = field(default_factory=list)
     condition: str | None = None
 
+    @property
+    def is_view(self) -> bool:
+        return self.source is not None
+
     def covers(self, batch: Batch) -> bool:
         """Whether the batch, or a later one of its source, is already in the table."""
         return batch.source in self.batches and batch.number <= self.batches[batch.source]
@@ -87,7 +91,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
         now = self._published()
-        if now.source:
+        if now.is_view:
             source = Table(self.spark, now.source).read()
             return source.where(now.condition).selectExpr(*now.expressions)
         return live_rows(self._merged(now)) if now.key else self.scan(now, now.folders)
@@ -110,7 +114,7 @@ class Table:
         return self.scan(replace(history[-1], partition_by=None), present)
 
     def select_sql(self) -> str:
-        """The rows of a plain table as of now, as a SELECT over its files."""
+        """The rows as of now, as a SELECT over the table's files."""
         now = self._published()
         if not now.folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in now.columns.items())
@@ -122,7 +126,15 @@ class Table:
         if now.partition_by:
             files += f" WITH ('basePath' = {json.dumps(self._data)})"
         columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in now.columns.items())
-        return f"SELECT {', '.join(columns)} FROM {files}"
+        stored = f"SELECT {', '.join(columns)} FROM {files}"
+        if now.key and len(now.folders) > 1:
+            order = ", ".join(f"{name} DESC NULLS LAST" for name in now.newest_by)
+            rank = f"row_number() OVER (PARTITION BY {', '.join(now.key)} ORDER BY {order})"
+            ranked = f"SELECT *, {rank} AS _rank FROM ({stored})"
+            stored = f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"
+        if now.key and DELETED in now.columns:
+            return f"SELECT * EXCEPT ({DELETED}) FROM ({stored}) WHERE NOT {DELETED}"
+        return stored
 
     def replace(
         self,

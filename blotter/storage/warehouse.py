@@ -78,9 +78,8 @@ class Warehouse:
 
     def tables_in(self, namespace: str) -> dict[str, Table]:
         """The stored tables of a namespace by name, without its views."""
-        folder = Folder(self.spark, f"{self.root}/{namespace}")
-        tables = {name: Table(self.spark, f"{folder.uri}/{name}") for name in folder.names()}
-        return {name: table for name, table in tables.items() if table.manifest().columns}
+        published = self._published_in(namespace)
+        return {name: table for name, table in published.items() if not table.manifest().is_view}
 
     def publish(
         self,
@@ -109,15 +108,24 @@ class Warehouse:
         """Replace a view of the source's rows that meet an SQL condition."""
         self.register(source)
         self.table(name).define_view(self.table(source), expressions, condition, tag)
-        columns = ", ".join(expressions)
-        self._enter(name, f"SELECT {columns} FROM {self.catalog_name(source)} WHERE {condition}")
+        self.register(name)
 
     def register(self, name: TableName) -> None:
-        """Point a plain table's catalog entry at its present files, in one step."""
-        self._enter(name, self.table(name).select_sql())
+        """Point a table's catalog entry at its present files."""
+        self._enter(self.table(name))
+
+    def register_all(self) -> None:
+        """Bring the whole catalog up to date: in a new session, or after appends and merges."""
+        published = [
+            table
+            for namespace in sorted(set(self.namespaces.values()))
+            for table in self._published_in(namespace).values()
+        ]
+        for table in sorted(published, key=lambda one: one.manifest().is_view):
+            self._enter(table)
 
     def catalog_name(self, name: TableName) -> str:
-        return f"`{self.catalog_prefix}{self.namespaces[name.layer]}`.`{name.name}`"
+        return ".".join(self._catalog_parts(self._path(name)))
 
     def new_export_path(self, label: str) -> str:
         """A fresh folder for files that leave the warehouse."""
@@ -127,15 +135,28 @@ class Warehouse:
         """Where a stream keeps its progress: with the tables that it feeds."""
         return f"{self.root}/stream-progress/{stream}"
 
-    def _enter(self, name: TableName, select: str) -> None:
+    def _published_in(self, namespace: str) -> dict[str, Table]:
+        folder = Folder(self.spark, f"{self.root}/{namespace}")
+        tables = {name: Table(self.spark, f"{folder.uri}/{name}") for name in folder.names()}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def _enter(self, table: Table) -> None:
         if self.catalog_prefix is None:
             return
-        namespace = self.namespaces[name.layer]
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS `{self.catalog_prefix}{namespace}` LOCATION :folder",
-            {"folder": f"{self.root}/{namespace}"},
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {select}")
+        now = table.manifest()
+        if now.is_view:
+            source = ".".join(self._catalog_parts(now.source))
+            select = f"SELECT {', '.join(now.expressions)} FROM {source} WHERE {now.condition}"
+        else:
+            select = table.select_sql()
+        namespace, name = self._catalog_parts(table.path)
+        location = {"folder": table.path.rpartition("/")[0]}
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", location)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {select}")
+
+    def _catalog_parts(self, path: str) -> tuple[str, str]:
+        *_, namespace, name = path.split("/")
+        return f"`{self.catalog_prefix}{namespace}`", f"`{name}`"
 
     def _path(self, name: TableName) -> str:
         return f"{self.root}/{self.namespaces[name.layer]}/{name.name}"

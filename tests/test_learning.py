@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
@@ -14,7 +16,7 @@ from blotter.learning.arrests import ArrestModel, predict_arrest
 from blotter.learning.centers import incident_centers, place_centers
 from blotter.learning.forecast import district_forecast
 from blotter.learning.segments import beat_segments
-from blotter.learning.unusual import unusual_scores
+from blotter.learning.unusual import PAIRS, unusual_scores
 from blotter.models.staging import read_valid
 from tests.compare import assert_same_rows, stated_rows
 from tests.rows import dated, incident, staged_frame
@@ -129,6 +131,22 @@ def test_beats_with_like_incidents_share_a_segment(spark):
     assert found[0].segment_no == found[1].segment_no != found[2].segment_no == found[3].segment_no
 
 
+def test_unusual_scores_equal_counting_by_hand(spark, folder, valid_rows):
+    rows = [row | {"day_part": row["incident_datetime"].hour // 6} for row in valid_rows]
+    scores = [0.0] * len(rows)
+    for pair in PAIRS:
+        seen = enumerate(map(itemgetter(*pair), rows))
+        known = {no: values for no, values in seen if None not in values}
+        together = Counter(known.values())
+        ones, others = map(Counter, zip(*known.values()))
+        for no, (one, other) in known.items():
+            by_chance = (ones[one] - 1) * (others[other] - 1) / len(known)
+            scores[no] += max(0, math.log((by_chance + 1) / together[one, other]))
+
+    found = unusual_scores(read_valid(spark, folder)).select("crime_id", "unusual_score")
+    assert_same_rows(found, [(row["crime_id"], score) for row, score in zip(rows, scores)])
+
+
 def test_a_mismatch_of_common_values_is_more_unusual_than_a_rare_value(spark):
     rows = [incident(1), incident(2, iucr="0486", primary_type="BATTERY")] * 100
     rows += [incident(3, iucr="0486"), incident(4, location_description="PIER", beat=None)]

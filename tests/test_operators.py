@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -112,28 +113,52 @@ def test_components_of_a_long_chain_a_hub_and_pairs(strained, kind, name):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, hub, *pairs]))
 
 
-@pytest.mark.parametrize("cell_sites", [4, 1000])
-def test_proximity_finds_what_comparing_all_pairs_finds(spark, cell_sites):
+@pytest.fixture(scope="module")
+def weights():
+    """Sites in a tight crowd, in a loose one, and on a lattice where many are exactly 50 apart."""
     random = Random(2)
-    weights = {
+    return {
         (random.choice("aab"), random.randint(-4, 4), *random.choices(axis, k=2)): weight
-        for axis in (range(-6, 7, 3), range(-100, 101, 10))
+        for axis in (range(-6, 7, 3), range(-100, 101, 10), range(30, 64))
         for weight in range(1, 250)
     }
-    expected = Counter()
-    for site in weights:
-        for near, weight in weights.items():
-            is_close = (site[2] - near[2]) ** 2 + (site[3] - near[3]) ** 2 <= 50**2
-            if site[0] == near[0] and 0 <= site[1] - near[1] <= 3 and is_close:
-                expected[(*site, near[1])] += weight
 
+
+@pytest.fixture(scope="module")
+def sites(spark, weights):
     schema = "kind string, day int, x bigint, y bigint, weight bigint"
-    sites = local_frame(spark, [(*site, weight) for site, weight in weights.items()], schema)
+    return local_frame(spark, [(*site, weight) for site, weight in weights.items()], schema)
+
+
+@pytest.fixture(scope="module")
+def close_pairs(weights):
+    return [
+        (site, near)
+        for site, near in product(weights, repeat=2)
+        if site[0] == near[0]
+        and 0 <= site[1] - near[1] <= 3
+        and (site[2] - near[2]) ** 2 + (site[3] - near[3]) ** 2 <= 50**2
+    ]
+
+
+@pytest.mark.parametrize("cell_sites", [4, 1000])
+def test_neighbors_weigh_what_all_close_pairs_weigh(sites, weights, close_pairs, cell_sites):
+    expected = Counter()
+    for site, near in close_pairs:
+        expected[(*site, near[1])] += weights[near]
     neighbors = Proximity(radius=50, days=3, cell_sites=cell_sites).neighbors(sites)
     found = neighbors.groupBy(*SITE, "near_day").sum("near_weight")
     assert_same_rows(found, [(*key, weight) for key, weight in expected.items()])
 
 
+@pytest.mark.parametrize("cell_sites", [4, 1000])
+def test_cliques_are_linked_exactly_where_a_close_pair_joins_them(sites, close_pairs, cell_sites):
+    proximity = Proximity(radius=50, days=3, cell_sites=cell_sites)
+    cliques = {row[:-1]: row[-1] for row in sites.select(*SITE, proximity.clique()).collect()}
+    linked = {(cliques[site], cliques[near]) for site, near in close_pairs}
+    assert_same_rows(proximity.links(sites), [pair for pair in linked if pair[0] != pair[1]])
+
+
 def test_a_sample_has_its_exact_size_and_follows_the_seed_alone(strained):
     sizes = {None: 1, "a": 20, "b": 21, "hot": 3000}
     rows = [(stratum, id) for stratum, size in sizes.items() for id in range(size)]

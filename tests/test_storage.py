@@ -124,6 +124,18 @@ def test_the_catalog_follows_what_is_published(spark, warehouse):
         assert_same_rows(spark.table(warehouse.catalog_name(tables.FACT)), rows)
 
 
+def test_a_new_catalog_shows_merged_tables_and_views(spark, warehouse):
+    facts = warehouse.keyed(tables.FACT, ["id"], ["version"])
+    facts.create(versions(spark, (1, 1, False), (2, 1, False), (3, 1, False)))
+    changes = versions(spark, (1, 2, False), (2, 2, True)).selectExpr("*", "id AS batch_no")
+    facts.merge_batches(changes, "feed", "batch_no")
+    warehouse.publish_view(tables.DIM_CASE, tables.FACT, ["-id AS id"], "version > 1")
+
+    Warehouse(spark, warehouse.root, catalog_prefix="reopened_").register_all()
+    assert_same_rows(spark.table("reopened_dw.fact_incidents"), [(1, 2), (3, 1)])
+    assert_same_rows(spark.table("reopened_dw.dim_case"), [(-1,)])
+
+
 @pytest.mark.parametrize("routes", [{"facts": "../up"}, {"facts": " "}, {"no_such_layer": "dw"}])
 def test_a_layer_is_routed_only_to_a_plain_name(spark, tmp_path, routes):
     with pytest.raises(ValueError, match="Can't route"):
