@@ -89,8 +89,7 @@ def test(args: Namespace) -> int:
     warehouse = _warehouse(args)
     report = check_warehouse(warehouse, *args.selectors)
     for one, outcome in report.outcomes.items():
-        name = f"{one.test_type} {one.model.name}.{one.column}"
-        print(f"{outcome.status:5} {name}: {outcome.error or outcome.failures}")
+        print(f"{outcome.status:5} {one}: {outcome.error or outcome.failures}")
         if outcome.failures and args.offenders:
             one.offenders(PublishedStar(warehouse)).show(args.offenders)
     return 0 if report.passed else 1

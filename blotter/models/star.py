@@ -26,6 +26,8 @@ from blotter.storage.warehouse import TableName, Warehouse
 
 
 class Star(ABC):
+    """What a report or data test may ask of the star."""
+
     @abstractmethod
     def model(self, name: TableName) -> DataFrame:
         """One of the six `tables.STAR_MODELS`."""

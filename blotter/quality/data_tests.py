@@ -18,12 +18,21 @@ from blotter.session import local_frame, side_by_side
 from blotter.storage.warehouse import TableName
 
 
+class DataTestError(RuntimeError):
+    """Tests that had to pass didn't."""
+
+
 @dataclass(frozen=True)
 class DataTest(ABC):
+    """A rule for one column of one model."""
+
     model: TableName
     column: str
     test_type: ClassVar[str]
 
+    def __str__(self) -> str:
+        return f"{self.test_type} {self.model.name}.{self.column}"
+
     @abstractmethod
     def offenders(self, star: Star) -> DataFrame:
         """One row per failure."""
@@ -112,9 +121,18 @@ class Report:
 
     outcomes: dict[DataTest, Outcome]
 
+    @property
+    def failed(self) -> list[DataTest]:
+        """The tests that found offenders or couldn't run."""
+        return [test for test, outcome in self.outcomes.items() if outcome.status != "pass"]
+
     @property
     def passed(self) -> bool:
-        return all(outcome.status == "pass" for outcome in self.outcomes.values())
+        return not self.failed
+
+    def require_pass(self) -> None:
+        if self.failed:
+            raise DataTestError(f"Not passed: {', '.join(map(str, self.failed))}")
 
     def only(self, tests: Sequence[DataTest]) -> Report:
         return Report({test: self.outcomes[test] for test in tests})

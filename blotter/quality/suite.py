@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +64,16 @@ DECLARED_TESTS = [
     CRIME_TYPE_KEY,
 ]
 
+_log = logging.getLogger(__name__)
+
 
 def check_warehouse(warehouse: Warehouse, *selectors: str) -> Report:
     """Run the declared tests, or a selection, and store the results. See `Report.passed`."""
     spark = warehouse.spark
     report = run_tests(spark, PublishedStar(warehouse), select(DECLARED_TESTS, *selectors))
     warehouse.publish(TEST_RESULTS, report.to_frame(spark))
+    if not report.passed:
+        _log.warning("%d of %d data tests didn't pass", len(report.failed), len(report.outcomes))
     return report
 
 
@@ -149,10 +154,15 @@ def foreign_key_health(star: Star) -> DataFrame:
 
 
 @job
-def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the current extract, run every declared test, and report each."""
+def run_data_tests(spark: SparkSession, data_dir: str, must_pass: bool = False) -> DataFrame:
+    """Build the warehouse from the current extract, run every declared test, and report each.
+
+    If they `must_pass`, any failure raises a `DataTestError` once all of them have run.
+    """
     warehouse = built_warehouse(spark, data_dir)
-    check_warehouse(warehouse)
+    report = check_warehouse(warehouse)
+    if must_pass:
+        report.require_pass()
     return warehouse.read(TEST_RESULTS)
 
 

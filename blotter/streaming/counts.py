@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blotter import tables
 from blotter.functions.measures import ratio
@@ -21,6 +22,7 @@ from blotter.models.versions import VERSION, delivered_versions
 from blotter.operators.joins import union_all
 from blotter.operators.versions import DELETED
 from blotter.reports.totals import TOTALS, sum_totals
+from blotter.session import setting
 from blotter.sources.inputs import DELIVERIES, stream_input
 from blotter.storage.scratch import materialize
 from blotter.storage.table import Batch
@@ -29,6 +31,7 @@ from blotter.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 30
 
+_STATE_STORES = 4
 _DISTRICT_DAY = ["incident_date", "district"]
 
 
@@ -75,6 +78,11 @@ class QualityMonitor(StreamJob):
     name = "quality_monitor"
     output_mode = "update"
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream copies the settings as it starts, and commits one store per shuffle partition.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_STORES)):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = stream.selectExpr(
             "CAST(loaded_at AS DATE) AS load_date",

@@ -18,8 +18,8 @@ class StreamJob(ABC):
 
     After a stop, Spark offers the unfinished micro-batch again under the same number, and a table
     takes each number once. So no row is lost or repeated. No job has a watermark, because reports
-    and corrections come years late. What a job must remember therefore grows with the incidents,
-    and is kept in tables rather than in the executors' state store.
+    and corrections come years late. What a job must remember about single incidents therefore
+    never expires, and is kept in tables rather than in the executors' state store.
     """
 
     name: ClassVar[str]

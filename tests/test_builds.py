@@ -13,7 +13,7 @@ from blotter.models.star import PublishedStar
 from blotter.plans.build import Build, BuildError, build_log
 from blotter.plans.loading import refresh_raw
 from blotter.plans.recovery import build_until
-from blotter.quality.data_tests import NotNull, Unique, select
+from blotter.quality.data_tests import DataTestError, NotNull, Unique, select
 from blotter.quality.monitoring import table_activity, table_sizes
 from blotter.quality.suite import DATE_KEY, DECLARED_TESTS, check_warehouse
 from blotter.storage.warehouse import Warehouse
@@ -84,7 +84,8 @@ def test_a_lookup_in_a_clustered_fact_reaches_the_scan(built, capsys):
 
 def test_data_tests_count_failures_and_show_their_rows(built):
     report = check_warehouse(built)
-    assert not report.passed
+    with pytest.raises(DataTestError, match="unique fact_incidents.incident_key"):
+        report.require_pass()
     assert {test: found.failures for test, found in report.outcomes.items() if found.failures} == {
         NotNull(tables.STAGED, "incident_datetime"): 1,
         Unique(tables.STAGED, "crime_id"): 1,

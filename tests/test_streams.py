@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from blotter import tables
 from blotter.sources.inputs import CSV_LINES, DELIVERIES, read_input, stream_input
+from blotter.storage.warehouse import Warehouse
 from blotter.streaming.alerts import ArrestChanges, ViolentAlerts
 from blotter.streaming.bursts import BlockBursts
 from blotter.streaming.counts import DailyDistrictCounts, QualityMonitor
@@ -60,3 +61,13 @@ def checks(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("statement", STREAMS)
 def test_a_restarted_stream_ends_like_one_batch(request, checks, statement):
     checks[request.node.name].result()
+
+
+def test_the_monitor_keeps_few_state_stores_on_a_wide_cluster(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    monitor = QualityMonitor(Warehouse(session, str(tmp_path)))
+    query = monitor.start(stream_input(session, awkward_dir, DELIVERIES))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] < 10
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
