@@ -19,6 +19,10 @@ from blotter.storage.scratch import materialize
 DECAYS = (0.9, 0.6, 0.3, 0.05)
 SLOPE_SHARES = (0.0, 0.5, 1.0)
 BACKTEST_YEARS = 3
+# No backtest shows whether a jump in the latest year will last. So a total is expected to lie
+# within this share of the latest one, plus so many Poisson deviations.
+MAX_DRIFT = 0.1
+DRIFT_DEVIATIONS = 1
 # A district's seasons are blended with this many incidents that follow the whole city's.
 SEASON_PRIOR_INCIDENTS = 5_000
 # A month is a surge beyond this multiple of its usual count plus so many Poisson deviations.
@@ -100,26 +104,33 @@ def _seasons(history: DataFrame) -> DataFrame:
 
 def _expected_totals(history: DataFrame, first_year: int, year: int) -> DataFrame:
     """Each district's `expected` total for the year, by the setting that backtests best."""
-    targets = range(max(first_year + 1, year - BACKTEST_YEARS), year + 1)
-    trials = (
-        history.groupBy("district", "year")
-        .agg(F.sum("incidents").alias("total"))
-        .withColumn("target", F.explode(F.lit(list(targets))))
+    totals = history.groupBy("district", "year").agg(F.sum("incidents").alias("total"))
+    trials = _extrapolated(totals, range(max(first_year + 1, year - BACKTEST_YEARS), year + 1))
+    setting = ["slope_share", "decay"]
+    # Errors are rounded, so that a tie falls the same way whatever the order of the sum.
+    miss = f"round(sum(if(target < {year:d}, abs(expected - actual), 0)), 3) AS miss"
+    best = trials.groupBy(*setting).agg(F.expr(miss)).orderBy("miss", *setting).limit(1)
+    return trials.where(F.col("target") == year).join(best, setting).select("district", "expected")
+
+
+def _extrapolated(totals: DataFrame, targets: range) -> DataFrame:
+    """Per district, `target` year and setting: the `actual` total and the one `expected` before."""
+    aged = (
+        totals.withColumn("target", F.explode(F.lit(list(targets))))
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
         .withColumn("age", F.expr("target - year"))
         .withColumn("weight", F.expr("if(age > 0, pow(decay, age), 0)"))
     )
-    moments = {"age": "age", "total": "total", "square": "age * age", "product": "age * total"}
-    lines = trials.groupBy("district", "target", "decay").agg(
+    means = {"age": "age", "total": "total", "square": "age * age", "product": "age * total"}
+    lines = aged.groupBy("district", "target", "decay").agg(
         F.expr("sum(if(age = 0, total, 0)) AS actual"),
-        *(F.expr(f"sum(weight * {of}) / sum(weight) AS {name}") for name, of in moments.items()),
+        F.expr("sum(if(age = 1, total, 0)) AS latest"),
+        *(F.expr(f"sum(weight * {of}) / sum(weight) AS {name}") for name, of in means.items()),
     )
     slope = "if(square - age * age > 1e-9, (age * total - product) / (square - age * age), 0)"
-    fits = lines.withColumn("slope_share", F.explode(F.lit(list(SLOPE_SHARES)))).withColumn(
-        "expected", F.expr(f"greatest(total + slope_share * {slope} * age, 0)")
-    )
-    setting = ["slope_share", "decay"]
-    # Errors are rounded, so that a tie falls the same way whatever the order of the sum.
-    miss = f"round(sum(if(target < {year:d}, abs(expected - actual), 0)), 3) AS miss"
-    best = fits.groupBy(*setting).agg(F.expr(miss)).orderBy("miss", *setting).limit(1)
-    return fits.where(F.col("target") == year).join(best, setting).select("district", "expected")
+    on_line = F.expr(f"total + slope_share * {slope} * age")
+    latest = F.col("latest")
+    leeway = MAX_DRIFT * latest + DRIFT_DEVIATIONS * F.sqrt(latest + 1)
+    expected = F.greatest(F.least(on_line, latest + leeway), latest - leeway, F.lit(0))
+    settings = lines.withColumn("slope_share", F.explode(F.lit(list(SLOPE_SHARES))))
+    return settings.withColumn("expected", expected)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from blotter.functions.labels import first_match
+from blotter.operators.joins import with_known_size
 from blotter.sources.schemas import RAW_SCHEMA
 from blotter.storage.scratch import materialize
 
@@ -101,7 +102,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     shifts = blocks.select(
         "file_name", "block_start", (through - F.expr("lines + first - 1")).alias("shift")
     )
-    numbered = placed.join(shifts, ["file_name", "block_start"])
+    numbered = placed.join(with_known_size(shifts), ["file_name", "block_start"])
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 

@@ -12,7 +12,7 @@ from blotter import tables
 from blotter.cli import main
 from blotter.jobs import all_jobs
 from blotter.storage.warehouse import Warehouse
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, stated_rows
 from tests.rows import CSV_HEADER, csv_line, incident
 
 
@@ -65,6 +65,15 @@ def test_merge_and_compact(blotter, stored, awkward_dir):
     assert_as_stated(table.read().drop("load_seq"), awkward_dir, "upsert_incidents")
 
 
+def test_a_refreshed_star_serves_reports_and_sql(spark, blotter, awkward_dir, tmp_path):
+    assert blotter("refresh", awkward_dir) == 0
+    assert blotter("report", "place_categories", "--output", str(tmp_path / "places")) == 0
+    flags = [row["data_quality_flag"] for row in stated_rows(awkward_dir, "upsert_incidents")]
+    reported = sum(pq.read_table(tmp_path / "places")["incidents"].to_pylist())
+    joined = spark.sql("SELECT * FROM dw.fact_incidents JOIN dw.dim_location USING (location_key)")
+    assert reported == joined.count() == flags.count("VALID")
+
+
 def test_jobs_are_listed_and_run_by_name(spark, data_dir, capsys):
     assert main(["jobs"]) == 0
     assert "source_freshness" in capsys.readouterr().out

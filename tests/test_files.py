@@ -31,6 +31,8 @@ def test_a_file_read_in_blocks_accounts_for_every_line(spark, tmp_path):
     assert_same_rows(raw, [incident(id).values() for id in range(2, 41) if id not in broken])
     rejected = warehouse.read(tables.REJECTED_LINES)
     assert_same_rows(rejected.select("line_no", "line_text"), broken.items())
+    reasons = [(7, "blank"), (20, "repeated_header"), (33, "broken_quoting")]
+    assert_same_rows(rejected.select("line_no", "reason"), reasons)
 
 
 def test_an_exported_extract_loads_back_unchanged(spark, warehouse, tmp_path):

@@ -78,15 +78,16 @@ def test_the_forecast_beats_last_year_without_seeing_its_own(spark, data_dir):
     assert_same_rows(blind.drop("actual_incidents"), [row[:2] + row[3:] for row in found])
 
 
-def test_the_forecast_follows_a_new_district_but_not_a_surge(spark):
+def test_the_forecast_follows_new_levels_but_not_a_surge(spark):
     def monthly(years, count, **changes):
         months = (datetime(year, month, 1) for year in years for month in range(1, 13))
         return [incident(**dated(month), **changes) for month in months] * count
 
     surge = [incident(**dated(datetime(2023, 6, 1)))] * 3000
     rows = monthly(range(2015, 2024), 10) + surge + monthly(range(2020, 2024), 30, district="NEW")
+    rows += monthly(range(2015, 2023), 3, district="JUMP") + monthly([2023], 30, district="JUMP")
     for row in district_forecast(staged_frame(spark, *rows), 2024).collect():
-        assert row.forecast_incidents == pytest.approx(30 if row.district == "NEW" else 10, rel=0.3)
+        assert row.forecast_incidents == pytest.approx(10 if row.district == "001" else 30, rel=0.3)
 
 
 def test_centers_are_counted_exactly_and_beat_the_districts(spark, folder, valid_rows):

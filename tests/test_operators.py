@@ -65,6 +65,12 @@ def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(strained):
     assert largest_task_share(numbered) < 0.7
 
 
+def test_row_numbers_stay_when_recomputing_would_give_others(strained):
+    fickle = strained.range(300).selectExpr("id", "reflect('java.lang.Math', 'random') AS luck")
+    numbered = with_row_number(fickle, ["luck"], "no")
+    assert_same_rows(numbered.select("id", "no"), numbered.selectExpr("id", "no + 0"))
+
+
 @pytest.mark.parametrize("limit", [1, 150, 850, 5000])
 def test_greatest_rows_equal_a_sort_with_a_limit(skewed, limit):
     rows = skewed.select("key", "value")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from blotter import tables
 from blotter.session import local_frame, side_by_side
 from blotter.storage import keyed
 from blotter.storage.keyed import KeyedTable
-from blotter.storage.scratch import CHECKPOINT_SETTING, materialize, passing_steps
+from blotter.storage.scratch import CHECKPOINT_SETTING, materialize, passing_steps, shared_folder
 from blotter.storage.table import Batch, MissingTableError, Table
 from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -142,6 +144,12 @@ def test_a_layer_is_routed_only_to_a_plain_name(spark, tmp_path, routes):
         Warehouse(spark, str(tmp_path), routes)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(cluster)
+
+
 def test_steps_lie_in_the_shared_folder_and_only_passing_ones_go(with_shared_folder, tmp_path):
     session = with_shared_folder
     kept = materialize(numbers(session, 1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,9 +16,9 @@ from blotter.streaming.counts import DailyDistrictCounts, QualityMonitor
 from blotter.streaming.ingest import CsvLoader, DeliveryStager, IncidentMerger
 from tests.ahead import run_ahead
 from tests.awkward import awkward_tables
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, assert_same_rows
 from tests.faults import FlakyWarehouse
-from tests.rows import write_tables
+from tests.rows import dated, delivered, incident, write_tables
 
 # Each statement, the stream that must end in its result, and the last table that the stream writes.
 STREAMS = {
@@ -71,3 +73,15 @@ def test_the_monitor_keeps_few_state_stores_on_a_wide_cluster(spark, awkward_dir
     query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] < 10
     assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
+def test_a_late_event_unites_two_bursts_and_a_retimed_incident_counts_once(strained, tmp_path):
+    def event(id, day):
+        return incident(id, **dated(datetime(2025, 3, day)))
+
+    early = [event(1, 5), event(2, 7), event(3, 11), event(4, 12)]
+    late = [event(1, 9), event(2, 7), event(5, 20), event(5, 21)]
+    folder = write_tables(tmp_path, {DELIVERIES: delivered(early, late)}, files=2, dealt=False)
+    stream = stream_input(strained, folder, DELIVERIES, files_per_batch=1)
+    bursts = BlockBursts(Warehouse.scratch(strained)).catch_up(stream).drop("block_address")
+    assert_same_rows(bursts, [(datetime(2025, 3, 5), datetime(2025, 3, 12), 5, 4)])
