@@ -19,8 +19,8 @@ CHUNK_EDGES = 2_000_000
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Label every node that has an edge to another node: columns `node` and `component`.
 
-    `edges` has two columns of one type, bigint or string. A component is named by one of its
-    nodes; which one is open.
+    `edges` has two columns of one type, bigint or string. Repeated edges change nothing but share a
+    task, so remove masses of them first. A component is named by one of its nodes, whichever.
 
     Each pass sorts the edges by node into ranges, which splits a hub's edges over many tasks. A
     task merges the edges that it holds, chunk by chunk, under roots drawn by hash. A node that
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         shared = nodes.where(F.size("roots") > 1)
         if shared.isEmpty():
             break
-        edges = shared.select(F.array_min("roots"), F.explode("roots"))
+        edges = shared.select(F.array_min("roots"), F.explode("roots")).distinct()
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -62,7 +62,6 @@ def _roots_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataF
         edges.toDF("one", "other")
         .selectExpr("inline(array(struct(one, other), struct(other AS one, one AS other)))")
         .where("one != other")
-        .distinct()
         .orderBy("one", "other")
     )
 

@@ -35,7 +35,7 @@ def case_groups(staged: DataFrame) -> DataFrame:
         "group_incidents": F.count("*"),
         "group_case_numbers": F.sum("cases"),
     }
-    grouped = with_component_totals(nodes, links.select("crime_id", "first_id"), totals)
+    grouped = with_component_totals(nodes, links.select("crime_id", "first_id").distinct(), totals)
     return grouped.select(F.col("node").alias("crime_id"), *totals)
 
 
