@@ -10,8 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
-from blotter.storage.scratch import materialize
+from blotter.operators.joins import lookup_join, with_known_size
+from blotter.storage.scratch import keep_only_result, materialize
 
 CHUNK_EDGES = 2_000_000
 
@@ -27,6 +27,21 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     ends up under several roots links them, and those links are the next pass's graph. It shrinks by
     a constant factor in expectation, so even one long chain takes a logarithmic number of passes.
     """
+    return keep_only_result(edges.sparkSession, lambda: _label_in_passes(edges, chunk_edges))
+
+
+def with_component_totals(
+    rows: DataFrame, edges: DataFrame, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates over each row's whole component to rows that name their `node`."""
+    labels = connected_components(edges)
+    joined = lookup_join(rows, labels, ["node"], spread_by=rows.columns)
+    labelled = materialize(joined.withColumn("component", F.coalesce("component", "node")))
+    sums = labelled.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup_join(labelled, sums, ["component"], spread_by=rows.columns).drop("component")
+
+
+def _label_in_passes(edges: DataFrame, chunk_edges: int) -> DataFrame:
     passes = []
     for pass_no in count():
         roots = _roots_within_chunks(edges, pass_no, chunk_edges)
@@ -40,23 +55,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        merged = labels.toDF("component", "merged")
+        merged = with_known_size(labels).toDF("component", "merged")
         joined = lookup_join(earlier, merged, ["component"], spread_by=["node"])
-        labels = materialize(joined.selectExpr("node", "coalesce(merged, component) AS component"))
+        labels = joined.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
 
-def with_component_totals(
-    rows: DataFrame, edges: DataFrame, totals: Mapping[str, Column]
-) -> DataFrame:
-    """Add aggregates over each row's whole component to rows that name their `node`."""
-    labels = connected_components(edges)
-    joined = lookup_join(rows, labels, ["node"], spread_by=rows.columns)
-    labelled = materialize(joined.withColumn("component", F.coalesce("component", "node")))
-    sums = labelled.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup_join(labelled, sums, ["component"], spread_by=rows.columns).drop("component")
-
-
 def _roots_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     both_ways = (
         edges.toDF("one", "other")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -54,14 +54,19 @@ def passing_steps(spark: SparkSession) -> Iterator[None]:
             _passing_folder.reset(outer)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once, as Parquet, for several readers.
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute a frame once, as Parquet with the given writer options, for several readers.
 
     Readers prune its columns, and Spark plans their joins from its true size.
     """
-    path = f"{_passing_folder.get() or _run_folder(df.sparkSession)}/step-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, _step_path(df.sparkSession), **options)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and let the steps that it stored on the way go."""
+    path = _step_path(spark)
+    with passing_steps(spark):
+        return _store(compute(), path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -72,6 +77,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _step_path(spark: SparkSession) -> str:
+    return f"{_passing_folder.get() or _run_folder(spark)}/step-{uuid.uuid4().hex}"
+
+
+def _store(df: DataFrame, path: str, **options: str) -> DataFrame:
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
