@@ -13,11 +13,20 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import blotter
-
 Job = Callable[..., DataFrame]
 _J = TypeVar("_J", bound=Job)
 
+_JOB_PACKAGES = (
+    "cleaning",
+    "incremental",
+    "learning",
+    "models",
+    "patterns",
+    "plans",
+    "quality",
+    "reports",
+    "streaming",
+)
 _jobs: dict[str, Job] = {}
 
 
@@ -28,7 +37,9 @@ def job(function: _J) -> _J:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library by name."""
-    for module in pkgutil.walk_packages(blotter.__path__, f"{blotter.__name__}."):
-        importlib.import_module(module.name)
+    """Every job on incident records by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"blotter.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

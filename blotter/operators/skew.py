@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import local_frame
-
 HOT_ROWS_SETTING = "spark.blotter.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 50_000
@@ -47,6 +46,9 @@ class HotKeys:
 
     def mark(self, df: DataFrame) -> DataFrame:
         """Add `PIECES`: into how many pieces to cut a row's key, or null if the key isn't hot."""
-        hot = local_frame(df.sparkSession, self._pieces, f"_hot_hash bigint, {PIECES} int")
+        pairs = F.from_json(F.lit(json.dumps(self._pieces)), "array<array<bigint>>")
+        hot = df.sparkSession.tvf.explode(pairs).selectExpr(
+            "col[0] AS _hot_hash", f"CAST(col[1] AS INT) AS {PIECES}"
+        )
         marked = df.join(F.broadcast(hot), self._hash == F.col("_hot_hash"), "left")
         return marked.drop("_hot_hash")
