@@ -16,10 +16,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import eq
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.llm.arrays import equal_runs, ranges, split_by, split_by_size, true_runs
 from blotter.llm.documents import document_id, merge_spans, stored, text_bytes, wrap
-from blotter.llm.windows import RepeatSearch, SeedHasher, Segments, Stretch
+from blotter.llm.windows import Claims, RepeatSearch, SeedHasher, Segments, Stretch
 from blotter.operators.joins import lookup_join
 from blotter.storage.scratch import materialize
 
@@ -92,7 +94,7 @@ def _repeats_by_text(
         return _cut_segments(search, _Hits(its_hits, n_buckets), group_limit, bundle)
 
     def compare(lot: pa.Table) -> pa.Table:
-        return _compare_segments(search, keep_first, lot)
+        return _judge_lot(search, keep_first, lot)
 
     n_lots = _total(hits, "in_bundle") // _LOT_SEGMENTS + 1
     findings = materialize(
@@ -250,8 +252,8 @@ def _cut_segments(
     hasher = SeedHasher(search)
     segments = []
     for stretch in (one for batch in bundle.to_batches() for one in hasher.stretches(batch)):
-        seeds, starts, last_windows = search.claims(stretch, partial(hits.holds, stretch))
-        ends = last_windows + search.window
+        claims = search.claims(stretch, partial(hits.holds, stretch))
+        seeds, starts, ends, bodies = _claimed_text(stretch, claims, search.window)
         passage = np.searchsorted(stretch.passage_offsets, starts, "right") - 1
         rows = {name: stretch.passages[name].to_numpy()[passage] for name in _PLACE}
         rows["start"] = rows["start"] + starts - stretch.passage_offsets[passage]
@@ -264,12 +266,42 @@ def _cut_segments(
             "is_split": n_pieces > 1,
             "lead": seeds - starts,
             "length": ends - starts,
-            "body": list(_slices(stretch.data.tobytes(), stretch.unit_offsets, starts, ends)),
+            "body": bodies,
         }
         segments.append(pa.record_batch(rows, schema=_SEGMENTS))
     return pa.Table.from_batches(segments, _SEGMENTS)
 
 
+def _claimed_text(
+    stretch: Stretch, claims: Claims, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The seed, start, end and body of each claim's segment.
+
+    Text with a short period repeats one segment at every step. Two of those are enough to compare;
+    the rest are plainly later copies, and become one segment without a body.
+    """
+    starts, ends = claims.first_windows, claims.last_windows + window
+    bodies = list(_slices(stretch.data.tobytes(), stretch.unit_offsets, starts, ends))
+    recurs = np.zeros(len(bodies), bool)
+    recurs[1:] = list(map(eq, bodies, bodies[1:]))
+    recurs[1:] &= starts[1:] == claims.last_windows[:-1] + 1
+    is_settled = recurs & np.roll(recurs, 1)
+    _, run_starts, run_ends = true_runs(is_settled[None])
+    ends[run_starts] = ends[run_ends - 1]
+    stays = ~is_settled
+    stays[run_starts] = True
+    bodies = pa.array(bodies, pa.binary(), mask=is_settled).filter(stays)
+    return claims.seeds[stays], starts[stays], ends[stays], bodies
+
+
+def _judge_lot(search: RepeatSearch, keep_first: bool, lot: pa.Table) -> pa.Table:
+    settled, rest = lot.filter(lot["body"].is_null()), lot.drop_null()
+    spans = {name: settled[name] for name in _PLACE}
+    spans |= {"end": pc.add(settled["start"], settled["length"]), "open_digest": settled["body"]}
+    compared = [_compare_segments(search, keep_first, rest)] if len(rest) else []
+    return pa.concat_tables([pa.table(spans, schema=_FINDINGS), *compared])
+
+
 def _compare_segments(search: RepeatSearch, keep_first: bool, lot: pa.Table) -> pa.Table:
     """The repeats within a lot of whole groups, and with a digest, the windows still open."""
     lot = lot.sort_by([(name, "ascending") for name in _PLACE])
