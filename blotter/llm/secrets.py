@@ -10,7 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.documents import document_key, let, merge_spans, stored, unwrap, whole_text, wrap
+from blotter.llm.documents import (
+    document_key,
+    let,
+    merge_spans,
+    stored,
+    text_bytes,
+    unwrap,
+    whole_text,
+    wrap,
+)
 from blotter.operators.joins import lookup_join
 from blotter.storage.scratch import materialize
 
@@ -91,6 +100,9 @@ COMPLEMENTS = (("identifier", "secret"), ("identifier", "blob"), ("endpoint", "s
 _SCOPE_END = Part("scope_end", "scope_end", r"(\n)(?=[ \t\r]*\n|\[[\w .-]{1,80}\]\r?\n|---)")
 _PARTS = (*STRONG_PARTS, *WEAK_SECRETS, *WEAK_PARTNERS, _SCOPE_END)
 
+# Places are kept in code points and in bytes, under these prefixes.
+_UNITS = {"": F.length, "byte_": F.octet_length}
+
 
 def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add `secrets`: the credential parts in each whole text, by start and then by kind as listed.
@@ -118,18 +130,19 @@ def redact_secrets(
 
     Every row comes back, and a text without findings, a null one too, is left as it is.
     """
-    found = merge_spans(_findings(docs, reach), "key")
-    joined = lookup_join(wrap(docs, key=document_key()), found, ["key"])
+    in_bytes = _findings(docs, reach).selectExpr("key", "byte_start AS start", "byte_end AS end")
+    joined = lookup_join(wrap(docs, key=document_key()), merge_spans(in_bytes, "key"), ["key"])
 
-    def redacted(characters: Column) -> Column:
+    def redacted(body: Column) -> Column:
         def kept(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.substring(body, start + 1, end - start).cast("string")
 
         starts = F.array_prepend("spans.end", 0)
-        ends = F.array_append("spans.start", F.size(characters))
+        ends = F.array_append("spans.start", F.length(body))
         return F.array_join(F.zip_with(starts, ends, kept), placeholder)
 
-    text = let(F.split(whole_text("row.text"), ""), redacted)
+    # Unlike a code point, a byte is found without reading the text from its start.
+    text = let(text_bytes("row.text"), redacted)
     return unwrap(joined, text=F.when(F.isnull("spans"), F.col("row.text")).otherwise(text))
 
 
@@ -151,36 +164,38 @@ def _candidates(docs: DataFrame) -> DataFrame:
         rest = _matches([*WEAK_PARTNERS, _SCOPE_END])
         return F.when(F.size(found) > 0, F.concat(found, rest))
 
-    texts = docs.select(document_key().alias("key"), F.col("text").cast("string"))
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     found = let(_matches([*STRONG_PARTS, *WEAK_SECRETS]), with_partners)
     matches = texts.select("key", F.inline(found)).distinct()
 
     def of_part(field: str) -> Column:
         return F.lit([getattr(part, field) for part in _PARTS])[F.col("part_no")]
 
-    end = F.sum("advance").over(Window.partitionBy("key", "part_no").orderBy("no")).cast("int")
-    placed = matches.repartition("key").withColumns({"end": end, "start": end - F.col("length")})
+    placed = matches.repartition("key")
+    for unit in _UNITS:
+        so_far = F.sum(f"{unit}advance").over(Window.partitionBy("key", "part_no").orderBy("no"))
+        end = so_far.cast("int")
+        placed = placed.withColumns({f"{unit}start": end - F.col(f"{unit}size"), f"{unit}end": end})
     is_scope_end = F.col("part_no") == _PARTS.index(_SCOPE_END)
     scope = F.count_if(is_scope_end).over(Window.partitionBy("key").orderBy("start"))
     return (
         placed.withColumns({"scope": scope, "kind": of_part("kind"), "role": of_part("role")})
-        .where(~is_scope_end & (F.col("length") >= of_part("min_length")))
-        .select("key", "scope", "part_no", "kind", "role", "start", "end")
+        .where(~is_scope_end & (F.col("size") >= of_part("min_length")))
+        .select("key", "scope", "part_no", "kind", "role", "start", "end", "byte_start", "byte_end")
     )
 
 
 def _matches(parts: Sequence[Part]) -> Column:
-    """Per match, the `length` of its value and the `advance` from the end of the match before."""
+    """Per match, the `size` of its value and the `advance` from the end of the match before."""
     text = F.col("text")
 
     def of(part: Part) -> Column:
         def measured(match: Column, no: Column) -> Column:
-            return F.struct(
-                F.lit(_PARTS.index(part)).alias("part_no"),
-                no.alias("no"),
-                (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
-                F.length(match["value"]).alias("length"),
-            )
+            fields = {"part_no": F.lit(_PARTS.index(part)), "no": no}
+            for unit, length in _UNITS.items():
+                fields[f"{unit}advance"] = length(match["gap"]) + length(match["whole"])
+                fields[f"{unit}size"] = length(match["value"])
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         pieces = F.arrays_zip(
             F.split(text, part.pattern).alias("gap"),
