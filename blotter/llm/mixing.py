@@ -126,8 +126,10 @@ def _measure_exponents(totals: DataFrame, share: Column, low: float, high: float
     step = F.explode(F.sequence(F.lit(0), F.lit(_STEPS_PER_PASS)))
     exponent = low + (high - low) * F.col("step") / _STEPS_PER_PASS
     raw = F.pow(share, exponent)
-    entropy = F.log(F.sum(raw)) - F.sum(raw * F.log(raw)) / F.sum(raw)
-    measured = totals.withColumn("step", step).groupBy(exponent).agg(F.sum(raw), entropy)
+    norm = F.sum(F.col("count") * raw)
+    entropy = F.log(norm) - F.sum(F.col("count") * raw * F.log(raw)) / norm
+    sizes = totals.groupBy("tokens").count()
+    measured = sizes.withColumn("step", step).groupBy(exponent).agg(norm, entropy)
     return sorted(map(tuple, measured.collect()))
 
 
