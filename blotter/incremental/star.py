@@ -6,14 +6,14 @@ its current version, and places it at its own location, grid point included.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.incremental.location_keys import extend_locations
-from blotter.incremental.upsert import by_incident, pending_versions
+from blotter.incremental.upsert import by_incident, pending_deliveries, rows_of, staged_versions
 from blotter.jobs import job
 from blotter.models.audit import FACT_CREATED_AT, stamped
 from blotter.models.cases import describe_cases
@@ -27,25 +27,24 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.versions import DELETED
 from blotter.session import side_by_side
 from blotter.sources.inputs import DELIVERIES, read_input
-from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import materialize
-from blotter.storage.warehouse import Warehouse
+from blotter.storage.table import Delivery
+from blotter.storage.warehouse import TableName, Warehouse
 
 
 def refresh_star(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Start the star from the extract if need be, apply the new batches, and return the fact.
 
-    The fact is written last and records the last finished batch. Every step before it can be
-    repeated without effect, so a stopped refresh is simply run again.
+    The fact is written last and records what each finished batch held. Every step can be repeated
+    without effect, so a stopped refresh is simply run again, and so is a batch that has grown.
     """
     fact = by_incident(warehouse, tables.FACT)
     if not fact.exists():
-        _apply(warehouse, materialize(current_versions(stage(extract))), _create)
+        _apply(warehouse, materialize(current_versions(stage(extract))))
     elif not fact.manifest().key:
         raise ValueError(f"The star in {warehouse.root} is from a full build; it takes no batches")
-    pending = materialize(pending_versions(deliveries, fact))
-    if not pending.isEmpty():
-        _apply(warehouse, pending, _merge_batches)
+    if pending := pending_deliveries(deliveries, fact):
+        _apply(warehouse, staged_versions(deliveries, pending), pending)
     return fact.read()
 
 
@@ -65,28 +64,29 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _apply(
-    warehouse: Warehouse, versions: DataFrame, store: Callable[[KeyedTable, DataFrame], None]
-) -> None:
-    """Extend the dimensions by what the versions need, and then store their fact rows."""
+def _apply(warehouse: Warehouse, versions: DataFrame, batches: Sequence[Delivery] = ()) -> None:
+    """Extend the dimensions by what the versions need, and then store their fact rows.
+
+    The versions are those of the given batches, or else of the extract.
+    """
+
+    def store(name: TableName, rows: DataFrame) -> None:
+        table = by_incident(warehouse, name)
+        if not batches:
+            table.merge(rows)
+        for batch in batches:
+            table.merge(rows_of(rows, batch).drop("batch_no"), batch)
+
     cases = stamped(describe_cases(versions, *_bookkeeping(versions)))
     location_keys, *_ = side_by_side(
         warehouse.spark,
         lambda: _add_locations(warehouse, versions),
         lambda: _add_crime_types(warehouse, versions),
         lambda: _add_dates(warehouse),
-        lambda: store(by_incident(warehouse, tables.DIM_CASE), cases),
+        lambda: store(tables.DIM_CASE, cases),
     )
-    store(by_incident(warehouse, tables.FACT), _fact_rows(versions, location_keys))
-
-
-def _create(table: KeyedTable, rows: DataFrame) -> None:
-    if not table.exists():
-        table.create(rows)
-
-
-def _merge_batches(table: KeyedTable, rows: DataFrame) -> None:
-    table.merge_batches(rows, DELIVERIES, "batch_no")
+    facts = _fact_rows(versions, location_keys)
+    store(tables.FACT, materialize(facts.sortWithinPartitions("batch_no")) if batches else facts)
 
 
 def _bookkeeping(versions: DataFrame) -> list[str]:

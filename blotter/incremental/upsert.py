@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from blotter.models.staging import stage
 from blotter.models.versions import VERSION, current_versions, delivered_versions
 from blotter.sources.inputs import DELIVERIES, read_input
 from blotter.storage.keyed import KeyedTable
-from blotter.storage.table import Table
+from blotter.storage.scratch import materialize
+from blotter.storage.table import Delivery, Table
 from blotter.storage.warehouse import TableName, Warehouse
 
 
@@ -20,27 +24,43 @@ def by_incident(warehouse: Warehouse, name: TableName) -> KeyedTable:
     return warehouse.keyed(name, ["crime_id"], VERSION)
 
 
-def pending_versions(deliveries: DataFrame, table: Table) -> DataFrame:
-    """The best staged row per id and `batch_no`, for the batches that a table hasn't taken yet."""
-    last_batch = table.manifest().batches.get(DELIVERIES)
-    if last_batch is not None:
-        deliveries = deliveries.where(F.col("batch_no") > last_batch)
-    return delivered_versions(stage(deliveries, keep=["batch_no", "load_seq"]), "batch_no")
+def pending_deliveries(deliveries: DataFrame, table: Table) -> list[Delivery]:
+    """The batches, by number, that are new to a table or have changed since it took them."""
+    landed = deliveries.groupBy("batch_no").agg(F.count("*"), F.max("load_seq")).collect()
+    pending = filterfalse(table.manifest().covers, map(Delivery._make, landed))
+    return sorted(pending, key=lambda delivery: delivery.number or 0)
+
+
+def rows_of(deliveries: DataFrame, *batches: Delivery) -> DataFrame:
+    """The rows of some batches. Those without a number are one batch."""
+    numbers = [batch.number for batch in batches]
+    is_listed = F.col("batch_no").isin(numbers)
+    return deliveries.where(is_listed | F.isnull("batch_no") if None in numbers else is_listed)
 
 
 def upsert(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Bring the table of current versions up to date, and return it.
 
     The extract is read only the first time, to start the table. Batches are merged in the order of
-    their numbers, each wholly or not at all, and a rerun goes on after the last finished one.
+    their numbers, each wholly or not at all. A rerun takes every batch that isn't finished, also
+    one that comes late or has grown; the newest version wins, so merging rows again does no harm.
     """
     table = by_incident(warehouse, tables.CURRENT_INCIDENTS)
     if not table.exists():
-        table.create(current_versions(stage(extract)))
-    table.merge_batches(pending_versions(deliveries, table), DELIVERIES, "batch_no")
+        table.merge(current_versions(stage(extract)))
+    if pending := pending_deliveries(deliveries, table):
+        versions = staged_versions(deliveries, pending)
+        for delivery in pending:
+            table.merge(rows_of(versions, delivery).drop("batch_no"), delivery)
     return table.read().drop("load_seq")
 
 
+def staged_versions(deliveries: DataFrame, batches: Sequence[Delivery]) -> DataFrame:
+    """Store the best staged row per id and batch, sorted so that a batch is read on its own."""
+    staged = stage(rows_of(deliveries, *batches), keep=["batch_no", "load_seq"])
+    return materialize(delivered_versions(staged, "batch_no").sortWithinPartitions("batch_no"))
+
+
 @job
 def upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's current version after the current extract and all deliveries."""

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import PIECES, HotKeys
+from blotter.operators.skew import PIECES, HotKeys, hot_rows
 from blotter.storage.scratch import materialize
 
 _SALT = "_salt"
+_TILE = ("_row_band", "_match_band")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark puts the frame's size within `spark.sql.autoBroadcastJoinThreshold`.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate, from the size of the files that the frame reads. Filters don't lower it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The figure comes from the size of the files that the frame reads; filters don't lower it.
-    """
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the frame's `estimated_bytes` are within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(df) <= threshold
 
 
 def with_known_size(df: DataFrame) -> DataFrame:
@@ -67,6 +71,56 @@ def lookup_join(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def multiplying_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    skewed_like: DataFrame,
+) -> DataFrame:
+    """A left `lookup_join` to distinct lookup rows of which many may share a key.
+
+    A key then yields its rows times its matches, which can swamp a task although neither side is
+    large. Such a key's rectangle is cut into tiles of about `hot_rows` results, whether the lookup
+    is broadcast or not. Its rows are counted in `skewed_like`.
+    """
+    look_up = partial(lookup_join, keys=keys, spread_by=spread_by, skewed_like=skewed_like)
+    hashed = (side.select(F.xxhash64(*keys).alias("key")) for side in (skewed_like, lookup))
+    if _multiplied_keys(*hashed, ["key"]).isEmpty():
+        return look_up(rows, lookup)
+
+    grids = materialize(_multiplied_keys(skewed_like, lookup, keys))
+    marked = look_up(rows, grids)
+    usual = marked.where("_row_bands IS NULL").select(*rows.columns)
+
+    def in_tiles(side: DataFrame, own: str, other: str, salt: Sequence[str]) -> DataFrame:
+        band = F.pmod(F.xxhash64(F.spark_partition_id(), *salt), f"{own}s")
+        every_band = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        tiled = side.withColumn(own, band).withColumn(other, every_band)
+        # A set number of tasks, or Spark would merge tiles by the size of their small input.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return tiled.drop(f"{own}s", f"{other}s").repartition(tasks, *keys, *_TILE)
+
+    many_rows = in_tiles(marked.where("_row_bands IS NOT NULL"), *_TILE, spread_by)
+    matches = lookup_join(lookup, grids, keys, "inner", spread_by=lookup.columns)
+    tiles = many_rows.join(in_tiles(matches, *reversed(_TILE), lookup.columns), [*keys, *_TILE])
+    return look_up(usual, lookup).unionByName(tiles.drop(*_TILE))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, with columns matched by name and missing ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _multiplied_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys to which a join adds more than `hot_rows` rows, with the bands of each side."""
+    limit = hot_rows(rows.sparkSession)
+    sides = rows.selectExpr(*keys, "true AS _is_row").union(lookup.selectExpr(*keys, "false"))
+    counted = sides.dropna(subset=list(keys)).groupBy(*keys)
+    return (
+        counted.agg(F.expr("count_if(_is_row) * 1D _rows"), F.expr("count_if(!_is_row) _matches"))
+        .where(f"_rows * (_matches - 1) > {limit}")
+        .withColumn("_match_bands", F.expr(f"ceil(_matches / {math.isqrt(limit)})"))
+        .withColumn("_row_bands", F.expr(f"ceil(_rows * _matches / _match_bands / {limit})"))
+        .drop("_rows", "_matches")
+    )

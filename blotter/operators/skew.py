@@ -6,7 +6,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.blotter.hotKeyRows"
@@ -21,6 +21,11 @@ _SIGHTINGS_AT_THRESHOLD = 100
 _PIECES_AT_THRESHOLD = 10
 
 
+def hot_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is split over tasks."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 class HotKeys:
     """The keys of a frame with more rows than the setting `spark.blotter.hotKeyRows` allows.
 
@@ -31,7 +36,7 @@ class HotKeys:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
-        threshold = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        threshold = hot_rows(df.sparkSession)
         sightings = min(threshold, _SIGHTINGS_AT_THRESHOLD)
         self._hash = F.xxhash64(*keys)
         counts = df.sample(sightings / threshold, seed=0).groupBy(self._hash).count()

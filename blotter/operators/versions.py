@@ -1,4 +1,4 @@
-"""Resolve several versions of a row to one. Keys may hold nulls, which equal each other."""
+"""Resolve several versions of a row to one."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.grouping import first_per_group
-from blotter.operators.joins import fits_broadcast
 
 DELETED = "is_deleted"
 
@@ -18,34 +17,6 @@ def newest(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> Dat
     return first_per_group(rows, key, [F.desc_nulls_last(name) for name in newest_by])
 
 
-def apply_changes(
-    base: DataFrame, changes: DataFrame, key: Sequence[str], newest_by: Sequence[str]
-) -> DataFrame:
-    """The `newest` rows of a base with distinct keys and any number of changes to it.
-
-    While the changed keys are few enough to broadcast, the untouched rows aren't shuffled.
-    """
-    if not fits_broadcast(changes.select(*key)):
-        return newest(base.unionByName(changes), key, newest_by)
-    contested = with_keys(base, changes, key).unionByName(changes)
-    return without_keys(base, changes, key).unionByName(newest(contested, key, newest_by))
-
-
 def live_rows(rows: DataFrame) -> DataFrame:
     """Leave out the rows that mark a deletion."""
     return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
-
-
-def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`."""
-    return _filter_by_keys(rows, others, key, "left_semi")
-
-
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in `others`."""
-    return _filter_by_keys(rows, others, key, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key))
-    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key)), how)

@@ -9,13 +9,20 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import tables
 from blotter.functions.parsing import as_time
 from blotter.jobs import job
-from blotter.models.staging import use_extract
+from blotter.models.cases import case_dimension
+from blotter.models.crime_types import OFFENSE, crime_type_dimension
+from blotter.models.dates import date_dimension
+from blotter.models.locations import LOCATION, distinct_locations
+from blotter.models.staging import read_staged
 from blotter.operators.joins import union_all
 from blotter.plans.build import Build
 from blotter.plans.loading import refresh_raw
-from blotter.sources.inputs import CURRENT_EXTRACT, INCIDENT_SOURCES, PRIOR_EXTRACT, read_input
+from blotter.session import local_frame, side_by_side
+from blotter.sources.inputs import INCIDENT_SOURCES, PRIOR_EXTRACT, read_input
+from blotter.storage.scratch import materialize
 from blotter.storage.table import Table
 from blotter.storage.warehouse import Warehouse
 
@@ -45,27 +52,34 @@ def table_sizes(warehouse: Warehouse, layers: Sequence[str] = ("raw", *STAR_LAYE
     )
 
 
-def table_activity(warehouse: Warehouse, layers: Sequence[str] = STAR_LAYERS) -> DataFrame:
-    """For every stored table: how often and when it was last published, and its turnover of rows.
+def last_publications(warehouse: Warehouse, layers: Sequence[str] = STAR_LAYERS) -> DataFrame:
+    """When each stored table in the layers' namespaces last changed."""
+    found = _stored_tables(warehouse, layers)
+    times = [(*name, table.manifest().written_at) for name, table in found.items()]
+    rows = local_frame(warehouse.spark, times, "schema_name string, table_name string, at string")
+    return rows.selectExpr("schema_name", "table_name", "timestamp(at) AS last_published_at")
 
-    `rows_written` counts the rows of all writes still kept, `rows_retired` those no longer current.
-    """
 
-    def activity(namespace: str, name: str, table: Table) -> DataFrame:
-        history = table.history()
-        written = table.all_writes().selectExpr("false AS is_current")
-        rows = written.union(table.read().selectExpr("true AS is_current"))
-        return rows.agg(
-            F.lit(namespace).alias("schema_name"),
-            F.lit(name).alias("table_name"),
-            F.lit(len(history)).alias("publications"),
-            F.lit(history[-1].written_at).cast("timestamp").alias("last_published_at"),
-            F.expr("count_if(is_current) AS row_count"),
-            F.expr("count_if(NOT is_current) AS rows_written"),
-        ).withColumn("rows_retired", F.expr("rows_written - row_count"))
+def member_turnover(earlier: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: how many members of a dimension were `added`, `removed`, `changed` and `kept`.
 
-    found = _stored_tables(warehouse, layers)
-    return union_all(activity(*name, table) for name, table in found.items())
+    A member is a value of the natural key, with all its rows. Nulls equal each other.
+    """
+    both = earlier.selectExpr("*", "true AS is_old").union(later.selectExpr("*", "false"))
+    rows = both.groupBy(*earlier.columns).agg(
+        F.expr("bool_or(is_old) AS was_there"), F.expr("bool_or(NOT is_old) AS is_there")
+    )
+    members = rows.groupBy(*key).agg(
+        F.expr("bool_or(was_there) AS was_there"),
+        F.expr("bool_or(is_there) AS is_there"),
+        F.expr("bool_and(was_there AND is_there) AS is_same"),
+    )
+    return members.selectExpr(
+        "count_if(NOT was_there) AS added",
+        "count_if(NOT is_there) AS removed",
+        "count_if(was_there AND is_there AND NOT is_same) AS changed",
+        "count_if(is_same) AS kept",
+    )
 
 
 def freshness(
@@ -102,11 +116,25 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dimension_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimensions from the earlier and then the current extract, and count the churn."""
-    warehouse = Warehouse.scratch(spark)
-    for extract in (PRIOR_EXTRACT, CURRENT_EXTRACT):
-        Build(use_extract(warehouse, data_dir, extract)).run("staging", "dimensions")
-    return table_activity(warehouse).drop("last_published_at")
+    """The members that each dimension gains, loses, changes and keeps with the current extract.
+
+    A location consists of its natural key alone, so it never changes; a new number doesn't count.
+    """
+    dimensions = {
+        tables.DIM_DATE: (lambda _: date_dimension(spark), ["calendar_date"]),
+        tables.DIM_CRIME_TYPE: (crime_type_dimension, OFFENSE),
+        tables.DIM_LOCATION: (distinct_locations, LOCATION),
+        tables.DIM_CASE: (case_dimension, ["crime_id"]),
+    }
+    extracts = side_by_side(
+        spark,
+        lambda: materialize(read_staged(spark, data_dir, PRIOR_EXTRACT)),
+        lambda: materialize(read_staged(spark, data_dir)),
+    )
+    return union_all(
+        member_turnover(*map(build, extracts), key).selectExpr(f"'{name.name}' AS table_name", "*")
+        for name, (build, key) in dimensions.items()
+    )
 
 
 @job

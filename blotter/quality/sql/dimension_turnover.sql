@@ -1,11 +1,15 @@
--- The dimensions after a build from the earlier extract and another from the current one.
+-- Each dimension's members, with all their rows, in the earlier and in the current extract.
+WITH
+    earlier AS (WITH raw_incidents AS (FROM prior_incidents) FROM $dimension_members),
+    later AS (FROM $dimension_members)
 SELECT
-    schema_name,
-    model_name AS table_name,
-    2 AS publications,
-    later.row_count,
-    earlier.row_count + later.row_count AS rows_written,
-    earlier.row_count AS rows_retired
-FROM (WITH raw_incidents AS (FROM prior_incidents) FROM $build_warehouse) AS earlier
-JOIN $build_warehouse AS later USING (model_name, layer, schema_name)
-WHERE layer = 'dimensions'
+    table_name,
+    count(*) FILTER (earlier.content IS NULL AND later.content IS NOT NULL) AS added,
+    count(*) FILTER (earlier.content IS NOT NULL AND later.content IS NULL) AS removed,
+    count(*) FILTER (earlier.content != later.content) AS changed,
+    count(*) FILTER (earlier.content = later.content) AS kept
+FROM earlier
+FULL JOIN later USING (table_name, natural_key)
+RIGHT JOIN (VALUES ('dim_date'), ('dim_crime_type'), ('dim_location'), ('dim_case')) AS names (table_name)
+    USING (table_name)
+GROUP BY table_name

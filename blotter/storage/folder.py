@@ -30,10 +30,8 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last name, in sorted order, that matches a glob pattern."""
-        matches = self._files.globStatus(self._path_class(self._location, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path_class(self._location, name))
 
     def data_bytes(self) -> int:
         """Size of the files in and below the folder, without their checksums."""

@@ -1,75 +1,76 @@
-"""Tables with one row per key that take inserts, updates and deletions in increments."""
+"""Tables that take increments by key, and that are read and searched without a shuffle."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators.versions import live_rows, newest, with_keys
-from blotter.storage.table import Batch, Manifest, Table
+from blotter.operators.joins import estimated_bytes
+from blotter.operators.versions import newest
+from blotter.storage.table import Batch, Delivery, Table
 
-MAX_CHANGE_FOLDERS = 32
-# The base is rewritten only when the increments have grown to this share of its size.
-REWRITE_SHARE = 0.1
+# The base is rewritten when the recent rows have grown to this share of its size.
+REWRITE_SHARE = 0.25
+
+_BUCKET_BYTES = 2**27
 
 
 class KeyedTable(Table):
-    """Holds, for each key, the merged row that is greatest in the columns `newest_by`.
+    """Holds each key's greatest row in the columns `newest_by`; without those, all its rows.
 
     Corrections are scattered over all files of a large table, so rewriting the files they touch
-    would rewrite the table for every increment. A merge therefore stores only the increment, and
-    readers apply it to the base. Once `MAX_CHANGE_FOLDERS` increments have gathered, they are
-    folded into one, or into the base. A row whose optional column `is_deleted` is true removes its
-    key.
+    would rewrite the table for every increment. It therefore has two folders, both bucketed by the
+    key: the base, and the recent rows that have won against it. A merge settles the winners and
+    rewrites only the second. Keys aren't null. Readers skip rows whose `is_deleted` is true.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], newest_by: Sequence[str]
+        self, spark: SparkSession, path: str, key: Sequence[str], newest_by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path)
         self.key = list(key)
         self.newest_by = list(newest_by)
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the table's first content, which must have distinct keys."""
-        self._publish(replace(self._ready_for(Manifest(), rows), folders=self._write(rows)))
-
-    def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Merge rows with distinct keys, all of them or none. A batch that is in is skipped."""
+    def merge(self, changes: DataFrame, batch: Batch | Delivery | None = None) -> None:
+        """Merge rows, all or none, and create the table if need be. A batch goes in only once."""
         before = self.manifest()
-        if not before.covers(batch):
-            self._add(self._ready_for(before, changes), self._write(changes), batch)
-
-    def merge_batches(self, changes: DataFrame, source: str, batch_column: str) -> None:
-        """`merge` a backlog of batches, lowest number first, from one pass over their rows.
-
-        Each batch is still published on its own, so a stop leaves a whole number of them merged.
-        """
-        manifest = self._ready_for(self.manifest(), changes.drop(batch_column))
-        folders = self._write(changes, batch_column)
-        for number, folder in sorted((int(name.rpartition("=")[2]), name) for name in folders):
-            batch = Batch(source, number)
-            if not manifest.covers(batch):
-                manifest = self._add(manifest, [folder], batch)
+        if before.covers(batch):
+            return
+        columns = self._columns_after(before, changes)
+        after = replace(before, columns=columns, key=self.key, newest_by=self.newest_by)
+        base, recent = before.folders[:1], before.folders[1:]
+        if not base:
+            after = replace(after, buckets=self._first_buckets(changes))
+        elif self._bytes_in(recent) >= REWRITE_SHARE * self._bytes_in(base):
+            buckets = max(before.buckets, math.ceil(self.size_bytes() / _BUCKET_BYTES))
+            after, base = replace(after, buckets=buckets), []
+            changes = self._stored_rows(before).unionByName(changes)
+        elif recent:
+            changes = self.scan(before, recent).unionByName(changes)
+
+        rows = after.layout.arrange(changes)
+        if self.newest_by:
+            rows = newest(rows, self.key, self.newest_by)
+            if base:
+                rows = self._newer_than(rows, self._bucketed(before, base[0]))
+        self._publish(replace(after, folders=base + self._write_buckets(after, rows)), batch)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The present rows of some distinct keys, without merging the rest of the table."""
-        now = self._published()
-        versions = with_keys(self.scan(now, now.folders), keys, self.key)
-        return live_rows(newest(versions, self.key, self.newest_by))
-
-    def _ready_for(self, before: Manifest, rows: DataFrame) -> Manifest:
-        columns = self._columns_after(before, rows)
-        return replace(before, columns=columns, key=self.key, newest_by=self.newest_by)
-
-    def _add(self, before: Manifest, folders: list[str], batch: Batch) -> Manifest:
-        after = self._publish(replace(before, folders=before.folders + folders), batch)
-        base, increments = after.folders[:1], after.folders[1:]
-        if len(increments) < MAX_CHANGE_FOLDERS:
-            return after
-        if self._bytes_in(increments) >= REWRITE_SHARE * self._bytes_in(base):
-            return self.compact()
-        folded = newest(self.scan(after, increments), self.key, self.newest_by)
-        return self._publish(replace(after, folders=base + self._write(folded)))
+        """The present rows of some keys. Only those keys are shuffled or broadcast."""
+        rows = self.read()
+        return rows.join(keys.select(*self.key).distinct(), self.key, "semi").select(*rows.columns)
+
+    def _newer_than(self, rows: DataFrame, base: DataFrame) -> DataFrame:
+        same_key = [rows[name] == base[name] for name in self.key]
+        version, stored = (F.struct(*(side[n] for n in self.newest_by)) for side in (rows, base))
+        return rows.join(base.hint("merge"), [*same_key, stored >= version], "anti")
+
+    def _first_buckets(self, rows: DataFrame) -> int:
+        """By Spark's estimate of the size, which after a join can be far too high."""
+        by_size = math.ceil(estimated_bytes(rows) / _BUCKET_BYTES)
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(most, max(by_size, math.ceil(self.spark.sparkContext.defaultParallelism / 2)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.versions import DELETED, apply_changes, live_rows
+from blotter.operators.versions import DELETED, live_rows
 from blotter.session import local_frame
+from blotter.storage.buckets import Buckets
 from blotter.storage.folder import Folder
 
 # A check that sees a table's written rows before any reader does, and refuses them by raising.
@@ -28,12 +30,20 @@ Gate = Callable[[DataFrame], None]
 
 
 class Batch(NamedTuple):
-    """One of a source's numbered increments. A table takes each of them at most once."""
+    """A micro-batch of a stream. Spark numbers them in the order in which it offers them."""
 
     source: str
     number: int
 
 
+class Delivery(NamedTuple):
+    """What has landed of a delivered batch. Batches may land in any order, and piece by piece."""
+
+    number: int | None
+    rows: int
+    last_load_seq: int | None
+
+
 @dataclass(frozen=True)
 class Manifest:
     """What a table holds from one write until the next."""
@@ -43,12 +53,16 @@ class Manifest:
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     partition_by: str | None = None
-    # The last batch taken from each source, and a free note on who wrote the content.
+    # The last micro-batch taken from each stream, and every delivery merged.
     batches: dict[str, int] = field(default_factory=dict)
+    deliveries: list[list] = field(default_factory=list)
+    # A free note on who wrote the content, and the versions of the tables whose keys it holds.
     tag: str | None = None
-    # A keyed table: the first folder is the base, and the others hold newer versions of its rows.
+    built_on: dict[str, int] = field(default_factory=dict)
+    # A keyed table: its first folder is the base, and a second one holds the recent rows.
     key: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
+    buckets: int = 0
     # A view: SQL expressions and a condition over the table at the path `source`.
     source: str | None = None
     expressions: list[str] = field(default_factory=list)
@@ -58,9 +72,24 @@ class Manifest:
     def is_view(self) -> bool:
         return self.source is not None
 
-    def covers(self, batch: Batch) -> bool:
-        """Whether the batch, or a later one of its source, is already in the table."""
-        return batch.source in self.batches and batch.number <= self.batches[batch.source]
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
+    @property
+    def layout(self) -> Buckets:
+        return Buckets(self.key, self.buckets)
+
+    def covers(self, batch: Batch | Delivery | None) -> bool:
+        """Whether the table already holds these very rows."""
+        if isinstance(batch, Delivery):
+            return list(batch) in self.deliveries
+        return batch is not None and batch.number <= self.batches.get(batch.source, -1)
+
+    def after(self, batch: Batch | Delivery | None) -> Manifest:
+        if isinstance(batch, Delivery):
+            return replace(self, deliveries=[*self.deliveries, list(batch)])
+        return replace(self, batches=self.batches | dict([batch] if batch else []))
 
 
 class MissingTableError(LookupError):
@@ -77,45 +106,45 @@ class Table:
         self._data = f"{self.path}/data"
 
     def manifest(self) -> Manifest:
-        """The newest manifest; its version is 0 if the table was never written."""
-        name = self._manifests.last_name("*.json")
-        return self._load(name) if name else Manifest()
+        """The newest manifest; its version is 0 if the table was never written.
+
+        Versions have no gaps, so a few probes find it however many there are.
+        """
 
-    def history(self) -> list[Manifest]:
-        """Every manifest, oldest first."""
-        return [self._load(name) for name in self._manifests.names()]
+        def is_missing(version: int) -> bool:
+            return not self._manifests.holds(_manifest_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return self._load(version) if version else Manifest()
 
     def exists(self) -> bool:
-        return self.manifest().version > 0
+        return self._manifests.holds(_manifest_name(1))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned frame."""
-        now = self._published()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of now, or of an earlier version. Later writes don't change the frame."""
+        now = self._load(version) if version else self._published()
         if now.is_view:
             source = Table(self.spark, now.source).read()
             return source.where(now.condition).selectExpr(*now.expressions)
-        return live_rows(self._merged(now)) if now.key else self.scan(now, now.folders)
+        return live_rows(self._stored_rows(now)) if now.key else self.scan(now, now.folders)
 
     def scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         """The stored rows in some of a manifest's folders."""
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in manifest.columns.items())
         if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
+            return local_frame(self.spark, [], manifest.schema)
+        reader = self.spark.read.schema(manifest.schema)
         if manifest.partition_by:
             return reader.option("basePath", self._data).parquet(*folders).select(*manifest.columns)
         return reader.parquet(*folders)
 
-    def all_writes(self) -> DataFrame:
-        """The rows of every published write, current or replaced, whose files are still there."""
-        history = self.history()
-        folders = sorted({folder for manifest in history for folder in manifest.folders})
-        present = [folder for folder in folders if Folder(self.spark, folder).exists()]
-        return self.scan(replace(history[-1], partition_by=None), present)
-
-    def select_sql(self) -> str:
-        """The rows as of now, as a SELECT over the table's files."""
+    def select_sql(self, namespace: str) -> str:
+        """The rows as of now, as a SELECT. Bucketed folders are declared in `namespace` for it."""
         now = self._published()
+        if now.key:
+            return self._keyed_sql(now, namespace)
         if not now.folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in now.columns.items())
             return f"SELECT {', '.join(nulls)} LIMIT 0"
@@ -126,15 +155,7 @@ class Table:
         if now.partition_by:
             files += f" WITH ('basePath' = {json.dumps(self._data)})"
         columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in now.columns.items())
-        stored = f"SELECT {', '.join(columns)} FROM {files}"
-        if now.key and len(now.folders) > 1:
-            order = ", ".join(f"{name} DESC NULLS LAST" for name in now.newest_by)
-            rank = f"row_number() OVER (PARTITION BY {', '.join(now.key)} ORDER BY {order})"
-            ranked = f"SELECT *, {rank} AS _rank FROM ({stored})"
-            stored = f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"
-        if now.key and DELETED in now.columns:
-            return f"SELECT * EXCEPT ({DELETED}) FROM ({stored}) WHERE NOT {DELETED}"
-        return stored
+        return f"SELECT {', '.join(columns)} FROM {files}"
 
     def replace(
         self,
@@ -144,6 +165,7 @@ class Table:
         options: Mapping[str, str] | None = None,
         gate: Gate | None = None,
         tag: str | None = None,
+        built_on: Mapping[str, int] | None = None,
     ) -> None:
         """Replace the whole content. If the write fails or the gate refuses, nothing changes."""
         before = self.manifest()
@@ -154,6 +176,7 @@ class Table:
             partition_by=partition_by,
             batches=before.batches,
             tag=tag,
+            built_on=dict(built_on or {}),
         )
         if gate:
             gate(self.scan(after, after.folders))
@@ -162,7 +185,7 @@ class Table:
     def append(self, df: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, and create the table if need be. A batch that is already in is skipped."""
         before = self.manifest()
-        if batch is None or not before.covers(batch):
+        if not before.covers(batch):
             columns = self._columns_after(before, df)
             folders = before.folders + self._write(df, before.partition_by)
             self._publish(replace(before, columns=columns, folders=folders), batch)
@@ -182,8 +205,11 @@ class Table:
     def compact(self) -> Manifest:
         """Rewrite what many appends or merges have stored as one folder of large files."""
         before = self._published()
-        rows = self._merged(before) if before.key else self.scan(before, before.folders)
-        return self._publish(replace(before, folders=self._write(rows, before.partition_by)))
+        if before.key:
+            folders = self._write_buckets(before, before.layout.arrange(self._stored_rows(before)))
+        else:
+            folders = self._write(self.scan(before, before.folders), before.partition_by)
+        return self._publish(replace(before, folders=folders))
 
     def link(self, path: str, schema: StructType) -> None:
         """Let Parquet files that lie elsewhere be the table's content, without copying them."""
@@ -211,8 +237,8 @@ class Table:
     def _bytes_in(self, folders: list[str]) -> int:
         return sum(Folder(self.spark, folder).data_bytes() for folder in folders)
 
-    def _load(self, name: str) -> Manifest:
-        return Manifest(**json.loads(self._manifests.read_text(name)))
+    def _load(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
 
     def _published(self) -> Manifest:
         manifest = self.manifest()
@@ -220,12 +246,33 @@ class Table:
             raise MissingTableError(f"No table is stored at {self.path}")
         return manifest
 
-    def _merged(self, manifest: Manifest) -> DataFrame:
-        base = self.scan(manifest, manifest.folders[:1])
-        if len(manifest.folders) <= 1:
+    def _bucketed(self, manifest: Manifest, folder: str) -> DataFrame:
+        return manifest.layout.read(self.spark, folder, manifest.schema)
+
+    def _stored_rows(self, keyed: Manifest) -> DataFrame:
+        """The base without the keys that have changed, and the recent rows."""
+        base = self._bucketed(keyed, keyed.folders[0])
+        if len(keyed.folders) == 1:
             return base
-        changes = self.scan(manifest, manifest.folders[1:])
-        return apply_changes(base, changes, manifest.key, manifest.newest_by)
+        recent = self._bucketed(keyed, keyed.folders[1])
+        if keyed.newest_by:
+            base = base.join(recent.hint("shuffle_hash"), keyed.key, "anti")
+        return recent.unionByName(base)
+
+    def _keyed_sql(self, keyed: Manifest, namespace: str) -> str:
+        names = [f"{namespace}.files_{folder.rpartition('=')[2]}" for folder in keyed.folders]
+        for name, folder in zip(names, keyed.folders, strict=True):
+            keyed.layout.declare(self.spark, name, folder, keyed.schema)
+        columns = ", ".join(f"`{name}`" for name in keyed.columns)
+        rows = f"SELECT {columns} FROM {names[0]}"
+        if len(names) > 1:
+            if keyed.newest_by:
+                kept = f"{names[0]} ANTI JOIN {names[1]} recent USING ({', '.join(keyed.key)})"
+                rows = f"SELECT /*+ SHUFFLE_HASH(recent) */ {columns} FROM {kept}"
+            rows += f" UNION ALL SELECT {columns} FROM {names[1]}"
+        if DELETED in keyed.columns:
+            return f"SELECT * EXCEPT ({DELETED}) FROM ({rows}) WHERE NOT {DELETED}"
+        return rows
 
     def _columns_after(self, before: Manifest, added: DataFrame) -> dict[str, str]:
         columns = dict(added.dtypes)
@@ -239,19 +286,27 @@ class Table:
         partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
     ) -> list[str]:
-        folder = f"{self._data}/write_id={uuid.uuid4()}"
+        folder = self._new_folder()
         df.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
         return [f"{folder}/{name}" for name in Folder(self.spark, folder).names() if "=" in name]
 
-    def _publish(self, manifest: Manifest, batch: Batch | None = None) -> Manifest:
+    def _write_buckets(self, keyed: Manifest, arranged: DataFrame) -> list[str]:
+        folder = self._new_folder()
+        keyed.layout.write(arranged, folder)
+        return [folder]
+
+    def _new_folder(self) -> str:
+        return f"{self._data}/write_id=w{uuid.uuid4().hex}"
+
+    def _publish(self, manifest: Manifest, batch: Batch | Delivery | None = None) -> Manifest:
         """Make `manifest` the successor of the version that it was derived from."""
-        published = replace(
-            manifest,
-            version=manifest.version + 1,
-            written_at=datetime.now(timezone.utc).isoformat(),
-            batches=manifest.batches | ({batch.source: batch.number} if batch else {}),
-        )
-        self._manifests.create_text(f"{published.version:010d}.json", json.dumps(asdict(published)))
-        return published
+        now = datetime.now(timezone.utc).isoformat()
+        newest = replace(manifest.after(batch), version=manifest.version + 1, written_at=now)
+        self._manifests.create_text(_manifest_name(newest.version), json.dumps(asdict(newest)))
+        return newest
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

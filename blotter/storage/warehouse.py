@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.storage.folder import Folder
 from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import scratch_path
-from blotter.storage.table import Gate, Table
+from blotter.storage.table import Table
 
 # The namespace that each layer is stored in, unless the warehouse is given another.
 DEFAULT_NAMESPACES = {
@@ -69,7 +69,9 @@ class Warehouse:
     def table(self, name: TableName) -> Table:
         return Table(self.spark, self._path(name))
 
-    def keyed(self, name: TableName, key: Sequence[str], newest_by: Sequence[str]) -> KeyedTable:
+    def keyed(
+        self, name: TableName, key: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> KeyedTable:
         return KeyedTable(self.spark, self._path(name), key, newest_by)
 
     def read(self, name: TableName) -> DataFrame:
@@ -81,19 +83,10 @@ class Warehouse:
         published = self._published_in(namespace)
         return {name: table for name, table in published.items() if not table.manifest().is_view}
 
-    def publish(
-        self,
-        name: TableName,
-        df: DataFrame,
-        *,
-        partition_by: str | None = None,
-        options: Mapping[str, str] | None = None,
-        gate: Gate | None = None,
-        tag: str | None = None,
-    ) -> DataFrame:
-        """Replace a table as a whole (see `Table.replace`) and return its stored rows."""
+    def publish(self, name: TableName, df: DataFrame, **how) -> DataFrame:
+        """Replace a table as a whole, with the options of `Table.replace`, and return its rows."""
         table = self.table(name)
-        table.replace(df, partition_by=partition_by, options=options, gate=gate, tag=tag)
+        table.replace(df, **how)
         self.register(name)
         return table.read()
 
@@ -143,15 +136,15 @@ class Warehouse:
     def _enter(self, table: Table) -> None:
         if self.catalog_prefix is None:
             return
+        namespace, name = self._catalog_parts(table.path)
+        location = {"folder": table.path.rpartition("/")[0]}
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", location)
         now = table.manifest()
         if now.is_view:
             source = ".".join(self._catalog_parts(now.source))
             select = f"SELECT {', '.join(now.expressions)} FROM {source} WHERE {now.condition}"
         else:
-            select = table.select_sql()
-        namespace, name = self._catalog_parts(table.path)
-        location = {"folder": table.path.rpartition("/")[0]}
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", location)
+            select = table.select_sql(namespace)
         self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {select}")
 
     def _catalog_parts(self, path: str) -> tuple[str, str]:

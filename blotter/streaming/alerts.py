@@ -1,4 +1,8 @@
-"""Events raised by deliveries. Both jobs expect micro-batches in the order of `load_seq`."""
+"""Events raised by deliveries, as if these were read in the order of `load_seq`.
+
+Files may land in another order. Each job notices a row that precedes one it has already applied,
+and appends a correction of what it reported for that incident.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
-from blotter.incremental.upsert import by_incident
 from blotter.jobs import job
 from blotter.models.crime_types import CATEGORIES, VIOLENT, severity_level
 from blotter.models.staging import STAGED_COLUMNS, VALID, is_staged, stage
-from blotter.models.versions import VERSION, current_versions, delivered_versions
+from blotter.models.versions import VERSION, current_versions
 from blotter.operators.grouping import first_per_group
-from blotter.operators.joins import with_known_size
 from blotter.operators.running import OrderedGroups, running_max
+from blotter.session import side_by_side
 from blotter.sources.inputs import DELIVERIES, read_input, stream_input
 from blotter.storage.scratch import materialize
 from blotter.storage.table import Batch
@@ -34,12 +37,15 @@ _ALERT = [
     "block_address",
 ]
 _ARREST = [*VERSION, "was_arrest_made"]
+_CHANGE = ["load_seq", "crime_id", "last_updated_at", "arrest_before", "arrest_after"]
+_BEFORE_STREAM = "-1 AS micro_batch"
 
 
 class ViolentAlerts(StreamJob):
     """Raises one alert per incident, when a delivery first makes it known as a violent crime.
 
-    The extract says what was known before the stream. It is read once, on the first run.
+    The extract says what was known before the stream. It is read once, on the first run. If an
+    earlier violent row lands after the alert, it is appended with `is_correction` and stands.
     """
 
     name = "violent_alerts"
@@ -47,73 +53,101 @@ class ViolentAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, extract: DataFrame) -> None:
         super().__init__(warehouse)
         self._alerts = warehouse.table(tables.VIOLENT_ALERTS)
-        self._known = warehouse.table(tables.KNOWN_INCIDENTS)
+        self._known = warehouse.keyed(tables.KNOWN_INCIDENTS, ["crime_id"], ["micro_batch"])
         if not self._known.exists():
-            ids = extract.groupBy(F.col("id").alias("crime_id"))
-            self._known.replace(ids.agg(F.expr(f"bool_or(({_IS_VIOLENT}) IS TRUE) was_violent")))
+            ids = extract.where("id IS NOT NULL").groupBy(F.col("id").alias("crime_id"))
+            known = ids.agg(F.expr(f"bool_or(({_IS_VIOLENT}) IS TRUE) AS was_violent"))
+            self._known.merge(known.selectExpr("*", "bigint(NULL) AS alert_seq", _BEFORE_STREAM))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage(stream.where(_IS_VIOLENT), keep=["load_seq", "loaded_at"]).select(*_ALERT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         firsts = materialize(first_per_group(rows, ["crime_id"], ["load_seq"]))
-        # Cut the large tables down first: with few new ids, they are then scanned but not shuffled.
-        known = self._known.read().join(firsts, "crime_id", "left_semi")
-        fresh = firsts.join(known, "crime_id", "left").where("was_violent IS NOT TRUE")
-        if self._alerts.exists():
-            raised = self._alerts.read().join(firsts, "crime_id", "left_semi")
-            fresh = fresh.join(raised, "crime_id", "left_anti")
+        fresh = materialize(
+            firsts.join(self._known.lookup(firsts), "crime_id", "left").where(
+                "was_violent IS NOT TRUE AND (alert_seq IS NULL OR load_seq < alert_seq)"
+            )
+        )
         alerts = fresh.select(
             *_ALERT,
             severity_level().alias("severity_level"),
             F.isnotnull("was_violent").alias("reclassified"),
+            F.isnotnull("alert_seq").alias("is_correction"),
         )
         self._alerts.append(alerts, batch)
+        alerted = fresh.selectExpr("crime_id", "was_violent", "load_seq AS alert_seq")
+        self._known.merge(alerted.withColumn("micro_batch", F.lit(batch.number)), batch)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        standing = first_per_group(self._alerts.read(), ["crime_id"], ["load_seq"])
+        return standing.drop("is_correction")
 
 
 class ArrestChanges(StreamJob):
     """Emits an event when a row that isn't outdated changes an incident's arrest flag.
 
-    Each incident starts at its current version in the extract, which is read on the first run.
+    Each incident starts at its current version in the extract, which is read on the first run. If
+    a row lands after a later one of its incident, that incident alone is replayed from the start.
+    Events are appended with the `weight` 1, and again with -1 if a replay withdraws them.
     """
 
     name = "arrest_changes"
 
     def __init__(self, warehouse: Warehouse, extract: DataFrame) -> None:
         super().__init__(warehouse)
-        self._held = by_incident(warehouse, tables.HELD_ARRESTS)
+        self._changes = warehouse.table(tables.ARREST_CHANGES)
+        self._applied = warehouse.table(tables.APPLIED_ARRESTS)
+        self._held = warehouse.keyed(tables.HELD_ARRESTS, ["crime_id"], ["micro_batch"])
         if not self._held.exists():
-            self._held.create(current_versions(stage(extract)).select("crime_id", *_ARREST))
+            initial = current_versions(stage(extract)).withColumn("initial", F.struct(*_ARREST))
+            state = ["initial AS version", "bigint(NULL) AS last_seq", "initial", _BEFORE_STREAM]
+            self._held.merge(initial.selectExpr("crime_id", *state))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stage(stream, keep=["load_seq"]).select("crime_id", *_ARREST)
+        staged = stage(stream, keep=["load_seq"])
+        return staged.select("crime_id", "load_seq", F.struct(*_ARREST).alias("version"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        held = self._held.lookup(with_known_size(rows.select("crime_id").distinct()))
-        timeline = materialize(
-            held.selectExpr("*", "false AS is_new").union(rows.selectExpr("*", "true AS is_new"))
+        rows = materialize(rows.withColumn("micro_batch", F.lit(batch.number)))
+        arrivals = rows.groupBy("crime_id").agg(
+            F.min("load_seq").alias("first_new_seq"),
+            F.max("load_seq").alias("last_new_seq"),
+            F.max("version").alias("new_version"),
+        )
+        incidents = materialize(
+            arrivals.join(self._held.lookup(arrivals), "crime_id", "left").withColumn(
+                "is_late", F.expr("(first_new_seq < last_seq) IS TRUE")
+            )
+        )
+        events = self._events(rows, incidents, batch)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self._changes.append(events, batch),
+            lambda: self._applied.append(rows, batch),
         )
-        # Whatever was accepted last is the greatest version so far, so no row needs a loop.
-        groups = OrderedGroups.of(timeline, ["crime_id"], ["is_new", "load_seq"])
-        compared = groups.before(held=running_max(F.struct(*_ARREST))).rows()
-        changes = compared.where(
-            "held IS NOT NULL AND NOT held.was_arrest_made <=> was_arrest_made"
-            " AND (held.last_updated_at IS NULL OR last_updated_at >= held.last_updated_at)"
-        ).selectExpr(
-            "load_seq",
+        held = incidents.selectExpr(
             "crime_id",
-            "last_updated_at",
-            "held.was_arrest_made AS arrest_before",
-            "was_arrest_made AS arrest_after",
+            "greatest(version, new_version) AS version",
+            "greatest(last_seq, last_new_seq) AS last_seq",
+            "initial",
+            f"{batch.number} AS micro_batch",
         )
-        self.warehouse.table(tables.ARREST_CHANGES).append(changes, batch)
-        self._held.merge(delivered_versions(timeline.where("is_new").drop("is_new")), batch)
+        self._held.merge(held, batch)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(tables.ARREST_CHANGES)
+        return _net(self._changes.read()).drop("weight")
+
+    def _events(self, rows: DataFrame, incidents: DataFrame, batch: Batch) -> DataFrame:
+        starts = incidents.selectExpr("crime_id", "if(is_late, initial, version) AS version")
+        late = incidents.where("is_late")
+        if late.isEmpty():
+            return _flag_changes(starts, rows)
+        applied = self._applied.read().where(F.col("micro_batch") < batch.number)
+        earlier = applied.join(late, "crime_id", "semi")
+        reported = self._changes.read().join(late, "crime_id", "semi")
+        withdrawn = reported.withColumn("weight", -F.col("weight"))
+        return _net(_flag_changes(starts, rows.unionByName(earlier)).unionByName(withdrawn))
 
 
 @job
@@ -128,3 +162,26 @@ def stream_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deliveries as a stream, and return every change of an arrest flag."""
     changes = ArrestChanges(Warehouse.scratch(spark), read_input(spark, data_dir))
     return changes.catch_up(stream_input(spark, data_dir, DELIVERIES))
+
+
+def _flag_changes(starts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The events of some rows, given the version, if any, that each incident holds before them."""
+    timeline = materialize(rows.unionByName(starts, allowMissingColumns=True))
+    # Whatever was accepted last is the greatest version so far, so no row needs a loop.
+    groups = OrderedGroups.of(timeline, ["crime_id"], ["load_seq"])
+    compared = groups.before(held=running_max("version")).rows()
+    return (
+        compared.select("crime_id", "held", "version.*")
+        .where("held IS NOT NULL AND NOT held.was_arrest_made <=> was_arrest_made")
+        .where("held.last_updated_at IS NULL OR last_updated_at >= held.last_updated_at")
+        .selectExpr(
+            *_CHANGE[:3],
+            "held.was_arrest_made AS arrest_before",
+            "was_arrest_made AS arrest_after",
+            "1L AS weight",
+        )
+    )
+
+
+def _net(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_CHANGE).agg(F.sum("weight").alias("weight")).where("weight != 0")

@@ -13,8 +13,9 @@ from blotter.operators.joins import lookup_join, union_all, with_known_size
 from blotter.operators.versions import DELETED
 from blotter.session import side_by_side
 from blotter.sources.inputs import DELIVERIES, stream_input
+from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import materialize
-from blotter.storage.table import Batch, Table
+from blotter.storage.table import Batch
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming.job import StreamJob
 
@@ -44,24 +45,24 @@ class BlockBursts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         bursts = self.warehouse.keyed(tables.BLOCK_BURSTS, _BURST, ["micro_batch"])
-        log = self.warehouse.table(tables.BLOCK_EVENTS)
-        tallies = self.warehouse.table(tables.SLOT_TALLIES)
-        retimed = self.warehouse.table(tables.RETIMED_EVENTS)
+        log = self.warehouse.keyed(tables.BLOCK_EVENTS, _INCIDENT)
+        tallies = self.warehouse.keyed(tables.SLOT_TALLIES, ["block_address"])
+        retimed = self.warehouse.keyed(tables.RETIMED_EVENTS, _SLOT)
         micro_batch = F.lit(batch.number)
 
         events = materialize(_with_earlier_events(rows, log))
         new = events.where("is_new").drop("is_new")
         side_by_side(
             rows.sparkSession,
-            lambda: tallies.append(_tally(new).withColumn("micro_batch", micro_batch), batch),
-            lambda: retimed.append(_newly_retimed(events), batch),
+            lambda: tallies.merge(_tally(new).withColumn("micro_batch", micro_batch), batch),
+            lambda: retimed.merge(_newly_retimed(events), batch),
         )
-        slots = materialize(_slots_of_changed_bursts(tallies.read(), batch.number))
-        changes = _counted(slots, retimed.read()).withColumn(DELETED, F.lit(False))
+        slots = materialize(_slots_of_changed_bursts(tallies.lookup(new), batch.number))
+        changes = _counted(slots, retimed.lookup(slots)).withColumn(DELETED, F.lit(False))
         if bursts.exists():
-            changes = union_all([changes, _absorbed(bursts.read(), slots)])
+            changes = union_all([changes, _absorbed(bursts, slots)])
         bursts.merge(changes.withColumn("micro_batch", micro_batch), batch)
-        log.append(new, batch)
+        log.merge(new, batch)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(tables.BLOCK_BURSTS).drop("micro_batch")
@@ -74,13 +75,11 @@ def stream_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return BlockBursts(Warehouse.scratch(spark)).catch_up(deliveries)
 
 
-def _with_earlier_events(rows: DataFrame, log: Table) -> DataFrame:
+def _with_earlier_events(rows: DataFrame, log: KeyedTable) -> DataFrame:
     """All distinct events of the micro-batch's incidents, and whether each `is_new`."""
     sightings = rows.withColumn("is_new", F.lit(True))
     if log.exists():
-        incidents = materialize(rows.select(*_INCIDENT).distinct())
-        earlier = log.read().join(incidents, _INCIDENT, "left_semi")
-        sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        sightings = sightings.unionByName(log.lookup(rows).withColumn("is_new", F.lit(False)))
     return sightings.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
 
 
@@ -104,16 +103,12 @@ def _newly_retimed(events: DataFrame) -> DataFrame:
 
 def _slots_of_changed_bursts(tallies: DataFrame, micro_batch: int) -> DataFrame:
     """All slots, with their `burst_start`, of the bursts that hold an event of the micro-batch."""
-    blocks = tallies.where(F.col("micro_batch") == micro_batch).select("block_address").distinct()
-    slots = (
-        tallies.join(blocks, "block_address", "left_semi")
-        .groupBy(*_SLOT)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("events").alias("events"),
-            F.max("micro_batch").alias("micro_batch"),
-        )
+    slots = tallies.groupBy(*_SLOT).agg(
+        F.min("first").alias("first"),
+        F.collect_set("first").alias("firsts_so_far"),
+        F.max("last").alias("last"),
+        F.sum("events").alias("events"),
+        F.max("micro_batch").alias("micro_batch"),
     )
     in_time = Window.partitionBy("block_address").orderBy("slot")
     gap = F.col("first") - F.lag("last").over(in_time)
@@ -123,7 +118,7 @@ def _slots_of_changed_bursts(tallies: DataFrame, micro_batch: int) -> DataFrame:
         .withColumn("burst_start", F.max("opening").over(in_time))
         .withColumn("changed_in", F.max("micro_batch").over(Window.partitionBy(*_BURST)))
         .where(F.col("changed_in") == micro_batch)
-        .select(*_SLOT, "burst_start", "last", "events")
+        .select(*_SLOT, "burst_start", "firsts_so_far", "last", "events")
     )
 
 
@@ -140,8 +135,8 @@ def _counted(slots: DataFrame, retimed: DataFrame) -> DataFrame:
     return bursts.where("incidents > 1")
 
 
-def _absorbed(stored: DataFrame, slots: DataFrame) -> DataFrame:
+def _absorbed(bursts: KeyedTable, slots: DataFrame) -> DataFrame:
     """Deletions for the stored bursts that are now part of one that starts earlier."""
-    starts = stored.select(*_BURST, period_number("burst_start", MAX_GAP_SECONDS).alias("slot"))
-    moved = starts.join(slots.selectExpr(*_SLOT, "burst_start AS new_start"), _SLOT)
-    return moved.where("new_start < burst_start").select(*_BURST, F.lit(True).alias(DELETED))
+    once_first = slots.selectExpr("block_address", "burst_start", "explode(firsts_so_far) AS first")
+    passed = once_first.where("first > burst_start").select("block_address", "first").toDF(*_BURST)
+    return bursts.lookup(passed).select(*_BURST, F.lit(True).alias(DELETED))

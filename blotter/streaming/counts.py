@@ -50,18 +50,19 @@ class DailyDistrictCounts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         versions = by_incident(self.warehouse, tables.COUNTED_VERSIONS)
-        counts = self.warehouse.keyed(tables.DAILY_DISTRICT_COUNTS, _DISTRICT_DAY, ["micro_batch"])
+        counts = self.warehouse.keyed(tables.DAILY_DISTRICT_COUNTS, ["cell"], ["micro_batch"])
+        # A struct is a key even where the district is null.
+        cell = F.struct(*_DISTRICT_DAY).alias("cell")
         offered = materialize(delivered_versions(rows))
         if versions.exists():
             held = materialize(versions.lookup(offered))
             winners = delivered_versions(held.unionByName(offered))
             changes = union_all([_contributions(winners, 1), _contributions(held, -1)])
-            touched = changes.select(*_DISTRICT_DAY).distinct()
-            changes = union_all([changes, counts.lookup(touched)])
+            changes = union_all([changes, counts.lookup(changes.select(cell))])
         else:
             changes = _contributions(offered, 1)
         totals = changes.groupBy(*_DISTRICT_DAY).agg(*sum_totals())
-        marks = {DELETED: F.col("incidents") == 0, "micro_batch": F.lit(batch.number)}
+        marks = {"cell": cell, DELETED: F.col("incidents") == 0, "micro_batch": F.lit(batch.number)}
         counts.merge(totals.withColumns(marks), batch)
         versions.merge(offered, batch)
 
@@ -103,14 +104,14 @@ class QualityMonitor(StreamJob):
         return days.withColumn("valid_share", ratio("valid_rows", "delivered_rows"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        days = self.warehouse.keyed(tables.DELIVERY_QUALITY, ["load_date"], ["delivered_rows"])
+        days = self.warehouse.keyed(tables.DELIVERY_QUALITY, ["day"], ["delivered_rows"])
         if days.manifest().covers(batch):
             # Spark saves a micro-batch's state only as its rows are consumed.
             rows.write.format("noop").mode("append").save()
-        days.merge(rows, batch)
+        days.merge(rows.withColumn("day", F.struct("load_date")), batch)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(tables.DELIVERY_QUALITY)
+        return self.warehouse.read(tables.DELIVERY_QUALITY).drop("day")
 
 
 @job

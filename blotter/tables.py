@@ -39,6 +39,7 @@ DELIVERY_QUALITY = TableName("monitoring", "delivery_quality")
 COUNTED_VERSIONS = TableName("state", "counted_versions")
 KNOWN_INCIDENTS = TableName("state", "known_incidents")
 HELD_ARRESTS = TableName("state", "held_arrests")
+APPLIED_ARRESTS = TableName("state", "applied_arrests")
 BLOCK_EVENTS = TableName("state", "block_events")
 SLOT_TALLIES = TableName("state", "slot_tallies")
 RETIMED_EVENTS = TableName("state", "retimed_events")

@@ -21,7 +21,7 @@ class FlakyWarehouse(Warehouse):
     def table(self, name):
         return self._flaky(name, super().table(name))
 
-    def keyed(self, name, key, newest_by):
+    def keyed(self, name, key, newest_by=()):
         return self._flaky(name, super().keyed(name, key, newest_by))
 
     def _flaky(self, name: TableName, table: Table) -> Table:

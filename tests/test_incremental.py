@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
 from hashlib import md5
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.incremental.backfill import reload_years, store_by_year
@@ -12,7 +14,10 @@ from blotter.incremental.star import refresh_star
 from blotter.incremental.upsert import upsert
 from blotter.models.crime_types import OFFENSE
 from blotter.models.locations import COORDINATES, LOCATION, issued_locations
+from blotter.plans.build import Build
+from blotter.session import side_by_side
 from blotter.sources.inputs import DELIVERIES, read_input
+from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_as_stated, assert_same_rows, stated_rows
 from tests.faults import FlakyWarehouse, Stop
 from tests.rows import incident, raw_frame
@@ -43,6 +48,30 @@ def test_an_upsert_goes_on_after_its_last_batch(warehouse, awkward_dir, sources)
     assert warehouse.table(tables.CURRENT_INCIDENTS).manifest() == finished
 
 
+@pytest.mark.parametrize(
+    "early", ["batch_no != 3", "batch_no != 3 OR load_seq % 20 = 0"], ids=["late", "half"]
+)
+def test_a_batch_that_lands_late_or_in_halves_is_merged(spark, awkward_dir, sources, early):
+    extract, deliveries = sources
+    warehouse = Warehouse.scratch(spark)
+    assert deliveries.where(early).count() < deliveries.count()
+
+    def in_two_runs(merge):
+        merge(warehouse, extract, deliveries.where(early))
+        return merge(warehouse, extract, deliveries)
+
+    merges = (partial(in_two_runs, merge) for merge in (upsert, refresh_star))
+    versions, _ = side_by_side(spark, *merges)
+    assert_as_stated(versions, awkward_dir, "upsert_incidents")
+    assert_star_is_current(warehouse, awkward_dir)
+
+
+def test_rows_without_a_batch_number_are_merged(warehouse, awkward_dir, sources):
+    extract, deliveries = sources
+    unnumbered = deliveries.withColumn("batch_no", F.expr("if(batch_no = 1, 1, NULL)"))
+    assert_as_stated(upsert(warehouse, extract, unnumbered), awkward_dir, "upsert_incidents")
+
+
 def test_a_stopped_star_refresh_ends_with_the_current_versions(spark, awkward_dir, sources):
     extract, deliveries = sources
     warehouse = FlakyWarehouse.scratch(spark)
@@ -51,15 +80,21 @@ def test_a_stopped_star_refresh_ends_with_the_current_versions(spark, awkward_di
     warehouse.stop_before(tables.FACT, batch_no=4)
     with pytest.raises(Stop):
         refresh_star(warehouse, extract, deliveries)
-    assert warehouse.table(tables.FACT).manifest().batches == {DELIVERIES: 3}
-    fact = refresh_star(warehouse, extract, deliveries).collect()
+    assert [one[0] for one in warehouse.table(tables.FACT).manifest().deliveries] == [1, 2, 3]
+    refresh_star(warehouse, extract, deliveries)
+    assert early_keys < set(issued_locations(warehouse.read(tables.DIM_LOCATION)).collect())
+    assert_star_is_current(warehouse, awkward_dir)
+    with pytest.raises(ValueError, match="can't be renumbered"):
+        Build(warehouse).run("dimensions")
+
 
+def assert_star_is_current(warehouse, data_dir):
+    fact = warehouse.read(tables.FACT).collect()
     issued = issued_locations(warehouse.read(tables.DIM_LOCATION)).collect()
     places = {row.location_key: row[:-1] for row in issued}
-    assert early_keys < set(issued)
     assert len(issued) == len(places) == len(set(places.values()))
 
-    current = stated_rows(awkward_dir, "upsert_incidents")
+    current = stated_rows(data_dir, "upsert_incidents")
     assert len({row.crime_id for row in fact}) == len(fact)
     assert {
         row.crime_id: (places[row.location_key], row.crime_type_key, row.last_updated_at)

@@ -8,7 +8,6 @@ import pytest
 
 from blotter import tables
 from blotter.session import local_frame, side_by_side
-from blotter.storage import keyed
 from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import CHECKPOINT_SETTING, materialize, passing_steps, shared_folder
 from blotter.storage.table import Batch, MissingTableError, Table
@@ -85,7 +84,7 @@ def test_of_two_writers_the_slower_one_fails(spark, table):
 def test_a_batch_is_appended_once_even_after_compacting(spark, table):
     table.append(numbers(spark, 1), Batch("feed", 0))
     table.append(numbers(spark, 1), Batch("other feed", 0))
-    assert_same_rows(spark.sql(table.select_sql()), [(1,), (1,)])
+    assert_same_rows(spark.sql(table.select_sql("default")), [(1,), (1,)])
     assert len(table.compact().folders) == 1
     table.append(numbers(spark, 1), Batch("feed", 0))
     assert_same_rows(table.read(), [(1,), (1,)])
@@ -93,23 +92,28 @@ def test_a_batch_is_appended_once_even_after_compacting(spark, table):
         table.append(numbers(spark, 1).toDF("other"))
 
 
+def test_the_newest_of_any_number_of_manifests_is_found(spark, table):
+    for version in range(1, 11):
+        table.link("elsewhere", numbers(spark).schema)
+        assert table.manifest().version == version
+
+
 def test_merges_insert_update_and_delete_but_ignore_older_versions(spark, keyed_table):
-    keyed_table.create(versions(spark, (1, 5, False), (2, 5, False), (None, None, False)))
-    changes = versions(spark, (1, 4, False), (2, 7, True), (3, 1, False), (None, 1, False))
+    keyed_table.merge(versions(spark, (1, 5, False), (2, 5, False), (4, None, False)))
+    changes = versions(spark, (1, 4, False), (2, 7, True), (3, 1, False), (4, 1, False))
     keyed_table.merge(changes, Batch("feed", 1))
     assert_same_rows(keyed_table.lookup(changes.where("id < 3")), [(1, 5)])
     keyed_table.compact()
     keyed_table.merge(versions(spark, (2, 6, False)), Batch("feed", 2))
-    assert_same_rows(keyed_table.read(), [(1, 5), (3, 1), (None, 1)])
+    assert_same_rows(keyed_table.read(), [(1, 5), (3, 1), (4, 1)])
 
 
 @pytest.mark.parametrize("base_rows, keeps_base", [(4, False), (50_000, True)])
-def test_small_increments_are_folded_without_rewriting_a_large_base(
-    spark, keyed_table, monkeypatch, base_rows, keeps_base
+def test_small_increments_are_merged_without_rewriting_a_large_base(
+    spark, keyed_table, base_rows, keeps_base
 ):
-    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
     columns = ["CAST(id AS INT) AS id", "0 AS version", "false AS is_deleted"]
-    keyed_table.create(spark.range(base_rows, numPartitions=1).selectExpr(*columns))
+    keyed_table.merge(spark.range(base_rows, numPartitions=1).selectExpr(*columns))
     [base] = keyed_table.manifest().folders
     for number in (1, 2):
         changes = versions(spark, (0, number, False), (number, 1, False))
@@ -128,9 +132,8 @@ def test_the_catalog_follows_what_is_published(spark, warehouse):
 
 def test_a_new_catalog_shows_merged_tables_and_views(spark, warehouse):
     facts = warehouse.keyed(tables.FACT, ["id"], ["version"])
-    facts.create(versions(spark, (1, 1, False), (2, 1, False), (3, 1, False)))
-    changes = versions(spark, (1, 2, False), (2, 2, True)).selectExpr("*", "id AS batch_no")
-    facts.merge_batches(changes, "feed", "batch_no")
+    facts.merge(versions(spark, (1, 1, False), (2, 1, False), (3, 1, False)))
+    facts.merge(versions(spark, (1, 2, False), (2, 2, True)))
     warehouse.publish_view(tables.DIM_CASE, tables.FACT, ["-id AS id"], "version > 1")
 
     Warehouse(spark, warehouse.root, catalog_prefix="reopened_").register_all()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from tests.ahead import run_ahead
 from tests.awkward import awkward_tables
 from tests.compare import assert_as_stated, assert_same_rows
 from tests.faults import FlakyWarehouse
-from tests.rows import dated, delivered, incident, write_tables
+from tests.rows import dated, delivered, incident, raw_frame, write_tables
 
 # Each statement, the stream that must end in its result, and the last table that the stream writes.
 STREAMS = {
@@ -28,23 +29,26 @@ STREAMS = {
     "stream_daily_district_counts": (DailyDistrictCounts, tables.COUNTED_VERSIONS),
     "stream_quality_monitor": (QualityMonitor, tables.DELIVERY_QUALITY),
     "stream_block_bursts": (BlockBursts, tables.BLOCK_EVENTS),
-    "stream_violent_alerts": (ViolentAlerts, tables.VIOLENT_ALERTS),
+    "stream_violent_alerts": (ViolentAlerts, tables.KNOWN_INCIDENTS),
     "stream_arrest_changes": (ArrestChanges, tables.HELD_ARRESTS),
 }
+ALERTS = ("stream_violent_alerts", "stream_arrest_changes")
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, tmp_path_factory):
     rows = awkward_tables(seed=2)
-    in_order = write_tables(tmp_path_factory.mktemp("in-order"), rows, files=3, dealt=False)
-    mixed = write_tables(tmp_path_factory.mktemp("mixed"), rows, files=3)
-
-    def check(statement):
+    backwards = {name: some[::-1] for name, some in rows.items()}
+    folders = {
+        "mixed": write_tables(tmp_path_factory.mktemp("mixed"), rows, files=3),
+        "in order": write_tables(tmp_path_factory.mktemp("in-order"), rows, 3, dealt=False),
+        "reversed": write_tables(tmp_path_factory.mktemp("reversed"), backwards, 3, dealt=False),
+    }
+
+    def check(statement, landing):
         kind, last_table = STREAMS[statement]
-        warehouse = FlakyWarehouse.scratch(spark)
-        follows_extract = kind in (ViolentAlerts, ArrestChanges)
-        folder = in_order if follows_extract else mixed
-        extract = [read_input(spark, folder)] if follows_extract else []
+        warehouse, folder = FlakyWarehouse.scratch(spark), folders[landing]
+        extract = [read_input(spark, folder)] if statement in ALERTS else []
         source = CSV_LINES if kind is CsvLoader else DELIVERIES
 
         def run():
@@ -60,8 +64,10 @@ def checks(request, spark, tmp_path_factory):
     yield from run_ahead(request, test_a_restarted_stream_ends_like_one_batch, check)
 
 
-@pytest.mark.parametrize("statement", STREAMS)
-def test_a_restarted_stream_ends_like_one_batch(request, checks, statement):
+@pytest.mark.parametrize(
+    "statement, landing", [*product(STREAMS, ["mixed"]), *product(ALERTS, ["in order", "reversed"])]
+)
+def test_a_restarted_stream_ends_like_one_batch(request, checks, statement, landing):
     checks[request.node.name].result()
 
 
@@ -85,3 +91,21 @@ def test_a_late_event_unites_two_bursts_and_a_retimed_incident_counts_once(strai
     stream = stream_input(strained, folder, DELIVERIES, files_per_batch=1)
     bursts = BlockBursts(Warehouse.scratch(strained)).catch_up(stream).drop("block_address")
     assert_same_rows(bursts, [(datetime(2025, 3, 5), datetime(2025, 3, 12), 5, 4)])
+
+
+def test_a_row_that_lands_late_withdraws_the_event_that_it_refutes(spark, warehouse, tmp_path):
+    backwards = delivered([incident(arrest=True)], [incident(arrest=True)])[::-1]
+    folder = write_tables(tmp_path, {DELIVERIES: backwards}, files=2, dealt=False)
+    stream = stream_input(spark, folder, DELIVERIES, files_per_batch=1)
+    standing = ArrestChanges(warehouse, raw_frame(spark, incident())).catch_up(stream)
+    assert_same_rows(standing.select("load_seq", "arrest_after"), [(0, True)])
+    appended = warehouse.read(tables.ARREST_CHANGES).select("load_seq", "weight")
+    assert_same_rows(appended, [(10, 1), (10, -1), (0, 1)])
+
+
+def test_the_stager_sets_unreadable_dates_aside(spark, warehouse, tmp_path):
+    rows = delivered([incident(1), incident(2, date_text="soon"), incident(3, date_text=None)])
+    stream = stream_input(spark, write_tables(tmp_path, {DELIVERIES: rows}), DELIVERIES)
+    assert_same_rows(DeliveryStager(warehouse).catch_up(stream).select("crime_id"), [(1,), (3,)])
+    set_aside = warehouse.read(tables.UNREADABLE_DELIVERIES)
+    assert_same_rows(set_aside.select("id", "date_text"), [(2, "soon")])
