@@ -31,8 +31,10 @@ _TYPE_PRIOR_INCIDENTS = 2
 # The precision of the normal prior on each coefficient. It fades as the training rows grow.
 _PRIOR_PRECISION = 10.0
 _HASHED_FEATURES = 2**13
-# More iterations than this lower the held-out error by less than one percent.
-_ITERATIONS = 20
+
+
+class NotConvergedError(RuntimeError):
+    """A fit used up its iterations before it met its tolerance."""
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,14 @@ class ArrestModel:
     regression: PipelineModel | None = None
 
     @classmethod
-    def fit(cls, valid: DataFrame) -> ArrestModel:
-        """Learn from the rows whose outcome is known. If all agree, only the rates are fitted."""
+    def fit(
+        cls, valid: DataFrame, tolerance: float = 1e-3, max_iterations: int = 1000
+    ) -> ArrestModel:
+        """Learn from the rows whose outcome is known. If all agree, only the rates are fitted.
+
+        The solver stops once its gradient, or its gain over the recent iterations, is less than
+        `tolerance` times the loss. If that takes `max_iterations`, `NotConvergedError` is raised.
+        """
         known = _with_features(valid.where("was_arrest_made IS NOT NULL"))
         label = F.col("was_arrest_made").cast("int").alias("label")
         cells = materialize(known.groupBy(*FEATURES, label).count())
@@ -74,9 +82,12 @@ class ArrestModel:
             weightCol="count",
             regParam=_PRIOR_PRECISION / rows,
             standardization=False,
-            maxIter=_ITERATIONS,
+            tol=tolerance,
+            maxIter=max_iterations,
         )
         fitted = Pipeline(stages=[hasher, regression]).fit(model._with_type_rate(cells))
+        if fitted.stages[-1].summary.totalIterations >= max_iterations:
+            raise NotConvergedError(f"No fit within {tolerance} after {max_iterations} iterations")
         return cls(overall_rate, rates, fitted)
 
     def score(self, valid: DataFrame) -> DataFrame:

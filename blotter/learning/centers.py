@@ -17,25 +17,26 @@ from blotter.models.staging import HAS_GRID_POINT, read_valid
 from blotter.operators.grouping import by_frequency
 from blotter.storage.scratch import materialize
 
-# Stop once a step saves less than this share of the cost, and in any case after so many steps.
 MIN_GAIN = 0.005
-MAX_STEPS = 50
 
 Point = tuple[float, float]
 
 _MEAN_POINT = ("sum(weight * x) / sum(weight) AS mean_x", "sum(weight * y) / sum(weight) AS mean_y")
 
 
-def place_centers(valid: DataFrame, count: int) -> DataFrame:
+def place_centers(valid: DataFrame, count: int, min_gain: float = MIN_GAIN) -> DataFrame:
     """`count` centers, numbered from west to east, with their incidents and squared distances.
 
-    Every center has an incident, so there are fewer if there are fewer distinct points.
+    Every center has an incident, so there are fewer if there are fewer distinct points. The search
+    ends only when a step saves no more than the share `min_gain` of the cost, which must happen.
     """
+    if not 0 < min_gain < 1:
+        raise ValueError("The least gain is a share between 0 and 1")
     located = valid.where(HAS_GRID_POINT).selectExpr(
         "district", "CAST(x_coordinate AS DOUBLE) AS x", "CAST(y_coordinate AS DOUBLE) AS y"
     )
     points = materialize(located.groupBy("district", "x", "y").agg(F.count("*").alias("weight")))
-    centers = _improve(points, _district_means(points, count) or [(0.0, 0.0)], count)
+    centers = _improve(points, _district_means(points, count) or [(0.0, 0.0)], count, min_gain)
     return (
         _assign(points, centers)
         .groupBy("center_no", "center_x", "center_y")
@@ -56,10 +57,10 @@ def _district_means(points: DataFrame, count: int) -> list[Point]:
     return [(district.mean_x, district.mean_y) for district in busiest]
 
 
-def _improve(points: DataFrame, centers: list[Point], count: int) -> list[Point]:
+def _improve(points: DataFrame, centers: list[Point], count: int, min_gain: float) -> list[Point]:
     """Move each center to the mean of its points, and split the costliest while any are missing."""
     cost_before = math.inf
-    for _ in range(MAX_STEPS):
+    while True:
         clusters = _assign(points, centers).groupBy("center_x", "center_y")
         figures = [F.sum("cost").alias("cost"), *map(F.expr, _MEAN_POINT)]
         if len(centers) < count:
@@ -68,19 +69,17 @@ def _improve(points: DataFrame, centers: list[Point], count: int) -> list[Point]
                 F.expr("min(x) < max(x) OR min(y) < max(y) AS can_split"),
             ]
         found = clusters.agg(*figures).collect()
-        in_use = [(cluster.center_x, cluster.center_y) for cluster in found]
         cost = sum(cluster.cost for cluster in found)
 
         added = []
         if len(centers) < count:
             splittable = sorted((one for one in found if one.can_split), key=lambda one: -one.cost)
             added = [(one.outlier.x, one.outlier.y) for one in splittable[: count - len(found)]]
-            if not added and all((one.mean_x, one.mean_y) in in_use for one in found):
-                break
-        elif len(found) == count and cost >= (1 - MIN_GAIN) * cost_before:
-            break
+            if not added:
+                return [(one.outlier.x, one.outlier.y) for one in found] or centers
+        elif len(found) == count and cost >= (1 - min_gain) * cost_before:
+            return centers
         centers, cost_before = [(one.mean_x, one.mean_y) for one in found] + added, cost
-    return in_use or centers
 
 
 def _assign(points: DataFrame, centers: list[Point]) -> DataFrame:

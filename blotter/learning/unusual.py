@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import day_part
 from blotter.jobs import job
-from blotter.models.staging import read_valid
+from blotter.models.staging import HAS_GRID_POINT, read_valid
 from blotter.operators.joins import lookup_join
 from blotter.storage.scratch import materialize
 
@@ -19,7 +19,13 @@ PAIRS = (
     ("location_description", "day_part"),
     ("location_description", "district"),
     ("beat", "district"),
+    ("beat", "ward"),
+    ("beat", "community_area"),
+    ("district", "map_square"),
 )
+MAP_SQUARE_FEET = 10_000
+# A block counts for at most this many times the incidents of the mean block.
+BLOCK_LIMIT = 3.0
 
 # Added to the seen and the expected count, so that a few chance incidents prove nothing.
 _SMOOTHING = 1.0
@@ -31,11 +37,20 @@ def unusual_scores(valid: DataFrame) -> DataFrame:
     For each of the `PAIRS`, the other incidents with the same two values are set against the number
     that chance would give. The score adds up the logarithms of the shortfalls: 0 for an ordinary
     incident, and about 3 for one pair that is twenty times too rare. A null is no evidence.
+
+    The incidents of a very busy block share the weight that `BLOCK_LIMIT` allows it. Otherwise its
+    kind of place would seem common all over the city, and too rare in every other district.
     """
     attributes = list(dict.fromkeys(name for pair in PAIRS for name in pair))
-    timed = valid.withColumn("day_part", day_part("incident_datetime"))
-    incidents = timed.select("crime_id", "incident_datetime", *attributes)
-    surprises = materialize(_surprises(incidents))
+    square = ", ".join(f"floor({axis}_coordinate / {MAP_SQUARE_FEET})" for axis in "xy")
+    derived = {
+        "day_part": day_part("incident_datetime"),
+        "ward": F.col("ward").cast("string"),
+        "map_square": F.expr(f"if({HAS_GRID_POINT}, concat_ws('/', {square}), NULL)"),
+    }
+    shown = ["crime_id", "incident_datetime", "block_address", *attributes]
+    incidents = materialize(valid.withColumns(derived).select(*shown))
+    surprises = materialize(_surprises(_with_weight(incidents)))
 
     rows = incidents
     for no, (left, right) in enumerate(PAIRS):
@@ -62,15 +77,31 @@ def unusual_incident_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_scores(read_valid(spark, data_dir))
 
 
+def _with_weight(incidents: DataFrame) -> DataFrame:
+    sizes = materialize(incidents.dropna(subset="block_address").groupBy("block_address").count())
+    limit = BLOCK_LIMIT * (sizes.agg(F.avg("count")).first()[0] or 0)
+    busy = sizes.where(F.col("count") > limit)
+    weights = busy.select("block_address", (limit / F.col("count")).alias("weight"))
+    weighted = lookup_join(incidents, weights, ["block_address"], spread_by=["crime_id"])
+    return weighted.fillna(1.0, "weight")
+
+
 def _surprises(incidents: DataFrame) -> DataFrame:
-    """The pairs of values that are rarer than chance, counted for all `PAIRS` in one scan."""
+    """The pairs of values that are rarer than chance, weighed for all `PAIRS` in one scan."""
     stacked = ", ".join(f"{no}, {left}, {right}" for no, (left, right) in enumerate(PAIRS))
-    pairs = incidents.selectExpr(f"stack({len(PAIRS)}, {stacked}) AS (pair_no, one, other)")
-    counts = pairs.dropna().groupBy("pair_no", "one", "other").count()
-    with_one, with_other, in_all = (
-        F.sum("count").over(Window.partitionBy("pair_no", *within)).cast("double")
-        for within in (["one"], ["other"], [])
+    pair = f"stack({len(PAIRS)}, {stacked}) AS (pair_no, one, other)"
+    pairs = incidents.selectExpr("weight", pair).dropna().groupBy("pair_no", "one", "other")
+    seen = materialize(pairs.agg(F.sum("weight").alias("seen")))
+    totals = seen.groupBy("pair_no").agg(F.sum("seen").alias("in_all"))
+
+    def others(weight: Column) -> Column:
+        return F.greatest(weight - 1, F.lit(0.0))
+
+    with_one, with_other = (
+        others(F.sum("seen").over(Window.partitionBy("pair_no", side))) for side in ("one", "other")
     )
-    expected = (with_one - 1) * (with_other - 1) / in_all
-    surprise = F.ln((expected + _SMOOTHING) / (F.col("count") - 1 + _SMOOTHING))
-    return counts.withColumn("surprise", surprise).where("surprise > 0").drop("count")
+    expected = with_one * with_other / F.col("in_all")
+    surprise = F.ln((expected + _SMOOTHING) / (others(F.col("seen")) + _SMOOTHING))
+    # There is one total for each of the `PAIRS`.
+    scored = seen.join(F.broadcast(totals), "pair_no").withColumn("surprise", surprise)
+    return scored.where("surprise > 0").drop("seen", "in_all")

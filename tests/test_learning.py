@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.learning.arrests import ArrestModel, predict_arrest
+from blotter.learning.arrests import ArrestModel, NotConvergedError, predict_arrest
 from blotter.learning.centers import incident_centers, place_centers
 from blotter.learning.forecast import district_forecast
 from blotter.learning.segments import beat_segments
@@ -58,6 +58,14 @@ def test_an_arrest_score_ignores_the_outcome_and_copes_with_unseen_values(spark)
     assert chances[1] == chances[2] > chances[4] > chances[3] > 0
 
 
+def test_an_arrest_fit_stops_on_its_tolerance_or_says_that_it_did_not(spark, data_dir):
+    valid = read_valid(spark, data_dir)
+    loose, tight = (ArrestModel.fit(valid, tol).regression.stages[-1] for tol in (1e-1, 1e-3))
+    assert loose.summary.totalIterations < tight.summary.totalIterations
+    with pytest.raises(NotConvergedError, match="after 2 iterations"):
+        ArrestModel.fit(valid, max_iterations=2)
+
+
 def test_the_forecast_beats_last_year_without_seeing_its_own(spark, data_dir):
     counts = Counter(
         (row["district"], row["incident_date"].replace(day=1))
@@ -117,6 +125,16 @@ def test_few_points_each_become_a_center(spark):
     assert_same_rows(found, [(0.1, 3), (5.0, 1), (9.0, 1)])
 
 
+def test_centers_move_until_the_gain_is_small(spark):
+    districts = {1: "A", 2: "B"}
+    rows = [incident(x_coordinate=str(x), district=districts.get(x)) for x in range(1, 42)]
+    rough, settled = (
+        sorted(row.center_x for row in place_centers(staged_frame(spark, *rows), 2, gain).collect())
+        for gain in (0.9, 1e-9)
+    )
+    assert (rough, settled) == ([1.0, 21.5], [10.5, 31.0])
+
+
 def test_beats_with_like_incidents_share_a_segment(spark):
     at_night = dated(datetime(2020, 1, 1, 2)) | {"primary_type": "BATTERY", "arrest": True}
     rows = [incident(beat=beat) for beat in ("0111", "111", "0112", None)]
@@ -132,17 +150,30 @@ def test_beats_with_like_incidents_share_a_segment(spark):
     assert found[0].segment_no == found[1].segment_no != found[2].segment_no == found[3].segment_no
 
 
+def map_square(row):
+    point = row["x_coordinate"], row["y_coordinate"]
+    return tuple(math.floor(axis / 10_000) for axis in point) if all(point) else None
+
+
 def test_unusual_scores_equal_counting_by_hand(spark, folder, valid_rows):
-    rows = [row | {"day_part": row["incident_datetime"].hour // 6} for row in valid_rows]
+    rows = [
+        row | {"day_part": row["incident_datetime"].hour // 6, "map_square": map_square(row)}
+        for row in valid_rows
+    ]
+    blocks = Counter(row["block_address"] for row in rows if row["block_address"] is not None)
+    limit = 3 * fmean(blocks.values())
+    weights = [min(1, limit / (blocks[row["block_address"]] or 1)) for row in rows]
     scores = [0.0] * len(rows)
     for pair in PAIRS:
         seen = enumerate(map(itemgetter(*pair), rows))
         known = {no: values for no, values in seen if None not in values}
-        together = Counter(known.values())
-        ones, others = map(Counter, zip(*known.values()))
+        together, ones, others = Counter(), Counter(), Counter()
+        for no, (one, other) in known.items():
+            for counter, value in ((together, (one, other)), (ones, one), (others, other)):
+                counter[value] += weights[no]
         for no, (one, other) in known.items():
-            by_chance = (ones[one] - 1) * (others[other] - 1) / len(known)
-            scores[no] += max(0, math.log((by_chance + 1) / together[one, other]))
+            by_chance = max(ones[one] - 1, 0) * max(others[other] - 1, 0) / ones.total()
+            scores[no] += max(0, math.log((by_chance + 1) / max(together[one, other], 1)))
 
     found = unusual_scores(read_valid(spark, folder)).select("crime_id", "unusual_score")
     assert_same_rows(found, [(row["crime_id"], score) for row, score in zip(rows, scores)])
@@ -155,3 +186,18 @@ def test_a_mismatch_of_common_values_is_more_unusual_than_a_rare_value(spark):
     assert len(found) == len(rows)
     assert (found[0].crime_id, found[0].most_unusual_pair) == (3, "iucr_code + primary_crime_type")
     assert found[0].unusual_score > 3 > 0.1 > found[1].unusual_score
+
+
+def test_wrong_areas_outrank_ordinary_rows_beside_a_block_with_a_tenth_of_all(spark):
+    def in_area(no, **changes):
+        areas = dict.fromkeys(("beat", "district", "ward", "community_area"), str(no % 4))
+        return incident(**{"block": f"BLOCK {no % 400}"} | areas | changes)
+
+    rows = [in_area(no) for no in range(1800)]
+    rows += [in_area(no, location_description="PLATFORM") for no in range(4)]
+    rows += [in_area(0, block="HUB", location_description="PLATFORM")] * 200
+    rows += [in_area(1, id=2, district="2"), in_area(2, id=3, ward="3")]
+    found = unusual_scores(staged_frame(spark, *rows)).orderBy(F.desc("unusual_score")).take(3)
+    flagged = {(row.crime_id, row.most_unusual_pair) for row in found[:2]}
+    assert flagged == {(2, "beat + district"), (3, "beat + ward")}
+    assert found[1].unusual_score > 2 * found[2].unusual_score
