@@ -19,7 +19,7 @@ from blotter.models.staging import FIRST_YEAR
 from blotter.models.star import PublishedStar
 from blotter.plans.build import Build, BuildError, build_log
 from blotter.plans.loading import load_csv_files, refresh_raw
-from blotter.quality.monitoring import table_activity, table_sizes
+from blotter.quality.monitoring import last_publications, table_sizes
 from blotter.quality.suite import check_warehouse
 from blotter.reports import cube, offenses, periods, places
 from blotter.session import get_session
@@ -46,6 +46,7 @@ STAR_REPORTS = {
         offenses.case_mix,
         places.place_categories,
         places.area_hierarchy,
+        places.district_years,
         places.busiest_blocks,
         cube.summary_cube,
     )
@@ -89,7 +90,7 @@ def test(args: Namespace) -> int:
     warehouse = _warehouse(args)
     report = check_warehouse(warehouse, *args.selectors)
     for one, outcome in report.outcomes.items():
-        print(f"{outcome.status:5} {one}: {outcome.error or outcome.failures}")
+        print(f"{outcome.status:5} {one}: {outcome.failures}")
         if outcome.failures and args.offenders:
             one.offenders(PublishedStar(warehouse)).show(args.offenders)
     return 0 if report.passed else 1
@@ -99,7 +100,7 @@ def status(args: Namespace) -> int:
     """Show the size of every stored table and when it was last published."""
     warehouse = _warehouse(args)
     table_sizes(warehouse).show(100, truncate=False)
-    table_activity(warehouse).show(100, truncate=False)
+    last_publications(warehouse).show(100, truncate=False)
     return 0
 
 
@@ -215,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("selection", nargs="*", help="staging, dimensions, facts, or names of models")
     argument("--first-year", type=int, default=FIRST_YEAR)
     argument("--strict", action="store_true", help="fail on any unreadable time or number")
-    argument("--cluster-fact", action="store_true", help="lay the fact out by year, day, offense")
+    argument("--cluster-fact", action="store_true", help="give each fact file its own days")
     argument("--resume", metavar="BUILD_ID", help="keep the models that this build finished")
 
     argument = add(test, stored)

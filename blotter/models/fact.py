@@ -22,9 +22,10 @@ from blotter.models.crime_types import HAS_OFFENSE, OFFENSE, crime_type_dimensio
 from blotter.models.locations import PLACE, location_dimension, with_location_defaults
 from blotter.models.staging import only_valid, read_staged
 from blotter.models.versions import current_versions
-from blotter.operators.joins import lookup_join, with_known_size
+from blotter.operators.joins import lookup_join, multiplying_join, with_known_size
 from blotter.operators.numbering import sort_into_ranges
 from blotter.session import side_by_side
+from blotter.storage.scratch import materialize
 from blotter.storage.table import Gate
 from blotter.storage.warehouse import Warehouse
 
@@ -121,13 +122,16 @@ def fact_from_dimensions(
     """
     incidents = ready_for_matching(only_valid(staged))
     look_up = partial(lookup_join, spread_by=["crime_id"], skewed_like=incidents)
-    keyed = look_up(incidents, matchable(locations, "location_key"), LOCATION_MATCH)
+    keyed = incidents
     if crime_types is not None:
         keyed = look_up(keyed, crime_types.select(*OFFENSE, "crime_type_key"), OFFENSE)
     if cases is not None:
         case_keys = cases.select("crime_id", "case_key").dropDuplicates(["crime_id"])
         keyed = look_up(keyed, case_keys, ["crime_id"])
-    return as_fact(with_hash_keys(keyed))
+    # Locations multiply rows, so they come last and no shuffle gathers those rows again.
+    matches = matchable(locations, "location_key")
+    located = multiplying_join(keyed, matches, LOCATION_MATCH, ["crime_id"], skewed_like=incidents)
+    return as_fact(with_hash_keys(located))
 
 
 def fact_per_incident(staged: DataFrame, locations: DataFrame) -> DataFrame:
@@ -150,37 +154,41 @@ def sorted_fact(fact: DataFrame, sort: Callable[[DataFrame], DataFrame]) -> Data
 
 
 def publish_fact(
-    warehouse: Warehouse,
-    fact: DataFrame,
-    clustered: bool = False,
-    *,
-    gate: Gate | None = None,
-    tag: str | None = None,
+    warehouse: Warehouse, fact: DataFrame, clustered: bool = False, **how
 ) -> DataFrame:
-    """Replace the stored fact.
+    """Replace the stored fact, with the options of `Table.replace`.
+
+    It gets a folder per year, files sorted by day and offense, and Bloom filters on the location,
+    so that lookups by those skip most folders and pages, as by an index. If `clustered`, one more
+    shuffle gives each file a range of days of its own, and lookups skip most files too.
 
-    If `clustered`, it gets a folder per year, files sorted by day and offense, and Bloom filters on
-    the location, at the price of one more shuffle. Lookups by those or by time then skip most
-    folders, files and pages, as by an index.
+    The fact records the versions of the dimensions that reports take its labels from.
     """
     fact = stamped(fact, FACT_CREATED_AT)
-    if not clustered:
-        return warehouse.publish(tables.FACT, fact, gate=gate, tag=tag)
-    ranges = sorted_fact(fact, lambda rows: sort_into_ranges(rows, CLUSTER_COLUMNS))
+    if clustered:
+        fact = sorted_fact(fact, lambda rows: sort_into_ranges(rows, CLUSTER_COLUMNS))
+    else:
+        fact = sorted_fact(fact, lambda rows: rows.sortWithinPartitions(*CLUSTER_COLUMNS))
+    labelling = (tables.DIM_CRIME_TYPE, tables.DIM_LOCATION)
+    built_on = {one.name: warehouse.table(one).manifest().version for one in labelling}
     layout = {"partition_by": "incident_year", "options": _LOCATION_FILTER}
-    return warehouse.publish(tables.FACT, ranges, gate=gate, tag=tag, **layout)
+    return warehouse.publish(tables.FACT, fact, built_on=built_on, **layout, **how)
+
+
+def require_unique(key: str) -> Gate:
+    """A gate that refuses a table in which a value of the key column repeats."""
 
+    def gate(rows: DataFrame) -> None:
+        if repeated := rows.groupBy(key).count().where("count > 1").first():
+            raise DuplicateKeyError(f"{key} {repeated[0]} occurs {repeated[1]} times")
 
-def require_unique_incidents(fact: DataFrame) -> None:
-    repeated = fact.groupBy("incident_key").count().where("count > 1").first()
-    if repeated:
-        raise DuplicateKeyError(f"incident_key {repeated[0]} occurs {repeated[1]} times")
+    return gate
 
 
 @job
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current extract's dimensions, then the fact with their keys; read it back."""
-    staged = read_staged(spark, data_dir)
+    staged = materialize(read_staged(spark, data_dir))
     warehouse = Warehouse.scratch(spark)
     dimensions = side_by_side(
         spark,
@@ -194,17 +202,17 @@ def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fact_one_row_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a fact whose totals no repeat inflates, once its key is checked to be unique."""
-    staged = read_staged(spark, data_dir)
+    staged = materialize(read_staged(spark, data_dir))
     fact = stamped(fact_per_incident(staged, location_dimension(staged)), FACT_CREATED_AT)
     warehouse = Warehouse.scratch(spark)
-    stored = warehouse.publish(tables.FACT_PER_INCIDENT, fact, gate=require_unique_incidents)
+    stored = warehouse.publish(tables.FACT_PER_INCIDENT, fact, gate=require_unique("incident_key"))
     return stored.select(*FACT_COLUMNS)
 
 
 @job
 def publish_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact for quick lookups, and sum up each year from the stored files."""
-    staged = read_staged(spark, data_dir)
+    staged = materialize(read_staged(spark, data_dir))
     fact = fact_from_dimensions(staged, location_dimension(staged))
     stored = publish_fact(Warehouse.scratch(spark), fact, clustered=True)
     return stored.groupBy("incident_year").agg(

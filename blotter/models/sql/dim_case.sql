@@ -5,11 +5,13 @@ SELECT DISTINCT
     case_number,
     was_arrest_made,
     is_domestic_violence,
-    ifnull(
-        ['Non-Domestic', 'Domestic'][1 + is_domestic_violence::INTEGER]
-            || [' without Arrest', ' with Arrest'][1 + was_arrest_made::INTEGER],
-        'Unknown'
-    ) AS case_classification,
+    CASE
+        WHEN is_domestic_violence AND was_arrest_made THEN 'Domestic with Arrest'
+        WHEN NOT is_domestic_violence AND was_arrest_made THEN 'Non-Domestic with Arrest'
+        WHEN is_domestic_violence AND NOT was_arrest_made THEN 'Domestic without Arrest'
+        WHEN NOT is_domestic_violence AND NOT was_arrest_made THEN 'Non-Domestic without Arrest'
+        ELSE 'Unknown'
+    END AS case_classification,
     data_quality_flag,
     data_quality_flag = 'VALID' AS is_high_quality
 FROM $stage_incidents

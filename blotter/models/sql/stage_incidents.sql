@@ -22,8 +22,11 @@ SELECT
     arrest AS was_arrest_made,
     domestic AS is_domestic_violence,
     updated_read AS last_updated_at,
-    ['MISSING_DATE', 'MISSING_CRIME_TYPE', 'MISSING_LOCATION', 'VALID'][
-        list_position([date_text, primary_type, location_description, NULL], NULL)
-    ] AS data_quality_flag
+    CASE
+        WHEN date_text IS NULL THEN 'MISSING_DATE'
+        WHEN primary_type IS NULL THEN 'MISSING_CRIME_TYPE'
+        WHEN location_description IS NULL THEN 'MISSING_LOCATION'
+        ELSE 'VALID'
+    END AS data_quality_flag
 FROM (SELECT *, id AS crime_id FROM $typed_rows)
 WHERE id IS NOT NULL AND year_read >= 2015 AND (date_text IS NULL) = (date_read IS NULL)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
+from blotter.functions.keys import surrogate_key
 from blotter.models import locations
 from blotter.models.cases import case_dimension
 from blotter.models.crime_types import crime_type_dimension, offense_attributes
@@ -22,8 +23,17 @@ from blotter.models.fact import (
 )
 from blotter.models.staging import only_valid, read_staged
 from blotter.operators.joins import lookup_join, with_known_size
+from blotter.storage.scratch import materialize
 from blotter.storage.warehouse import TableName, Warehouse
 
+# The order in which each dimension is meant to be listed.
+DIMENSION_ORDER = {
+    tables.DIM_DATE: ("calendar_date",),
+    tables.DIM_CRIME_TYPE: ("primary_crime_type", "crime_description", "iucr_code"),
+    tables.DIM_LOCATION: ("district", "beat", "location_description", "location_key"),
+    tables.DIM_CASE: ("case_number", "crime_id"),
+}
+
 
 class Star(ABC):
     """What a report or data test may ask of the star."""
@@ -50,29 +60,47 @@ class Star(ABC):
         single = {name: F.expr(f"CAST({name} > 0 AS INT)") for name in MEASURES}
         return copies.withColumns(single).select(*columns)
 
+    def in_order(self, dimension: TableName) -> DataFrame:
+        """A dimension sorted for listing or export. Stored tables have no order of their own."""
+        return self.model(dimension).orderBy(*map(F.asc_nulls_last, DIMENSION_ORDER[dimension]))
+
     def _calendar(self) -> DataFrame:
         return self.model(tables.DIM_DATE).withColumn("incident_date_key", F.col("date_key"))
 
 
 class PublishedStar(Star):
-    """The star in a warehouse. A report joins only the dimensions that it takes labels from."""
+    """The star in a warehouse. A report joins only the dimensions that it takes labels from.
+
+    Every build numbers the locations anew. A report therefore takes locations and offenses from
+    the versions that the fact was built on, even if newer ones are published. `staged` may stand
+    in for the staging view.
+    """
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, staged: DataFrame | None = None) -> None:
         self.warehouse = warehouse
+        self._staged = staged
 
     def model(self, name: TableName) -> DataFrame:
+        if name == tables.STAGED and self._staged is not None:
+            return self._staged
         return self.warehouse.read(name)
 
     def facts(self, *columns: str) -> DataFrame:
-        fact = self.model(tables.FACT).selectExpr(
+        stored = self.warehouse.table(tables.FACT)
+        now = stored.manifest()
+
+        def as_built_on(name: TableName) -> DataFrame:
+            return self.warehouse.table(name).read(now.built_on.get(name.name))
+
+        fact = stored.read(now.version).selectExpr(
             "*", "location_key AS location_set", "nvl2(location_key, 1, 0) AS location_set_size"
         )
         offense = ["crime_type_key", "primary_crime_type"]
-        offenses = self.model(tables.DIM_CRIME_TYPE)
+        offenses = as_built_on(tables.DIM_CRIME_TYPE)
         dimensions = (
             (self._calendar(), ["incident_date_key"]),
             (offenses.select(*offense, "crime_category", "severity_level").distinct(), offense),
-            (self.model(tables.DIM_LOCATION), ["location_key"]),
+            (as_built_on(tables.DIM_LOCATION), ["location_key"]),
         )
         rows = fact
         for dimension, keys in dimensions:
@@ -98,6 +126,11 @@ class DerivedStar(Star):
         """The star of a data folder's current extract."""
         return cls(read_staged(spark, data_dir))
 
+    @classmethod
+    def parse_once(cls, spark: SparkSession, data_dir: str) -> DerivedStar:
+        """Like `read`, with the typed rows stored, for work that needs the keyed fact."""
+        return cls(materialize(read_staged(spark, data_dir)))
+
     def model(self, name: TableName) -> DataFrame:
         builders = {
             tables.DIM_DATE: lambda rows: date_dimension(rows.sparkSession),
@@ -125,6 +158,7 @@ class DerivedStar(Star):
             {name: F.when(matched, label) for name, label in labels.items() if name in columns}
             | {name: copies * F.col(name) for name in MEASURES}
             | {"location_set_size": F.when(matched, copies).otherwise(0)}
+            | {"incident_key": surrogate_key("crime_id")}
         )
         if not set(columns) <= set(rows.columns):
             rows = _add_labels(rows, self._calendar(), ["incident_date_key"], columns, incidents)

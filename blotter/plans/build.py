@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from blotter.models.audit import stamped
 from blotter.models.cases import case_dimension
 from blotter.models.crime_types import crime_type_dimension
 from blotter.models.dates import date_dimension
-from blotter.models.fact import FACT_COLUMNS, fact_from_dimensions, publish_fact
+from blotter.models.fact import FACT_COLUMNS, fact_from_dimensions, publish_fact, require_unique
 from blotter.models.locations import location_dimension
 from blotter.operators.joins import union_all
 from blotter.session import side_by_side
 from blotter.sources.inputs import PRIOR_EXTRACT
 from blotter.storage.folder import Folder
+from blotter.storage.scratch import materialize, passing_steps
 from blotter.storage.table import Gate
 from blotter.storage.warehouse import TableName, Warehouse
 
@@ -52,11 +54,14 @@ _DIMENSIONS_OF_STAGING = {
     tables.DIM_LOCATION: location_dimension,
     tables.DIM_CASE: case_dimension,
 }
+_GATES = {tables.DIM_DATE: require_unique("date_key")}
 _LOG_SCHEMA = (
     "build_id string, model_name string, status string, started_at timestamp, seconds double,"
     " message string"
 )
 
+_Rows = Callable[[], DataFrame]
+
 _log = logging.getLogger(__name__)
 
 
@@ -88,7 +93,7 @@ class Build:
     A published model is tagged with the id of its build, the version of the raw table and the first
     year. Running a build with the same id again therefore resumes it: models that it finished from
     the same rows are kept. `gates` holds checks that see a model's written table before readers do,
-    and refuse it by raising.
+    and refuse it by raising; by default `date_key` must be unique.
     """
 
     warehouse: Warehouse
@@ -103,16 +108,37 @@ class Build:
     def run(self, *selection: str) -> list[ModelRun]:
         """Build the named layers and models, or all. No model starts after one has failed."""
         chosen = _select(selection)
+        renumbers_alone = tables.DIM_LOCATION in chosen and tables.FACT not in chosen
+        if renumbers_alone and self.warehouse.table(tables.FACT).manifest().key:
+            raise ValueError("This star is kept by refreshes; its locations can't be renumbered")
         runs: list[ModelRun] = []
         errors: list[Exception] = []
-        for step in _STEPS:
-            attempts = (partial(self._attempt, one, errors) for one in step if one in chosen)
-            runs += side_by_side(self.warehouse.spark, *attempts, threads=self.threads)
+        with passing_steps(self.warehouse.spark):
+            attempt = partial(self._attempt, self._staged_rows(chosen), errors)
+            for step in _STEPS:
+                attempts = (partial(attempt, one) for one in step if one in chosen)
+                runs += side_by_side(self.warehouse.spark, *attempts, threads=self.threads)
         if errors:
             raise BuildError(runs) from errors[0]
         return runs
 
-    def _attempt(self, model: TableName, errors: list[Exception]) -> ModelRun:
+    def _staged_rows(self, chosen: set[TableName]) -> _Rows:
+        """The first model to ask parses the raw table, and stores the typed rows for the others."""
+        has_one_reader = tables.FACT not in chosen and len(chosen & {*_DIMENSIONS_OF_STAGING}) < 2
+        lock = threading.Lock()
+
+        @cache
+        def parse() -> DataFrame:
+            view = self.warehouse.read(tables.STAGED)
+            return view if has_one_reader else materialize(view)
+
+        def staged() -> DataFrame:
+            with lock:
+                return parse()
+
+        return staged
+
+    def _attempt(self, staged: _Rows, errors: list[Exception], model: TableName) -> ModelRun:
         started_at, clock = datetime.now(timezone.utc).isoformat(), time.monotonic()
         raw_version = self.warehouse.table(tables.RAW).manifest().version
         tag = f"{self.build_id}/raw-{raw_version}/from-{self.first_year}"
@@ -123,7 +149,7 @@ class Build:
             status = KEPT
         else:
             try:
-                self._publish(model, tag)
+                self._publish(model, staged, tag)
             except Exception as error:
                 errors.append(error)
                 status, message = FAILED, str(error).partition("\n")[0]
@@ -136,27 +162,24 @@ class Build:
     def _is_finished(self, model: TableName, tag: str) -> bool:
         return self.warehouse.table(model).manifest().tag == tag
 
-    def _publish(self, model: TableName, tag: str) -> None:
-        gate = self.gates.get(model)
+    def _publish(self, model: TableName, staged: _Rows, tag: str) -> None:
+        how = {"gate": self.gates.get(model, _GATES.get(model)), "tag": tag}
         if model == tables.STAGED:
             staging.publish_staging(self.warehouse, self.first_year, self.strict, tag)
         elif model == tables.UNREADABLE_DATES:
             staging.quarantine_dates(self.warehouse, tag)
         elif model == tables.FACT:
-            publish_fact(self.warehouse, self._fact(tag), self.cluster_fact, gate=gate, tag=tag)
+            publish_fact(self.warehouse, self._fact(staged(), tag), self.cluster_fact, **how)
+        elif model == tables.DIM_DATE:
+            self.warehouse.publish(model, date_dimension(self.warehouse.spark, self.as_of), **how)
         else:
-            self.warehouse.publish(model, self._dimension(model), gate=gate, tag=tag)
-
-    def _dimension(self, model: TableName) -> DataFrame:
-        if model == tables.DIM_DATE:
-            return date_dimension(self.warehouse.spark, self.as_of)
-        return stamped(_DIMENSIONS_OF_STAGING[model](self.warehouse.read(tables.STAGED)))
+            self.warehouse.publish(model, stamped(_DIMENSIONS_OF_STAGING[model](staged())), **how)
 
-    def _fact(self, tag: str) -> DataFrame:
+    def _fact(self, staged: DataFrame, tag: str) -> DataFrame:
         read = self.warehouse.read
         has_every_case = self._is_finished(tables.DIM_CASE, tag)
         return fact_from_dimensions(
-            read(tables.STAGED),
+            staged,
             locations=read(tables.DIM_LOCATION),
             crime_types=read(tables.DIM_CRIME_TYPE),
             cases=None if has_every_case else read(tables.DIM_CASE),

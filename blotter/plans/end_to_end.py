@@ -1,4 +1,4 @@
-"""The whole flow in one run: CSV lines, raw table, star, data tests and a dashboard summary."""
+"""Whole flows in one run, from the input over the stored star to a dashboard that joins it."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs import job
 from blotter.models.star import PublishedStar
-from blotter.plans.build import Build
+from blotter.plans.build import Build, built_warehouse
 from blotter.plans.loading import load_csv_lines
 from blotter.quality.suite import check_warehouse
 from blotter.reports.offenses import categories_by_year
+from blotter.reports.places import district_years
 from blotter.sources.inputs import CSV_LINES, read_input
 from blotter.storage.warehouse import Warehouse
 
@@ -26,3 +27,9 @@ def load_build_and_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the landed CSV lines to incidents per year and category, read from the stored star."""
     return load_build_and_report(Warehouse.scratch(spark), read_input(spark, data_dir, CSV_LINES))
+
+
+@job
+def stored_district_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, and join its stored fact to the calendar, the offenses and the locations."""
+    return district_years(PublishedStar(built_warehouse(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import tables
@@ -45,12 +45,22 @@ def export_newest_rows(raw: DataFrame, cap: int, path: str) -> DataFrame:
 
 
 def export_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact, newest first, to files of a new folder whose names follow `row_no`."""
+    """Write the fact, newest first, to files of a new folder whose paths follow `row_no`."""
     order = [F.desc("incident_datetime"), "crime_id", F.asc_nulls_last("location_key")]
     number = partial(with_row_number, order=order, name="row_no")
     numbered = sorted_fact(fact.select(*FACT_COLUMNS), number)
-    numbered.write.parquet(path)
-    return fact.sparkSession.read.schema(numbered.schema).parquet(path)
+    in_sections = numbered.withColumn("section", export_section(F.spark_partition_id()))
+    in_sections.sortWithinPartitions("section", "row_no").write.parquet(path, partitionBy="section")
+    return fact.sparkSession.read.schema(in_sections.schema).parquet(path).drop("section")
+
+
+def export_section(task_no: Column) -> Column:
+    """The subfolder of a task's files.
+
+    Spark pads task numbers in file names to five digits only. Those in one subfolder are equally
+    long, so names keep their order beyond 100,000 files.
+    """
+    return F.format_string("%07d", F.floor(task_no / 1000))
 
 
 def publish_wide_incidents(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -76,7 +86,7 @@ def capped_extract(spark: SparkSession, data_dir: str, cap: int = 100_000) -> Da
 @job
 def export_fact_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole fact in order, and return each exported row's position and keys."""
-    fact = DerivedStar.read(spark, data_dir).model(tables.FACT)
+    fact = DerivedStar.parse_once(spark, data_dir).model(tables.FACT)
     stored = export_fact(fact, Warehouse.scratch(spark).new_export_path("fact"))
     return stored.select("row_no", "incident_datetime", "crime_id", "location_key", "incident_key")
 

@@ -103,15 +103,12 @@ class Relationship(DataTest):
 
 @dataclass(frozen=True)
 class Outcome:
-    """A test's number of failures, or the error that kept it from running."""
+    """A test's number of failures."""
 
-    failures: int | None
-    error: str | None = None
+    failures: int
 
     @property
     def status(self) -> str:
-        if self.failures is None:
-            return "error"
         return "fail" if self.failures else "pass"
 
 
@@ -123,7 +120,7 @@ class Report:
 
     @property
     def failed(self) -> list[DataTest]:
-        """The tests that found offenders or couldn't run."""
+        """The tests that found offenders."""
         return [test for test, outcome in self.outcomes.items() if outcome.status != "pass"]
 
     @property
@@ -160,7 +157,8 @@ def select(tests: Sequence[DataTest], *selectors: str) -> list[DataTest]:
 def run_tests(spark: SparkSession, star: Star, tests: Sequence[DataTest]) -> Report:
     """Run all tests side by side; neither a failure nor an error in one holds up the others.
 
-    The not-null tests of a model share one pass over it.
+    If a test can't run, its error is raised once all have ended. The not-null tests of a model
+    share one pass over it.
     """
     passes: dict[object, list[DataTest]] = defaultdict(list)
     for test in tests:
@@ -172,14 +170,11 @@ def run_tests(spark: SparkSession, star: Star, tests: Sequence[DataTest]) -> Rep
 
 
 def _run_pass(star: Star, tests: list[DataTest]) -> dict[DataTest, Outcome]:
-    try:
-        if isinstance(tests[0], NotNull):
-            nulls = (f"count_if({test.column} IS NULL)" for test in tests)
-            counts = star.model(tests[0].model).selectExpr(*nulls).first()
-        else:
-            counts = [test.failures(star) for test in tests]
-    except Exception as error:
-        return dict.fromkeys(tests, Outcome(None, str(error).partition("\n")[0]))
+    if isinstance(tests[0], NotNull):
+        nulls = (f"count_if({test.column} IS NULL)" for test in tests)
+        counts = star.model(tests[0].model).selectExpr(*nulls).first()
+    else:
+        counts = [test.failures(star) for test in tests]
     return {test: Outcome(count) for test, count in zip(tests, counts, strict=True)}
 
 

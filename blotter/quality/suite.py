@@ -24,6 +24,7 @@ from blotter.quality.data_tests import (
     select,
 )
 from blotter.session import local_frame
+from blotter.storage.scratch import materialize, passing_steps
 from blotter.storage.warehouse import TableName, Warehouse
 from blotter.tables import (
     DIM_CASE,
@@ -69,8 +70,12 @@ _log = logging.getLogger(__name__)
 
 def check_warehouse(warehouse: Warehouse, *selectors: str) -> Report:
     """Run the declared tests, or a selection, and store the results. See `Report.passed`."""
-    spark = warehouse.spark
-    report = run_tests(spark, PublishedStar(warehouse), select(DECLARED_TESTS, *selectors))
+    spark, tests = warehouse.spark, select(DECLARED_TESTS, *selectors)
+    # Staging is a view, so the columns that its tests need are parsed once for all of them.
+    tested = sorted({test.column for test in tests if test.model == STAGED})
+    with passing_steps(spark):
+        staged = materialize(warehouse.read(STAGED).select(*tested)) if tested else None
+        report = run_tests(spark, PublishedStar(warehouse, staged), tests)
     warehouse.publish(TEST_RESULTS, report.to_frame(spark))
     if not report.passed:
         _log.warning("%d of %d data tests didn't pass", len(report.failed), len(report.outcomes))
@@ -83,7 +88,10 @@ def rows_with_nulls(star: Star) -> DataFrame:
     def findings(model: TableName) -> DataFrame:
         columns = REQUIRED_COLUMNS[model]
         names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in columns)
-        offending = star.model(model).where(" OR ".join(f"{name} IS NULL" for name in columns))
+        # None of the fact's tested columns is a location key, so no locations are numbered.
+        shown = [*columns, "crime_id", "case_number"]
+        rows = star.fact_rows(*shown) if model == FACT else star.model(model)
+        offending = rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
         return offending.selectExpr(
             f"'{model.name}' AS model_name",
             f"explode(array_compact(array({names}))) AS column_name",
@@ -173,7 +181,7 @@ def run_selected_tests(
     selectors: Sequence[str] = ("model:dim_crime_type", "test_type:unique"),
 ) -> DataFrame:
     """Run each picked test once, and report it under every selector that picks it."""
-    star = DerivedStar.read(spark, data_dir)
+    star = DerivedStar.parse_once(spark, data_dir)
     report = run_tests(spark, star, select(DECLARED_TESTS, *selectors))
     return union_all(
         report.only(select(DECLARED_TESTS, selector))
@@ -192,7 +200,7 @@ def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicated keys in the models of the current extract."""
-    return repeated_keys(DerivedStar.read(spark, data_dir))
+    return repeated_keys(DerivedStar.parse_once(spark, data_dir))
 
 
 @job
@@ -204,4 +212,4 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test all four foreign keys of the current extract's fact."""
-    return foreign_key_health(DerivedStar.read(spark, data_dir))
+    return foreign_key_health(DerivedStar.parse_once(spark, data_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.measures import share
+from blotter.functions.measures import ratio, share
 from blotter.jobs import job
+from blotter.models.crime_types import VIOLENT
 from blotter.models.star import DerivedStar, Star
 from blotter.operators.grouping import by_frequency
 from blotter.reports.totals import TOTALS, sum_measures, sum_totals, totals_by
@@ -34,6 +35,21 @@ def area_hierarchy(star: Star) -> DataFrame:
     return areas.withColumn("share_of_parent", of_parent).drop("parent")
 
 
+def district_years(star: Star) -> DataFrame:
+    """Totals per calendar year, district and place category, with the violent incidents among them.
+
+    A label is null where the fact has no location or its day lies outside the calendar.
+    """
+    cell = ["year_number", "district_name", "location_category"]
+    violent = F.when(F.col("crime_category") == VIOLENT, F.col("incident_count")).otherwise(0)
+    return (
+        star.facts(*cell, "crime_category")
+        .groupBy(*cell)
+        .agg(*sum_measures(), F.sum(violent).alias("violent_incidents"))
+        .withColumn("arrest_rate", ratio("arrests", "incidents"))
+    )
+
+
 def busiest_blocks(star: Star, limit: int = 10) -> DataFrame:
     """The street blocks with the most incidents, ranked."""
     facts = star.facts("block_address", "crime_id", "incident_datetime")

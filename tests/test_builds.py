@@ -8,14 +8,17 @@ import duckdb
 import pytest
 
 from blotter import tables
+from blotter.models.dates import date_dimension
 from blotter.models.staging import UnreadableValueError
 from blotter.models.star import PublishedStar
 from blotter.plans.build import Build, BuildError, build_log
 from blotter.plans.loading import refresh_raw
 from blotter.plans.recovery import build_until
-from blotter.quality.data_tests import DataTestError, NotNull, Unique, select
-from blotter.quality.monitoring import table_activity, table_sizes
+from blotter.quality.data_tests import DataTestError, NotNull, Unique, run_tests, select
+from blotter.quality.monitoring import table_sizes
 from blotter.quality.suite import DATE_KEY, DECLARED_TESTS, check_warehouse
+from blotter.reports.places import district_years
+from blotter.storage.table import MissingTableError
 from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import incident, raw_frame
@@ -110,11 +113,29 @@ def test_table_sizes_list_the_stored_tables_by_size(built):
     }
 
 
-def test_activity_counts_the_rows_of_writes_with_different_layouts(spark, warehouse):
-    warehouse.publish(tables.FACT, spark.range(3).selectExpr("id", "2020 AS year"))
-    warehouse.publish(tables.FACT, warehouse.read(tables.FACT).where("id > 0"), partition_by="year")
-    figures = ["publications", "row_count", "rows_written", "rows_retired"]
-    assert_same_rows(table_activity(warehouse).select(*figures), [(2, 2, 5, 3)])
+def test_dimensions_are_listed_in_their_order(built):
+    days = PublishedStar(built).in_order(tables.DIM_DATE).take(2)
+    assert [day.date_key for day in days] == [20100101, 20100102]
+
+
+def test_reports_keep_their_labels_while_only_the_dimensions_are_rebuilt(spark, loaded):
+    Build(loaded).run()
+    assert loaded.table(tables.FACT).manifest().partition_by == "incident_year"
+    before = district_years(PublishedStar(loaded)).collect()
+    assert {row.district_name for row in before} == {"District 001"}
+
+    refresh_raw(loaded, raw_frame(spark, incident(9, beat="0001", district="009", iucr="0999")))
+    Build(loaded).run("staging", "dimensions")
+    assert_same_rows(district_years(PublishedStar(loaded)), before)
+    assert PublishedStar(loaded).facts("crime_category").first()[0] == "Property Crime"
+
+
+def test_a_calendar_with_a_repeated_key_is_not_published(spark, loaded, monkeypatch):
+    twice = date_dimension(spark).union(date_dimension(spark))
+    monkeypatch.setattr("blotter.plans.build.date_dimension", lambda *_: twice)
+    with pytest.raises(BuildError, match="date_key .* occurs 2 times"):
+        Build(loaded).run("dim_date")
+    assert not loaded.table(tables.DIM_DATE).exists()
 
 
 def test_a_restart_builds_only_what_is_unfinished(loaded):
@@ -137,10 +158,18 @@ def test_a_restart_keeps_nothing_from_an_earlier_raw_table(spark, loaded):
     assert_same_rows(loaded.read(tables.DIM_CASE).select("crime_id"), [(9,)])
 
 
-def test_a_missing_model_is_an_error_that_stops_no_other_test(loaded):
+def test_a_test_that_cannot_run_raises_once_the_others_have_ended(spark, loaded):
     Build(loaded).run("dim_date")
-    outcomes = check_warehouse(loaded, "model:dim_date").outcomes
-    assert [found.status for found in outcomes.values()] == ["pass", "pass", "pass", "error"]
+    ended = []
+
+    class Watched(Unique):
+        def failures(self, star):
+            ended.append(super().failures(star))
+            return ended[-1]
+
+    with pytest.raises(MissingTableError):
+        run_tests(spark, PublishedStar(loaded), [DATE_KEY, Watched(tables.DIM_DATE, "date_key")])
+    assert ended == [0]
 
 
 def test_a_strict_build_fails_on_an_unreadable_value(loaded):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.models.star import DerivedStar
-from blotter.plans.exports import export_fact, export_newest_rows
-from blotter.plans.loading import load_csv_files, refresh_raw
+from blotter.plans.exports import export_fact, export_newest_rows, export_section
+from blotter.plans.loading import RowCountError, load_csv_files, refresh_raw
 from blotter.sources.schemas import SchemaMismatchError
 from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -62,7 +62,21 @@ def test_an_extract_with_other_columns_is_refused(spark, warehouse, spoil):
 def test_exported_fact_files_follow_the_row_numbers(strained, awkward_dir, tmp_path):
     fact = DerivedStar.read(strained, awkward_dir).model(tables.FACT)
     export_fact(fact, str(tmp_path / "fact"))
-    files = sorted(tmp_path.glob("fact/*.parquet"))
+    files = sorted(tmp_path.glob("fact/*/*.parquet"))
     numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, fact.count() + 1))
+
+
+def test_export_paths_keep_their_order_past_100_000_files(spark):
+    path = F.format_string("section=%s/part-%05d-x", export_section(F.col("id")), "id")
+    paths = [row[0] for row in spark.range(0, 1_100_000, 333).select(path).collect()]
+    assert paths == sorted(paths)
+
+
+def test_a_load_that_loses_rows_is_not_published(spark, warehouse, monkeypatch):
+    extract = raw_frame(spark, incident())
+    monkeypatch.setattr(extract, "count", lambda: 2)
+    with pytest.raises(RowCountError, match="has 2 rows, but 1 were stored"):
+        refresh_raw(warehouse, extract)
+    assert not warehouse.table(tables.RAW).exists()

@@ -7,6 +7,7 @@ from decimal import Decimal
 from hashlib import md5
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.models import locations
 from blotter.models.cases import case_dimension
@@ -16,10 +17,11 @@ from blotter.models.fact import (
     DuplicateKeyError,
     fact_from_dimensions,
     fact_per_incident,
-    require_unique_incidents,
+    require_unique,
 )
 from blotter.models.staging import stage
 from blotter.models.versions import current_versions
+from blotter.storage.scratch import materialize
 from tests.compare import assert_as_stated, assert_same_rows
 from tests.rows import incident, raw_frame, staged_frame
 
@@ -122,7 +124,7 @@ def test_an_incident_appears_once_per_matching_location(placed, dimension):
     matches = [(1, 3), (1, 4), (2, 3), (2, 4), (3, None), (4, 2), (4, 5)]
     assert_same_rows(fact.select("crime_id", "location_key"), matches)
     with pytest.raises(DuplicateKeyError):
-        require_unique_incidents(fact)
+        require_unique("incident_key")(fact)
 
 
 def test_computed_keys_equal_looked_up_keys(placed, dimension):
@@ -147,3 +149,18 @@ def test_the_latest_version_is_current_and_then_the_greatest(spark):
         incident(2, ward=None),
     )
     assert_same_rows(current_versions(staged).select("crime_id", "ward"), [(1, 1), (2, 10)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_rows_that_one_place_multiplies_are_spread_over_tasks(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    off_map = {"latitude": None, "longitude": None}
+    rows = [incident(id, x_coordinate=str(id), **off_map) for id in range(1, 3001)]
+    staged = materialize(staged_frame(session, *rows, incident(0)).coalesce(1))
+    fact = fact_from_dimensions(staged, materialize(locations.location_dimension(staged)))
+
+    pairs = F.sum(F.col("crime_id") * F.col("location_key"))
+    _, sizes, sums = zip(*fact.groupBy(F.spark_partition_id()).agg(F.count("*"), pairs).collect())
+    assert (sum(sizes), sum(sums)) == (3000 * 3000 + 1, sum(range(3001)) ** 2)
+    assert max(sizes) < sum(sizes) / 4

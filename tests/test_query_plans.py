@@ -7,11 +7,14 @@ import re
 import pytest
 
 from blotter import tables
+from blotter.incremental.upsert import by_incident, upsert
 from blotter.models.staging import read_staged
 from blotter.models.star import DerivedStar
 from blotter.models.versions import current_versions
-from blotter.operators.versions import apply_changes
-from blotter.sources.inputs import DELIVERIES, read_input
+from blotter.quality.suite import check_not_null_rows, run_data_tests
+from blotter.sources.inputs import CURRENT_EXTRACT, DELIVERIES, read_input
+from blotter.storage.warehouse import Warehouse
+from tests.rows import incident, write_tables
 
 # The JVM doesn't compile a longer method, which then runs many times slower.
 _LARGEST_COMPILED_METHOD = 8000
@@ -52,9 +55,42 @@ def test_a_large_location_dimension_is_neither_broadcast_nor_in_one_task(
     assert all("_hot_hash" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
-def test_few_changes_leave_the_untouched_rows_unshuffled(spark, data_dir, plan_of):
-    base = read_input(spark, data_dir)
-    changes = read_input(spark, data_dir, DELIVERIES).select(*base.columns)
-    plan = plan_of(apply_changes(base, changes, ["id"], ["updated_on"]), "simple")
-    assert re.search("BroadcastHashJoin .*LeftAnti", plan)
-    assert plan.count("Exchange hashpartitioning") == 1
+@pytest.fixture(scope="module")
+def merged(strained, data_dir):
+    warehouse = Warehouse.scratch(strained)
+    first_batch = read_input(strained, data_dir, DELIVERIES).where("batch_no = 1")
+    upsert(warehouse, read_input(strained, data_dir), first_batch)
+    warehouse.register(tables.CURRENT_INCIDENTS)
+    return warehouse
+
+
+@pytest.mark.parametrize("through_catalog", [False, True])
+def test_a_merged_table_is_filtered_at_its_scans_and_not_shuffled(merged, plan_of, through_catalog):
+    name = tables.CURRENT_INCIDENTS
+    rows = merged.spark.table(merged.catalog_name(name)) if through_catalog else merged.read(name)
+    plan = plan_of(rows.where("incident_year = 2020"))
+    assert "LeftAnti" in plan
+    assert plan.count("EqualTo(incident_year,2020)") == 2
+    assert not re.search("Exchange|Sort|Window", plan)
+
+
+def test_a_lookup_shuffles_its_keys_and_not_the_table(merged, plan_of):
+    keys = merged.spark.range(100).selectExpr("id % 50 AS crime_id")
+    plan = plan_of(by_incident(merged, tables.CURRENT_INCIDENTS).lookup(keys), "simple")
+    shuffled = re.findall("Exchange.*?(Range|FileScan)", plan, re.DOTALL)
+    assert set(shuffled) == {"Range"}
+
+
+def test_listing_nulls_numbers_no_locations(strained, awkward_dir, plan_of):
+    plan = plan_of(check_not_null_rows(strained, awkward_dir))
+    assert not re.search("rangepartitioning|ExistingRDD|location_key", plan)
+
+
+def test_a_build_and_its_tests_scan_the_raw_table_three_times(strained, tmp_path):
+    folder = write_tables(tmp_path, {CURRENT_EXTRACT: [incident(id) for id in range(50)]})
+    run_data_tests(strained, folder).collect()
+    strained.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = strained._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (ran.apply(no).physicalPlanDescription() for no in range(ran.size()))
+    scans = re.compile(rf"Location: InMemoryFileIndex \[file:{re.escape(folder)}/")
+    assert sum(len(scans.findall(plan)) for plan in plans) == 3
