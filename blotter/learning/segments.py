@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import with_leading_zeros
@@ -13,28 +13,36 @@ from blotter.functions.times import DAY_PARTS, day_part
 from blotter.jobs import job
 from blotter.models import crime_types, locations
 from blotter.models.staging import read_valid
+from blotter.operators.grouping import by_frequency
 from blotter.session import local_frame
 from blotter.storage.scratch import materialize
 
 BEAT_WIDTH = 4
 # A beat's mix is blended with this many incidents of the city's, so small beats don't stand out.
 PRIOR_INCIDENTS = 20
+# So many of the commonest crime types are traits of their own; the others count by category.
+NAMED_TYPES = 20
 
-_TRAITS = [
-    *(("offense", name) for name in (*crime_types.CATEGORIES, crime_types.DEFAULT_CATEGORY)),
-    *(("place", name) for name in (*locations.CATEGORIES, locations.DEFAULT_CATEGORY)),
-    *(("time", name) for name in DAY_PARTS),
-]
+# An aspect of an incident, and one of its values.
+Trait = tuple[str, str]
 
 
 def beat_segments(valid: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each beat with its segment, the trait that marks the segment, and its peers' arrest rate.
 
     Beats are clustered by k-means on the square roots of their shares, that is by Hellinger
-    distance, so rare traits count too. `distance_to_center` tells how typical a beat is.
+    distance, so rare traits count too. `distance_to_center` tells how typical a beat is. A beat
+    that k-means leaves on its own joins the nearest larger segment, so that it has peers.
     """
-    counts = materialize(_trait_counts(valid).orderBy("beat"))
-    totals = (f"sum(traits[{no}]) / sum(incidents)" for no in range(len(_TRAITS)))
+    named_types = _commonest_types(valid)
+    offenses = dict.fromkeys([*named_types, *crime_types.CATEGORIES, crime_types.DEFAULT_CATEGORY])
+    traits = [
+        *(("offense", name) for name in offenses),
+        *(("place", name) for name in (*locations.CATEGORIES, locations.DEFAULT_CATEGORY)),
+        *(("time", name) for name in DAY_PARTS),
+    ]
+    counts = materialize(_trait_counts(valid, named_types, traits).orderBy("beat"))
+    totals = (f"sum(traits[{no}]) / sum(incidents)" for no in range(len(traits)))
     city = [share or 0.0 for share in counts.selectExpr(*totals).first()]
     size = F.col("incidents") + PRIOR_INCIDENTS
     mix = F.zip_with(
@@ -47,17 +55,20 @@ def beat_segments(valid: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     if any(city):
         # The block solver fails where there are fewer distinct mixes than segments.
         model = KMeans(k=segments, seed=seed, solver="row").fit(beats)
-        centers = [center.tolist() for center in model.clusterCenters()]
-        assigned = model.transform(beats)
+        sized = list(zip(model.clusterCenters(), model.summary.clusterSizes))
+        fewest = min(2, max(size for _, size in sized))
+        centers = [center.tolist() for center, size in sized if size >= fewest]
+        distances = F.transform(F.lit(centers), _distance_to)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        assigned = beats.withColumn("prediction", nearest.cast("int"))
     described = local_frame(
         valid.sparkSession,
-        [(no, center, _marking_trait(center, city)) for no, center in enumerate(centers)],
+        [(no, center, _marking_trait(center, city, traits)) for no, center in enumerate(centers)],
         "prediction int, center array<double>, segment_trait string",
     )
 
     segment = Window.partitionBy("prediction")
     peers = (F.sum(total).over(segment) - F.col(total) for total in ("arrests", "incidents"))
-    squares = "zip_with(mix, center, (own, usual) -> pow(own - usual, 2))"
     return assigned.join(described, "prediction").select(
         "beat",
         (F.col("prediction") + 1).alias("segment_no"),
@@ -66,7 +77,7 @@ def beat_segments(valid: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
         "incidents",
         ratio("arrests", "incidents").alias("arrest_rate"),
         ratio(*peers).alias("peer_arrest_rate"),
-        F.expr(f"sqrt(aggregate({squares}, 0D, (sum, one) -> sum + one)) AS distance_to_center"),
+        _distance_to(F.col("center")).alias("distance_to_center"),
     )
 
 
@@ -76,23 +87,34 @@ def beat_offense_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return beat_segments(read_valid(spark, data_dir))
 
 
-def _trait_counts(valid: DataFrame) -> DataFrame:
+def _commonest_types(valid: DataFrame) -> list[str]:
+    counts = valid.groupBy("primary_crime_type").count()
+    leading = counts.orderBy(*by_frequency("primary_crime_type", "count")).take(NAMED_TYPES)
+    return [name for name, _ in leading]
+
+
+def _trait_counts(valid: DataFrame, named_types: list[str], traits: list[Trait]) -> DataFrame:
+    own_type = F.when(F.col("primary_crime_type").isin(named_types), F.col("primary_crime_type"))
     described = valid.where("beat IS NOT NULL").select(
         with_leading_zeros("beat", BEAT_WIDTH).alias("beat"),
-        crime_types.crime_category().alias("offense"),
+        own_type.otherwise(crime_types.crime_category()).alias("offense"),
         locations.location_category().alias("place"),
         day_part("incident_datetime").alias("time"),
         "was_arrest_made",
     )
-    traits = ", ".join(f"count_if(`{aspect}` = '{name}')" for aspect, name in _TRAITS)
     return described.groupBy("beat").agg(
         F.count("*").alias("incidents"),
         F.count_if("was_arrest_made").alias("arrests"),
-        F.expr(f"array({traits}) AS traits"),
+        F.array(*(F.count_if(F.col(aspect) == name) for aspect, name in traits)).alias("traits"),
     )
 
 
-def _marking_trait(center: list[float], city: list[float]) -> str:
+def _distance_to(center: Column) -> Column:
+    squares = F.zip_with("mix", center, lambda own, usual: F.pow(own - usual, 2))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def _marking_trait(center: list[float], city: list[float], traits: list[Trait]) -> str:
     """The trait in which a segment most exceeds the city."""
     excess = [root - share**0.5 for root, share in zip(center, city, strict=True)]
-    return ": ".join(_TRAITS[excess.index(max(excess))])
+    return ": ".join(traits[excess.index(max(excess))])

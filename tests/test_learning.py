@@ -150,6 +150,15 @@ def test_beats_with_like_incidents_share_a_segment(spark):
     assert found[0].segment_no == found[1].segment_no != found[2].segment_no == found[3].segment_no
 
 
+def test_types_of_one_category_tell_beats_apart_and_no_beat_stays_alone(spark):
+    types = {"1": "THEFT", "2": "THEFT", "3": "BURGLARY", "4": "BURGLARY", "5": "BURGLARY"}
+    rows = [incident(beat=beat, primary_type=kind) for beat, kind in types.items()]
+    rows.append(incident(beat="5", primary_type="ROBBERY"))
+    found = beat_segments(staged_frame(spark, *rows * 50), segments=3).orderBy("beat").collect()
+    segments = [(row.segment_trait, row.segment_beats) for row in found]
+    assert segments == [("offense: THEFT", 2)] * 2 + [("offense: BURGLARY", 3)] * 3
+
+
 def map_square(row):
     point = row["x_coordinate"], row["y_coordinate"]
     return tuple(math.floor(axis / 10_000) for axis in point) if all(point) else None

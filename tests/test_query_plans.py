@@ -91,6 +91,6 @@ def test_a_build_and_its_tests_scan_the_raw_table_three_times(strained, tmp_path
     run_data_tests(strained, folder).collect()
     strained.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     ran = strained._jsparkSession.sharedState().statusStore().executionsList()
-    plans = (ran.apply(no).physicalPlanDescription() for no in range(ran.size()))
+    plans = (ran.apply(no).physicalPlanDescription() or "" for no in range(ran.size()))
     scans = re.compile(rf"Location: InMemoryFileIndex \[file:{re.escape(folder)}/")
     assert sum(len(scans.findall(plan)) for plan in plans) == 3
