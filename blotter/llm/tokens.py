@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from blotter.llm.arrays import equal_runs, flat_bytes, offsets_of, ranges, split_by_size
+from blotter.llm.arrays import split_by_size
 from blotter.llm.documents import document_id, text_bytes
+from blotter.llm.encoders import TextEncoder, encoder_for
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _OUTPUT_BYTES = 1 << 20
-_WORDS_PER_CALL = 256
-_WORDS_PER_LOOKUP = 1 << 16
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -55,94 +51,23 @@ def cut_into_pieces(
     id, and other columns are ignored.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = Path(path).read_text(encoding="utf-8")
-    encode = _encode_by_word if _splits_at_spaces(json.loads(definition)) else _encode_whole
+    encoder = encoder_for(Path(path).read_text(encoding="utf-8"))
     return docs.select(document_id(), text_bytes().alias("body")).mapInArrow(
-        partial(_pieces, definition, encode, max_tokens, end_id), from_arrow_schema(_PIECES)
-    )
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens never run from a word into a space."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and definition["model"]["type"] == "BPE"
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            added["lstrip"] or added["rstrip"] or not all("!" <= c <= "~" for c in added["content"])
-            for added in definition["added_tokens"]
-        )
+        partial(_pieces, encoder, max_tokens, end_id), from_arrow_schema(_PIECES)
     )
 
 
 def _pieces(
-    definition: str,
-    encode: Callable[[Tokenizer, pa.Array], Iterator],
-    max_tokens: int,
-    end_id: int,
-    batches: Iterator[pa.RecordBatch],
+    encoder: TextEncoder, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = None
     for batch in batches:
-        if tokenizer is None:
-            tokenizer = Tokenizer.from_str(definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        encoded = encode(tokenizer, batch["body"])
+        encoded = encoder.encode_all(batch["body"])
         for docs in split_by_size(batch, "body", _OUTPUT_BYTES):
             rows = []
             for doc_id in docs["doc_id"].to_pylist():
-                ids = np.append(next(encoded), end_id).astype("<u4")
+                ids = np.concatenate([next(encoded), np.uint32([end_id])], dtype="<u4")
                 first_end = (len(ids) - 1) % max_tokens + 1
                 bounds = pairwise([0, *range(first_end, len(ids) + 1, max_tokens)])
                 for piece, (start, end) in enumerate(bounds):
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=_PIECES)
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
-    for text in texts:
-        yield tokenizer.encode(text.as_py().decode(), add_special_tokens=False).ids
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The same ids several times as fast: each distinct word of the texts is encoded once."""
-    words, first_words = _numbered_words(texts)
-    numbers, vocabulary = words.indices.to_numpy(), words.dictionary
-    portions = (
-        vocabulary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        for start in range(0, len(vocabulary), _WORDS_PER_CALL)
-    )
-    options = {"is_pretokenized": True, "add_special_tokens": False}
-    encoded = (tokenizer.encode_batch_fast([portion], **options)[0].ids for portion in portions)
-    ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-
-    # A byte-level token has one character per byte, which tells where each word's ids end.
-    tokens = map(tokenizer.id_to_token, range(ids.max(initial=0) + 1))
-    token_bytes = np.array([len(token or "") for token in tokens], np.int32)
-    bounds = np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(vocabulary)[1])
-    for first, end in zip(*equal_runs(first_words[:-1] // _WORDS_PER_LOOKUP), strict=True):
-        some = numbers[first_words[first] : first_words[end]]
-        starts = bounds[some]
-        counts = bounds[some + 1] - starts
-        ends = offsets_of(counts)[first_words[first + 1 : end] - first_words[first]]
-        yield from np.split(ids[ranges(starts, counts)], ends)
-
-
-def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space beside visible ASCII, where no token of white space is parted."""
-    data, offsets = flat_bytes(texts)
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    np.logical_or(is_visible[:-2], is_visible[2:], out=is_cut[1:-2])
-    is_cut[:-1] &= data == ord(" ")
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return pc.dictionary_encode(words), np.searchsorted(cuts, offsets)
