@@ -29,12 +29,13 @@ class MixTarget:
     """What a mixture should be.
 
     The exponent is the greatest whose weights reach `entropy`, given as a share of the entropy of
-    equal weights. If that would read a source more than `max_epochs` times, it is the least that
-    doesn't. `budget_tokens` is the size of the mixture, by default that of the corpus. Documents
-    are shuffled in blocks of about `block_tokens`.
+    equal weights; by default that lies two thirds of the way from the corpus's own to 1. If this
+    would read a source more than `max_epochs` times, the exponent is the least that doesn't.
+    `budget_tokens` is the size of the mixture, by default that of the corpus. Documents are
+    shuffled in blocks of about `block_tokens`.
     """
 
-    entropy: float = 0.95
+    entropy: float | None = None
     max_epochs: float = 4.0
     budget_tokens: int | None = None
     block_tokens: int = 65_536
@@ -101,7 +102,11 @@ def source_weights(totals: DataFrame, target: MixTarget) -> DataFrame:
     if n_sources:
         if budget > target.max_epochs * corpus:
             raise ValueError(f"{budget} tokens are more than {target.max_epochs} epochs can give")
-        wanted_entropy = target.entropy * math.log(n_sources)
+        greatest = math.log(n_sources)
+        if target.entropy is None:
+            wanted_entropy = (2 * greatest - totals.agg(F.sum(share * F.log(share))).first()[0]) / 3
+        else:
+            wanted_entropy = target.entropy * greatest
 
         def is_steep_enough(measured: tuple[float, float, float]) -> bool:
             exponent, norm, entropy = measured

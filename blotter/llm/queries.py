@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every draw of a mixture as large as the corpus, with 95% of the greatest entropy or more."""
+    """Every draw of a mixture as large as the corpus, with its sources weighed more evenly."""
     docs = read_documents(spark, data_dir)
     source = F.col("source").cast("string")
     sizes = materialize(docs.select(document_id(), source, word_tokens().alias("n_tokens")))

@@ -39,9 +39,15 @@ def test_the_repetition_limit_wins_over_the_entropy(spark):
     assert max(row.quota / row.tokens for row in rows) == 3
 
 
-@pytest.mark.parametrize("totals", [[7], [500, 501, 499]])
-def test_an_even_corpus_stays_as_it_is(spark, totals):
-    assert [row.quota for row in weights_for(spark, MixTarget(), totals)] == totals
+def test_the_default_entropy_lies_two_thirds_of_the_way_to_equal_weights(spark):
+    own = entropy(weights_for(spark, MixTarget(entropy=0)))
+    found = entropy(weights_for(spark, MixTarget(max_epochs=1000)))
+    assert found == pytest.approx((own + 2) / 3, abs=1e-5)
+
+
+@pytest.mark.parametrize("totals, wanted", [([7], None), ([9, 9], None), ([500, 501, 499], 0.95)])
+def test_a_corpus_that_is_even_enough_stays_as_it_is(spark, totals, wanted):
+    assert [row.quota for row in weights_for(spark, MixTarget(wanted), totals)] == totals
 
 
 def test_a_budget_beyond_the_repetition_limit_is_refused(spark):
