@@ -74,7 +74,7 @@ def test_a_rule_runs_only_where_its_keyword_stands():
     assert standing("a b", [Rule("gated", "c", "a b", 1, 1)]) == []
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(data=st.data())
 @pytest.mark.parametrize("first", range(0, len(RULES), 20))
 def test_the_keywords_let_every_match_through(first, data):
