@@ -40,6 +40,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """A left or inner join on equally named and typed keys, safe against hot keys in `rows`.
 
@@ -49,7 +50,8 @@ def lookup_join(
     splits even identical rows, and a task that runs again deals its rows out the same way.
 
     Finding the hot keys takes a pass over `rows`. Where those are costly to compute, give as
-    `skewed_like` an earlier frame with the same keys.
+    `skewed_like` an earlier frame with the same keys. No pass is needed if the lookup holds every
+    repeated key, with the number of its rows in the column `counted_in`.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
@@ -59,7 +61,10 @@ def lookup_join(
         raise TypeError(f"The keys {retyped} have another type in the lookup")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    hot = HotKeys(rows if skewed_like is None else skewed_like, keys)
+    if counted_in:
+        hot = HotKeys(lookup, keys, counted_in)
+    else:
+        hot = HotKeys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 

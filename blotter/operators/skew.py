@@ -33,13 +33,18 @@ class HotKeys:
     the list decides how rows are spread over tasks and never what a result is. Only the 8-byte
     hashes of the `MAX_HOT_KEYS` largest keys are kept, which bounds what is collected and
     broadcast; any other key holds too small a share of the rows to matter.
+
+    Where the sizes are known, give one row per key and name their column as `counted_in`.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, df: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> None:
         threshold = hot_rows(df.sparkSession)
         sightings = min(threshold, _SIGHTINGS_AT_THRESHOLD)
         self._hash = F.xxhash64(*keys)
-        counts = df.sample(sightings / threshold, seed=0).groupBy(self._hash).count()
+        if counted_in:
+            counts = df.select(self._hash, (df[counted_in] * sightings / threshold).alias("count"))
+        else:
+            counts = df.sample(sightings / threshold, seed=0).groupBy(self._hash).count()
         largest = counts.where(f"count > {sightings}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         self._pieces = [
             (key_hash, min(math.ceil(_PIECES_AT_THRESHOLD * seen / sightings), MAX_PIECES))

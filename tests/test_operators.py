@@ -44,6 +44,16 @@ def test_a_salted_lookup_equals_a_join_and_spreads_the_hot_key(strained, skewed,
     assert largest_task_share(joined) < 0.5 < largest_task_share(skewed.join(lookup, "key", how))
 
 
+def test_a_lookup_that_counts_the_rows_spreads_them_without_a_pass(skewed):
+    counts = skewed.groupBy("key").count()
+    joined = lookup_join(skewed, counts, ["key"], spread_by=["id"], counted_in="count")
+    assert_same_rows(joined, skewed.join(counts, "key", "left"))
+    assert largest_task_share(joined) < 0.5
+
+    unreadable = skewed.where("raise_error('read too early') IS NULL")
+    assert lookup_join(unreadable, counts, ["key"], counted_in="count").columns == joined.columns
+
+
 def test_a_lookup_refuses_joins_that_salt_would_falsify(skewed):
     with pytest.raises(ValueError, match="left or an inner"):
         lookup_join(skewed, skewed, ["key"], "full")
