@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.incremental.location_keys import extend_locations
-from blotter.incremental.upsert import by_incident, pending_deliveries, rows_of, staged_versions
+from blotter.incremental.upsert import by_incident, pending_deliveries, staged_versions
 from blotter.jobs import job
 from blotter.models.audit import FACT_CREATED_AT, stamped
 from blotter.models.cases import describe_cases
@@ -44,7 +44,7 @@ def refresh_star(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame
     elif not fact.manifest().key:
         raise ValueError(f"The star in {warehouse.root} is from a full build; it takes no batches")
     if pending := pending_deliveries(deliveries, fact):
-        _apply(warehouse, staged_versions(deliveries, pending), pending)
+        _apply(warehouse, materialize(staged_versions(deliveries, pending)), pending)
     return fact.read()
 
 
@@ -72,10 +72,10 @@ def _apply(warehouse: Warehouse, versions: DataFrame, batches: Sequence[Delivery
 
     def store(name: TableName, rows: DataFrame) -> None:
         table = by_incident(warehouse, name)
-        if not batches:
+        if batches:
+            table.merge_backlog(rows, batches, "batch_no")
+        else:
             table.merge(rows)
-        for batch in batches:
-            table.merge(rows_of(rows, batch).drop("batch_no"), batch)
 
     cases = stamped(describe_cases(versions, *_bookkeeping(versions)))
     location_keys, *_ = side_by_side(
@@ -85,8 +85,7 @@ def _apply(warehouse: Warehouse, versions: DataFrame, batches: Sequence[Delivery
         lambda: _add_dates(warehouse),
         lambda: store(tables.DIM_CASE, cases),
     )
-    facts = _fact_rows(versions, location_keys)
-    store(tables.FACT, materialize(facts.sortWithinPartitions("batch_no")) if batches else facts)
+    store(tables.FACT, _fact_rows(versions, location_keys))
 
 
 def _bookkeeping(versions: DataFrame) -> list[str]:

@@ -14,7 +14,6 @@ from blotter.models.staging import stage
 from blotter.models.versions import VERSION, current_versions, delivered_versions
 from blotter.sources.inputs import DELIVERIES, read_input
 from blotter.storage.keyed import KeyedTable
-from blotter.storage.scratch import materialize
 from blotter.storage.table import Delivery, Table
 from blotter.storage.warehouse import TableName, Warehouse
 
@@ -25,10 +24,9 @@ def by_incident(warehouse: Warehouse, name: TableName) -> KeyedTable:
 
 
 def pending_deliveries(deliveries: DataFrame, table: Table) -> list[Delivery]:
-    """The batches, by number, that are new to a table or have changed since it took them."""
+    """The batches that are new to a table or have changed since it took them."""
     landed = deliveries.groupBy("batch_no").agg(F.count("*"), F.max("load_seq")).collect()
-    pending = filterfalse(table.manifest().covers, map(Delivery._make, landed))
-    return sorted(pending, key=lambda delivery: delivery.number or 0)
+    return list(filterfalse(table.manifest().covers, map(Delivery._make, landed)))
 
 
 def rows_of(deliveries: DataFrame, *batches: Delivery) -> DataFrame:
@@ -49,16 +47,14 @@ def upsert(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame) -> D
     if not table.exists():
         table.merge(current_versions(stage(extract)))
     if pending := pending_deliveries(deliveries, table):
-        versions = staged_versions(deliveries, pending)
-        for delivery in pending:
-            table.merge(rows_of(versions, delivery).drop("batch_no"), delivery)
+        table.merge_backlog(staged_versions(deliveries, pending), pending, "batch_no")
     return table.read().drop("load_seq")
 
 
 def staged_versions(deliveries: DataFrame, batches: Sequence[Delivery]) -> DataFrame:
-    """Store the best staged row per id and batch, sorted so that a batch is read on its own."""
+    """The best staged row per id in each of the batches."""
     staged = stage(rows_of(deliveries, *batches), keep=["batch_no", "load_seq"])
-    return materialize(delivered_versions(staged, "batch_no").sortWithinPartitions("batch_no"))
+    return delivered_versions(staged, "batch_no")
 
 
 @job

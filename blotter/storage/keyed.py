@@ -6,11 +6,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import estimated_bytes
 from blotter.operators.versions import newest
+from blotter.storage.scratch import materialize, passing_steps
 from blotter.storage.table import Batch, Delivery, Table
 
 # The base is rewritten when the recent rows have grown to this share of its size.
@@ -37,6 +38,36 @@ class KeyedTable(Table):
 
     def merge(self, changes: DataFrame, batch: Batch | Delivery | None = None) -> None:
         """Merge rows, all or none, and create the table if need be. A batch goes in only once."""
+        self._merge(changes, batch, are_winners=False)
+
+    def merge_backlog(self, changes: DataFrame, batches: Sequence[Delivery], number: str) -> None:
+        """Merge batches into a table of versions, by their column `number`, null first.
+
+        Each is published all or none, as by `merge`. But the rows that win in their turn are found
+        for the whole backlog at once, so the base is searched once and not once per batch. The
+        table must exist, and `changes` holds only these batches, with one row per key in each.
+        """
+        before = self._published()
+        version = F.struct(*self.newest_by)
+        in_turn = Window.partitionBy(*self.key).orderBy(number)
+        best_so_far = F.max(version).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+        rows = before.layout.arrange(changes).withColumn("_leads", version == best_so_far)
+        winners = rows.where("_leads").drop("_leads")
+        for folder in before.folders:
+            winners = self._newer_than(winners, self._bucketed(before, folder))
+
+        with passing_steps(self.spark):
+            stored = materialize(winners.sortWithinPartitions(number))
+            for batch in sorted(batches, key=lambda one: (one.number is not None, one.number)):
+                its_rows = stored.where(stored[number].eqNullSafe(batch.number)).drop(number)
+                self._merge(its_rows, batch, are_winners=True)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The present rows of some keys. Only those keys are shuffled or broadcast."""
+        rows = self.read()
+        return rows.join(keys.select(*self.key).distinct(), self.key, "semi").select(*rows.columns)
+
+    def _merge(self, changes: DataFrame, batch: Batch | Delivery | None, are_winners: bool) -> None:
         before = self.manifest()
         if before.covers(batch):
             return
@@ -55,15 +86,10 @@ class KeyedTable(Table):
         rows = after.layout.arrange(changes)
         if self.newest_by:
             rows = newest(rows, self.key, self.newest_by)
-            if base:
+            if base and not are_winners:
                 rows = self._newer_than(rows, self._bucketed(before, base[0]))
         self._publish(replace(after, folders=base + self._write_buckets(after, rows)), batch)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The present rows of some keys. Only those keys are shuffled or broadcast."""
-        rows = self.read()
-        return rows.join(keys.select(*self.key).distinct(), self.key, "semi").select(*rows.columns)
-
     def _newer_than(self, rows: DataFrame, base: DataFrame) -> DataFrame:
         same_key = [rows[name] == base[name] for name in self.key]
         version, stored = (F.struct(*(side[n] for n in self.newest_by)) for side in (rows, base))

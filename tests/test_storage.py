@@ -10,7 +10,7 @@ from blotter import tables
 from blotter.session import local_frame, side_by_side
 from blotter.storage.keyed import KeyedTable
 from blotter.storage.scratch import CHECKPOINT_SETTING, materialize, passing_steps, shared_folder
-from blotter.storage.table import Batch, MissingTableError, Table
+from blotter.storage.table import Batch, Delivery, MissingTableError, Table
 from blotter.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -123,6 +123,21 @@ def test_small_increments_are_merged_without_rewriting_a_large_base(
     assert_same_rows(keyed_table.read().where("id < 4"), [(0, 2), (1, 1), (2, 1), (3, 0)])
 
 
+@pytest.mark.parametrize("base_rows", [4, 50_000], ids=["rewritten base", "kept base"])
+def test_a_backlog_publishes_the_state_after_each_of_its_batches(spark, keyed_table, base_rows):
+    columns = ["CAST(id AS INT) AS id", "5 AS version", "false AS is_deleted"]
+    keyed_table.merge(spark.range(base_rows, numPartitions=1).selectExpr(*columns))
+    keyed_table.merge(versions(spark, (0, 8, False)))
+    offered = {None: {1: 9, -1: None}, 1: {0: 7, 1: 6, 2: 4}, 2: {1: 7, 2: 6, -1: 1}, 3: {0: 6}}
+    rows = [(*row, False, number) for number, its in offered.items() for row in its.items()]
+    changes = local_frame(spark, rows, "id int, version int, is_deleted boolean, no int")
+    keyed_table.merge_backlog(changes, [Delivery(no, 1, 1) for no in (3, 1, None, 2)], "no")
+
+    states = [dict(keyed_table.read(no).where("id < 3").collect()) for no in (3, 4, 5, 6)]
+    early, late = {-1: None, 0: 8, 1: 9, 2: 5}, {-1: 1, 0: 8, 1: 9, 2: 6}
+    assert states == [early, early, late, late]
+
+
 def test_the_catalog_follows_what_is_published(spark, warehouse):
     years = local_frame(spark, [(1, 2020), (2, 2021)], "id int, year int")
     for rows in (years, years.where("id > 5")):
