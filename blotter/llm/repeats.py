@@ -8,7 +8,8 @@
 4. A seed's group of more than `group_limit` is compared in pieces. The windows that have no earlier
    copy in their own piece then meet those of the other pieces by a 128-bit digest.
 
-No task holds more than a bundle, a bucket or a lot, however often a passage is repeated.
+No task holds more than a bundle, a bucket or a lot, however often a passage is repeated. The input
+is read twice: to search it, and to apply what was found.
 """
 
 from __future__ import annotations
@@ -63,10 +64,11 @@ def with_repeated_spans(
     """`wrap` the documents and add `spans`: the maximal runs of units under repeated windows."""
     repeats = _repeats_by_text(docs, search, keep_first, group_limit)
     rows = wrap(docs, text_digest=_digest(text_bytes()), own_id=_sortable_id())
-    joined = lookup_join(rows, repeats, ["text_digest"], spread_by=["own_id"])
+    joined = lookup_join(rows, repeats, ["text_digest"], spread_by=["own_id"], counted_in="copies")
     is_copy = F.col("own_id") > F.col("first_id") if keep_first else F.col("copies") > 1
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_units").alias("end")))
-    spans = F.when(is_copy, whole).otherwise(F.coalesce("spans", F.array()))
+    has_window = F.col("n_units") >= search.window
+    spans = F.when(is_copy & has_window, whole).otherwise(F.coalesce("spans", F.array()))
     return joined.select("row", spans.alias("spans"))
 
 
@@ -79,8 +81,10 @@ def units_in(spans: str) -> Column:
 def _repeats_by_text(
     docs: DataFrame, search: RepeatSearch, keep_first: bool, group_limit: int
 ) -> DataFrame:
-    passages = _store_passages(docs, search)
-    texts = passages.where("start = 0").select("text_no", "first_id", *_TEXT)
+    """One row per text that has `spans` or several `copies`, however short it is."""
+    folded = _store_passages(docs, search)
+    texts = folded.where("start = 0").select("text_no", "first_id", *_TEXT)
+    passages = folded.where("body IS NOT NULL")
     n_probes = _total(texts, "n_units") * search.probes_per_unit
     n_buckets = max(_FEWEST_BUCKETS, math.ceil(n_probes / _BUCKET_PROBES))
     hits = materialize(
@@ -150,7 +154,10 @@ def _total(rows: DataFrame, column: str) -> int:
 def _cut_passages(
     search: RepeatSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut texts so that each window lies in exactly one passage. Shorter texts drop out."""
+    """Cut texts so that each window lies in exactly one passage.
+
+    A text without a window drops out. If it has copies, a row without a body keeps their count.
+    """
     written = 0
     for batch in batches:
         for texts in split_by_size(batch, "body", _BUNDLE_BYTES):
@@ -159,6 +166,8 @@ def _cut_passages(
                 body = search.normalise(text["body"])
                 offsets = search.unit_offsets(np.frombuffer(body, np.uint8))
                 text["n_units"] = len(offsets) - 1
+                if text["n_units"] < search.window and text["copies"] > 1:
+                    passages.append(text | {"start": 0, "body": None})
                 for start in range(0, len(offsets) - search.window, _PASSAGE_WINDOWS):
                     end = min(start + _PASSAGE_WINDOWS + search.window - 1, text["n_units"])
                     passage = body[offsets[start] : offsets[end]]

@@ -102,6 +102,15 @@ def test_a_million_equal_units_leave_the_first(spark, remove, unit):
     assert spans_found(found) == [[(1, 10**6)]]
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_masses_of_short_and_long_copies_are_spread_over_tasks(strained, remove):
+    long = prose("copied", 60)
+    found = remove(frame(strained, numbered([None, "too short", long] * 100)), keep_first=False)
+    placed = found.selectExpr("text", "n_removed > 0 AS is_cut", "spark_partition_id()").collect()
+    tasks = Counter((text, is_cut) for text, is_cut, _ in set(placed))
+    assert tasks == {(None, False): 3, ("too short", False): 3, (long, True): 3}
+
+
 def test_kept_words_keep_their_white_space_and_null_ids_come_last(spark):
     docs = [Doc(None, "a b c d"), Doc(2, " x\ta  b\nc y\n\nz "), *[Doc(1, "a b c")] * 2]
     found = remove_repeated_passages(frame(spark, docs), min_words=3, keep_first=True)
