@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -118,8 +118,11 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     in_order = F.transform(
         F.sort_array(F.collect_list(finding)), lambda one: one.dropFields("part_no")
     )
-    found = _findings(docs, reach).groupBy("key").agg(in_order.alias("secrets"))
-    joined = lookup_join(wrap(docs, key=document_key()), found, ["key"])
+
+    def listed(findings: DataFrame) -> DataFrame:
+        return findings.groupBy("key").agg(in_order.alias("secrets"))
+
+    joined = _with_findings(docs, reach, listed)
     return unwrap(joined, secrets=F.coalesce("secrets", F.array()))
 
 
@@ -130,8 +133,10 @@ def redact_secrets(
 
     Every row comes back, and a text without findings, a null one too, is left as it is.
     """
-    in_bytes = _findings(docs, reach).selectExpr("key", "byte_start AS start", "byte_end AS end")
-    joined = lookup_join(wrap(docs, key=document_key()), merge_spans(in_bytes, "key"), ["key"])
+
+    def byte_spans(findings: DataFrame) -> DataFrame:
+        in_bytes = findings.selectExpr("key", "byte_start AS start", "byte_end AS end")
+        return merge_spans(in_bytes, "key")
 
     def redacted(body: Column) -> Column:
         def kept(start: Column, end: Column) -> Column:
@@ -143,22 +148,32 @@ def redact_secrets(
 
     # Unlike a code point, a byte is found without reading the text from its start.
     text = let(text_bytes("row.text"), redacted)
+    joined = _with_findings(docs, reach, byte_spans)
     return unwrap(joined, text=F.when(F.isnull("spans"), F.col("row.text")).otherwise(text))
 
 
-@stored
-def _findings(docs: DataFrame, reach: int) -> DataFrame:
+def _with_findings(
+    docs: DataFrame, reach: int, per_key: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`wrap` the documents and add what `per_key` makes of their findings. They are read twice."""
     if reach < 1:
         raise ValueError("Parts are linked over at least one code point")
-    parts = materialize(_candidates(docs))
+    scanned = materialize(_scan(docs))
+    found = per_key(_findings(scanned, reach))
+    return lookup_join(wrap(docs, key=document_key()), found, ["key"], skewed_like=scanned)
+
+
+@stored
+def _findings(scanned: DataFrame, reach: int) -> DataFrame:
+    parts = materialize(_candidates(scanned))
     linked = parts.join(_partners(parts, reach), ["key", "part_no", "start"], "left")
     is_strong = F.col("part_no") < len(STRONG_PARTS)
     reported = linked.where(is_strong | F.isnotnull("partners"))
     return reported.withColumn("partners", F.coalesce("partners", F.array())).drop("scope")
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """Every match with its place and scope. Only lengths leave the scan, never text."""
+def _scan(docs: DataFrame) -> DataFrame:
+    """Each row's `key` and `matches`. Only lengths leave the scan, never text."""
 
     def with_partners(found: Column) -> Column:
         rest = _matches([*WEAK_PARTNERS, _SCOPE_END])
@@ -166,7 +181,12 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     found = let(_matches([*STRONG_PARTS, *WEAK_SECRETS]), with_partners)
-    matches = texts.select("key", F.inline(found)).distinct()
+    return texts.select("key", found.alias("matches"))
+
+
+def _candidates(scanned: DataFrame) -> DataFrame:
+    """Every match with its place and scope."""
+    matches = scanned.select("key", F.inline("matches")).distinct()
 
     def of_part(field: str) -> Column:
         return F.lit([getattr(part, field) for part in _PARTS])[F.col("part_no")]

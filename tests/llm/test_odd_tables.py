@@ -83,3 +83,17 @@ def checks(request, spark):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operator(request, checks, name, table):
     checks[request.node.name].result()
+
+
+@pytest.mark.parametrize("name", ["find_secrets", "redact", "passages", "bytes"])
+def test_texts_are_read_twice_even_if_nothing_fits_a_broadcast(strained, name):
+    reads = strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = frame(strained, DOCS)
+    OPERATORS[name](docs.mapInArrow(counted, docs.schema)).collect()
+    assert reads.value == 2 * len(DOCS)
