@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import pytest
 
@@ -12,6 +14,7 @@ from blotter.models.staging import read_staged
 from blotter.models.star import DerivedStar
 from blotter.models.versions import current_versions
 from blotter.quality.suite import check_not_null_rows, run_data_tests
+from blotter.session import get_session
 from blotter.sources.inputs import CURRENT_EXTRACT, DELIVERIES, read_input
 from blotter.storage.warehouse import Warehouse
 from tests.rows import incident, write_tables
@@ -86,11 +89,20 @@ def test_listing_nulls_numbers_no_locations(strained, awkward_dir, plan_of):
     assert not re.search("rangepartitioning|ExistingRDD|location_key", plan)
 
 
-def test_a_build_and_its_tests_scan_the_raw_table_three_times(strained, tmp_path):
-    folder = write_tables(tmp_path, {CURRENT_EXTRACT: [incident(id) for id in range(50)]})
-    run_data_tests(strained, folder).collect()
-    strained.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    ran = strained._jsparkSession.sharedState().statusStore().executionsList()
+def scans_in_a_tested_build(folder, settings):
+    session = get_session("local[4]", settings)
+    run_data_tests(session, folder).collect()
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = session._jsparkSession.sharedState().statusStore().executionsList()
     plans = (ran.apply(no).physicalPlanDescription() or "" for no in range(ran.size()))
     scans = re.compile(rf"Location: InMemoryFileIndex \[file:{re.escape(folder)}/")
-    assert sum(len(scans.findall(plan)) for plan in plans) == 3
+    return sum(len(scans.findall(plan)) for plan in plans)
+
+
+def test_a_build_and_its_tests_scan_the_raw_table_three_times(strained, tmp_path):
+    folder = write_tables(tmp_path, {CURRENT_EXTRACT: [incident(id) for id in range(50)]})
+    own = ("spark.sql.", "spark.blotter.")
+    settings = {key: value for key, value in strained.conf.getAll.items() if key.startswith(own)}
+    # Spark's history of queries is bounded and shared, so they are counted in a new application.
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        assert process.submit(scans_in_a_tested_build, folder, settings).result() == 3
