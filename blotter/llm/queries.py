@@ -16,7 +16,7 @@ from blotter.llm.mixing import mix_sources, word_tokens
 from blotter.llm.near_dedup import near_duplicate_groups
 from blotter.llm.packing import pack_pieces
 from blotter.llm.quality import judge_documents
-from blotter.llm.secrets import STRONG_PARTS, with_secrets
+from blotter.llm.secrets import KINDS, STRONG_PARTS, with_secrets
 from blotter.llm.sharding import assign_shards, place, regular_layout, with_one_more
 from blotter.llm.substring_dedup import remove_repeated_passages
 from blotter.llm.suffix_dedup import remove_repeated_bytes
@@ -58,16 +58,24 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credential parts as kind:start:end, and a digest of the strong ones."""
+    """Each document's credential parts as kind:start:end, and a digest of the strong ones.
+
+    The span of a strong part is its whole match, so that of an assignment begins at the name.
+    """
+    strong = [part.kind for part in STRONG_PARTS]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one["kind"].isin(*kinds))
 
+    def placed(one: Column) -> Column:
+        start = F.when(one.kind.isin(*strong), one.match_start).otherwise(one.start)
+        kind_no = F.array_position(F.lit(KINDS), one.kind)
+        span = F.concat_ws(":", one.kind, start, one.end)
+        return F.struct(start.alias("start"), kind_no.alias("kind_no"), span.alias("span"))
+
     def listed(parts: Column) -> Column:
-        spans = F.transform(parts, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(parts, placed))["span"], ",")
 
-    strong = [part.kind for part in STRONG_PARTS]
     linked = F.filter("secrets", lambda one: F.size(one["partners"]) > 0)
     return with_secrets(_ids_and_texts(spark, data_dir)).select(
         "doc_id",

@@ -99,6 +99,7 @@ COMPLEMENTS = (("identifier", "secret"), ("identifier", "blob"), ("endpoint", "s
 # A scope ends at an empty line, a [section] header or a line of dashes.
 _SCOPE_END = Part("scope_end", "scope_end", r"(\n)(?=[ \t\r]*\n|\[[\w .-]{1,80}\]\r?\n|---)")
 _PARTS = (*STRONG_PARTS, *WEAK_SECRETS, *WEAK_PARTNERS, _SCOPE_END)
+KINDS = [part.kind for part in _PARTS if part is not _SCOPE_END]
 
 # Places are kept in code points and in bytes, under these prefixes.
 _UNITS = {"": F.length, "byte_": F.octet_length}
@@ -109,12 +110,13 @@ def with_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     A part has a `kind`, a `role`, the `start` and `end` of its value in code points, and the starts
     of its `partners`. Those are the parts of a complementary role in the same scope, with at most
-    `reach` code points between. Matches of one kind are leftmost and don't overlap.
+    `reach` code points between. Matches of one kind are leftmost and don't overlap. The whole
+    match, with any name that the value is assigned to, begins at `match_start`.
 
     Every row comes back, null ids and repeated rows too. A null or empty text has an empty array,
     and texts may have any length.
     """
-    finding = F.struct("start", "part_no", "end", "kind", "role", "partners")
+    finding = F.struct("start", "part_no", "end", "kind", "role", "partners", "match_start")
     in_order = F.transform(
         F.sort_array(F.collect_list(finding)), lambda one: one.dropFields("part_no")
     )
@@ -198,10 +200,11 @@ def _candidates(scanned: DataFrame) -> DataFrame:
         placed = placed.withColumns({f"{unit}start": end - F.col(f"{unit}size"), f"{unit}end": end})
     is_scope_end = F.col("part_no") == _PARTS.index(_SCOPE_END)
     scope = F.count_if(is_scope_end).over(Window.partitionBy("key").orderBy("start"))
+    places = ("start", "end", "byte_start", "byte_end", "end - match_size AS match_start")
     return (
         placed.withColumns({"scope": scope, "kind": of_part("kind"), "role": of_part("role")})
         .where(~is_scope_end & (F.col("size") >= of_part("min_length")))
-        .select("key", "scope", "part_no", "kind", "role", "start", "end", "byte_start", "byte_end")
+        .selectExpr("key", "scope", "part_no", "kind", "role", *places)
     )
 
 
@@ -212,6 +215,7 @@ def _matches(parts: Sequence[Part]) -> Column:
     def of(part: Part) -> Column:
         def measured(match: Column, no: Column) -> Column:
             fields = {"part_no": F.lit(_PARTS.index(part)), "no": no}
+            fields["match_size"] = F.length(match["whole"])
             for unit, length in _UNITS.items():
                 fields[f"{unit}advance"] = length(match["gap"]) + length(match["whole"])
                 fields[f"{unit}size"] = length(match["value"])

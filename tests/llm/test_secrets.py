@@ -47,7 +47,7 @@ def assert_strong_spans(result, docs):
     expected = []
     for doc in docs:
         found = [
-            (match.start(1), no, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), no, f"{kind}:{match.start()}:{match.end()}")
             for no, (kind, (pattern, shortest)) in enumerate(STRONG.items())
             for match in re.finditer(pattern, doc.text or "")
             if len(match[1]) >= shortest
@@ -74,6 +74,17 @@ def test_strong_parts_in_jumbled_fragments(spark, tmp_path):
     assert_strong_spans(secret_spans(spark, write_documents(tmp_path, docs * 2)), docs * 2)
 
 
+def test_an_assignment_spans_its_name_and_is_listed_from_there(spark, tmp_path):
+    spans = {
+        "😀 Password = 'sesame'": "assign:2:20",
+        f"token={'0f' * 12}": "assign:0:30,hex:6:30",
+        f"{'0f' * 12}api_key: sesame": "hex:0:25,assign:24:39",
+        "user=anna pwd=token:sesame": "user:5:9,assign:14:26,pass:14:26",
+    }
+    found = secret_spans(spark, write_documents(tmp_path, numbered(spans))).orderBy("doc_id")
+    assert [row.spans for row in found.collect()] == list(spans.values())
+
+
 @pytest.fixture(scope="module")
 def scanned(strained):
     return dict(with_secrets(frame(strained, numbered(LINKED))).select("text", "secrets").collect())
