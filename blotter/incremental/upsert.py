@@ -45,12 +45,19 @@ def upsert(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame) -> D
     """
     table = by_incident(warehouse, tables.CURRENT_INCIDENTS)
     if not table.exists():
-        table.merge(current_versions(stage(extract)))
+        start_versions(table, extract)
     if pending := pending_deliveries(deliveries, table):
         table.merge_backlog(staged_versions(deliveries, pending), pending, "batch_no")
     return table.read().drop("load_seq")
 
 
+def start_versions(table: KeyedTable, extract: DataFrame) -> None:
+    """Start a table with an extract's current versions, each picked by the task that writes it."""
+    staged = stage(extract)
+    buckets = table.first_buckets(staged)
+    table.merge(current_versions(staged, tasks=buckets), buckets=buckets)
+
+
 def staged_versions(deliveries: DataFrame, batches: Sequence[Delivery]) -> DataFrame:
     """The best staged row per id in each of the batches."""
     staged = stage(rows_of(deliveries, *batches), keep=["batch_no", "load_seq"])

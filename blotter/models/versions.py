@@ -19,14 +19,17 @@ CONTENT = [
 ]
 
 
-def current_versions(staged: DataFrame, up_to: str = "is_domestic_violence") -> DataFrame:
+def current_versions(
+    staged: DataFrame, up_to: str = "is_domestic_violence", tasks: int | None = None
+) -> DataFrame:
     """One row per id of a full extract, with a null `load_seq` that ranks it below any delivery.
 
     Rows of an extract have no order, so the greatest row wins among equally recent ones. A caller
-    that uses the `CONTENT` only `up_to` some column spares the later ones the shuffle.
+    that uses the `CONTENT` only `up_to` some column spares the later ones the shuffle. With a
+    number of `tasks`, the result is partitioned into so many by the id.
     """
     tie_breakers = CONTENT[: CONTENT.index(up_to) + 1]
-    current = newest(staged, ["crime_id"], ["last_updated_at", *tie_breakers])
+    current = newest(staged, ["crime_id"], ["last_updated_at", *tie_breakers], tasks)
     return current.withColumn("load_seq", F.lit(None).cast("bigint"))
 
 

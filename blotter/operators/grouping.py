@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.skew import PIECES, HotKeys
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -20,8 +22,21 @@ def top_per_group(
     return numbered.where(f"{rank} <= {limit}")
 
 
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each group, with all its columns."""
+def first_per_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
+    """The first row of each group, with all its columns.
+
+    Where most groups are single rows, give a number of `tasks`; the result is then partitioned into
+    so many by the keys. Only hot groups are cut before that shuffle, so no task sorts a whole input
+    split. Finding them takes a pass over the keys.
+    """
+    if tasks:
+        if hot := HotKeys(df, keys):
+            marked = hot.mark(df)
+            cut = first_per_group(marked.where(F.isnotnull(PIECES)), keys, order)
+            df = marked.where(F.isnull(PIECES)).unionByName(cut).drop(PIECES)
+        df = df.repartition(tasks, *keys)
     return top_per_group(df, keys, order, 1, "_rank").drop("_rank")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.operators.skew import PIECES, HotKeys, hot_rows
 from blotter.storage.scratch import materialize
 
+_UNKNOWN_SIZE = 2**63 - 1
 _SALT = "_salt"
 _TILE = ("_row_band", "_match_band")
 
@@ -21,6 +22,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_bytes(df: DataFrame) -> int:
+    """The size of the files that the frame reads. Unlike `estimated_bytes`, no join inflates it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(no) for no in range(leaves.size()))
+    sizes = (one.stats().sizeInBytes() for one in sources if one.nodeName() == "LogicalRelation")
+    return sum(size for size in map(int, sizes) if size < _UNKNOWN_SIZE)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the frame's `estimated_bytes` are within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

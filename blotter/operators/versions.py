@@ -12,9 +12,11 @@ from blotter.operators.grouping import first_per_group
 DELETED = "is_deleted"
 
 
-def newest(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """Each key's greatest row in the columns `newest_by`, with null lowest."""
-    return first_per_group(rows, key, [F.desc_nulls_last(name) for name in newest_by])
+def newest(
+    rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Each key's greatest row in the columns `newest_by`, null lowest; see `first_per_group`."""
+    return first_per_group(rows, key, [F.desc_nulls_last(name) for name in newest_by], tasks)
 
 
 def live_rows(rows: DataFrame) -> DataFrame:

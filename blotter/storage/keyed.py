@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import estimated_bytes
+from blotter.operators.joins import estimated_bytes, file_bytes
 from blotter.operators.versions import newest
 from blotter.storage.scratch import materialize, passing_steps
 from blotter.storage.table import Batch, Delivery, Table
@@ -17,7 +17,8 @@ from blotter.storage.table import Batch, Delivery, Table
 # The base is rewritten when the recent rows have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-_BUCKET_BYTES = 2**27
+# One task sorts a whole bucket, which takes about twenty times its size as Parquet in memory.
+_BUCKET_BYTES = 2**23
 
 
 class KeyedTable(Table):
@@ -36,9 +37,15 @@ class KeyedTable(Table):
         self.key = list(key)
         self.newest_by = list(newest_by)
 
-    def merge(self, changes: DataFrame, batch: Batch | Delivery | None = None) -> None:
-        """Merge rows, all or none, and create the table if need be. A batch goes in only once."""
-        self._merge(changes, batch, are_winners=False)
+    def merge(
+        self, changes: DataFrame, batch: Batch | Delivery | None = None, buckets: int | None = None
+    ) -> None:
+        """Merge rows, all or none, and create the table if need be. A batch goes in only once.
+
+        A new table gets so many `buckets`, or else its `first_buckets`. Rows that are already
+        partitioned into as many by the key aren't shuffled again.
+        """
+        self._merge(changes, batch, are_winners=False, buckets=buckets)
 
     def merge_backlog(self, changes: DataFrame, batches: Sequence[Delivery], number: str) -> None:
         """Merge batches into a table of versions, by their column `number`, null first.
@@ -67,7 +74,24 @@ class KeyedTable(Table):
         rows = self.read()
         return rows.join(keys.select(*self.key).distinct(), self.key, "semi").select(*rows.columns)
 
-    def _merge(self, changes: DataFrame, batch: Batch | Delivery | None, are_winners: bool) -> None:
+    def first_buckets(self, rows: DataFrame) -> int:
+        """The number of buckets for a table that starts with these rows.
+
+        It goes by Spark's estimate of their size, which after a join can be far too high. So it
+        exceeds the number of shuffle partitions only as far as the files behind the rows bear out.
+        """
+        by_size = self._buckets_for(estimated_bytes(rows))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        most = max(partitions, self._buckets_for(file_bytes(rows)))
+        return min(most, max(by_size, math.ceil(self.spark.sparkContext.defaultParallelism / 2)))
+
+    def _merge(
+        self,
+        changes: DataFrame,
+        batch: Batch | Delivery | None,
+        are_winners: bool,
+        buckets: int | None = None,
+    ) -> None:
         before = self.manifest()
         if before.covers(batch):
             return
@@ -75,9 +99,9 @@ class KeyedTable(Table):
         after = replace(before, columns=columns, key=self.key, newest_by=self.newest_by)
         base, recent = before.folders[:1], before.folders[1:]
         if not base:
-            after = replace(after, buckets=self._first_buckets(changes))
+            after = replace(after, buckets=buckets or self.first_buckets(changes))
         elif self._bytes_in(recent) >= REWRITE_SHARE * self._bytes_in(base):
-            buckets = max(before.buckets, math.ceil(self.size_bytes() / _BUCKET_BYTES))
+            buckets = max(before.buckets, self._buckets_for(self.size_bytes()))
             after, base = replace(after, buckets=buckets), []
             changes = self._stored_rows(before).unionByName(changes)
         elif recent:
@@ -95,8 +119,6 @@ class KeyedTable(Table):
         version, stored = (F.struct(*(side[n] for n in self.newest_by)) for side in (rows, base))
         return rows.join(base.hint("merge"), [*same_key, stored >= version], "anti")
 
-    def _first_buckets(self, rows: DataFrame) -> int:
-        """By Spark's estimate of the size, which after a join can be far too high."""
-        by_size = math.ceil(estimated_bytes(rows) / _BUCKET_BYTES)
-        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(most, max(by_size, math.ceil(self.spark.sparkContext.defaultParallelism / 2)))
+    def _buckets_for(self, size: int) -> int:
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(math.ceil(size / _BUCKET_BYTES), allowed)
