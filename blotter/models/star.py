@@ -23,7 +23,7 @@ from blotter.models.fact import (
 )
 from blotter.models.staging import only_valid, read_staged
 from blotter.operators.joins import lookup_join, with_known_size
-from blotter.storage.scratch import materialize
+from blotter.operators.sizing import in_small_row_groups
 from blotter.storage.warehouse import TableName, Warehouse
 
 # The order in which each dimension is meant to be listed.
@@ -129,7 +129,7 @@ class DerivedStar(Star):
     @classmethod
     def parse_once(cls, spark: SparkSession, data_dir: str) -> DerivedStar:
         """Like `read`, with the typed rows stored, for work that needs the keyed fact."""
-        return cls(materialize(read_staged(spark, data_dir)))
+        return cls(in_small_row_groups(read_staged(spark, data_dir)))
 
     def model(self, name: TableName) -> DataFrame:
         builders = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from blotter.jobs import job
 from blotter.models.crime_types import CATEGORIES
 from blotter.models.staging import QUALITY_FLAGS
 from blotter.models.star import DerivedStar, PublishedStar, Star
-from blotter.operators.joins import union_all
+from blotter.operators.joins import file_bytes, union_all
+from blotter.operators.sizing import small_tasks
 from blotter.plans.build import built_warehouse
 from blotter.quality.data_tests import (
     AcceptedValues,
@@ -75,7 +77,9 @@ def check_warehouse(warehouse: Warehouse, *selectors: str) -> Report:
     tested = sorted({test.column for test in tests if test.model == STAGED})
     with passing_steps(spark):
         staged = materialize(warehouse.read(STAGED).select(*tested)) if tested else None
-        report = run_tests(spark, PublishedStar(warehouse, staged), tests)
+        sizes = [warehouse.table(model).size_bytes() for model in {test.model for test in tests}]
+        with small_tasks(spark, max(*sizes, file_bytes(staged) if tested else 0)):
+            report = run_tests(spark, PublishedStar(warehouse, staged), tests)
     warehouse.publish(TEST_RESULTS, report.to_frame(spark))
     if not report.passed:
         _log.warning("%d of %d data tests didn't pass", len(report.failed), len(report.outcomes))
@@ -104,15 +108,17 @@ def rows_with_nulls(star: Star) -> DataFrame:
 
 def repeated_keys(star: Star) -> DataFrame:
     """The key values behind failing uniqueness tests, with how often each occurs."""
-    return union_all(
-        test.offenders(star).selectExpr(
-            f"'{test.model.name}' AS model_name",
-            f"'{test.column}' AS column_name",
-            f"CAST({test.column} AS STRING) AS key_value",
-            "occurrences",
+    with _small_tasks_for(star):
+        repeated = union_all(
+            test.offenders(star).selectExpr(
+                f"'{test.model.name}' AS model_name",
+                f"'{test.column}' AS column_name",
+                f"CAST({test.column} AS STRING) AS key_value",
+                "occurrences",
+            )
+            for test in UNIQUE_KEYS
         )
-        for test in UNIQUE_KEYS
-    )
+        return materialize(repeated)
 
 
 def unlisted_values(star: Star) -> DataFrame:
@@ -182,7 +188,8 @@ def run_selected_tests(
 ) -> DataFrame:
     """Run each picked test once, and report it under every selector that picks it."""
     star = DerivedStar.parse_once(spark, data_dir)
-    report = run_tests(spark, star, select(DECLARED_TESTS, *selectors))
+    with _small_tasks_for(star):
+        report = run_tests(spark, star, select(DECLARED_TESTS, *selectors))
     return union_all(
         report.only(select(DECLARED_TESTS, selector))
         .to_frame(spark)
@@ -213,3 +220,9 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test all four foreign keys of the current extract's fact."""
     return foreign_key_health(DerivedStar.parse_once(spark, data_dir))
+
+
+def _small_tasks_for(star: Star) -> AbstractContextManager[None]:
+    """Most keys occur once, so a task that counts them holds an entry for nearly every row."""
+    staged = star.model(STAGED)
+    return small_tasks(staged.sparkSession, file_bytes(staged))
