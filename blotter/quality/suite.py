@@ -136,6 +136,11 @@ def foreign_key_health(star: Star) -> DataFrame:
 
     The fact is read once. Its keys meet the dimensions' in an aggregation, which no hot key skews.
     """
+    with _small_tasks_for(star):
+        return materialize(_foreign_key_counts(star))
+
+
+def _foreign_key_counts(star: Star) -> DataFrame:
     fact = star.model(FACT)
     pairs = (f"'{key.column}', CAST({key.column} AS STRING)" for key in FOREIGN_KEYS)
     used = fact.selectExpr(

@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from blotter.operators.sizing import TASK_BYTES_SETTING, small_tasks
-from blotter.quality.suite import check_unique_keys
+from blotter.quality.suite import check_relationships, check_unique_keys
 from blotter.session import side_by_side
 from blotter.sources.inputs import CURRENT_EXTRACT
 from tests.compare import assert_as_stated
@@ -49,6 +49,11 @@ def test_repeated_keys_are_counted_in_more_tasks_for_more_rows(narrow, tmp_path)
     assert many > 2 * few
 
 
+def test_foreign_keys_are_counted_in_more_tasks_for_more_rows(narrow, tmp_path):
+    few, many = (widest_stage(narrow, check_relationships, tmp_path, rows) for rows in (10, 10_000))
+    assert many > 2 * few
+
+
 def test_overlapping_blocks_keep_smaller_sizes_and_give_the_settings_back(narrow):
     narrow.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     before = narrow.conf.getAll
