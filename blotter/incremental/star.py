@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from blotter import tables
 from blotter.incremental.location_keys import extend_locations
-from blotter.incremental.upsert import by_incident, pending_deliveries, staged_versions
+from blotter.incremental.upsert import (
+    by_incident,
+    pending_deliveries,
+    staged_versions,
+    start_versions,
+)
 from blotter.jobs import job
 from blotter.models.audit import FACT_CREATED_AT, stamped
 from blotter.models.cases import describe_cases
@@ -22,7 +27,7 @@ from blotter.models.dates import date_dimension
 from blotter.models.fact import as_fact, ready_for_matching, with_hash_keys
 from blotter.models.locations import LOCATION, issued_locations, location_dimension
 from blotter.models.staging import IS_VALID, stage
-from blotter.models.versions import VERSION, current_versions
+from blotter.models.versions import VERSION
 from blotter.operators.joins import lookup_join
 from blotter.operators.versions import DELETED
 from blotter.session import side_by_side
@@ -40,7 +45,9 @@ def refresh_star(warehouse: Warehouse, extract: DataFrame, deliveries: DataFrame
     """
     fact = by_incident(warehouse, tables.FACT)
     if not fact.exists():
-        _apply(warehouse, materialize(current_versions(stage(extract))))
+        versions = by_incident(Warehouse.scratch(warehouse.spark), tables.CURRENT_INCIDENTS)
+        start_versions(versions, extract)
+        _apply(warehouse, versions.read(), buckets=versions.manifest().buckets)
     elif not fact.manifest().key:
         raise ValueError(f"The star in {warehouse.root} is from a full build; it takes no batches")
     if pending := pending_deliveries(deliveries, fact):
@@ -64,10 +71,16 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _apply(warehouse: Warehouse, versions: DataFrame, batches: Sequence[Delivery] = ()) -> None:
+def _apply(
+    warehouse: Warehouse,
+    versions: DataFrame,
+    batches: Sequence[Delivery] = (),
+    buckets: int | None = None,
+) -> None:
     """Extend the dimensions by what the versions need, and then store their fact rows.
 
-    The versions are those of the given batches, or else of the extract.
+    The versions are those of the given batches, or else of the extract. The latter lie in so many
+    `buckets`, which the cases and the fact take over without a shuffle.
     """
 
     def store(name: TableName, rows: DataFrame) -> None:
@@ -75,7 +88,7 @@ def _apply(warehouse: Warehouse, versions: DataFrame, batches: Sequence[Delivery
         if batches:
             table.merge_backlog(rows, batches, "batch_no")
         else:
-            table.merge(rows)
+            table.merge(rows, buckets=buckets)
 
     cases = stamped(describe_cases(versions, *_bookkeeping(versions)))
     location_keys, *_ = side_by_side(
@@ -115,7 +128,16 @@ def _add_locations(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
 
 def _fact_rows(versions: DataFrame, location_keys: DataFrame) -> DataFrame:
     """A version that isn't valid becomes a deletion, which outranks older versions like any row."""
+
+    def locate(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, location_keys, LOCATION, "inner", spread_by=["crime_id"])
+
     rows = ready_for_matching(versions).withColumn(DELETED, ~F.expr(IS_VALID))
-    located = lookup_join(rows, location_keys, LOCATION, "inner", spread_by=["crime_id"])
+    if "batch_no" in rows.columns:
+        located = locate(rows)
+    else:
+        # An extract's versions, one per id, stay in their buckets; only their locations travel.
+        keys = locate(rows.select("crime_id", *LOCATION)).select("crime_id", "location_key")
+        located = rows.join(keys.hint("shuffle_hash"), "crime_id")
     extra = (name for name in _bookkeeping(versions) if name != "last_updated_at")
     return stamped(as_fact(with_hash_keys(located), DELETED, *extra), FACT_CREATED_AT)

@@ -104,16 +104,28 @@ class KeyedTable(Table):
             buckets = max(before.buckets, self._buckets_for(self.size_bytes()))
             after, base = replace(after, buckets=buckets), []
             changes = self._stored_rows(before).unionByName(changes)
-        elif recent:
+        elif recent and not are_winners:
             changes = self.scan(before, recent).unionByName(changes)
 
         rows = after.layout.arrange(changes)
-        if self.newest_by:
+        if base and recent and are_winners:
+            rows = self._laid_over(rows, self._bucketed(before, recent[0]))
+        elif self.newest_by:
             rows = newest(rows, self.key, self.newest_by)
             if base and not are_winners:
                 rows = self._newer_than(rows, self._bucketed(before, base[0]))
         self._publish(replace(after, folders=base + self._write_buckets(after, rows)), batch)
 
+    def _laid_over(self, winners: DataFrame, recent: DataFrame) -> DataFrame:
+        """The winners, and the recent rows of other keys, which stay in their buckets."""
+        won = winners.select(*self.key, F.struct("*").alias("_won"))
+        both = recent.join(won.hint("shuffle_hash"), self.key, "full")
+        columns = (
+            F.when(F.isnull("_won"), both[name]).otherwise(both["_won"][name]).alias(name)
+            for name in recent.columns
+        )
+        return both.select(*columns)
+
     def _newer_than(self, rows: DataFrame, base: DataFrame) -> DataFrame:
         same_key = [rows[name] == base[name] for name in self.key]
         version, stored = (F.struct(*(side[n] for n in self.newest_by)) for side in (rows, base))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from blotter import tables
+from blotter.incremental.star import refresh_star
 from blotter.incremental.upsert import upsert
 from blotter.sources.inputs import CURRENT_EXTRACT, DELIVERIES, read_input
 from blotter.storage import keyed
@@ -56,3 +59,21 @@ def test_an_extract_is_shuffled_once_and_not_sorted_before(spark, warehouse, fee
     [plan] = written_plans[tables.CURRENT_INCIDENTS.name]
     assert plan.count("Exchange") == 1
     assert "Sort" not in plan.partition("Exchange")[2]
+
+
+def test_the_first_cases_and_facts_stay_in_their_buckets(strained, feed, written_plans):
+    extract, deliveries = sources(strained, feed)
+    assert refresh_star(Warehouse.scratch(strained), extract, deliveries.limit(0)).count() == 3000
+    [cases], [facts] = written_plans[tables.DIM_CASE.name], written_plans[tables.FACT.name]
+    assert "Exchange" not in cases
+    assert "Exchange" not in facts.partition("FileScan")[0]
+
+
+def test_a_batch_does_not_shuffle_the_rows_of_earlier_ones(
+    spark, warehouse, feed, written_plans, monkeypatch
+):
+    # Files this small are mostly headers, which would make the base due for a rewrite at once.
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", 10)
+    assert_as_stated(upsert(warehouse, *sources(spark, feed)), feed, "upsert_incidents")
+    plan = written_plans[tables.CURRENT_INCIDENTS.name][-1]
+    assert re.findall("Exchange|FileScan", plan) == ["FileScan", "Exchange", "FileScan"]
