@@ -149,8 +149,9 @@ def fact_per_incident(staged: DataFrame, locations: DataFrame) -> DataFrame:
 def sorted_fact(fact: DataFrame, sort: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Sort the fact without the two hashes of its id, which don't compress, and add them again."""
     lean = fact.withColumns({key: F.isnotnull(key) for key in _ID_HASHES})
-    hashes = {key: F.when(F.col(key), surrogate_key("crime_id")) for key in _ID_HASHES}
-    return sort(lean).withColumns(hashes)
+    hashes = {key: F.when(F.col(key), F.col("_id_hash")) for key in _ID_HASHES}
+    hashed = sort(lean).withColumn("_id_hash", surrogate_key("crime_id"))
+    return hashed.withColumns(hashes).drop("_id_hash")
 
 
 def publish_fact(

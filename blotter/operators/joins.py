@@ -13,6 +13,7 @@ from blotter.operators.skew import PIECES, HotKeys, hot_rows
 from blotter.storage.scratch import materialize
 
 _UNKNOWN_SIZE = 2**63 - 1
+_HASH = "_key_hash"
 _SALT = "_salt"
 _TILE = ("_row_band", "_match_band")
 
@@ -99,11 +100,15 @@ def multiplying_join(
     is broadcast or not. Its rows are counted in `skewed_like`.
     """
     look_up = partial(lookup_join, keys=keys, spread_by=spread_by, skewed_like=skewed_like)
-    hashed = (side.select(F.xxhash64(*keys).alias("key")) for side in (skewed_like, lookup))
-    if _multiplied_keys(*hashed, ["key"]).isEmpty():
+    sides = [side.select(*keys, F.xxhash64(*keys).alias(_HASH)) for side in (skewed_like, lookup)]
+    suspects = materialize(_multiplied_keys(*sides, [_HASH]).select(_HASH))
+    if suspects.isEmpty():
         return look_up(rows, lookup)
 
-    grids = materialize(_multiplied_keys(skewed_like, lookup, keys))
+    # Keys may share a hash, so those of the suspects are counted again by their values.
+    if fits_broadcast(suspects):
+        sides = [side.join(suspects, _HASH, "semi") for side in sides]
+    grids = materialize(_multiplied_keys(*sides, keys))
     marked = look_up(rows, grids)
     usual = marked.where("_row_bands IS NULL").select(*rows.columns)
 

@@ -28,7 +28,7 @@ from blotter.operators.joins import union_all
 from blotter.session import side_by_side
 from blotter.sources.inputs import PRIOR_EXTRACT
 from blotter.storage.folder import Folder
-from blotter.storage.scratch import materialize, passing_steps
+from blotter.storage.scratch import passing_steps
 from blotter.storage.table import Gate
 from blotter.storage.warehouse import TableName, Warehouse
 
@@ -123,14 +123,23 @@ class Build:
         return runs
 
     def _staged_rows(self, chosen: set[TableName]) -> _Rows:
-        """The first model to ask parses the raw table, and stores the typed rows for the others."""
+        """The first model to ask parses the raw table, and stores the typed rows for the others.
+
+        They lie in the warehouse, so a restart of the build finds them too.
+        """
         has_one_reader = tables.FACT not in chosen and len(chosen & {*_DIMENSIONS_OF_STAGING}) < 2
         lock = threading.Lock()
 
         @cache
         def parse() -> DataFrame:
             view = self.warehouse.read(tables.STAGED)
-            return view if has_one_reader else materialize(view)
+            typed = self.warehouse.table(tables.TYPED_ROWS)
+            tag = f"{self._tag()}/view-{self.warehouse.table(tables.STAGED).manifest().version}"
+            if not self._is_finished(tables.TYPED_ROWS, tag):
+                if has_one_reader:
+                    return view
+                typed.replace(view, tag=tag)
+            return typed.read()
 
         def staged() -> DataFrame:
             with lock:
@@ -140,8 +149,7 @@ class Build:
 
     def _attempt(self, staged: _Rows, errors: list[Exception], model: TableName) -> ModelRun:
         started_at, clock = datetime.now(timezone.utc).isoformat(), time.monotonic()
-        raw_version = self.warehouse.table(tables.RAW).manifest().version
-        tag = f"{self.build_id}/raw-{raw_version}/from-{self.first_year}"
+        tag = self._tag()
         status, message = BUILT, None
         if errors:
             status = SKIPPED
@@ -159,6 +167,10 @@ class Build:
         _log_folder(self.warehouse).create_text(f"{uuid.uuid4().hex}.json", json.dumps(asdict(run)))
         return run
 
+    def _tag(self) -> str:
+        raw_version = self.warehouse.table(tables.RAW).manifest().version
+        return f"{self.build_id}/raw-{raw_version}/from-{self.first_year}"
+
     def _is_finished(self, model: TableName, tag: str) -> bool:
         return self.warehouse.table(model).manifest().tag == tag
 

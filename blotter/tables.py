@@ -35,6 +35,9 @@ TEST_RESULTS = TableName("monitoring", "test_results")
 LOADED_FILES = TableName("monitoring", "loaded_files")
 DELIVERY_QUALITY = TableName("monitoring", "delivery_quality")
 
+# What a build has parsed of the raw table, for its models and for a restart.
+TYPED_ROWS = TableName("state", "typed_incidents")
+
 # What the streams remember between micro-batches.
 COUNTED_VERSIONS = TableName("state", "counted_versions")
 KNOWN_INCIDENTS = TableName("state", "known_incidents")
