@@ -67,7 +67,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T], threads: int = 8)
 
     Steps start in the given order and all run to their end; the first failure is then raised.
     """
-    in_job_group = inheritable_thread_target(spark)
+    # Each step needs its own copy of the local properties, where Spark notes the running query.
+    in_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in in_job_group]
     return [future.result() for future in futures]
